@@ -1,0 +1,251 @@
+"""Iterative fits for all cities at once, whatever their number and size.
+
+MLlib fits one model per Spark job, but a search here needs hundreds of fits for each of any
+number of cities. So a fit is written as repeated steps of measuring a bounded shard of rows,
+merging the measurements, and updating the model, and Spark runs all fits side by side:
+
+- A city within the task limit is a single shard. Nothing needs merging, so all steps run in
+  one task, and the city's candidates and folds are dealt out over as many tasks as it takes.
+- A larger city is spread over many shards. Each step is then a pass over a stored table of
+  shards, followed by a shuffle that merges their measurements. No task sees the whole city,
+  and a lost executor costs only its part of one pass.
+
+Both ways give the same models.
+"""
+
+import pickle
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from itertools import cycle
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentlens.models.examples import MODEL_KEY, TEST
+from rentlens.operators.joins import cogroup, lookup_join
+from rentlens.scratch import materialize, new_folder
+from rentlens.shipping import arrow_schema, as_matrix, ship_package
+
+TASK_ROWS_SETTING = "spark.rentlens.taskRows"
+MAX_TASK_ROWS = 250_000
+
+# A shard of a large city carries the state of all its fits, so it gets fewer rows than a task.
+_SHARDS_PER_TASK = 8
+_MERGE_FAN_IN = 16
+_KEY_SCHEMA = "city string, target string"
+_STATE_SCHEMA = f"{_KEY_SCHEMA}, shard bigint, state binary, measured binary"
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one city that a task may hold. The setting can lower it."""
+    return min(int(spark.conf.get(TASK_ROWS_SETTING, str(MAX_TASK_ROWS))), MAX_TASK_ROWS)
+
+
+@dataclass
+class Shard:
+    """Some or all examples of one model key, with the ``facts`` known about all of them."""
+
+    facts: dict
+    ids: np.ndarray
+    fold: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    shared: dict = field(default_factory=dict)
+
+    @property
+    def is_first(self) -> bool:
+        """True for the one shard that reports whatever all shards have in common."""
+        return self.facts["shard"] == 0
+
+    def training(self, folds: Sequence[int]) -> np.ndarray:
+        """For each held-out fold, which rows its fit learns from."""
+        return ~self.held_out(folds) & (self.fold != TEST)
+
+    def held_out(self, folds: Sequence[int]) -> np.ndarray:
+        return self.fold == np.asarray(folds)[:, None]
+
+
+class Learner(ABC):
+    """One shard's copy of a batch of fits. All copies get the same updates and stay alike."""
+
+    done = False
+
+    @abstractmethod
+    def measure(self):
+        """What this shard's rows contribute to the next step."""
+
+    @staticmethod
+    def merge(one, other):
+        return one + other
+
+    @abstractmethod
+    def update(self, total) -> None:
+        """Take a step with the merged measurements of all shards, and set ``done`` at the end."""
+
+    @abstractmethod
+    def results(self) -> list[dict]:
+        """This shard's output rows."""
+
+    def __getstate__(self) -> dict:
+        """Cached properties are rebuilt after a pass instead of being stored."""
+        cached = {n for n in vars(self) if isinstance(getattr(type(self), n, None), cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+
+def describe_groups(rows: DataFrame, city_facts: DataFrame | None = None) -> DataFrame:
+    """Per model key: ``rows``, ``width``, the range of train labels, and its city's facts."""
+    label = F.when(F.col("fold") != TEST, F.col("y"))
+    facts = rows.groupBy(*MODEL_KEY).agg(
+        F.count("*").alias("rows"),
+        F.max(F.size("x")).alias("width"),
+        F.min(label).alias("y_min"),
+        F.max(label).alias("y_max"),
+    )
+    return materialize(facts if city_facts is None else facts.join(city_facts, "city"), "facts")
+
+
+def fit_groups(
+    rows: DataFrame,
+    facts: DataFrame,
+    learner: Callable[[Shard, list], Learner],
+    fits: Sequence,
+    schema: str,
+    rows_per_batch: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Run ``fits`` for every model key, and return the key followed by the learners' results.
+
+    ``facts`` comes from ``describe_groups``. The fits are dealt into one batch for every
+    ``rows_per_batch`` rows of a shard, so that batches take about equally long.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    limit, size = task_rows(spark), F.col("rows")
+    shards = F.when(size <= limit, 1).otherwise(F.ceil(size * _SHARDS_PER_TASK / limit))
+    batches = F.least(F.ceil(size / shards / rows_per_batch), F.lit(len(fits)))
+    facts = facts.withColumns({"shards": shards, "batches": batches})
+    most_shards, batch_count = facts.agg(F.max("shards"), F.sum("batches")).first()
+
+    def start(shard: Shard, batch: int) -> Learner:
+        return learner(shard, list(fits[batch :: shard.facts["batches"]]))
+
+    schema = f"{_KEY_SCHEMA}, {schema}"
+    results = _fit_in_tasks(rows, facts.where("shards = 1"), start, schema, batch_count or 1)
+    if (most_shards or 1) > 1:
+        large = facts.where("shards > 1")
+        results = results.union(_fit_in_passes(rows, large, start, schema, most_shards))
+    return results
+
+
+def _fit_in_tasks(
+    rows: DataFrame, facts: DataFrame, start: Callable, schema: str, batch_count: int
+) -> DataFrame:
+    output = arrow_schema(schema)
+
+    def fit(examples: pa.Table, group: pa.Table) -> pa.Table:
+        shard = _as_shard(examples, group)
+        learner = start(shard, shard.facts["batch"])
+        while not learner.done:
+            learner.update(learner.measure())
+        return _result_table([learner], shard.facts, output)
+
+    batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
+    dealt = lookup_join(rows, facts.select(*MODEL_KEY, "batches"), MODEL_KEY, spread_by=["id"])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(batch_count, 4 * cores), batch_count // 32)
+    groups = facts.withColumn("batch", batch).withColumn("shard", F.lit(0))
+    return _cogroup(dealt.withColumn("batch", batch), groups, "batch", tasks).applyInArrow(fit, schema)
+
+
+def _fit_in_passes(
+    rows: DataFrame, facts: DataFrame, start: Callable, schema: str, most_shards: int
+) -> DataFrame:
+    spark = rows.sparkSession
+    state_output, output = arrow_schema(_STATE_SCHEMA), arrow_schema(schema)
+
+    def measure(key: dict, learners: list[Learner]) -> pa.Table:
+        busy = {i: (it.merge, it.measure()) for i, it in enumerate(learners) if not it.done}
+        state = {"state": pickle.dumps(learners), "measured": pickle.dumps(busy) if busy else None}
+        return pa.Table.from_pylist([{**key, **state}], state_output)
+
+    def begin(examples: pa.Table, group: pa.Table) -> pa.Table:
+        shard = _as_shard(examples, group)
+        return measure(shard.facts, [start(shard, batch) for batch in range(shard.facts["batches"])])
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            learners = pickle.loads(row["state"])
+            for i, (_, total) in (pickle.loads(row["measured"]) if row["measured"] else {}).items():
+                learners[i].update(total)
+            yield from measure(row, learners).to_batches()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from _result_table(pickle.loads(row["state"]), row, output).to_batches()
+
+    # The position in the stored table spreads even exact copies of a listing over the shards.
+    placed = rows.withColumn("position", F.monotonically_increasing_id())
+    spread = lookup_join(placed, facts.select(*MODEL_KEY, "shards"), MODEL_KEY, ["position"])
+    spread = spread.withColumn("shard", F.pmod(F.xxhash64("position"), "shards"))
+    groups = facts.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    states = _cogroup(spread, groups, "shard", groups.count()).applyInArrow(begin, _STATE_SCHEMA)
+
+    # Two folders take turns, so the space needed does not grow with the number of passes.
+    for folder in cycle([new_folder(spark, "pass"), new_folder(spark, "pass")]):
+        states = _rewrite(states, f"{folder}/states")
+        totals = _rewrite(_merge_shards(states, most_shards), f"{folder}/totals")
+        states = states.drop("measured")
+        if totals.isEmpty():
+            return states.mapInArrow(finish, schema)
+        states = lookup_join(states, totals, MODEL_KEY, spread_by=["shard"], how="left")
+        states = states.mapInArrow(advance, _STATE_SCHEMA)
+
+
+def _merge_shards(states: DataFrame, shards: int) -> DataFrame:
+    """Merge each key's measurements in a tree, so that no task receives more than a few."""
+
+    def merge_pair(one: dict, other: dict) -> dict:
+        return {i: (merge, merge(value, other[i][1])) for i, (merge, value) in one.items()}
+
+    def merge_group(group: pa.Table) -> pa.Table:
+        parts = (pickle.loads(part.as_py()) for part in group.sort_by("shard")["measured"])
+        merged = pa.array([pickle.dumps(reduce(merge_pair, parts))], pa.binary())
+        return group.select([*MODEL_KEY, "parent"]).slice(0, 1).append_column("measured", merged)
+
+    totals = states.where(F.col("measured").isNotNull()).drop("state")
+    while shards > 1:
+        totals = (
+            totals.withColumn("parent", F.expr(f"shard div {_MERGE_FAN_IN}"))
+            .groupBy(*MODEL_KEY, "parent")
+            .applyInArrow(merge_group, f"{_KEY_SCHEMA}, parent bigint, measured binary")
+            .withColumnRenamed("parent", "shard")
+        )
+        shards = -(-shards // _MERGE_FAN_IN)
+    return totals.drop("shard")
+
+
+def _rewrite(df: DataFrame, folder: str) -> DataFrame:
+    """Store large rows one to a file, so that they are also read one at a time."""
+    options = {"maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
+    df.write.options(**options).parquet(folder, mode="overwrite", compression="none")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _cogroup(rows: DataFrame, groups: DataFrame, part: str, tasks: int):
+    key = [*MODEL_KEY, part]
+    return cogroup(rows.select(*key, "id", "fold", "x", "y"), groups, key, tasks)
+
+
+def _as_shard(examples: pa.Table, group: pa.Table) -> Shard:
+    facts = group.to_pylist()[0]
+    examples = examples.sort_by([("id", "ascending"), ("y", "ascending")])
+    ids, fold, y = (examples[name].to_numpy() for name in ("id", "fold", "y"))
+    return Shard(facts, ids, fold, as_matrix(examples["x"], facts["width"]), y)
+
+
+def _result_table(learners: list[Learner], facts: dict, schema: pa.Schema) -> pa.Table:
+    key = {name: facts[name] for name in MODEL_KEY}
+    return pa.Table.from_pylist([{**key, **row} for it in learners for row in it.results()], schema)
