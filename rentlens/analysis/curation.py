@@ -5,13 +5,14 @@ such nights, and revenue is a mean per night rather than a total. Pass ``booked_
 count the blocked nights instead.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.parsing import (
-    finite,
+    finite_sql,
     month_label,
     parse_date,
     parse_money,
@@ -37,12 +38,13 @@ FILL_RULES = FillRules(means=CURATED_NUMBERS, modes=MODE_FILLED, labels=FILL_LAB
 _PERCENT_COLUMNS = ("host_response_rate", "host_acceptance_rate")
 _ROLLUP_COLUMNS = ("price", "revenue", "booking_rate", "price_avg", "price_std")
 
-# Each ratio is (numerator / divisor - offset) * factor.
+# Ratios, which are null where an operand is missing or the divisor is 0. Since unpriced nights
+# count as 0 in price but not in price_avg, the surge equals 100 * unpriced / priced nights.
 _RATIOS = {
-    "price_per_person": ("price", "accommodates", 0, 1),
-    "accom_per_bed": ("accommodates", "beds", 0, 1),
-    "price_surge_percent": ("price_avg", "price", 1, 100),
-    "price_std_percent": ("price_std", "price", 0, 100),
+    "price_per_person": "try_divide(price, accommodates)",
+    "accom_per_bed": "try_divide(accommodates, beds)",
+    "price_surge_percent": "(try_divide(price_avg, price) - 1) * 100",
+    "price_std_percent": "try_divide(price_std, price) * 100",
 }
 RATIO_COLUMNS = tuple(_RATIOS)
 
@@ -107,17 +109,21 @@ def combine_listings(
     Listings without nights stay and nights of unknown listings go. ``price`` is the calendar's
     mean, not the listed price. The calendar is not read unless a column depends on it.
     """
-    operands = [operand for name in columns for operand in _RATIOS.get(name, [name])[:2]]
-    own = [name for name in dict.fromkeys(operands) if name not in _ROLLUP_COLUMNS]
+    formulas = {name: _RATIOS.get(name, name) for name in columns}
+    mentioned = set(re.findall(r"\w+", " ".join(formulas.values())))
+    own = [name for name in CURATED_FIELDS if name in mentioned and name not in _ROLLUP_COLUMNS]
     require_columns(listings, ["city", "id", *own], "listings")
-    combined = listings.select("city", "id", *[_typed(name).alias(name) for name in own])
-    rolled = [name for name in _ROLLUP_COLUMNS if name in operands]
-    if rolled:
-        rollup = roll_up_calendar(calendar, booked_flag).withColumnRenamed("listing_id", "id")
+    percents = {name: parse_percent(F.col(name)) for name in own if name in _PERCENT_COLUMNS}
+    combined = listings.withColumns(percents).selectExpr("city", "id", *map(_typed, own))
+    if rolled := [name for name in _ROLLUP_COLUMNS if name in mentioned]:
+        rollup = roll_up_calendar(calendar, booked_flag)
+        rollup = rollup.selectExpr("city", "listing_id AS id", *map(_typed, rolled))
         combined = combined.join(rollup, ["city", "id"], "left")
-        combined = combined.withColumns({name: finite(F.col(name)) for name in rolled})
-    derived = [_ratio(*_RATIOS[name]).alias(name) if name in _RATIOS else name for name in columns]
-    return combined.select("city", "id", *derived)
+    derived = [
+        f"{finite_sql(formula)} AS {name}" if name in _RATIOS else name
+        for name, formula in formulas.items()
+    ]
+    return combined.selectExpr("city", "id", *derived)
 
 
 def curate(
@@ -151,11 +157,5 @@ def _revenue() -> Column:
     return F.when(F.col("booked") == 1, F.col("price")).otherwise(0.0)
 
 
-def _typed(name: str) -> Column:
-    if name in _PERCENT_COLUMNS:
-        return parse_percent(F.col(name))
-    return finite(F.col(name).cast("double")) if name in CURATED_NUMBERS else F.col(name)
-
-
-def _ratio(numerator: str, divisor: str, offset: int, factor: int) -> Column:
-    return finite((F.try_divide(numerator, divisor) - offset) * factor)
+def _typed(name: str) -> str:
+    return f"{finite_sql(f'double({name})')} AS {name}" if name in CURATED_NUMBERS else name

@@ -90,7 +90,7 @@ def response_rate_distribution(curated: DataFrame) -> DataFrame:
 
 def listing_statistics(curated: DataFrame) -> DataFrame:
     """Summary statistics of every measure in ``curated``, marking the model features."""
-    measures = {name: F.col(name) for name in columns_of_type(curated, DoubleType)}
+    measures = columns_of_type(curated, DoubleType)
     group = ["city", "column_name"]
     summary = describe(value_counts(curated, ["city"], measures), group)
     is_feature = F.col("column_name").isin(*MODEL_FEATURES).alias("is_feature")

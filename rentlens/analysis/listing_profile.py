@@ -1,6 +1,8 @@
 """What the raw listings of each city look like, before any curation."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.parsing import finite, parse_money, parse_percent
@@ -60,14 +62,14 @@ def largest_host_locations_price(listings: DataFrame, fixes: DataFrame, k: int =
 
 def top_values(listings: DataFrame) -> DataFrame:
     """Each city's commonest host rates, host neighbourhoods and property types, as raw text."""
-    counts = value_counts(listings, ["city"], {name: _labelled(name) for name in TOP_VALUE_LIMITS})
+    counts = _label_counts(listings, TOP_VALUE_LIMITS)
     ranked = commonest(counts, ["city"], TOP_VALUE_LIMITS)
     return ranked.select("city", "column_name", "rank", "value", F.col("n").alias("listings"))
 
 
 def value_shares(listings: DataFrame) -> DataFrame:
     """Counts and percent shares of the host and room categories in each city."""
-    counts = value_counts(listings, ["city"], {name: _labelled(name) for name in SHARE_COLUMNS})
+    counts = _label_counts(listings, SHARE_COLUMNS)
     return with_shares(counts, ["city"]).withColumnRenamed("n", "listings")
 
 
@@ -107,13 +109,15 @@ def rating_frequencies(listings: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(name: str) -> Column:
-    return F.coalesce(name, F.lit(MISSING_LABELS.get(name)))
+def _label_counts(listings: DataFrame, names: Collection[str]) -> DataFrame:
+    labels = {name: label for name, label in MISSING_LABELS.items() if name in names}
+    return value_counts(listings.fillna(labels), ["city"], names)
 
 
 def _host_locations(listings: DataFrame, fixes: DataFrame) -> DataFrame:
+    price = parse_money(F.col("price")).alias("price")
     located = listings.where(F.col("host_location").isNotNull())
-    priced = located.select("city", "id", "host_location", parse_money(F.col("price")).alias("price"))
+    priced = located.select("city", "id", "host_location", price)
     return (
         correct_values(priced, fixes, "host_location")
         .groupBy("city", "host_location")

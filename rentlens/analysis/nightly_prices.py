@@ -27,7 +27,7 @@ def calendar_counts(calendar: DataFrame, columns: Sequence[str] = CALENDAR_MEASU
     text = F.col("value")
     number = F.when(F.col("column_name") == "available", parse_flag(text, otherwise=0))
     counts = (
-        value_counts(calendar, ["city"], {name: F.col(name) for name in columns})
+        value_counts(calendar, ["city"], columns)
         .groupBy("city", "column_name", number.otherwise(parse_money(text)).alias("value"))
         .agg(F.sum("n").alias("n"))
     )
@@ -65,8 +65,7 @@ def typical_price(counts: DataFrame) -> DataFrame:
 
 def price_correlation(calendar: DataFrame) -> DataFrame:
     """How closely the adjusted price follows the plain one in each city."""
-    prices = calendar.withColumns({name: parse_money(F.col(name)) for name in PRICE_COLUMNS})
-    return prices.groupBy("city").agg(
+    return _with_parsed_prices(calendar).groupBy("city").agg(
         F.regr_count(*PRICE_COLUMNS).alias("pairs"),
         pearson(F.col("price"), F.col("adjusted_price")).alias("correlation"),
     )
@@ -77,7 +76,7 @@ def approximate_quartiles(calendar: DataFrame, rank_error: float = 0.0005) -> Da
 
     Each is a price that occurs, and its rank is off by at most ``rank_error`` times the count.
     """
-    prices = melt(calendar, ["city"], {name: parse_money(F.col(name)) for name in PRICE_COLUMNS})
+    prices = melt(_with_parsed_prices(calendar), ["city"], PRICE_COLUMNS)
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     return prices.groupBy("city", "column_name").agg(
         F.count("value").alias("n"),
@@ -85,6 +84,10 @@ def approximate_quartiles(calendar: DataFrame, rank_error: float = 0.0005) -> Da
     )
 
 
+def _with_parsed_prices(calendar: DataFrame) -> DataFrame:
+    return calendar.withColumns({name: parse_money(F.col(name)) for name in PRICE_COLUMNS})
+
+
 def _prices(counts: DataFrame) -> DataFrame:
     wanted = (F.col("column_name") == "price") & F.col("value").isNotNull()
     return counts.where(wanted).select("city", "value", "n")

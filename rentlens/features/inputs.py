@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.parsing import NEGLIGIBLE, zero_if_negligible
+from rentlens.functions.parsing import NEGLIGIBLE
+from rentlens.operators.columns import array_of
 from rentlens.operators.joins import lookup_join
 from rentlens.schemas import MODEL_FEATURES, TARGETS
-from rentlens.scratch import materialize
 
 SEED = 2022
 TEST_PERCENT = 30
@@ -19,30 +19,30 @@ MODEL_COLUMNS = (*MODEL_FEATURES, *TARGETS)
 SPLIT_COLUMNS = ("split", "fold5", "fold3")
 
 
-def assign_split(listings: DataFrame, seed: int = SEED, test_percent: int = TEST_PERCENT) -> DataFrame:
+def assign_split(
+    listings: DataFrame, seed: int = SEED, test_percent: int = TEST_PERCENT
+) -> DataFrame:
     """Add ``split``, ``fold5`` and ``fold3``, which depend on the seed and the id alone.
 
     So a listing keeps its place under any partitioning, and when other listings come or go.
     """
 
-    def draw(purpose: str) -> Column:
-        digest = F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), F.col("id").cast("string")))
-        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    def draw(purpose: str) -> str:
+        return f"bigint(conv(left(md5(concat('{seed}:{purpose}:', string(id))), 8), 16, 10))"
 
-    return listings.withColumns(
-        {
-            "split": F.when(draw("split") % 100 < test_percent, "test").otherwise("train"),
-            "fold5": (draw("fold") % 5).cast("int"),
-            "fold3": (draw("fold") % 3).cast("int"),
-        }
+    return listings.selectExpr(
+        "*",
+        f"if({draw('split')} % 100 < {test_percent}, 'test', 'train') AS split",
+        f"int({draw('fold')} % 5) AS fold5",
+        f"int({draw('fold')} % 3) AS fold3",
     )
 
 
 def city_readiness(curated: DataFrame) -> DataFrame:
     """Each city's n_train and n_test, and the ``obstacle`` to modelling it (null if none)."""
     n_train, n_test = (F.count_if(F.col("split") == side) for side in ("train", "test"))
-    gaps = [F.when(F.count(name) < F.count("*"), name) for name in MODEL_COLUMNS]
-    incomplete = F.concat_ws(", ", *gaps)
+    gaps = array_of(f"if(count({name}) < count(*), '{name}', NULL)" for name in MODEL_COLUMNS)
+    incomplete = F.array_join(gaps, ", ")
     obstacle = (
         F.when(n_train < MIN_TRAIN_LISTINGS, f"fewer than {MIN_TRAIN_LISTINGS} train listings")
         .when(n_test == 0, "no test listing")
@@ -56,11 +56,13 @@ def city_readiness(curated: DataFrame) -> DataFrame:
 
 
 def model_inputs(curated: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
-    """The listings of the cities that can be modelled, with their split, folds and ``columns``."""
-    listings = materialize(curated.select("city", "id", *columns), "listings")
-    ready = city_readiness(listings).where(F.col("obstacle").isNull()).select("city")
-    kept = lookup_join(listings, ready, ["city"], spread_by=["id"], how="left_semi")
-    return assign_split(kept).select("city", "id", *SPLIT_COLUMNS, *columns)
+    """The listings of the cities that can be modelled, with their split, folds and ``columns``.
+
+    ``curated`` is read more than once from here on, so it should be a stored table.
+    """
+    ready = city_readiness(curated).where("obstacle IS NULL").select("city")
+    kept = lookup_join(curated, ready, ["city"], spread_by=["id"], how="left_semi")
+    return assign_split(kept).selectExpr("city", "id", *SPLIT_COLUMNS, *columns)
 
 
 def standardize(inputs: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -68,22 +70,18 @@ def standardize(inputs: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
 
     A feature that is constant there is only centred.
     """
-    scales = (
-        inputs.where(F.col("split") == "train")
-        .groupBy("city")
-        .agg(
-            *[F.avg(name).alias(f"mean_{name}") for name in features],
-            *[F.stddev_pop(name).alias(f"deviation_{name}") for name in features],
-        )
-    )
+    means = array_of(f"avg({name})" for name in features).alias("means")
+    deviations = array_of(f"stddev_pop({name})" for name in features).alias("deviations")
+    scales = inputs.where("split = 'train'").groupBy("city").agg(means, deviations)
 
-    def z_score(name: str) -> Column:
-        deviation = F.col(f"deviation_{name}")
-        divisor = F.when(deviation < NEGLIGIBLE, 1.0).otherwise(deviation)
-        return zero_if_negligible((F.col(name) - F.col(f"mean_{name}")) / divisor)
+    def z_score(name: str) -> str:
+        i = features.index(name)
+        z = f"({name} - means[{i}]) / if(deviations[{i}] < {NEGLIGIBLE}, 1, deviations[{i}])"
+        return f"if(abs({z}) < {NEGLIGIBLE}, 0, {z}) AS {name}"
 
-    joined = lookup_join(inputs, materialize(scales, "scales"), ["city"], spread_by=["id"])
-    return joined.withColumns({name: z_score(name) for name in features}).select(inputs.columns)
+    return lookup_join(inputs, scales, ["city"], spread_by=["id"]).selectExpr(
+        *[z_score(name) if name in features else name for name in inputs.columns]
+    )
 
 
 def polynomial_terms(width: int, degree: int) -> list[tuple[int, ...]]:
@@ -106,7 +104,7 @@ def polynomial_features(
     )
     product = " * ".join(f"coalesce(x[get(factors, {i})], 1)" for i in range(degree))
     return (
-        scaled.select("city", "id", F.array(*features).alias("x"))
+        scaled.select("city", "id", array_of(features).alias("x"))
         .selectExpr("*", f"inline(array({terms}))")
         .selectExpr("city", "id", "term", "size(factors) AS degree", f"{product} AS value")
     )

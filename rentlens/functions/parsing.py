@@ -19,6 +19,11 @@ def finite(number: Column) -> Column:
     return F.when(number - number == 0, number)
 
 
+def finite_sql(number: str) -> str:
+    """``finite`` as SQL text. On wide tables, text takes far fewer calls into the JVM to build."""
+    return f"if(({number}) - ({number}) = 0, {number}, NULL)"
+
+
 def zero_if_negligible(number: Column) -> Column:
     return F.when(F.abs(number) < NEGLIGIBLE, 0.0).otherwise(number)
 
@@ -69,4 +74,4 @@ def weekday_number(day: Column) -> Column:
 
 def weekday_name(number: Column) -> Column:
     """The full English name of a weekday number."""
-    return F.element_at(F.lit(list(WEEKDAYS)), number)
+    return F.get(F.lit(list(WEEKDAYS)), number - 1)

@@ -182,7 +182,7 @@ def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid
         return learner(shard, _fits(choice, learner.nested, folds))
 
     trees = fit_groups(rows, facts.join(chosen, list(MODEL_KEY)), refit, [TEST], ddl(TREE))
-    return TunedEnsemble(candidates, chosen, trees)
+    return TunedEnsemble(candidates, chosen, materialize(trees, "trees"))
 
 
 def weighted_sum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -53,6 +53,7 @@ def score_candidates(errors: DataFrame, examples: Examples, parameters: Sequence
         on_test["objective"] = F.col("objective")
     return (
         totals.join(folds, [*MODEL_KEY, "fold"], "left")
+        .repartition(*MODEL_KEY)
         .groupBy(*MODEL_KEY, *parameters)
         .agg(
             F.max("n_train").alias("n_train"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.columns import array_of
 from rentlens.schemas import MODEL_FEATURES
 from rentlens.scratch import materialize
 
@@ -60,7 +61,8 @@ def to_examples(
     fold = F.col(f"fold{fold_count}")
     if hold_out_test:
         fold = F.when(F.col("split") == "test", TEST).otherwise(fold)
-    x, width = (features, None) if isinstance(features, Column) else (F.array(*features), len(features))
-    labels = [F.struct(F.lit(name).alias("target"), F.col(name).alias("y")) for name in targets]
-    rows = inputs.select("city", "id", fold.alias("fold"), x.alias("x"), F.inline(F.array(*labels)))
+    width = None if isinstance(features, Column) else len(features)
+    x = features if isinstance(features, Column) else array_of(features)
+    labels = array_of(f"struct('{name}' AS target, {name} AS y)" for name in targets)
+    rows = inputs.select("city", "id", fold.alias("fold"), x.alias("x"), F.inline(labels))
     return Examples(materialize(rows, "examples"), width, fold_count)

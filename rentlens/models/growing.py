@@ -116,7 +116,7 @@ class Trees:
             dense, at = np.zeros(end + width, np.int64), np.empty_like(starts)
             for cells in self.binned.cells:
                 np.add.at(dense, np.add(starts, cells.astype(np.int64), at).ravel(), packed.ravel())
-            keys = np.flatnonzero(dense[:end] != 0)
+            keys = (dense[:end] != 0).nonzero()[0]
             totals = dense.take(keys)
         else:
             trees, rows = np.nonzero((starts < end) & (packed != 0))
@@ -127,18 +127,18 @@ class Trees:
     def split(self, histogram: Histogram) -> np.ndarray:
         """Split each open node where that reduces the squared error most; return those split."""
         keys, width, offsets = histogram.keys, len(self.binned.upper_edges), self.binned.offsets
-        slots = np.arange(len(self.open))
-        slots = slots[np.diff(np.searchsorted(keys, slots * width), append=len(keys)) > 0]
+        # A run is the cells of one node and feature; a cut after any of them is a candidate.
+        run_keys = np.arange(0, (len(self.open) + 1) * width, width)[:, None] + offsets
+        bounds = keys.searchsorted(run_keys)
+        slots = (bounds[1:, 0] > bounds[:-1, 0]).nonzero()[0]
         nodes, self.open = self.open[slots], slots[:0]
         if not len(nodes):
             return nodes
-
-        # A run is the cells of one node and feature; a cut after any of them is a candidate.
-        run_starts = np.searchsorted(keys, (slots[:, None] * width + offsets).ravel())
-        runs = np.diff(run_starts, append=len(keys))
+        firsts, lengths = bounds[slots, 0], bounds[slots + 1, 0] - bounds[slots, 0]
+        bounds = np.concatenate([bounds[slots].ravel(), [len(keys)]])
+        run_starts, runs = bounds[:-1], bounds[1:] - bounds[:-1]
         n_left, n_right = _either_side(histogram.counts, run_starts, runs)
         sum_left, sum_right = _either_side(histogram.sums, run_starts, runs)
-        firsts, lengths = run_starts[:: len(offsets)], runs.reshape(len(nodes), -1).sum(axis=1)
         self.count[nodes] = n_left[firsts] + n_right[firsts]
         self.sum[nodes] = sum_left[firsts] + sum_right[firsts]
 
@@ -150,13 +150,13 @@ class Trees:
         scores = self._score(sum_left, n_left) + self._score(sum_right, n_right)
         scores *= allowed
         best = np.maximum.reduceat(scores, firsts)
-        ties = np.flatnonzero(scores == best.repeat(lengths))
+        ties = (scores == best.repeat(lengths)).nonzero()[0]
         unsplit = self._score(self.sum[nodes], self.count[nodes])
         worthwhile = (best > unsplit * (1 + 1e-14)) & self._may_split(nodes)
-        parents, at = nodes[worthwhile], ties[np.searchsorted(ties, firsts[worthwhile])]
+        parents, at = nodes[worthwhile], ties[ties.searchsorted(firsts[worthwhile])]
 
         self.cut[parents] = (keys[at] + keys[at + 1] - 1) // 2 % width
-        self.feature[parents] = np.searchsorted(offsets, self.cut[parents], "right") - 1
+        self.feature[parents] = offsets.searchsorted(self.cut[parents], "right") - 1
         self.gain[parents] = (best - unsplit)[worthwhile]
         children = self._add_children(parents, (n_left[at], n_right[at]), (sum_left[at], sum_right[at]))
         is_open = self._may_split(children)

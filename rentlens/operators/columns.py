@@ -1,13 +1,13 @@
 """Choosing, adding and reshaping columns."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
-from rentlens.functions.parsing import finite
+from rentlens.functions.parsing import finite_sql
 
 
 def columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
@@ -20,24 +20,31 @@ def columns_matching(df: DataFrame, pattern: str) -> list[str]:
     return [name for name in df.columns if re.search(pattern, name)]
 
 
-def present_value(df: DataFrame, name: str) -> Column:
+def present_value_sql(df: DataFrame, name: str) -> str:
     """The column with null for every missing value; NaN and the infinities count as missing."""
     is_float = isinstance(df.schema[name].dataType, DoubleType | FloatType)
-    return finite(F.col(name)) if is_float else F.col(name)
+    return finite_sql(f"`{name}`") if is_float else f"`{name}`"
 
 
 def filter_missing(df: DataFrame, names: Sequence[str], keep_missing: bool = False) -> DataFrame:
     """Rows that have all the named values, or with ``keep_missing`` the other rows."""
-    complete = F.lit(True)
-    for name in names:
-        complete &= present_value(df, name).isNotNull()
-    return df.where(~complete if keep_missing else complete)
+    complete = " AND ".join(f"{present_value_sql(df, name)} IS NOT NULL" for name in names)
+    return df.where(f"NOT ({complete})" if keep_missing else complete)
 
 
-def melt(df: DataFrame, keep: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """One (column_name, value) row per input row and named expression, nulls included."""
-    wide = df.select(*keep, *[value.alias(name) for name, value in values.items()])
-    return wide.unpivot(list(keep), list(values), "column_name", "value")
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of column names or SQL expressions, built in one call however many they are."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, built in one call however many they are."""
+    return array_of("'" + re.sub(r"(['\\])", r"\\\1", text) + "'" for text in texts)
+
+
+def melt(df: DataFrame, keep: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """One (column_name, value) row per input row and named column, nulls included."""
+    return df.unpivot(list(keep), list(names), "column_name", "value")
 
 
 def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
@@ -47,5 +54,5 @@ def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     copying the expression, which repeats the parsing. It leaves a generator's output alone.
     """
     added = F.struct(*[value.alias(name) for name, value in columns.items()])
-    kept = [name for name in df.columns if name not in columns]
-    return df.select(*kept, F.inline(F.array(added)))
+    replaced = [df[name] for name in columns if name in df.columns]
+    return df.select("*", F.inline(F.array(added))).drop(*replaced)

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.columns import array_of
 from rentlens.operators.joins import lookup_join
-from rentlens.operators.ranking import commonest, value_counts
+from rentlens.operators.ranking import value_counts
 
 
 @dataclass(frozen=True)
@@ -30,46 +32,47 @@ def fill_gaps(
     df: DataFrame, by: Sequence[str], rules: FillRules, spread_by: Sequence[str]
 ) -> DataFrame:
     """Replace nulls by the rules. A column that is null throughout a group stays null."""
-    filled = {name: F.coalesce(name, F.lit(label)) for name, label in rules.labels.items()}
-    learned = {name: F.coalesce(name, f"fill_{name}") for name in [*rules.means, *rules.modes]}
-    joined = lookup_join(df, _learn(df, by, rules), by, spread_by) if learned else df
-    return joined.withColumns({**filled, **learned}).select(df.columns)
+    learned = _learned_values(rules)
+    joined = lookup_join(df, _learn(df, by, rules), by, spread_by, "left") if learned else df
+    filled = joined.selectExpr(
+        *[
+            f"coalesce(`{name}`, {learned[name]}) AS `{name}`" if name in learned else f"`{name}`"
+            for name in df.columns
+        ]
+    )
+    return filled.fillna(dict(rules.labels)) if rules.labels else filled
 
 
 def describe_fills(df: DataFrame, by: Sequence[str], rules: FillRules) -> DataFrame:
     """Per group and ruled column: its ``gaps`` and the fill_number or fill_text that they get."""
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    fills = {
-        **{name: (F.col(f"fill_{name}"), no_text) for name in rules.means},
-        **{name: (no_number, F.col(f"fill_{name}")) for name in rules.modes},
-        **{name: (no_number, F.lit(label)) for name, label in rules.labels.items()},
-    }
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (F.col("rows") - F.col(f"known_{name}")).alias("gaps"),
-            number.alias("fill_number"),
-            text.alias("fill_text"),
-        )
-        for name, (number, text) in fills.items()
-    ]
-    return _learn(df, by, rules, counted=list(fills)).select(*by, F.inline(F.array(*rows)))
+    labels = {f"label_{i}": F.lit(label) for i, label in enumerate(rules.labels.values())}
+    fills = {**_learned_values(rules), **dict(zip(rules.labels, labels))}
+    gaps = [f"count(*) - count(`{name}`) AS gaps_{i}" for i, name in enumerate(fills)]
+    rows = array_of(
+        f"struct('{name}' AS column_name, gaps_{i} AS gaps,"
+        f" double({fill if name in rules.means else 'NULL'}) AS fill_number,"
+        f" string({'NULL' if name in rules.means else fill}) AS fill_text)"
+        for i, (name, fill) in enumerate(fills.items())
+    )
+    return _learn(df, by, rules, gaps).withColumns(labels).select(*by, F.inline(rows))
+
+
+def _learned_values(rules: FillRules) -> dict[str, str]:
+    """For each column that is filled from the data, the column of ``_learn`` that fills it."""
+    return {name: f"fill_{i}" for i, name in enumerate([*rules.means, *rules.modes])}
 
 
 def _learn(
-    df: DataFrame, by: Sequence[str], rules: FillRules, counted: Sequence[str] = ()
+    df: DataFrame, by: Sequence[str], rules: FillRules, extra: Sequence[str] = ()
 ) -> DataFrame:
-    fills = df.groupBy(*by).agg(
-        F.count("*").alias("rows"),
-        *[F.count(name).alias(f"known_{name}") for name in counted],
-        *[F.avg(name).alias(f"fill_{name}") for name in rules.means],
-    )
-    if not rules.modes:
-        return fills
-    counts = value_counts(df, by, {name: F.col(name) for name in rules.modes})
-    modes = commonest(counts, by, dict.fromkeys(rules.modes, 1))
-    picks = [
-        F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(f"fill_{name}")
-        for name in rules.modes
-    ]
-    return fills.join(modes.groupBy(*by).agg(*picks), list(by), "left")
+    fill = _learned_values(rules)
+    aggregates = [*extra, *[f"avg(`{name}`) AS {fill[name]}" for name in rules.means]]
+    parts = [df.groupBy(*by).agg(*map(F.expr, aggregates))] if aggregates else []
+    if rules.modes:
+        counts = value_counts(df, by, rules.modes).where("value IS NOT NULL")
+        modes = [
+            f"min(if(column_name = '{name}', struct(-n, value), NULL)).value AS {fill[name]}"
+            for name in rules.modes
+        ]
+        parts.append(counts.groupBy(*by).agg(*map(F.expr, modes)))
+    return reduce(lambda means, modes: means.join(modes, list(by), "left"), parts)

@@ -44,7 +44,8 @@ def cogroup(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int):
     """Group both sides alike, in a number of tasks that adaptive execution will not reduce."""
     # Fresh aliases keep the sides apart when one was derived from the other.
     right = right.toDF(*right.columns)
-    return left.repartition(tasks, *on).groupBy(*on).cogroup(right.repartition(tasks, *on).groupBy(*on))
+    left, right = (side.repartition(tasks, *on).groupBy(*on) for side in (left, right))
+    return left.cogroup(right)
 
 
 def cogroup_in_batches(
@@ -58,11 +59,13 @@ def cogroup_in_batches(
     """Call ``function`` with about ``batch_rows`` rows of one key and all that key's lookup rows.
 
     A key with many rows gets many batches, and its lookup rows, which must be few, are copied
-    to each. ``rows`` is read twice and should hold no large groups of identical rows.
+    to each. Rows are dealt out by their position, which also spreads exact copies. So ``rows``
+    must come straight from a stored table, where a retried task finds the same positions.
     """
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / batch_rows).alias("_batches"))
-    dealt = lookup_join(rows, sizes, on, spread_by=rows.columns).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), "_batches").alias("_batch")
+    placed = rows.withColumn("_position", F.monotonically_increasing_id())
+    dealt = lookup_join(placed, sizes, on, spread_by=["_position"]).select(
+        *rows.columns, F.pmod(F.xxhash64("_position"), "_batches").alias("_batch")
     )
     copies = lookup.join(sizes, list(on)).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_batches") - 1)).alias("_batch")

@@ -1,8 +1,8 @@
 """Frequencies, group means and rankings within groups. Ties go to the smaller label."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.operators.columns import melt
@@ -28,9 +28,9 @@ def rank_all(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return numbered.select(*df.columns, (F.col("rank") + 1).cast("int").alias("rank"))
 
 
-def value_counts(df: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """How often (``n``) each ``value`` of each named expression occurs, null included."""
-    return melt(df, by, values).groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
+def value_counts(df: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """How often (``n``) each ``value`` of each named column occurs, null included."""
+    return melt(df, by, names).groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
 
 
 def commonest(counts: DataFrame, by: Sequence[str], limits: Mapping[str, int]) -> DataFrame:

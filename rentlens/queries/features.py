@@ -37,7 +37,8 @@ def split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, targets, split and folds for every city that can be modelled."""
-    return inputs.model_inputs(raw.curated(spark, data_dir, *inputs.MODEL_COLUMNS))
+    curated = raw.curated(spark, data_dir, *inputs.MODEL_COLUMNS)
+    return inputs.model_inputs(materialize(curated, "curated"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A job has hundreds of distinct stages, and iterative fits repeat theirs on every pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,7 +22,7 @@ _UNSAFE_IN_FOLDER = "[^A-Za-z0-9-]"
 _READABLE_LENGTH, _DIGEST_LENGTH = 48, 20
 
 # Up to this many cities are opened by folder name, which spares listing the whole table.
-_MAX_OPENED_BY_NAME = 1000
+_MAX_OPENED_BY_NAME = 200
 
 _CSV_DIALECT = {
     "header": "true",
@@ -84,7 +84,8 @@ class CityTable:
         Rebalancing gives a small city one file and spreads a large one over many tasks.
         """
         (
-            rows.select(*self.columns, city_folder(F.col("city")).alias(FOLDER))
+            rows.selectExpr(*[f"`{name}`" for name in self.columns])
+            .withColumn(FOLDER, city_folder(F.col("city")))
             .hint("rebalance", FOLDER)
             .write.format(self.file_format)
             .options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[self.file_format])

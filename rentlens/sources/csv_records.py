@@ -21,7 +21,7 @@ FILE_FIELDS = {"listings": LISTING_FIELDS, "calendar": CALENDAR_FIELDS}
 REJECTED_RECORDS: Columns = {"city": "string", **CSV_RECORDS, "problem": "string"}
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": null_if_missing}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Parsed:
