@@ -40,7 +40,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """'$1,200.50' gives 1200.5: leading dollar signs and all commas are dropped."""
-    return parse_number(F.replace(F.ltrim(text, F.lit("$")), F.lit(",")))
+    any_spelling = parse_number(F.replace(F.ltrim(text, F.lit("$")), F.lit(",")))
+    return F.nvl(_dollars_and_cents(text), any_spelling)
 
 
 def parse_percent(text: Column) -> Column:
@@ -75,3 +76,17 @@ def weekday_number(day: Column) -> Column:
 def weekday_name(number: Column) -> Column:
     """The full English name of a weekday number."""
     return F.get(F.lit(list(WEEKDAYS)), number - 1)
+
+
+def _dollars_and_cents(text: Column) -> Column:
+    """The usual spelling of money, read as an integer; null for any other spelling.
+
+    Parsing prices is most of the cost of a calendar scan, and this halves it. The appended 0
+    makes the cast fail on trailing white space, which it would otherwise skip.
+    """
+    size = F.octet_length(text)
+    starts_with_digit = (text >= "$0") & (text < "$:")
+    is_usual = starts_with_digit & (size <= 16) & (F.substring(text, -3, 1) == ".")
+    dollars = F.replace(F.substring(text, 2, size - 4), F.lit(","))
+    thousandths = F.concat(dollars, F.substring(text, -2, 2), F.lit("0")).try_cast("bigint")
+    return F.when(is_usual, thousandths / 1000)

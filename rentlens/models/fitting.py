@@ -130,7 +130,8 @@ def fit_groups(
     most_shards, batch_count = facts.agg(F.max("shards"), F.sum("batches")).first()
 
     def start(shard: Shard, batch: int) -> Learner:
-        return learner(shard, list(fits[batch :: shard.facts["batches"]]))
+        first, end = (len(fits) * edge // shard.facts["batches"] for edge in (batch, batch + 1))
+        return learner(shard, list(fits[first:end]))
 
     schema = f"{_KEY_SCHEMA}, {schema}"
     results = _fit_in_tasks(rows, facts.where("shards = 1"), start, schema, batch_count or 1)

@@ -3,73 +3,86 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import lookup_join
+from rentlens.operators.ranking import top_k
+from rentlens.scratch import materialize
 from rentlens.session import task_count
 
+# This many of a group's lowest and of its highest distinct values are resampled one by one.
+TAIL_VALUES = 32
+
 
 def bootstrap_band(
-    counts: DataFrame,
-    by: Sequence[str],
-    resamples: int = 1000,
-    seed: int = 2022,
-    values_per_task: int = 4096,
+    counts: DataFrame, by: Sequence[str], resamples: int = 1000, seed: int = 2022
 ) -> DataFrame:
     """Each group's ``n`` and ``mean``, with the central 95% of its resampled means.
 
-    A resample only has to say how often each distinct value is drawn, so the work does not
-    grow with the number of rows. A group that fits one task gets exact multinomial draws. A
-    larger one is spread over several tasks, which draw independent Poisson counts; at that size
-    the two cannot be told apart (Hanley and MacGibbon, 2006). Seeds come from the group's key,
+    A resample only has to say how often each value is drawn, which is one multinomial draw. The
+    skew of a mean comes from the outermost values, so each of these is drawn exactly. The values
+    between them form one more category, whose sum is taken from its normal limit. So a group of
+    any size shrinks to one short row before it reaches Python. Seeds come from the group's key,
     so reruns agree. The band is null below two values.
     """
     value, n = F.col("value"), F.col("n")
-    groups = counts.groupBy(*by).agg(
-        F.zeroifnull(F.sum(F.when(value.isNotNull(), n))).alias("total"),
-        F.sum(value * n).alias("value_sum"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-        F.ceil(F.count(value) / values_per_task).alias("parts"),
-    )
-    parts = (
-        lookup_join(counts.where(value.isNotNull()), groups.select(*by, "parts"), by, ["value"])
-        .withColumn("part", F.pmod(F.xxhash64(value), "parts"))
-        .withColumn("seed", F.xxhash64(*by, "part", F.lit(seed)))
-        .repartition(task_count(counts.sparkSession), *by, "part")
+    tails = materialize(_tails(counts.where(value.isNotNull()), by), "tails")
+    inner_n = F.when((value > F.col("inner_low")) & (value < F.col("inner_high")), n).otherwise(0)
+    offset = value - F.col("inner_low")
+    groups = (
+        lookup_join(counts, tails.drop("tails"), by, spread_by=["value"], how="left")
+        .groupBy(*by)
+        .agg(
+            F.sum(F.when(value.isNotNull(), n).otherwise(0)).alias("n"),
+            F.sum(value * n).alias("value_sum"),
+            F.sum(inner_n).alias("inner_n"),
+            F.sum(inner_n * offset).alias("inner_offsets"),
+            F.sum(inner_n * offset * offset).alias("inner_squares"),
+        )
+        .join(tails, list(by), "left")
+        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(*by, F.lit(seed)), 1))
     )
 
-    def resample(part: pa.Table) -> pa.Table:
-        part = part.sort_by("value")
-        weights = part["n"].to_numpy()
-        random = np.random.default_rng(part["seed"][0].as_py() % 2**64)
-        if part["parts"][0].as_py() == 1:
-            drawn = random.multinomial(weights.sum(), weights / weights.sum(), resamples)
-        else:
-            drawn = random.poisson(weights, (resamples, len(weights)))
-        keys = {name: pa.repeat(part[name][0], resamples) for name in by}
-        sums = {"drawn": drawn.sum(axis=1), "drawn_sum": drawn @ part["value"].to_numpy()}
-        return pa.table({**keys, "resample": np.arange(resamples), **sums})
+    def band(group) -> np.ndarray | None:
+        if group.n < 2:
+            return None
+        values, weights = np.array([(cell["value"], cell["n"]) for cell in group.tails]).T
+        shift, squares = np.array([group.inner_offsets, group.inner_squares]) / max(group.inner_n, 1)
+        random = np.random.default_rng(group.seed)
+        drawn = random.multinomial(group.n, np.append(weights, group.inner_n) / group.n, resamples)
+        outer, inner = drawn[:, :-1], drawn[:, -1]
+        spread = np.sqrt(inner * max(squares - shift**2, 0))
+        sums = outer @ values + random.normal(inner * (group.inner_low + shift), spread)
+        return np.quantile(sums / group.n, [0.025, 0.975]).clip(values[0], values[-1])
 
-    schema = f"{counts.select(*by).schema.toDDL()}, resample bigint, drawn bigint, drawn_sum double"
-    bands = (
-        parts.groupBy(*by, "part")
-        .applyInArrow(resample, schema)
-        .groupBy(*by, "resample")
-        .agg(F.try_divide(F.sum("drawn_sum"), F.sum("drawn")).alias("mean"))
-        .groupBy(*by)
-        .agg(F.percentile("mean", [0.025, 0.975]).alias("band"))
-    )
-    edges = [
-        F.when(F.col("total") > 1, F.least(F.greatest(F.col("band")[side], "lowest"), "highest"))
-        for side in (0, 1)
-    ]
-    return groups.join(bands, list(by), "left").select(
+    @F.pandas_udf("array<double>")
+    def bands(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(map(band, rows.itertuples()), dtype=object)
+
+    edges = bands(F.struct(*groups.columns[len(by) :]))
+    return groups.repartition(task_count(counts.sparkSession), "seed").select(
         *by,
-        F.col("total").alias("n"),
-        F.try_divide("value_sum", "total").alias("mean"),
+        n,
+        F.try_divide("value_sum", n).alias("mean"),
         edges[0].alias("band_low"),
         edges[1].alias("band_high"),
     )
+
+
+def _tails(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's outermost (value, n) in order, and the bounds of the values between them."""
+    lowest, highest = (
+        top_k(counts, by, [way("value")], TAIL_VALUES).withColumn(bound, F.col("value"))
+        for way, bound in [(F.asc, "inner_low"), (F.desc, "inner_high")]
+    )
+    return (
+        lowest.unionByName(highest, allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(
+            F.sort_array(F.collect_set(F.struct("value", "n"))).alias("tails"),
+            F.max("inner_low").alias("inner_low"),
+            F.min("inner_high").alias("inner_high"),
+        )
+    )

@@ -36,11 +36,12 @@ def sum_before(
     offsets = subtotals.select(
         *by,
         "slice",
-        F.zeroifnull(F.sum(name).over(_earlier(by, ["slice"]))).alias(name),
+        F.zeroifnull(F.sum(name).over(_earlier(by, ["slice"]))).alias("_carried"),
         *[F.sum(alias).over(Window.partitionBy(*by)).alias(alias) for alias in totals],
     )
     within = F.zeroifnull(F.sum(value).over(_earlier([*by, "slice"], order)))
-    return sliced.join(offsets, [*by, "slice"]).withColumn(name, F.col(name) + within)
+    joined = _join_slices(sliced.withColumn(name, within), offsets, by)
+    return joined.withColumn(name, F.col(name) + F.col("_carried")).drop("_carried")
 
 
 def max_before(
@@ -50,10 +51,16 @@ def max_before(
     offsets = (
         sliced.groupBy(*by, "slice")
         .agg(F.max(value).alias(name))
-        .withColumn(name, F.max(name).over(_earlier(by, ["slice"])))
+        .select(*by, "slice", F.max(name).over(_earlier(by, ["slice"])).alias("_carried"))
     )
     within = F.max(value).over(_earlier([*by, "slice"], order))
-    return sliced.join(offsets, [*by, "slice"]).withColumn(name, F.greatest(name, within))
+    joined = _join_slices(sliced.withColumn(name, within), offsets, by)
+    return joined.withColumn(name, F.greatest(name, "_carried")).drop("_carried")
+
+
+def _join_slices(rows: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The window has partitioned the rows by slice; the hint makes the offsets come to them."""
+    return rows.join(offsets.hint("shuffle_hash"), [*by, "slice"])
 
 
 def _earlier(by: Sequence[str], order: Order) -> WindowSpec:

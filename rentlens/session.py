@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     ),
     # A job has hundreds of distinct stages, and iterative fits repeat theirs on every pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles longer methods, which stages over all curated columns can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,9 +42,9 @@ def task_count(spark: SparkSession) -> int:
 
     Left alone, adaptive execution would merge such a stage into a few tasks.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     cores = spark.sparkContext.defaultParallelism
-    return min(max(shuffle_partitions, cores), 4 * cores)
+    return max(int(configured), cores) if configured else 2 * cores
 
 
 def side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

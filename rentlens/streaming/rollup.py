@@ -26,17 +26,29 @@ class RollupStream:
 
     A batch stores new rows for just the listings that it touched, and a listing's newest row
     supersedes its earlier ones. So an update costs what it changes, not the size of the table.
+    Every ``snapshot_every`` batches, all current rows are stored instead. The partitions are
+    reused in a ring that spans two snapshots, so the table does not grow with the number of
+    batches, and a stop while one snapshot is replaced leaves the other and all updates since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.versions = BatchTable(spark, f"{folder}/rollup", ROLLUP)
+    def __init__(self, spark: SparkSession, folder: str, snapshot_every: int = 16):
+        self.folder, self.snapshot_every = folder, snapshot_every
+        self.versions = BatchTable(spark, f"{folder}/rollup", {**ROLLUP, "version": "bigint"})
 
     def start(self, calendar: DataFrame, interval: str | None = None) -> StreamingQuery:
         rollup = roll_up_calendar(calendar)
-        return start_stream(rollup, self.folder, self.versions.write, interval, "update")
+        return start_stream(rollup, self.folder, self._upsert, interval, "update")
 
     def read(self) -> DataFrame:
         """The current row of every listing."""
-        versions = self.versions.read_with_batch()
-        return top_k(versions, ["city", "listing_id"], [F.desc("batch")], 1).select(*ROLLUP)
+        return _newest(self.versions.read()).select(*ROLLUP)
+
+    def _upsert(self, changed: DataFrame, batch: int) -> None:
+        rows = changed.withColumn("version", F.lit(batch).cast("bigint"))
+        if batch > 0 and batch % self.snapshot_every == 0:
+            rows = _newest(rows.unionByName(self.versions.read()))
+        self.versions.write(rows, batch % (2 * self.snapshot_every))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return top_k(versions, ["city", "listing_id"], [F.desc("version")], 1)

@@ -1,6 +1,8 @@
 """Reading numbers, flags and dates. The malformed texts are made up for these tests."""
 
 from datetime import date
+from itertools import product
+from math import inf
 
 import pytest
 from hypothesis import given, settings
@@ -51,6 +53,18 @@ def test_formatted_money_reads_back(spark, cents):
     assert apply(spark, parsing.parse_money, [f"${amount:,.2f}" for amount in amounts]) == amounts
 
 
+def test_any_arrangement_of_money_characters_is_read_like_python_does(spark):
+    def expected(text):
+        try:
+            return float(text.lstrip("$").replace(",", ""))
+        except ValueError:
+            return None
+
+    texts = ["$" + "".join(chars) for size in range(6) for chars in product("07.,-e $", repeat=size)]
+    finite = [None if value in (inf, -inf) else value for value in map(expected, texts)]
+    assert apply(spark, parsing.parse_money, texts) == finite
+
+
 def test_labels_of_a_day_are_null_without_one(spark):
     def labels(text):
         day = parsing.parse_date(text)

@@ -18,12 +18,16 @@ from tests.streams import deliver, forget_last_commit
 
 def test_rollup_counts_every_night_once(spark, odd_dir, tmp_path):
     calendar = pq.read_table(odd_dir / "calendar_raw.parquet")
-    stream = RollupStream(spark, str(tmp_path / "job"))
-    for rows in np.split(np.random.default_rng(0).permutation(len(calendar)), [20_000, -50]):
-        deliver(calendar.take(rows), tmp_path, "calendar_raw")
-        stream.start(stream_table(spark, tmp_path, "calendar_raw", CALENDAR)).awaitTermination()
+    stream = RollupStream(spark, str(tmp_path / "job"), snapshot_every=2)
+    batches = np.split(np.random.default_rng(0).permutation(len(calendar)), [20_000, -60, -40, -20, -5])
+    for deliveries in (batches[:3], batches[3:5], batches[5:]):
+        for rows in deliveries:
+            deliver(calendar.take(rows), tmp_path, "calendar_raw")
+        arrivals = stream_table(spark, tmp_path, "calendar_raw", CALENDAR, files_per_batch=1)
+        stream.start(arrivals).awaitTermination()
         forget_last_commit(tmp_path / "job")
     assert_same_rows(stream.read(), run_sql(odd_dir, "listing_calendar_rollup"))
+    assert len(list(tmp_path.glob("job/rollup/batch=*"))) == 4
 
 
 def test_each_file_is_ingested_once(spark, odd_dir, odd_results, tmp_path):
