@@ -70,8 +70,12 @@ def _grow(examples: Examples, fits: DataFrame) -> DataFrame:
     """The ``wanted`` rows with their paths in the tree of their held-out fold and leaf size."""
     spark, limit = fits.sparkSession, task_rows(fits.sparkSession)
     ship_package(spark)
-    rows = fits.selectExpr(
-        "*", "1L AS node", "CAST(array() AS array<double>) AS means", "CAST(array() AS array<bigint>) AS sizes"
+    rows = fits.withColumns(
+        {
+            "node": F.lit(1).cast("bigint"),
+            "means": F.array().cast("array<double>"),
+            "sizes": F.array().cast("array<bigint>"),
+        }
     )
     leaves = []
     if not examples.train.groupBy(*MODEL_KEY).count().where(F.col("count") > limit).isEmpty():
@@ -91,7 +95,7 @@ def _grow(examples: Examples, fits: DataFrame) -> DataFrame:
 
 
 def _split_large_nodes(rows: DataFrame, edges: DataFrame, limit: int):
-    """Split level by level. Returns the rows of nodes that fit a task, and those of large leaves."""
+    """Split level by level, into rows of nodes that fit a task and rows of large leaves."""
     columns, small, leaves = rows.columns, rows.limit(0), []
     bins = F.transform(
         "x", lambda value, i: F.size(F.filter(F.col("edges")[i], lambda edge: edge < value))
@@ -99,27 +103,27 @@ def _split_large_nodes(rows: DataFrame, edges: DataFrame, limit: int):
     rows = lookup_join(rows, materialize(edges, "edges"), ["city"], ["id"])
     rows = rows.select(*columns, bins.alias("bins"))
     label = F.when(F.col("fold") != F.col("held_out"), F.col("y"))
+    may_split = (F.min(label) < F.max(label)) & (F.max(F.size("means")) < DEPTH_CAP)
+    child = 2 * F.col("node") + (F.col("bins")[F.col("feature")] > F.col("bin")).cast("int")
     while True:
         rows = materialize(rows, "tree-rows")
         nodes = rows.groupBy(*_NODE).agg(
             F.count("*").alias("rows"),
             F.count(label).alias("size"),
             F.avg(label).alias("mean"),
-            ((F.min(label) < F.max(label)) & (F.max(F.size("means")) < DEPTH_CAP)).alias("may_split"),
+            may_split.alias("may_split"),
         )
         large = materialize(nodes.where(F.col("rows") > limit), "large-nodes")
         small = small.union(lookup_join(rows, large, _NODE, ["id"], "left_anti").select(columns))
         if large.isEmpty():
             return small, leaves
         crowded = lookup_join(rows, large, _NODE, ["id"]).withColumns(
-            {"means": F.array_append("means", F.col("mean")), "sizes": F.array_append("sizes", F.col("size"))}
+            {f"{name}s": F.array_append(f"{name}s", F.col(name)) for name in ("mean", "size")}
         )
         splits = _best_splits(crowded.where(label.isNotNull() & F.col("may_split")))
         routed = lookup_join(crowded, materialize(splits, "splits"), _NODE, ["id"], "left")
-        leaves.append(routed.where(F.col("feature").isNull()))
-        side = (F.col("bins")[F.col("feature")] > F.col("bin")).cast("int")
-        rows = routed.where(F.col("feature").isNotNull()).withColumn("node", 2 * F.col("node") + side)
-        rows = rows.select(*columns, "bins")
+        leaves.append(routed.where("feature IS NULL"))
+        rows = routed.where("feature IS NOT NULL").withColumn("node", child).select(rows.columns)
 
 
 def _best_splits(training: DataFrame) -> DataFrame:
@@ -130,7 +134,8 @@ def _best_splits(training: DataFrame) -> DataFrame:
         training.select(*_NODE, "size", "mean", "y", F.posexplode("bins").alias("feature", "bin"))
         .groupBy(*_NODE, "size", "feature", "bin")
         .agg(F.count("*").alias("n"), F.sum(F.col("y") - F.col("mean")).alias("excess"))
-        .withColumns({"n_left": F.sum("n").over(up_to_bin), "excess": F.sum("excess").over(up_to_bin)})
+        .withColumn("n_left", F.sum("n").over(up_to_bin))
+        .withColumn("excess", F.sum("excess").over(up_to_bin))
         .where(F.least(n_left, n_right) >= F.col("min_leaf"))
     )
     # Single precision lets equal gains tie, whatever the order in which they were summed.
@@ -139,6 +144,7 @@ def _best_splits(training: DataFrame) -> DataFrame:
 
 
 def _finish_branch(rows: pa.Table) -> pa.Table:
+    """Grow the tree below one node, and add the rest of their paths to the wanted rows."""
     rows = rows.sort_by("id")
     x = as_matrix(rows["x"], len(rows["x"][0])).astype(np.float32).astype(float)
     y, training = rows["y"].to_numpy(), rows["fold"].to_numpy() != rows["held_out"][0].as_py()
@@ -155,14 +161,14 @@ def _finish_branch(rows: pa.Table) -> pa.Table:
         tree.descend(nodes, tree.split(tree.histogram(nodes, packed)))
         levels.append(nodes[0].copy())
 
-    path = np.column_stack(levels)
-    on_path = np.diff(path, prepend=-1) > 0
-    sums = np.bincount(path[on_path], (y * training).repeat(on_path.sum(axis=1)))
-    wanted = rows["wanted"].to_numpy()
-    visited = path[wanted][on_path[wanted]]
-    offsets = np.append(0, np.cumsum(on_path[wanted].sum(axis=1)))
-    lower = {"lower_means": (sums / np.maximum(tree.count, 1))[visited], "lower_sizes": tree.count[visited]}
-    rows = rows.drop_columns("x").filter(wanted)
-    for name, values in lower.items():
-        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
-    return rows
+    paths = np.column_stack(levels)
+    moved = np.diff(paths, prepend=-1) > 0
+    lengths, wanted = moved.sum(axis=1), rows["wanted"].to_numpy()
+    means = np.bincount(paths[moved], (y * training).repeat(lengths)) / np.maximum(tree.count, 1)
+    visited, offsets = paths[wanted][moved[wanted]], np.append(0, np.cumsum(lengths[wanted]))
+    return (
+        rows.drop_columns("x")
+        .filter(wanted)
+        .append_column("lower_means", pa.ListArray.from_arrays(offsets, means[visited]))
+        .append_column("lower_sizes", pa.ListArray.from_arrays(offsets, tree.count[visited]))
+    )

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.models.evaluation import best_candidates, score_candidates, with_errors
+from rentlens.models.evaluation import ERROR_SUMS, best_candidates, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
 from rentlens.models.fitting import Learner, Shard, describe_groups, fit_groups, task_rows
 from rentlens.models.growing import Binned, Histogram, LabelScale, Trees, pack
@@ -89,6 +89,11 @@ class EnsembleLearner(Learner):
     def training(self) -> np.ndarray:
         return self.shard.training(self.each("fold"))
 
+    @cached_property
+    def held_out(self) -> tuple[np.ndarray, np.ndarray]:
+        """The fit and the row of each pair in which the fit is scored on the row."""
+        return np.nonzero(self.shard.held_out(self.each("fold")))
+
     @cached_property
     def nodes(self) -> np.ndarray:
         return self.trees.place()
@@ -139,8 +144,9 @@ def bin_edges(train: DataFrame, bins: int = MAX_BINS) -> DataFrame:
     compared in single precision, so that rounding noise never separates two listings.
     """
     group = ["city", "feature"]
+    values = F.posexplode(F.col("x").cast("array<float>")).alias("feature", "value")
     counts = (
-        train.select("city", F.posexplode(F.col("x").cast("array<float>")).alias("feature", "value"))
+        train.select("city", values)
         .groupBy(*group, F.col("value").cast("double").alias("value"))
         .agg(F.count("*").alias("n"))
     )
@@ -169,7 +175,7 @@ def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid
         facts,
         learner,
         _fits(grid, learner.nested, examples.train_folds),
-        f"{ddl(types)}, fold int, squared double, absolute double",
+        f"{ddl(types)}, {ERROR_SUMS}",
         learner.rows_per_batch,
     )
     candidates = materialize(
@@ -219,7 +225,8 @@ def apply_trees(
             batch = batch.append_column(name, [_predict(model, x, combine)])
         return batch
 
-    schema = f"{rows.drop('x').schema.toNullable().toDDL()}, {ddl(dict.fromkeys(outputs.values(), 'double'))}"
+    added = ddl(dict.fromkeys(outputs.values(), "double"))
+    schema = f"{rows.drop('x').schema.toNullable().toDDL()}, {added}"
     limit = task_rows(rows.sparkSession)
     return cogroup_in_batches(rows, trees.drop("gain"), ["city"], limit, predict, schema)
 
@@ -234,7 +241,10 @@ def predict_examples(
 
 
 def score_on_test(
-    examples: Examples, tuned: TunedEnsemble, combine: Callable, targets: Sequence[str] = ("revenue",)
+    examples: Examples,
+    tuned: TunedEnsemble,
+    combine: Callable,
+    targets: Sequence[str] = ("revenue",),
 ) -> DataFrame:
     """Each model key's chosen candidate and cv_r2, with the final fit's scores on the test rows."""
     predicted = apply_trees(examples.test, tuned.trees, {name: name for name in targets}, combine)
@@ -252,7 +262,8 @@ def _predict(model: pa.Table, x: np.ndarray, combine: Callable, chunk: int = 102
     sizes = pc.list_value_length(model["left"]).to_numpy()
     roots = np.cumsum(sizes) - sizes
     feature, threshold, left, value = (
-        pc.list_flatten(model[name]).to_numpy() for name in ("feature", "threshold", "left", "value")
+        pc.list_flatten(model[name]).to_numpy()
+        for name in ("feature", "threshold", "left", "value")
     )
     left = left + roots.repeat(sizes)
     predictions = []

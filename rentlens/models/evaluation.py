@@ -12,6 +12,9 @@ from rentlens.operators.ranking import top_k
 # Scores that differ only beyond this many decimals count as tied.
 SCORE_DECIMALS = 9
 
+# What a fit reports about its held-out rows.
+ERROR_SUMS = "fold int, squared double, absolute double"
+
 
 def with_errors(predictions: DataFrame) -> DataFrame:
     """Add the ``squared`` and ``absolute`` difference of ``predicted`` from ``y``."""
@@ -22,7 +25,8 @@ def with_errors(predictions: DataFrame) -> DataFrame:
 def residuals(predictions: DataFrame, *extra: str) -> DataFrame:
     """Actual against predicted values per listing, followed by the ``extra`` columns."""
     residual = (F.col("y") - F.col("predicted")).alias("residual")
-    return predictions.select("city", "id", F.col("y").alias("actual"), "predicted", residual, *extra)
+    actual = F.col("y").alias("actual")
+    return predictions.select("city", "id", actual, "predicted", residual, *extra)
 
 
 def score_candidates(errors: DataFrame, examples: Examples, parameters: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from rentlens.scratch import materialize
 
 # Every city and target has a model of its own.
 MODEL_KEY = ("city", "target")
+MODEL_KEY_SCHEMA = "city string, target string"
 
 # The fold of test listings. The fit for a fold learns from the other train folds and is scored
 # on that fold, so the fit for TEST is the final one: it learns from all train listings.

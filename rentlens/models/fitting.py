@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.models.examples import MODEL_KEY, TEST
+from rentlens.models.examples import MODEL_KEY, MODEL_KEY_SCHEMA, TEST
 from rentlens.operators.joins import cogroup, lookup_join
 from rentlens.scratch import materialize, new_folder
 from rentlens.shipping import arrow_schema, as_matrix, ship_package
@@ -36,8 +36,7 @@ MAX_TASK_ROWS = 250_000
 # A shard of a large city carries the state of all its fits, so it gets fewer rows than a task.
 _SHARDS_PER_TASK = 8
 _MERGE_FAN_IN = 16
-_KEY_SCHEMA = "city string, target string"
-_STATE_SCHEMA = f"{_KEY_SCHEMA}, shard bigint, state binary, measured binary"
+_STATE_SCHEMA = f"{MODEL_KEY_SCHEMA}, shard bigint, state binary, measured binary"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -47,7 +46,11 @@ def task_rows(spark: SparkSession) -> int:
 
 @dataclass
 class Shard:
-    """Some or all examples of one model key, with the ``facts`` known about all of them."""
+    """Some or all examples of one model key, with the ``facts`` known about all of them.
+
+    Its learners keep what they have in common in ``shared``, which is stored between passes, or
+    in ``cache``, which is not.
+    """
 
     facts: dict
     ids: np.ndarray
@@ -55,6 +58,10 @@ class Shard:
     x: np.ndarray
     y: np.ndarray
     shared: dict = field(default_factory=dict)
+    cache: dict = field(default_factory=dict)
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "cache": {}}
 
     @property
     def is_first(self) -> bool:
@@ -76,11 +83,7 @@ class Learner(ABC):
 
     @abstractmethod
     def measure(self):
-        """What this shard's rows contribute to the next step."""
-
-    @staticmethod
-    def merge(one, other):
-        return one + other
+        """What this shard's rows contribute to the next step. Shards are merged with ``+``."""
 
     @abstractmethod
     def update(self, total) -> None:
@@ -90,10 +93,11 @@ class Learner(ABC):
     def results(self) -> list[dict]:
         """This shard's output rows."""
 
-    def __getstate__(self) -> dict:
-        """Cached properties are rebuilt after a pass instead of being stored."""
-        cached = {n for n in vars(self) if isinstance(getattr(type(self), n, None), cached_property)}
-        return {name: value for name, value in vars(self).items() if name not in cached}
+    def drop_caches(self) -> None:
+        """Forget all cached properties, which are cheaper to rebuild than to store."""
+        for name in list(vars(self)):
+            if isinstance(getattr(type(self), name, None), cached_property):
+                delattr(self, name)
 
 
 def describe_groups(rows: DataFrame, city_facts: DataFrame | None = None) -> DataFrame:
@@ -115,16 +119,19 @@ def fit_groups(
     fits: Sequence,
     schema: str,
     rows_per_batch: int = MAX_TASK_ROWS,
+    task_share: float = 1.0,
 ) -> DataFrame:
     """Run ``fits`` for every model key, and return the key followed by the learners' results.
 
     ``facts`` comes from ``describe_groups``. The fits are dealt into one batch for every
-    ``rows_per_batch`` rows of a shard, so that batches take about equally long.
+    ``rows_per_batch`` rows of a shard, so that batches take about equally long. A learner that
+    needs much memory per row takes only ``task_share`` of the task limit.
     """
     spark = rows.sparkSession
     ship_package(spark)
     limit, size = task_rows(spark), F.col("rows")
-    shards = F.when(size <= limit, 1).otherwise(F.ceil(size * _SHARDS_PER_TASK / limit))
+    fits_a_task = size <= limit * task_share
+    shards = F.when(fits_a_task, 1).otherwise(F.ceil(size * _SHARDS_PER_TASK / limit))
     batches = F.least(F.ceil(size / shards / rows_per_batch), F.lit(len(fits)))
     facts = facts.withColumns({"shards": shards, "batches": batches})
     most_shards, batch_count = facts.agg(F.max("shards"), F.sum("batches")).first()
@@ -133,7 +140,7 @@ def fit_groups(
         first, end = (len(fits) * edge // shard.facts["batches"] for edge in (batch, batch + 1))
         return learner(shard, list(fits[first:end]))
 
-    schema = f"{_KEY_SCHEMA}, {schema}"
+    schema = f"{MODEL_KEY_SCHEMA}, {schema}"
     results = _fit_in_tasks(rows, facts.where("shards = 1"), start, schema, batch_count or 1)
     if (most_shards or 1) > 1:
         large = facts.where("shards > 1")
@@ -158,7 +165,8 @@ def _fit_in_tasks(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(batch_count, 4 * cores), batch_count // 32)
     groups = facts.withColumn("batch", batch).withColumn("shard", F.lit(0))
-    return _cogroup(dealt.withColumn("batch", batch), groups, "batch", tasks).applyInArrow(fit, schema)
+    batches = _cogroup(dealt.withColumn("batch", batch), groups, "batch", tasks)
+    return batches.applyInArrow(fit, schema)
 
 
 def _fit_in_passes(
@@ -167,21 +175,27 @@ def _fit_in_passes(
     spark = rows.sparkSession
     state_output, output = arrow_schema(_STATE_SCHEMA), arrow_schema(schema)
 
-    def measure(key: dict, learners: list[Learner]) -> pa.Table:
-        busy = {i: (it.merge, it.measure()) for i, it in enumerate(learners) if not it.done}
-        state = {"state": pickle.dumps(learners), "measured": pickle.dumps(busy) if busy else None}
-        return pa.Table.from_pylist([{**key, **state}], state_output)
+    def step(key: dict, learners: list[Learner], totals: dict) -> pa.Table:
+        """Apply the last pass's totals, and measure anew for the learners that go on."""
+        measured = {}
+        for i, learner in enumerate(learners):
+            if i in totals:
+                learner.update(totals[i])
+            if not learner.done:
+                measured[i] = learner.measure()
+            learner.drop_caches()
+        state, measured = pickle.dumps(learners), pickle.dumps(measured) if measured else None
+        return pa.Table.from_pylist([{**key, "state": state, "measured": measured}], state_output)
 
     def begin(examples: pa.Table, group: pa.Table) -> pa.Table:
         shard = _as_shard(examples, group)
-        return measure(shard.facts, [start(shard, batch) for batch in range(shard.facts["batches"])])
+        learners = [start(shard, batch) for batch in range(shard.facts["batches"])]
+        return step(shard.facts, learners, totals={})
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            learners = pickle.loads(row["state"])
-            for i, (_, total) in (pickle.loads(row["measured"]) if row["measured"] else {}).items():
-                learners[i].update(total)
-            yield from measure(row, learners).to_batches()
+            totals = pickle.loads(row["measured"]) if row["measured"] else {}
+            yield from step(row, pickle.loads(row["state"]), totals).to_batches()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -209,7 +223,7 @@ def _merge_shards(states: DataFrame, shards: int) -> DataFrame:
     """Merge each key's measurements in a tree, so that no task receives more than a few."""
 
     def merge_pair(one: dict, other: dict) -> dict:
-        return {i: (merge, merge(value, other[i][1])) for i, (merge, value) in one.items()}
+        return {i: one[i] + other[i] for i in one}
 
     def merge_group(group: pa.Table) -> pa.Table:
         parts = (pickle.loads(part.as_py()) for part in group.sort_by("shard")["measured"])
@@ -221,7 +235,7 @@ def _merge_shards(states: DataFrame, shards: int) -> DataFrame:
         totals = (
             totals.withColumn("parent", F.expr(f"shard div {_MERGE_FAN_IN}"))
             .groupBy(*MODEL_KEY, "parent")
-            .applyInArrow(merge_group, f"{_KEY_SCHEMA}, parent bigint, measured binary")
+            .applyInArrow(merge_group, f"{MODEL_KEY_SCHEMA}, parent bigint, measured binary")
             .withColumnRenamed("parent", "shard")
         )
         shards = -(-shards // _MERGE_FAN_IN)

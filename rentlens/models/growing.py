@@ -103,21 +103,22 @@ class Trees:
     def descend(self, nodes: np.ndarray, parents: np.ndarray) -> None:
         """Move the rows in ``parents`` down one level, in place."""
         cells, nodes = self.binned.cells, nodes[: self._trees_up_to(parents)]
-        at = (self.feature * cells.shape[1]).take(nodes) + np.arange(cells.shape[1])
-        np.add(self.left.take(nodes), cells.take(at) > self.cut.take(nodes), out=nodes)
+        at = _lookup(self.feature * cells.shape[1], nodes) + np.arange(cells.shape[1])
+        np.add(_lookup(self.left, nodes), _lookup(cells, at) > _lookup(self.cut, nodes), out=nodes)
 
     def histogram(self, nodes: np.ndarray, packed: np.ndarray) -> Histogram:
+        """Add up the rows of the open nodes: in a table, or by sorting if it would be sparse."""
         width, live = len(self.binned.upper_edges), self._trees_up_to(self.open)
         end = len(self.open) * width
         starts = np.full(len(self.left), end)
         starts[self.open] = np.arange(0, end, width)
-        starts, packed = starts.take(nodes[:live]), packed[:live]
+        starts, packed = _lookup(starts, nodes[:live]), packed[:live]
         if end <= 32 * starts.size * len(self.binned.cells):
             dense, at = np.zeros(end + width, np.int64), np.empty_like(starts)
             for cells in self.binned.cells:
                 np.add.at(dense, np.add(starts, cells.astype(np.int64), at).ravel(), packed.ravel())
             keys = (dense[:end] != 0).nonzero()[0]
-            totals = dense.take(keys)
+            totals = _lookup(dense, keys)
         else:
             trees, rows = np.nonzero((starts < end) & (packed != 0))
             at = starts[trees, rows] + self.binned.cells[:, rows]
@@ -155,10 +156,12 @@ class Trees:
         worthwhile = (best > unsplit * (1 + 1e-14)) & self._may_split(nodes)
         parents, at = nodes[worthwhile], ties[ties.searchsorted(firsts[worthwhile])]
 
+        # The cut goes midway through the empty cells between the two sides.
         self.cut[parents] = (keys[at] + keys[at + 1] - 1) // 2 % width
         self.feature[parents] = offsets.searchsorted(self.cut[parents], "right") - 1
         self.gain[parents] = (best - unsplit)[worthwhile]
-        children = self._add_children(parents, (n_left[at], n_right[at]), (sum_left[at], sum_right[at]))
+        counts, sums = (n_left[at], n_right[at]), (sum_left[at], sum_right[at])
+        children = self._add_children(parents, counts, sums)
         is_open = self._may_split(children)
         self.open = children[is_open]
         if self.seeds is not None:
@@ -198,7 +201,8 @@ class Trees:
         tree, depth = self.tree[nodes], len(self.parents_by_depth)
         return (depth < self.max_depth[tree]) & (self.count[nodes] >= self.min_split[tree])
 
-    def _draw_features(self, slots: np.ndarray, nodes: np.ndarray, varies: np.ndarray) -> np.ndarray:
+    def _draw_features(self, slots: np.ndarray, nodes: np.ndarray, varies: np.ndarray):
+        """For each run, whether its node considers its feature. Constant features come last."""
         lots = uniform(self.seeds[slots, None], self.binned.features + 3)
         lots -= varies.reshape(lots.shape)
         wanted = np.minimum(self.max_features[self.tree[nodes]], lots.shape[1])
@@ -218,6 +222,11 @@ class Trees:
         return children
 
 
+def _lookup(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The positions are known to be valid, and this mode is the fastest."""
+    return table.take(positions, mode="wrap")
+
+
 def _either_side(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
     """Within each run, the sums up to and including each cell, and after it."""
     totals = np.add.reduceat(values, starts)

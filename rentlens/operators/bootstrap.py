@@ -49,11 +49,12 @@ def bootstrap_band(
         if group.n < 2:
             return None
         values, weights = np.array([(cell["value"], cell["n"]) for cell in group.tails]).T
-        shift, squares = np.array([group.inner_offsets, group.inner_squares]) / max(group.inner_n, 1)
+        shift = group.inner_offsets / max(group.inner_n, 1)
+        variance = max(group.inner_squares / max(group.inner_n, 1) - shift**2, 0)
         random = np.random.default_rng(group.seed)
         drawn = random.multinomial(group.n, np.append(weights, group.inner_n) / group.n, resamples)
         outer, inner = drawn[:, :-1], drawn[:, -1]
-        spread = np.sqrt(inner * max(squares - shift**2, 0))
+        spread = np.sqrt(inner * variance)
         sums = outer @ values + random.normal(inner * (group.inner_low + shift), spread)
         return np.quantile(sums / group.n, [0.025, 0.975]).clip(values[0], values[-1])
 

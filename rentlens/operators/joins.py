@@ -36,7 +36,7 @@ def lookup_join(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the planner's size of ``df`` is within spark.sql.autoBroadcastJoinThreshold."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

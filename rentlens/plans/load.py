@@ -1,5 +1,7 @@
 """The load stage: from downloaded files, or from raw tables, to the stored curated table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +43,11 @@ def load_cities(
     sources = _find_sources(pages, records, cities)
 
     def read(file_type: str) -> Parsed:
-        links = sources.where(F.col("lack").isNull()).select(F.col(f"{file_type}_link").alias("link"))
+        links = sources.where("lack IS NULL").selectExpr(f"{file_type}_link AS link")
         wanted = lookup_join(records, links, ["link"], spread_by=["record_no"], how="left_semi")
         return parse_files(wanted, file_type).materialized()
 
-    files = side_by_side(store.spark, {name: lambda it=name: read(it) for name in FILE_FIELDS})
+    files = side_by_side(store.spark, {name: partial(read, name) for name in FILE_FIELDS})
     listings, calendar = files["listings"].accepted, files["calendar"].accepted
     if strict:
         for parsed in files.values():
@@ -64,9 +66,13 @@ def load_cities(
         .select("city", F.zeroifnull("count").alias("listings"), outcome.alias("outcome"))
     )
     report = materialize(report, "load-report")
-    store.curated.replace(curate(listings, calendar))
-    store.rejected_records.append(files["listings"].rejected.union(files["calendar"].rejected))
-    store.skipped_cities.append(report.where("listings = 0"))
+    rejected = files["listings"].rejected.union(files["calendar"].rejected)
+    writes = {
+        "curated": lambda: store.curated.replace(curate(listings, calendar)),
+        "rejected": lambda: store.rejected_records.append(rejected),
+        "skipped": lambda: store.skipped_cities.append(report.where("listings = 0")),
+    }
+    side_by_side(store.spark, writes)
     store.mark_finished("load", report.where("listings > 0"))
     return report
 
@@ -80,7 +86,8 @@ def _find_sources(pages: DataFrame, records: DataFrame, cities: Cities) -> DataF
     no_link, no_file = [], []
     for file_type in FILE_FIELDS:
         link, present = f"{file_type}_link", f"has_{file_type}"
-        sources = sources.join(downloaded.select(F.col("link").alias(link), F.lit(True).alias(present)), link, "left")
+        files = downloaded.selectExpr(f"link AS {link}", f"true AS {present}")
+        sources = sources.join(files, link, "left")
         no_link.append(F.when(F.col(link).isNull(), f"no {file_type} link"))
         no_file.append(F.when(F.col(present).isNull(), f"{file_type} file not downloaded"))
     return materialize(sources.withColumn("lack", F.coalesce(*no_link, *no_file)), "sources")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.analysis import insights, listing_profile, nightly_prices, quality, seasonality
+from rentlens.operators.columns import array_of, text_array
 from rentlens.plans.layout import INSIGHT_SECTIONS
 from rentlens.plans.store import MarketStore
 from rentlens.scratch import materialize
@@ -17,15 +18,16 @@ from rentlens.sources.city_table import Cities, only_cities
 def write_insight_report(store: MarketStore, cities: Cities = None) -> None:
     """Replace the insights, statistics and index of the given stored cities."""
     curated = store.curated.read(cities)
-    tables = _compute(store, {name: partial(getattr(insights, name), curated) for name in INSIGHT_SECTIONS})
-    titles = F.lit([section.title for section in INSIGHT_SECTIONS.values()])
+    recipes = {name: partial(getattr(insights, name), curated) for name in INSIGHT_SECTIONS}
+    tables = _compute(store, recipes)
+    titles = text_array(section.title for section in INSIGHT_SECTIONS.values())
     notes = tables["verification_effect"].select(
         "city", F.lit("verification_effect").alias("name"), F.col("verdict").alias("note")
     )
     index = (
         _row_counts(tables)
         .join(notes.distinct(), ["city", "name"], "left")
-        .select("city", "pos", "name", F.element_at(titles, F.col("pos")).alias("title"), "row_count", "note")
+        .withColumn("title", titles[F.col("pos") - 1])
     )
     store.insights.replace({**tables, "index": index})
     store.mark_finished("insights", tables["listing_statistics"].select("city").distinct())
@@ -75,10 +77,12 @@ def write_exploration_report(
         "rating_frequencies": partial(listing_profile.rating_frequencies, listings),
     }
     tables = _compute(store, recipes)
-    store.exploration.replace({**tables, "index": _row_counts(tables).drop("pos")})
+    store.exploration.replace({**tables, "index": _row_counts(tables)})
 
 
-def _compute(store: MarketStore, recipes: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _compute(
+    store: MarketStore, recipes: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     def compute(name: str) -> DataFrame:
         return materialize(recipes[name](), name)
 
@@ -87,10 +91,10 @@ def _compute(store: MarketStore, recipes: Mapping[str, Callable[[], DataFrame]])
 
 def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(city, pos, name, row_count) for every table and every city that occurs in any of them."""
-    origins = [table.select("city", F.lit(name).alias("name")) for name, table in tables.items()]
-    entries = [
+    origins = [table.selectExpr("city", f"'{name}' AS name") for name, table in tables.items()]
+    counts = array_of(
         f"struct({pos} AS pos, '{name}' AS name, count_if(name = '{name}') AS row_count)"
         for pos, name in enumerate(tables, start=1)
-    ]
-    counts = F.expr(f"array({', '.join(entries)})").alias("counts")
-    return reduce(DataFrame.union, origins).groupBy("city").agg(counts).select("city", F.inline("counts"))
+    )
+    per_city = reduce(DataFrame.union, origins).groupBy("city").agg(counts.alias("counts"))
+    return per_city.select("city", F.inline("counts"))

@@ -22,6 +22,7 @@ STAGES = {
     "bundle": ("models", "insights"),
 }
 
+_SKIPPED_CITIES: Columns = {"city": "string", "outcome": "string"}
 _TREES = f"target string, {ddl(TREE)}"
 _MODEL_TABLES = {
     "trees": _TREES,
@@ -37,7 +38,7 @@ class Log:
         self.spark, self.path, self.columns = spark, path, columns
 
     def append(self, rows: DataFrame) -> None:
-        """Each call gets a subfolder, as Spark cannot append to one folder from two jobs at once."""
+        """Each call gets a subfolder, because two jobs cannot append to one folder at once."""
         stamped = rows.select(*self.columns, F.lit(now()).alias("logged_at"))
         stamped.write.parquet(f"{self.path}/{uuid4().hex}")
 
@@ -65,7 +66,7 @@ class MarketStore:
         )
         self.ledger = Ledger(spark, f"{root}/ledger")
         self.rejected_records = Log(spark, f"{root}/rejected_records", REJECTED_RECORDS)
-        self.skipped_cities = Log(spark, f"{root}/skipped_cities", {"city": "string", "outcome": "string"})
+        self.skipped_cities = Log(spark, f"{root}/skipped_cities", _SKIPPED_CITIES)
         self._stages = Log(spark, f"{root}/stages", {"city": "string", "stage": "string"})
 
     def mark_finished(self, stage: str, cities: DataFrame) -> None:
@@ -86,7 +87,8 @@ class MarketStore:
             for source in sources:
                 current[stage] &= current[source] & (finished_at(stage) > finished_at(source))
         flags = [flag.alias(stage) for stage, flag in current.items()]
-        return self._stages.read().groupBy("city").agg(finished_at("load").alias("loaded_at"), *flags)
+        loaded_at = finished_at("load").alias("loaded_at")
+        return self._stages.read().groupBy("city").agg(loaded_at, *flags)
 
     def built_cities(self) -> DataFrame:
         """The cities whose bundle is current."""

@@ -42,7 +42,8 @@ def ingest_calendar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings and calendar records that ingestion leaves out, each with its problem."""
     records = raw.records(spark, data_dir)
-    return parse_files(records, "listings").rejected.union(parse_files(records, "calendar").rejected)
+    listings, calendars = parse_files(records, "listings"), parse_files(records, "calendar")
+    return listings.rejected.union(calendars.rejected)
 
 
 def read_metrics_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

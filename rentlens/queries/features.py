@@ -35,6 +35,12 @@ def split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("city", "id", *inputs.SPLIT_COLUMNS)
 
 
+def unmodelled_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that get no models, each with its train and test listings and the obstacle."""
+    curated = raw.curated(spark, data_dir, *inputs.MODEL_COLUMNS)
+    return inputs.city_readiness(curated).where("obstacle IS NOT NULL")
+
+
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, targets, split and folds for every city that can be modelled."""
     curated = raw.curated(spark, data_dir, *inputs.MODEL_COLUMNS)

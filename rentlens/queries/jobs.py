@@ -1,5 +1,7 @@
 """Queries that run a whole job on a fresh store and return what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,6 @@ def _load_downloads(store: MarketStore, data_dir: str) -> DataFrame:
 def _served_store(spark: SparkSession, data_dir: str) -> MarketStore:
     """A fresh store with the curated listings, models and report of all cities."""
     store = raw.loaded_store(spark, data_dir)
-    stages = {"models": lambda: train_models(store), "insights": lambda: write_insight_report(store)}
-    side_by_side(spark, stages)
+    stages = {"models": train_models, "insights": write_insight_report}
+    side_by_side(spark, {name: partial(stage, store) for name, stage in stages.items()})
     return store

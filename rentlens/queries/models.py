@@ -114,6 +114,11 @@ def knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn.knn_search(_scaled(spark, data_dir)).select("city", "k", *_TWO_METRIC_SEARCH)
 
 
+def knn_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted test revenue, with the neighbour count tuned by absolute error."""
+    return residuals(knn.tuned_knn_predictions(_scaled(spark, data_dir)), "k")
+
+
 def boosted_trees_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned gradient-boosted trees against the test listings."""
     examples = to_examples(model_inputs(spark, data_dir))
@@ -170,6 +175,12 @@ def select_features_by_importance(spark: SparkSession, data_dir: str) -> DataFra
     return adaboost.rank_features(tuned.trees, matrix.names).drop("position")
 
 
+def selected_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations among each city's twenty most important features."""
+    selection = comparison.select_features(raw.curated(spark, data_dir))
+    return comparison.selected_feature_correlations(selection)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine kinds of model on the eight features, ranked on the same test listings."""
     ranked = comparison.model_leaderboard(model_inputs(spark, data_dir))
@@ -178,7 +189,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study: encode, keep twenty features, split, scale, tune nine models, compare."""
-    return comparison.model_selection_study(raw.curated(spark, data_dir))
+    selection = comparison.select_features(raw.curated(spark, data_dir))
+    return comparison.model_selection_study(selection)
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> Examples:

@@ -45,7 +45,9 @@ def empty_store(spark: SparkSession, curated_format: str = "parquet") -> MarketS
     return MarketStore(spark, new_folder(spark, "store"), curated_format)
 
 
-def loaded_store(spark: SparkSession, data_dir: str, curated_format: str = "parquet") -> MarketStore:
+def loaded_store(
+    spark: SparkSession, data_dir: str, curated_format: str = "parquet"
+) -> MarketStore:
     """A fresh store that holds the curated listings of all cities."""
     store = empty_store(spark, curated_format)
     load_tables(store, listings(spark, data_dir), calendar(spark, data_dir))

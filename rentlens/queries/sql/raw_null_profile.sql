@@ -7,7 +7,8 @@ SELECT 'listings_raw' AS table_name, city, column_name,
     count(*) - "nulls" AS non_nulls
 FROM (
     SELECT city, {
-        'kind': typeof(COLUMNS(* EXCLUDE (city))), 'text': CAST(COLUMNS(* EXCLUDE (city)) AS VARCHAR)
+        'kind': typeof(COLUMNS(* EXCLUDE (city))),
+        'text': CAST(COLUMNS(* EXCLUDE (city)) AS VARCHAR)
     }
     FROM listings_raw
 )
@@ -22,7 +23,8 @@ SELECT 'calendar_raw' AS table_name, city, column_name,
     count(*) - "nulls" AS non_nulls
 FROM (
     SELECT city, {
-        'kind': typeof(COLUMNS(* EXCLUDE (city))), 'text': CAST(COLUMNS(* EXCLUDE (city)) AS VARCHAR)
+        'kind': typeof(COLUMNS(* EXCLUDE (city))),
+        'text': CAST(COLUMNS(* EXCLUDE (city)) AS VARCHAR)
     }
     FROM calendar_raw
 )

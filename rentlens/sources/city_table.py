@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentlens.operators.joins import lookup_join
 from rentlens.schemas import Columns, ddl
@@ -138,7 +139,7 @@ class CityTableSet:
         }
 
     def _pack(self, name: str, table: DataFrame) -> DataFrame:
-        fields = ", ".join(f"`{column}`" for column in table.columns if column != "city")
+        fields = ", ".join(f"`{column}`" for column in StructType.fromDDL(self.types[name]).names)
         structs = [
             f"CAST({f'struct({fields})' if other == name else 'NULL'} AS {kind}) AS {other}"
             for other, kind in self.types.items()

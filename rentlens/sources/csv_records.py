@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.csv_fields import null_if_missing, split_fields
 from rentlens.functions.links import link_file_type, link_place
 from rentlens.functions.parsing import parse_integer, parse_number
-from rentlens.operators.columns import with_costly_columns
+from rentlens.operators.columns import text_array, with_costly_columns
 from rentlens.operators.joins import lookup_join
 from rentlens.schemas import CALENDAR_FIELDS, CSV_RECORDS, LISTING_FIELDS, Columns, require_columns
 from rentlens.scratch import materialize
@@ -39,7 +39,7 @@ def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Par
     is_wanted = (link_file_type(link) == file_type) & link_place(link, "city").isNotNull()
 
     layouts = _layouts(likely.where((F.col("record_no") == 0) & is_wanted), columns)
-    bodies = lookup_join(likely.where(F.col("record_no") != 0), layouts, ["link"], ["record_no"], "left")
+    bodies = lookup_join(likely.where("record_no != 0"), layouts, ["link"], ["record_no"], "left")
     split = with_costly_columns(
         bodies.where(F.when(width.isNotNull(), True).otherwise(is_wanted)),
         fields=split_fields(F.col("record")),
@@ -71,7 +71,7 @@ def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Par
 def _layouts(headers: DataFrame, columns: Columns) -> DataFrame:
     """Per file: its city, its number of columns, and where each wanted one is (-1 if absent)."""
     names = F.col("names")
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name) - 1)
+    positions = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
     layouts = (
         headers.withColumn("names", split_fields(F.ltrim("record", F.lit(_BYTE_ORDER_MARK))))
         .where(names.isNotNull())

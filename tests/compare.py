@@ -38,7 +38,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def _ordered(table: pa.Table) -> pa.Table:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
-    rounded = [pc.cast(column, "float32") for column in table.columns if pa.types.is_floating(column.type)]
+    rounded = [
+        pc.cast(column, "float32") for column in table.columns if pa.types.is_floating(column.type)
+    ]
     keys = pa.table({str(i): column for i, column in enumerate(exact + rounded)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

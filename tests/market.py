@@ -27,14 +27,35 @@ RAW_TABLES = (
 )
 
 ODD_CITIES = ["", " a/b=c%20:*? ", "007", "Söl", "söl", "so\u0308l", '北,"京"\n']
-ODD_LABELS = ["", " ", " x ", "X", "x", "N/A", "null", 'a,"b"', "c\\", "d\r\ne\nf\r", "#g", "😀", "￮"]
-ODD_MONEY = [
-    "$1,250.50", "$$5", "85", " $85", "$ 85 ", "$-5.00", "$0", "1e2", "1e999", "nan", "Infinity",
-    "$12d", "0x1p3", "$", "", "٣", None,
+ODD_LABELS = [
+    "",
+    " ",
+    " x ",
+    "X",
+    "x",
+    "N/A",
+    "null",
+    'a,"b"',
+    "c\\",
+    "d\r\ne\nf\r",
+    "#g",
+    "😀",
+    "￮",
 ]
+ODD_MONEY = ["$1,250.50", "$$5", "85", " $85", "$ 85 ", "$-5.00", "$0", "1e2", "1e999", "nan"]
+ODD_MONEY += ["Infinity", "$12d", "0x1p3", "$", "", "٣", None]
 ODD_PERCENTS = ["95%", "90 %", "100", "%", "1%0%", "nan%", None]
 ODD_FLAGS = ["t", "f", "t", "f", "T", " t", "", None]
-ODD_DATES = ["2023-06-30", "2024-06-30", "2024-02-29", "2023-02-29", "2023-7-4", "2023-07-04 ", "", None]
+ODD_DATES = [
+    "2023-06-30",
+    "2024-06-30",
+    "2024-02-29",
+    "2023-02-29",
+    "2023-7-4",
+    "2023-07-04 ",
+    "",
+    None,
+]
 ODD_NUMBERS = [0.0, 1.0, 2.0, 4.5, float("nan"), float("inf"), float("-inf"), None]
 
 
@@ -101,8 +122,13 @@ def learnable_rows(sizes: dict[str, int], width: int = 4, seed: int = 0) -> pd.D
         x[:, 1], x[1:4] = np.round(x[:, 1]), x[0]
         y = 50 + 20 * x[:, 0] + 10 * x[:, 1] * x[:, 2] + chance.normal(size=size)
         y[-1] += 40
-        columns = {"id": chance.permutation(size) * 10**14, "fold": np.arange(size, dtype="int32") % 6 - 1}
-        cities.append(pd.DataFrame({"city": city, "target": "revenue", **columns, "x": list(x), "y": y}))
+        columns = {
+            "id": chance.permutation(size) * 10**14,
+            "fold": np.arange(size, dtype="int32") % 6 - 1,
+        }
+        cities.append(
+            pd.DataFrame({"city": city, "target": "revenue", **columns, "x": list(x), "y": y})
+        )
     return pd.concat(cities, ignore_index=True)
 
 
@@ -112,7 +138,11 @@ def as_examples(spark: SparkSession, rows: pd.DataFrame) -> Examples:
 
 
 def _odd_listing(schema: pa.Schema, chance: random.Random) -> dict:
-    by_type = {pa.string(): [*ODD_LABELS, None], pa.float64(): ODD_NUMBERS, pa.int64(): [0, 7, 30, None]}
+    by_type = {
+        pa.string(): [*ODD_LABELS, None],
+        pa.float64(): ODD_NUMBERS,
+        pa.int64(): [0, 7, 30, None],
+    }
     by_name = {
         "price": ODD_MONEY,
         "host_response_rate": ODD_PERCENTS,
@@ -124,6 +154,11 @@ def _odd_listing(schema: pa.Schema, chance: random.Random) -> dict:
 
 
 def _odd_night(city: str, listing_id: int, chance: random.Random) -> dict:
-    choices = {"date": ODD_DATES, "available": ODD_FLAGS, "price": ODD_MONEY, "adjusted_price": ODD_MONEY}
+    choices = {
+        "date": ODD_DATES,
+        "available": ODD_FLAGS,
+        "price": ODD_MONEY,
+        "adjusted_price": ODD_MONEY,
+    }
     values = {name: chance.choice(options) for name, options in choices.items()}
     return {"city": city, "listing_id": listing_id, **values}

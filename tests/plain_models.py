@@ -74,8 +74,12 @@ def svr_lower_bound(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float)
     """The dual optimum, by sequential minimal optimisation. No fit can have a lower objective."""
     duals, gradient = np.zeros(len(y)), y.astype(float)
     for _ in range(200_000):
-        up = np.where(duals < c - 1e-15, gradient - np.where(duals >= 0, epsilon, -epsilon), -np.inf)
-        down = np.where(duals > 1e-15 - c, gradient - np.where(duals > 0, epsilon, -epsilon), np.inf)
+        up = np.where(
+            duals < c - 1e-15, gradient - np.where(duals >= 0, epsilon, -epsilon), -np.inf
+        )
+        down = np.where(
+            duals > 1e-15 - c, gradient - np.where(duals > 0, epsilon, -epsilon), np.inf
+        )
         i, j = up.argmax(), down.argmin()
         if up[i] - down[j] < 1e-4:
             break

@@ -43,7 +43,9 @@ def catalog(pages: list[dict]) -> list[tuple]:
 def sources(pages: list[dict]) -> list[tuple]:
     first = {(city, kind): link for _, _, link, _, _, city, kind in reversed(catalog(pages))}
     cities = {city for city, _ in first if city is not None}
-    found = [(city, first.get((city, "listings")), first.get((city, "calendar"))) for city in cities]
+    found = [
+        (city, first.get((city, "listings")), first.get((city, "calendar"))) for city in cities
+    ]
     return sorted(row for row in found if None not in row)
 
 
@@ -75,5 +77,7 @@ def _typed(text: str | None, kind: str):
         value = {"string": str, "double": float, "bigint": int}[kind](text)
     except ValueError:
         return None
-    fits = kind == "string" or (math.isfinite(value) if kind == "double" else -(2**63) <= value < 2**63)
+    fits = kind == "string" or (
+        math.isfinite(value) if kind == "double" else -(2**63) <= value < 2**63
+    )
     return value if fits else None

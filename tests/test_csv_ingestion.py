@@ -45,7 +45,9 @@ def test_records_are_read_like_the_csv_module_does(spark, sample_dir, file_type)
 
 def test_rejected_records_are_reported_and_stop_a_strict_read(spark):
     texts = ["\ufefflisting_id,price", "1,$5", '2,"$5', "3,$5,extra", "gone,$5"]
-    records = records_of(spark, {LINK.format("calendar"): texts, LINK.format("2/calendar"): ['"', "1"]})
+    records = records_of(
+        spark, {LINK.format("calendar"): texts, LINK.format("2/calendar"): ['"', "1"]}
+    )
     assert as_tuples(parse_files(records, "calendar").rejected.drop("link")) == [
         ("town", 1, "1", "no readable header"),
         ("town", 2, '2,"$5', "unclosed quote"),

@@ -64,6 +64,12 @@ def test_strict_validation_names_city_column_and_value(spark, odd_dir):
         unreadable_values(listings, calendar.replace("$0.10", "free"), strict=True)
 
 
+def test_every_city_is_either_modelled_or_has_an_obstacle(odd_results, odd_dir):
+    modelled = set(run_sql(odd_dir, "model_inputs")["city"].to_pylist())
+    cities = set(run_sql(odd_dir, "split_and_folds")["city"].to_pylist())
+    assert sorted(odd_results["unmodelled_cities"]["city"].to_pylist()) == sorted(cities - modelled)
+
+
 def test_statistics_are_the_same_without_broadcasts_and_in_many_slices(cramped, odd_dir):
     statistics = markets.listing_statistics(cramped, odd_dir)
     assert_same_rows(statistics, run_sql(odd_dir, "listing_statistics"))

@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -62,8 +63,12 @@ def downloaded(odd_dir, tmp_path_factory):
     sources = plain_readers.sources(tables["link_pages"].to_pylist())
     links = {link for _, *pair in sources if present.issuperset(pair) for link in pair}
     for file_type, columns in FILE_FIELDS.items():
-        rows = plain_readers.accepted_records([it for it in records if it["link"] in links], file_type)
-        tables[f"{file_type}_raw"] = pa.Table.from_pylist(rows, arrow_schema(f"city string, {ddl(columns)}"))
+        rows = plain_readers.accepted_records(
+            [it for it in records if it["link"] in links], file_type
+        )
+        tables[f"{file_type}_raw"] = pa.Table.from_pylist(
+            rows, arrow_schema(f"city string, {ddl(columns)}")
+        )
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return run_sql(folder, "curate_listings")
@@ -81,7 +86,9 @@ def assert_index_counts(tables: dict, names):
         assert index[name][index[name] > 0].to_dict() == counts.to_dict()
 
 
-def test_loading_matches_plain_readers_and_replaces_only_loaded_cities(odd_results, odd_dir, downloaded):
+def test_loading_matches_plain_readers_and_replaces_only_loaded_cities(
+    odd_results, odd_dir, downloaded
+):
     odd_results.start("city_etl", "refresh_cities", "city_load_outcomes")
     assert downloaded.num_rows > 0
     assert_same_rows(odd_results["city_etl"], downloaded)
@@ -90,11 +97,14 @@ def test_loading_matches_plain_readers_and_replaces_only_loaded_cities(odd_resul
     new["action"] = np.where(new.city.isin(old.city), "replaced", "added")
     kept = old[~old.city.isin(new.city)].assign(action="kept")
     refreshed = odd_results["refresh_cities"]
-    expected = [pa.Table.from_pandas(rows, refreshed.schema, preserve_index=False) for rows in (new, kept)]
+    expected = [
+        pa.Table.from_pandas(rows, refreshed.schema, preserve_index=False) for rows in (new, kept)
+    ]
     assert_same_rows(refreshed, pa.concat_tables(expected))
 
     outcomes = as_frame(odd_results["city_load_outcomes"]).set_index("city")
-    assert outcomes.listings[outcomes.outcome == "added"].to_dict() == new.groupby("city").size().to_dict()
+    added = outcomes.listings[outcomes.outcome == "added"]
+    assert added.to_dict() == new.groupby("city").size().to_dict()
     assert {"no calendar link", "listings file not downloaded"} <= set(outcomes.outcome)
 
 
@@ -102,22 +112,29 @@ def test_a_strict_load_writes_nothing(spark, odd_dir, tmp_path):
     records = raw.records(spark, odd_dir)
     spoiled = records.withColumn("record", F.expr("if(record_no = 1, '\"cut', record)"))
     with pytest.raises(InputError, match="unclosed quote"):
-        load_cities(MarketStore(spark, str(tmp_path)), raw.pages(spark, odd_dir), spoiled, strict=True)
+        load_cities(
+            MarketStore(spark, str(tmp_path)), raw.pages(spark, odd_dir), spoiled, strict=True
+        )
     assert not list(tmp_path.iterdir())
 
 
 def test_stored_models_reproduce_their_scores(spark, trained, odd_dir):
     store, scores = trained
     inputs = run_sql(odd_dir, "model_inputs")
-    test = spark.createDataFrame(inputs).where("split = 'test'").select("city", "id", *MODEL_FEATURES)
-    predicted = as_frame(predict_targets(test, store.models.read()["trees"])).set_index(["city", "id"])
+    listings = spark.createDataFrame(inputs.select(["city", "id", *MODEL_FEATURES]))
+    trees = store.models.read()["trees"]
+    predicted = as_frame(predict_targets(listings, trees)).set_index(["city", "id"])
     inputs = as_frame(inputs).set_index(["city", "id"])
     assert len(scores) == 2 * len(inputs.index.unique("city"))
     for row in as_frame(scores).itertuples():
         actual = inputs.loc[row.city].groupby("split")[row.target]
         train, test = actual.get_group("train"), actual.get_group("test")
         errors = test - predicted.loc[row.city][row.target]
-        expected = [errors.abs().mean(), (errors**2).mean() ** 0.5, ((test - train.mean()) ** 2).mean() ** 0.5]
+        expected = [
+            errors.abs().mean(),
+            (errors**2).mean() ** 0.5,
+            ((test - train.mean()) ** 2).mean() ** 0.5,
+        ]
         assert [row.mae, row.rmse, row.baseline_rmse] == pytest.approx(expected)
         assert (row.n_train, row.n_test) == (len(train), len(test))
 
@@ -135,12 +152,15 @@ def test_insight_report_holds_each_table_and_an_index(trained, odd_dir):
     assert set(zip(index.pos, index.name)) == set(enumerate(INSIGHT_SECTIONS, start=1))
     notes = index.dropna(subset="note")
     assert set(notes.pos) == {2}
-    assert dict(zip(notes.city, notes.note)) == verdicts.set_index("city").verdict.dropna().to_dict()
+    verdicts = verdicts.dropna(subset="verdict")
+    assert dict(zip(notes.city, notes.note)) == dict(zip(verdicts.city, verdicts.verdict))
 
 
 def test_exploration_report_holds_each_table_and_an_index(spark, odd_dir, tmp_path):
     store = MarketStore(spark, str(tmp_path))
-    write_exploration_report(store, *[read(spark, odd_dir) for read in (raw.listings, raw.calendar, raw.location_fixes)])
+    write_exploration_report(
+        store, *[read(spark, odd_dir) for read in (raw.listings, raw.calendar, raw.location_fixes)]
+    )
     tables = {name: table.toArrow() for name, table in store.exploration.read().items()}
     names = EXPLORATION_REPORT.keys() - {"index"}
     for name in names:
@@ -155,9 +175,12 @@ def test_bundles_are_ready_exactly_for_modelled_cities(spark, trained, odd_dir):
     summary = as_frame(store.bundles.read()["summary"]).set_index("city")
     listings = as_frame(run_sql(odd_dir, "curate_listings")).groupby("city")
     assert summary.listings.to_dict() == listings.size().to_dict()
-    assert summary.booking_rate_q3.to_dict() == pytest.approx(listings.booking_rate.quantile(0.75).to_dict(), nan_ok=True)
+    assert summary.booking_rate_q3.to_dict() == pytest.approx(
+        listings.booking_rate.quantile(0.75).to_dict(), nan_ok=True
+    )
     assert set(summary.index[summary.ready]) == set(scores["city"].to_pylist())
-    assert (summary.insights == 12).all() and (summary.default_revenue.notna() == summary.ready).all()
+    assert (summary.insights == 12).all()
+    assert (summary.default_revenue.notna() == summary.ready).all()
 
     city = summary.listings[summary.ready & (summary.index > "a")].idxmin()
     defaults = as_frame(run_sql(odd_dir, "feature_input_ranges")).query("city == @city")
@@ -178,7 +201,8 @@ def test_requests_are_scored_and_banded(spark, trained, odd_dir):
 
     scored = answers[status == "scored"]
     valid = spark.createDataFrame(asked[status == "scored"].reset_index())
-    exact = as_frame(predict_targets(valid, store.models.read()["trees"])).set_index("request_id").sort_index()
+    trees = store.models.read()["trees"]
+    exact = as_frame(predict_targets(valid, trees)).set_index("request_id").sort_index()
     np.testing.assert_allclose(scored[list(TARGETS)], exact[list(TARGETS)], atol=0.005001)
     below = [exact.booking_rate < scored[f"booking_rate_{name}"] for name in ("q1", "q3")]
     assert scored.band.tolist() == np.select(below, ["bottom_25", "top_75"], "top_25").tolist()
@@ -190,34 +214,45 @@ def test_streamed_requests_are_answered_once_across_restarts(spark, trained, odd
     stream, scorer = ScoringStream(spark, str(tmp_path / "job")), load_scorer(store)
     for part in (requests.slice(0, 300), requests.slice(200)):
         deliver(part, tmp_path, "scoring_requests")
-        stream.start(stream_table(spark, tmp_path, "scoring_requests", SCORING_REQUESTS), scorer).awaitTermination()
+        arrivals = stream_table(spark, tmp_path, "scoring_requests", SCORING_REQUESTS)
+        stream.start(arrivals, scorer).awaitTermination()
         forget_last_commit(tmp_path / "job")
     in_one_batch = score_requests(store, read_table(spark, odd_dir, "scoring_requests"))
     assert_same_rows(stream.answers.read(), in_one_batch, tolerance=0)
 
 
-def test_command_line_reads_the_store_and_runs_queries(trained, store_dir, odd_dir, tmp_path, capsys):
+def test_command_line_reads_the_store_and_runs_queries(
+    trained, store_dir, odd_dir, tmp_path, capsys
+):
     cli.main(["show", "room_type_effect", "--store", str(store_dir), "--cities", "uniform"])
     assert "|uniform|" in capsys.readouterr().out
-    cli.main(["query", "split_and_folds", "--data", str(odd_dir), "--output", str(tmp_path / "out")])
+    cli.main(
+        ["query", "split_and_folds", "--data", str(odd_dir), "--output", str(tmp_path / "out")]
+    )
     assert_same_rows(pq.read_table(tmp_path / "out"), run_sql(odd_dir, "split_and_folds"))
 
 
 def test_retraining_a_city_adds_ledger_lines_and_leaves_the_others(trained, store_dir):
     store, scores = trained
     city = "verliholt"
-    others = {path: at for path, at in files_under(store_dir / "models").items() if city not in str(path)}
+    others = {
+        path: at for path, at in files_under(store_dir / "models").items() if city not in str(path)
+    }
     again = train_models(store, [city], QUICK_GRID)
-    assert_same_rows(again, scores.filter(pa.compute.field("city") == city))
+    assert_same_rows(again, scores.filter(pc.field("city") == city))
     assert others.items() < files_under(store_dir / "models").items()
     assert store.ledger.read().accepted.count() == len(scores) + 2
     assert as_tuples(store.progress().where("NOT bundle").select("city")) == [(city,)]
 
 
-def test_a_stopped_build_resumes_without_redoing_or_doubling(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_stopped_build_resumes_without_redoing_or_doubling(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     folder = sample_dir / "sf0.01"
     store = MarketStore(spark, str(tmp_path))
-    build = partial(build_cities, store, raw.pages(spark, folder), raw.records(spark, folder), grid=QUICK_GRID)
+    build = partial(
+        build_cities, store, raw.pages(spark, folder), raw.records(spark, folder), grid=QUICK_GRID
+    )
 
     def stop_after_the_ledger(stage, cities):
         if stage == "models":
@@ -232,8 +267,20 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling(spark, sample_dir,
 
     outcome = as_frame(build())
     assert finished.items() <= files_under(tmp_path).items()
-    kinds = set(zip(outcome.status, outcome.listings > 0, outcome.insights, outcome.models, outcome.ledger_rows))
-    assert kinds == {("built", True, 12, 2, 2), ("no_models", True, 12, 0, 0), ("no_data", False, 0, 0, 0)}
+    kinds = set(
+        zip(
+            outcome.status,
+            outcome.listings > 0,
+            outcome.insights,
+            outcome.models,
+            outcome.ledger_rows,
+        )
+    )
+    assert kinds == {
+        ("built", True, 12, 2, 2),
+        ("no_models", True, 12, 0, 0),
+        ("no_data", False, 0, 0, 0),
+    }
     assert set(as_frame(store.built_cities()).city) == set(outcome.city[outcome.listings > 0])
 
     bundles = files_under(tmp_path / "bundles")

@@ -3,14 +3,25 @@
 import json
 
 import pandas as pd
+import pytest
 
 from tests.compare import as_frame
 from tests.market import run_sql
 
+CANDIDATE_COUNTS = {"boosted_trees": 50, "random_forest": 81, "decision_tree": 36, "adaboost": 6}
+
 
 def test_leaderboard_agrees_with_the_single_searches(odd_results):
-    best = {"ridge": "is_best", "lasso": "is_best", "linear_svr": "is_best", "poly_ridge": "best_by_r2", "knn": "k == 3"}
-    odd_results.start("model_leaderboard", "model_selection_study", *[f"{model}_search" for model in best])
+    best = {
+        "ridge": "is_best",
+        "lasso": "is_best",
+        "linear_svr": "is_best",
+        "poly_ridge": "best_by_r2",
+        "knn": "k == 3",
+    }
+    odd_results.start(
+        "model_leaderboard", "model_selection_study", *[f"{model}_search" for model in best]
+    )
     board = as_frame(odd_results["model_leaderboard"])
     for _, rows in board.groupby("city"):
         ranks = rows.sort_values(["test_r2", "model"], ascending=[False, True])["rank"]
@@ -29,3 +40,28 @@ def test_study_compares_nine_models_on_twenty_features(odd_results, odd_dir):
     assert study.n_test.tolist() == n_test[study.city].tolist()
     for features in map(json.loads, study.features):
         assert len(set(features) - {"revenue", "booking_rate"}) == 20
+
+
+def test_selected_features_are_correlated_under_their_own_names(odd_results, odd_dir):
+    cells = as_frame(run_sql(odd_dir, "export_feature_matrix"))
+    study = as_frame(odd_results["model_selection_study"]).groupby("city").features.first()
+    for city, rows in as_frame(odd_results["selected_feature_correlations"]).groupby("city"):
+        actual = rows.pivot(index="feature_a", columns="feature_b", values="correlation")
+        assert set(actual.index) == set(json.loads(study[city]))
+        matrix = cells[cells.city == city].pivot(index="id", columns="feature", values="value")
+        expected = matrix.loc[:, matrix.std() >= 1e-9].corr().reindex_like(actual)
+        assert actual.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-9, nan_ok=True)
+
+
+@pytest.mark.parametrize("model", CANDIDATE_COUNTS)
+def test_predictions_come_from_the_best_of_all_candidates(odd_results, model):
+    odd_results.start(f"{model}_candidates", f"{model}_predictions")
+    candidates = as_frame(odd_results[f"{model}_candidates"])
+    predictions = as_frame(odd_results[f"{model}_predictions"])
+    assert set(candidates.groupby("city").size()) == {CANDIDATE_COUNTS[model]}
+    chosen = predictions[candidates.columns].drop_duplicates()
+    assert len(chosen.round(9).merge(candidates.round(9))) == candidates.city.nunique()
+    highest = candidates.groupby("city").cv_r2.max()[chosen.city]
+    assert chosen.cv_r2.tolist() == pytest.approx(highest.tolist(), nan_ok=True)
+    uniform = predictions[predictions.city == "uniform"]
+    assert uniform.predicted.tolist() == pytest.approx(uniform.actual.tolist())

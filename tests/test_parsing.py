@@ -60,7 +60,9 @@ def test_any_arrangement_of_money_characters_is_read_like_python_does(spark):
         except ValueError:
             return None
 
-    texts = ["$" + "".join(chars) for size in range(6) for chars in product("07.,-e $", repeat=size)]
+    texts = [
+        "$" + "".join(chars) for size in range(6) for chars in product("07.,-e $", repeat=size)
+    ]
     finite = [None if value in (inf, -inf) else value for value in map(expected, texts)]
     assert apply(spark, parsing.parse_money, texts) == finite
 

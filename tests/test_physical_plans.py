@@ -14,7 +14,9 @@ def final_plan(df) -> str:
 
 def calendar_scans(plan: str) -> list[set[str]]:
     """The columns of each scan of the calendar."""
-    scans = [set(re.findall(r"(\w+)#", it)) for it in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    scans = [
+        set(re.findall(r"(\w+)#", it)) for it in re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    ]
     return [columns for columns in scans if columns & {"listing_id", "date"}]
 
 

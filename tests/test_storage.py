@@ -22,7 +22,9 @@ COLUMNS = {"city": "string", "id": "bigint", "value": "double", "label": "string
 def test_city_table_round_trip_and_replacement(spark, tmp_path, file_format, monkeypatch):
     labels = [*ODD_LABELS, None, '"', '""', '\\"', "\n", "\r", "\t", "\0", "\ufeffa", "z" * 40_000]
     cities = [*ODD_CITIES, "#1", "..", "__HIVE_DEFAULT_PARTITION__", "long" * 100]
-    rows = [(city, 2**62 + i, 0.1 * i or None, text) for city in cities for i, text in enumerate(labels)]
+    rows = [
+        (city, 2**62 + i, 0.1 * i or None, text) for city in cities for i, text in enumerate(labels)
+    ]
     table = CityTable(spark, str(tmp_path / "table"), COLUMNS, file_format)
     assert table.read().isEmpty()
     table.replace(frame(spark, ddl(COLUMNS), rows))

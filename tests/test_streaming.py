@@ -19,7 +19,9 @@ from tests.streams import deliver, forget_last_commit
 def test_rollup_counts_every_night_once(spark, odd_dir, tmp_path):
     calendar = pq.read_table(odd_dir / "calendar_raw.parquet")
     stream = RollupStream(spark, str(tmp_path / "job"), snapshot_every=2)
-    batches = np.split(np.random.default_rng(0).permutation(len(calendar)), [20_000, -60, -40, -20, -5])
+    batches = np.split(
+        np.random.default_rng(0).permutation(len(calendar)), [20_000, -60, -40, -20, -5]
+    )
     for deliveries in (batches[:3], batches[3:5], batches[5:]):
         for rows in deliveries:
             deliver(calendar.take(rows), tmp_path, "calendar_raw")
@@ -40,9 +42,13 @@ def test_each_file_is_ingested_once(spark, odd_dir, odd_results, tmp_path):
         stream.start(stream_table(spark, tmp_path, "csv_records", CSV_RECORDS)).awaitTermination()
         forget_last_commit(tmp_path / "job")
     assert_same_rows(stream.nights.read(), odd_results["ingest_calendar_csv"])
-    assert_same_rows(odd_results["stream_ingest_calendar_files"], odd_results["ingest_calendar_csv"])
+    assert_same_rows(
+        odd_results["stream_ingest_calendar_files"], odd_results["ingest_calendar_csv"]
+    )
     rejected = odd_results["rejected_csv_records"]
-    assert_same_rows(stream.rejected.read(), rejected.filter(pc.match_substring(rejected["link"], "calendar")))
+    assert_same_rows(
+        stream.rejected.read(), rejected.filter(pc.match_substring(rejected["link"], "calendar"))
+    )
 
 
 def test_downloads_are_picked_up_from_a_folder(spark, tmp_path):
@@ -59,4 +65,5 @@ def test_downloads_are_picked_up_from_a_folder(spark, tmp_path):
     stream.start(stream_download_lines(spark, str(tmp_path / "downloads"))).awaitTermination()
     nights = stream.nights.read().select("city", "listing_id", "available", "price")
     assert as_tuples(nights) == [("one", 2, None, "$1,000.00"), ("two", 3, "t", None)]
-    assert as_tuples(stream.rejected.read().select("record_no", "problem")) == [(1, "unclosed quote")]
+    rejected = stream.rejected.read().select("record_no", "problem")
+    assert as_tuples(rejected) == [(1, "unclosed quote")]

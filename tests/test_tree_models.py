@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rentlens.models import decision_tree, ensembles
 from rentlens.models.adaboost import tune_adaboost
@@ -14,10 +15,20 @@ from tests.market import as_examples, frame, learnable_rows
 
 CANDIDATE = "city string, target string, max_depth int, min_split int, min_leaf int, cv_r2 double"
 SMALL_SEARCHES = {
-    "boosting": (tune_boosted_trees, {"max_depth": (1, 3), "n_trees": (1, 2), "learning_rate": (0.3, 0.7)}),
-    "forest": (tune_random_forest, {"max_features": (2,), "max_depth": (2, 4), "min_split": (2, 30), "min_leaf": (3,)}),
+    "boosting": (
+        tune_boosted_trees, {"max_depth": (1, 3), "n_trees": (1, 2), "learning_rate": (0.3, 0.7)}
+    ),
+    "forest": (
+        tune_random_forest,
+        {"max_features": (2,), "max_depth": (2, 4), "min_split": (2, 30), "min_leaf": (3,)},
+    ),
     "adaboost": (tune_adaboost, {"n_trees": (1, 2), "learning_rate": (0.3, 1.0)}),
 }
+COMBINERS = {
+    "boosting": ensembles.weighted_sum,
+    "forest": ensembles.weighted_mean,
+    "adaboost": ensembles.weighted_median,
+}
 
 
 def r2_by_city(predictions: pd.DataFrame) -> pd.Series:
@@ -62,6 +73,42 @@ def test_boosting_matches_exhaustive_trees(spark):
     assert as_frame(predicted).sort_values("id").predicted.tolist() == pytest.approx(expected)
 
 
+def test_adaboost_weighs_its_trees_by_their_linear_loss(spark):
+    rows = learnable_rows({"city": 36})
+    examples = as_examples(spark, rows)
+    trees = tune_adaboost(examples, {"n_trees": [4], "learning_rate": [0.6]}).trees
+    single_trees = trees.withColumns({"target": trees.tree.cast("string"), "weight": F.lit(1.0)})
+    outputs = {str(i): f"tree_{i}" for i in range(4)}
+    fitted = as_frame(
+        ensembles.apply_trees(examples.train, single_trees, outputs)
+    ).sort_values("id")
+    train = rows[rows.fold >= 0].sort_values("id")
+    first = plain_models.tree(np.stack(train.x), train.y.to_numpy(), max_depth=3)
+    assert fitted.tree_0.tolist() == pytest.approx(first)
+
+    weights, says = np.ones(len(fitted)), []
+    for name in outputs.values():
+        errors = (fitted[name] - fitted.y).abs()
+        loss = np.average(errors / errors.max(), weights=weights)
+        says.append(0.6 * np.log((1 - loss) / loss))
+        weights *= (loss / (1 - loss)) ** (0.6 * (1 - errors / errors.max()))
+    assert as_frame(trees).sort_values("tree").weight.tolist() == pytest.approx(says)
+
+
+@pytest.mark.parametrize("model", SMALL_SEARCHES)
+def test_cv_score_is_that_of_final_fits_on_the_other_folds(spark, model):
+    tune, grid = SMALL_SEARCHES[model]
+    grid = {name: values[-1:] for name, values in grid.items()}
+    rows = learnable_rows({"all": 240}).query("fold >= 0")
+    rows["x"] = list(np.sign(np.stack(rows.x)))
+    as_tests = [rows.assign(city=f"{k}", fold=rows.fold.replace(k, -1)) for k in range(5)]
+    examples = as_examples(spark, pd.concat([rows, *as_tests], ignore_index=True))
+    tuned = tune(examples, grid)
+    on_folds = as_frame(ensembles.score_on_test(examples, tuned, COMBINERS[model])).test_r2
+    assert len(on_folds) == 5
+    assert tuned.chosen.where("city = 'all'").first().cv_r2 == pytest.approx(on_folds.mean())
+
+
 @pytest.mark.parametrize("model", SMALL_SEARCHES)
 def test_a_sharded_city_gets_the_very_same_trees(spark, cramped, model):
     tune, grid = SMALL_SEARCHES[model]
@@ -78,7 +125,9 @@ def test_a_candidate_scores_the_same_alone_and_whatever_the_test_labels(spark, m
     rows = learnable_rows({"city": 150})
     together = as_tuples(tune(as_examples(spark, rows), grid).candidates)
     rows.loc[rows.fold < 0, "y"] = 1e9
-    one = {name: [max(values) if name == "min_split" else min(values)] for name, values in grid.items()}
+    one = {
+        name: [max(values) if name == "min_split" else min(values)] for name, values in grid.items()
+    }
     (alone,) = as_tuples(tune(as_examples(spark, rows), one).candidates)
     assert pytest.approx(alone) in together
 
@@ -86,8 +135,12 @@ def test_a_candidate_scores_the_same_alone_and_whatever_the_test_labels(spark, m
 def test_decision_tree_matches_the_exhaustive_tree(spark):
     limits = {"shallow": (3, 2, 3), "pruned": (None, 10, 1), "full": (None, 2, 1)}
     rows = learnable_rows(dict.fromkeys(limits, 90))
-    chosen = frame(spark, CANDIDATE, [(city, "revenue", *limit, 0.5) for city, limit in limits.items()])
-    predictions = as_frame(decision_tree.decision_tree_predictions(as_examples(spark, rows), chosen))
+    chosen = frame(
+        spark, CANDIDATE, [(city, "revenue", *limit, 0.5) for city, limit in limits.items()]
+    )
+    predictions = as_frame(
+        decision_tree.decision_tree_predictions(as_examples(spark, rows), chosen)
+    )
     for city, (depth, *sizes) in limits.items():
         train = rows[(rows.city == city) & (rows.fold >= 0)].sort_values("id")
         expected = plain_models.tree(np.stack(train.x), train.y.to_numpy(), depth or 30, *sizes)
