@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlens.models.evaluation import ERROR_SUMS, best_candidates, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
-from rentlens.models.fitting import Learner, Shard, describe_groups, fit_groups, task_rows
+from rentlens.models.fitting import Learner, Shard, Sizing, describe_groups, fit_groups, task_rows
 from rentlens.models.growing import Binned, Histogram, LabelScale, Trees, pack
 from rentlens.operators.joins import cogroup_in_batches, lookup_join
 from rentlens.operators.summary import with_positions
@@ -56,7 +56,7 @@ class EnsembleLearner(Learner):
     """
 
     nested: tuple[str, ...] = ()
-    rows_per_batch: int
+    sizing: Sizing
     trees: Trees
 
     def __init__(self, shard: Shard, fits: list[dict]):
@@ -167,8 +167,8 @@ def bin_edges(train: DataFrame, bins: int = MAX_BINS) -> DataFrame:
 
 def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid) -> TunedEnsemble:
     """Score every candidate of the grid by cross-validation, and refit each key's best one."""
-    rows = examples.rows
-    facts = describe_groups(rows, bin_edges(examples.train))
+    rows = examples.train
+    facts = describe_groups(rows, bin_edges(rows))
     types = {name: "double" if isinstance(grid[name][0], float) else "int" for name in grid}
     errors = fit_groups(
         rows,
@@ -176,7 +176,7 @@ def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid
         learner,
         _fits(grid, learner.nested, examples.train_folds),
         f"{ddl(types)}, {ERROR_SUMS}",
-        learner.rows_per_batch,
+        learner.sizing,
     )
     candidates = materialize(
         score_candidates(errors, examples, list(grid)).select(*MODEL_KEY, *grid, "cv_r2"), "scores"
@@ -187,7 +187,8 @@ def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid
         choice = {name: [shard.facts[name]] for name in grid}
         return learner(shard, _fits(choice, learner.nested, folds))
 
-    trees = fit_groups(rows, facts.join(chosen, list(MODEL_KEY)), refit, [TEST], ddl(TREE))
+    facts = facts.join(chosen, list(MODEL_KEY))
+    trees = fit_groups(rows, facts, refit, [TEST], ddl(TREE), learner.sizing)
     return TunedEnsemble(candidates, chosen, materialize(trees, "trees"))
 
 

@@ -13,11 +13,12 @@ merging the measurements, and updating the model, and Spark runs all fits side b
 Both ways give the same models.
 """
 
+import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import cycle
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.models.examples import MODEL_KEY, MODEL_KEY_SCHEMA, TEST
-from rentlens.operators.joins import cogroup, lookup_join
+from rentlens.operators.joins import cogroup, fits_broadcast, lookup_join
 from rentlens.scratch import materialize, new_folder
 from rentlens.shipping import arrow_schema, as_matrix, ship_package
 
@@ -34,8 +35,13 @@ TASK_ROWS_SETTING = "spark.rentlens.taskRows"
 MAX_TASK_ROWS = 250_000
 
 # A shard of a large city carries the state of all its fits, so it gets fewer rows than a task.
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 4
 _MERGE_FAN_IN = 16
+
+# Shards are heavy to shuffle, so their totals may be this many times the broadcast threshold.
+_BROADCAST_ALLOWANCE = 16
+
+Batches = Iterator[pa.RecordBatch]
 _STATE_SCHEMA = f"{MODEL_KEY_SCHEMA}, shard bigint, state binary, measured binary"
 
 
@@ -44,6 +50,18 @@ def task_rows(spark: SparkSession) -> int:
     return min(int(spark.conf.get(TASK_ROWS_SETTING, str(MAX_TASK_ROWS))), MAX_TASK_ROWS)
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How a kind of learner is best spread out. None of this changes its results."""
+
+    # The fits of a shard are dealt into one batch for every so many of its rows.
+    rows_per_batch: int
+    # The share of the task limit that applies, if the learner needs much memory per row.
+    task_share: float = 1.0
+    # More than 1 pays if updates are cheap, and requires that measuring changes nothing.
+    passes_per_save: int = 1
+
+
 @dataclass
 class Shard:
     """Some or all examples of one model key, with the ``facts`` known about all of them.
@@ -118,21 +136,18 @@ def fit_groups(
     learner: Callable[[Shard, list], Learner],
     fits: Sequence,
     schema: str,
-    rows_per_batch: int = MAX_TASK_ROWS,
-    task_share: float = 1.0,
+    sizing: Sizing,
 ) -> DataFrame:
     """Run ``fits`` for every model key, and return the key followed by the learners' results.
 
-    ``facts`` comes from ``describe_groups``. The fits are dealt into one batch for every
-    ``rows_per_batch`` rows of a shard, so that batches take about equally long. A learner that
-    needs much memory per row takes only ``task_share`` of the task limit.
+    ``facts`` comes from ``describe_groups`` on the same rows.
     """
     spark = rows.sparkSession
     ship_package(spark)
     limit, size = task_rows(spark), F.col("rows")
-    fits_a_task = size <= limit * task_share
+    fits_a_task = size <= limit * sizing.task_share
     shards = F.when(fits_a_task, 1).otherwise(F.ceil(size * _SHARDS_PER_TASK / limit))
-    batches = F.least(F.ceil(size / shards / rows_per_batch), F.lit(len(fits)))
+    batches = F.least(F.ceil(size / shards / sizing.rows_per_batch), F.lit(len(fits)))
     facts = facts.withColumns({"shards": shards, "batches": batches})
     most_shards, batch_count = facts.agg(F.max("shards"), F.sum("batches")).first()
 
@@ -143,8 +158,8 @@ def fit_groups(
     schema = f"{MODEL_KEY_SCHEMA}, {schema}"
     results = _fit_in_tasks(rows, facts.where("shards = 1"), start, schema, batch_count or 1)
     if (most_shards or 1) > 1:
-        large = facts.where("shards > 1")
-        results = results.union(_fit_in_passes(rows, large, start, schema, most_shards))
+        states = _start_shards(rows, facts.where("shards > 1"), start)
+        results = results.union(_fit_in_passes(states, schema, most_shards, sizing.passes_per_save))
     return results
 
 
@@ -169,76 +184,107 @@ def _fit_in_tasks(
     return batches.applyInArrow(fit, schema)
 
 
-def _fit_in_passes(
-    rows: DataFrame, facts: DataFrame, start: Callable, schema: str, most_shards: int
-) -> DataFrame:
-    spark = rows.sparkSession
-    state_output, output = arrow_schema(_STATE_SCHEMA), arrow_schema(schema)
-
-    def step(key: dict, learners: list[Learner], totals: dict) -> pa.Table:
-        """Apply the last pass's totals, and measure anew for the learners that go on."""
-        measured = {}
-        for i, learner in enumerate(learners):
-            if i in totals:
-                learner.update(totals[i])
-            if not learner.done:
-                measured[i] = learner.measure()
-            learner.drop_caches()
-        state, measured = pickle.dumps(learners), pickle.dumps(measured) if measured else None
-        return pa.Table.from_pylist([{**key, "state": state, "measured": measured}], state_output)
+def _start_shards(rows: DataFrame, facts: DataFrame, start: Callable) -> DataFrame:
+    """One row per shard, with its learners as ``state`` and what they first ``measured``."""
+    output = arrow_schema(_STATE_SCHEMA)
 
     def begin(examples: pa.Table, group: pa.Table) -> pa.Table:
         shard = _as_shard(examples, group)
         learners = [start(shard, batch) for batch in range(shard.facts["batches"])]
-        return step(shard.facts, learners, totals={})
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            totals = pickle.loads(row["measured"]) if row["measured"] else {}
-            yield from step(row, pickle.loads(row["state"]), totals).to_batches()
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            yield from _result_table(pickle.loads(row["state"]), row, output).to_batches()
+        row = {**shard.facts, "measured": _advance(learners, []), "state": pickle.dumps(learners)}
+        return pa.Table.from_pylist([row], output)
 
     # The position in the stored table spreads even exact copies of a listing over the shards.
     placed = rows.withColumn("position", F.monotonically_increasing_id())
     spread = lookup_join(placed, facts.select(*MODEL_KEY, "shards"), MODEL_KEY, ["position"])
     spread = spread.withColumn("shard", F.pmod(F.xxhash64("position"), "shards"))
     groups = facts.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    states = _cogroup(spread, groups, "shard", groups.count()).applyInArrow(begin, _STATE_SCHEMA)
+    return _cogroup(spread, groups, "shard", groups.count()).applyInArrow(begin, _STATE_SCHEMA)
+
+
+def _fit_in_passes(
+    advanced: DataFrame, schema: str, most_shards: int, passes_per_save: int
+) -> DataFrame:
+    """Merge, update and measure until all learners are done.
+
+    Learners may keep a number per row and fit, which is costly to write. So they are saved only
+    every few passes; in between, a pass first catches up on the totals since the last save.
+    """
+    state_output, output = arrow_schema(_STATE_SCHEMA), arrow_schema(schema)
+
+    def advance(batches: Batches, save: bool) -> Batches:
+        for key, learners, totals in _unpack(batches):
+            key["measured"] = _advance(learners, totals)
+            key["state"] = pickle.dumps(learners) if save else None
+            yield pa.RecordBatch.from_pylist([key], state_output)
+
+    def finish(batches: Batches) -> Batches:
+        for key, learners, totals in _unpack(batches):
+            _advance(learners, totals)
+            yield from _result_table(learners, key, output).to_batches()
 
     # Two folders take turns, so the space needed does not grow with the number of passes.
-    for folder in cycle([new_folder(spark, "pass"), new_folder(spark, "pass")]):
-        states = _rewrite(states, f"{folder}/states")
-        totals = _rewrite(_merge_shards(states, most_shards), f"{folder}/totals")
-        states = states.drop("measured")
-        if totals.isEmpty():
-            return states.mapInArrow(finish, schema)
-        states = lookup_join(states, totals, MODEL_KEY, spread_by=["shard"], how="left")
-        states = states.mapInArrow(advance, _STATE_SCHEMA)
+    for folder in cycle([new_folder(advanced.sparkSession, "passes") for _ in range(2)]):
+        advanced = _rewrite(advanced, f"{folder}/states")
+        saved, history = advanced.drop("measured"), []
+        for step in range(1, passes_per_save + 1):
+            totals = _rewrite(_merge_shards(advanced, most_shards), f"{folder}/totals-{step}")
+            history.append(totals.withColumn("step", F.lit(step)))
+            states = _with_history(saved, reduce(DataFrame.union, history))
+            if totals.isEmpty():
+                return states.mapInArrow(finish, schema)
+            next_pass = partial(advance, save=step == passes_per_save)
+            advanced = states.mapInArrow(next_pass, _STATE_SCHEMA)
+
+
+def _with_history(states: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each shard its key's totals in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("step", "measured")))["measured"]
+    totals = history.groupBy(*MODEL_KEY).agg(in_order.alias("totals"))
+    if fits_broadcast(history, allowance=_BROADCAST_ALLOWANCE):
+        return states.join(F.broadcast(totals), list(MODEL_KEY), "left")
+    copies = totals.join(states.select(*MODEL_KEY, "shard"), list(MODEL_KEY))
+    return states.join(copies.hint("merge"), [*MODEL_KEY, "shard"], "left")
+
+
+def _unpack(batches: Batches) -> Iterator[tuple[dict, list[Learner], list[dict]]]:
+    for batch in batches:
+        for i, key in enumerate(batch.select([*MODEL_KEY, "shard"]).to_pylist()):
+            totals = batch["totals"][i].values or []
+            learners = pickle.loads(batch["state"][i].as_buffer())
+            yield key, learners, [pickle.loads(total.as_buffer()) for total in totals]
+
+
+def _advance(learners: list[Learner], history: list[dict]) -> bytes | None:
+    """Apply the totals of some passes, and measure anew for the learners that go on, if any."""
+    measured = {}
+    for i, learner in enumerate(learners):
+        for totals in history:
+            if i in totals:
+                learner.update(totals[i])
+        if not learner.done:
+            measured[i] = learner.measure()
+        learner.drop_caches()
+    return pickle.dumps(measured) if measured else None
 
 
 def _merge_shards(states: DataFrame, shards: int) -> DataFrame:
     """Merge each key's measurements in a tree, so that no task receives more than a few."""
 
-    def merge_pair(one: dict, other: dict) -> dict:
-        return {i: one[i] + other[i] for i in one}
-
-    def merge_group(group: pa.Table) -> pa.Table:
-        parts = (pickle.loads(part.as_py()) for part in group.sort_by("shard")["measured"])
-        merged = pa.array([pickle.dumps(reduce(merge_pair, parts))], pa.binary())
-        return group.select([*MODEL_KEY, "parent"]).slice(0, 1).append_column("measured", merged)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            for measured in batch["measured"]:
+                part = pickle.loads(measured.as_buffer())
+                total = {i: total[i] + part[i] for i in part} if total else part
+        key = batch.select([*MODEL_KEY, "shard"]).slice(0, 1)
+        yield key.append_column("measured", pa.array([pickle.dumps(total)], pa.binary()))
 
     totals = states.where(F.col("measured").isNotNull()).drop("state")
     while shards > 1:
-        totals = (
-            totals.withColumn("parent", F.expr(f"shard div {_MERGE_FAN_IN}"))
-            .groupBy(*MODEL_KEY, "parent")
-            .applyInArrow(merge_group, f"{MODEL_KEY_SCHEMA}, parent bigint, measured binary")
-            .withColumnRenamed("parent", "shard")
-        )
-        shards = -(-shards // _MERGE_FAN_IN)
+        parents = totals.withColumn("shard", F.expr(f"shard div {_MERGE_FAN_IN}"))
+        totals = parents.groupBy(*MODEL_KEY, "shard").applyInArrow(merge, totals.schema)
+        shards = math.ceil(shards / _MERGE_FAN_IN)
     return totals.drop("shard")
 
 

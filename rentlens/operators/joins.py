@@ -34,10 +34,10 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size of ``df`` is within spark.sql.autoBroadcastJoinThreshold."""
+def fits_broadcast(df: DataFrame, allowance: int = 1) -> bool:
+    """Whether the planner's size of ``df`` is within so many times the broadcast threshold."""
     size = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= allowance * df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def cogroup(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int):

@@ -52,7 +52,10 @@ def write_matrices(matrix: FeatureMatrix, path: str, rows_per_file: int = 500_00
 
 def read_matrix_cells(spark: SparkSession, path: str) -> DataFrame:
     """Every cell of the written matrices as (city, id, feature, value)."""
-    lines = spark.read.schema(f"line string, {FOLDER} string").text(f"{path}/matrices")
+    files = spark.read.schema("line string").text(f"{path}/matrices", recursiveFileLookup=True)
+    lines = files.withColumn(
+        FOLDER, F.regexp_extract("_metadata.file_path", f"{FOLDER}=([^/]+)", 1)
+    )
     is_header, fields = F.col("line").startswith(_HEADER_START), F.split("line", ",")
     cities = spark.read.schema(f"{FOLDER} string, city string").parquet(f"{path}/cities")
     headers = (
