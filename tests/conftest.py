@@ -9,6 +9,12 @@ from rentlens.queries.index import all_queries
 from rentlens.session import open_session
 from tests.market import write_odd_market
 
+# On tiny data, the optimising compiler and early collections cost more than the jobs themselves.
+SHORT_JOB_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    " -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("local[*]", settings)
@@ -72,7 +78,7 @@ class QueryResults:
 
 @pytest.fixture(scope="session")
 def pool(spark):
-    executor = ThreadPoolExecutor(max_workers=4)
+    executor = ThreadPoolExecutor(max_workers=3)
     yield executor
     executor.shutdown(cancel_futures=True)
 
@@ -86,3 +92,12 @@ def odd_results(spark, odd_dir, pool) -> QueryResults:
 def sample_results(spark, sample_dir, pool) -> QueryResults:
     """Results on cities that are large enough for models to learn something."""
     return QueryResults(spark, sample_dir / "sf0.01", pool)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_marked_queries(request):
+    """Queries that the selected tests are marked to read run behind the tests before them."""
+    for test in request.session.items:
+        for results in ("odd_results", "sample_results"):
+            for mark in test.iter_markers(results):
+                request.getfixturevalue(results).start(*mark.args)

@@ -1,6 +1,7 @@
 """Inputs for the tests. All rows here, including the corrupted texts, are made up for them."""
 
 import random
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -66,6 +67,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(table)
 
 
+@cache
 def run_sql(folder: Path, name: str) -> pa.Table:
     """The result of a named DuckDB statement on the raw tables in the folder."""
     with duckdb.connect() as connection:

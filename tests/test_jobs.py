@@ -86,10 +86,10 @@ def assert_index_counts(tables: dict, names):
         assert index[name][index[name] > 0].to_dict() == counts.to_dict()
 
 
+@pytest.mark.odd_results("city_etl", "refresh_cities", "city_load_outcomes")
 def test_loading_matches_plain_readers_and_replaces_only_loaded_cities(
     odd_results, odd_dir, downloaded
 ):
-    odd_results.start("city_etl", "refresh_cities", "city_load_outcomes")
     assert downloaded.num_rows > 0
     assert_same_rows(odd_results["city_etl"], downloaded)
 

@@ -14,7 +14,7 @@ from tests import plain_models
 from tests.compare import as_frame, assert_same_rows
 from tests.market import as_examples, learnable_rows
 
-QUERIES = (
+pytestmark = pytest.mark.odd_results(
     "linear_regression_fit",
     "linear_regression_residuals",
     "regression_metrics",
@@ -29,7 +29,6 @@ QUERIES = (
 
 @pytest.fixture(scope="module")
 def result(odd_results):
-    odd_results.start(*QUERIES)
     return lambda name: as_frame(odd_results[name])
 
 

@@ -9,25 +9,30 @@ from tests.compare import as_frame
 from tests.market import run_sql
 
 CANDIDATE_COUNTS = {"boosted_trees": 50, "random_forest": 81, "decision_tree": 36, "adaboost": 6}
+CHOSEN_ROWS = {
+    "ridge": "is_best",
+    "lasso": "is_best",
+    "linear_svr": "is_best",
+    "poly_ridge": "best_by_r2",
+    "knn": "k == 3",
+}
+
+pytestmark = pytest.mark.odd_results(
+    "model_leaderboard",
+    "model_selection_study",
+    "selected_feature_correlations",
+    *[f"{model}_search" for model in CHOSEN_ROWS],
+    *[f"{model}_{table}" for model in CANDIDATE_COUNTS for table in ("candidates", "predictions")],
+)
 
 
 def test_leaderboard_agrees_with_the_single_searches(odd_results):
-    best = {
-        "ridge": "is_best",
-        "lasso": "is_best",
-        "linear_svr": "is_best",
-        "poly_ridge": "best_by_r2",
-        "knn": "k == 3",
-    }
-    odd_results.start(
-        "model_leaderboard", "model_selection_study", *[f"{model}_search" for model in best]
-    )
     board = as_frame(odd_results["model_leaderboard"])
     for _, rows in board.groupby("city"):
         ranks = rows.sort_values(["test_r2", "model"], ascending=[False, True])["rank"]
         assert ranks.tolist() == list(range(1, 10))
     scores = board.set_index(["model", "city"]).test_r2.sort_index()
-    for model, condition in best.items():
+    for model, condition in CHOSEN_ROWS.items():
         chosen = as_frame(odd_results[f"{model}_search"]).query(condition)
         pd.testing.assert_series_equal(scores[model], chosen.set_index("city").test_r2.sort_index())
 
@@ -55,7 +60,6 @@ def test_selected_features_are_correlated_under_their_own_names(odd_results, odd
 
 @pytest.mark.parametrize("model", CANDIDATE_COUNTS)
 def test_predictions_come_from_the_best_of_all_candidates(odd_results, model):
-    odd_results.start(f"{model}_candidates", f"{model}_predictions")
     candidates = as_frame(odd_results[f"{model}_candidates"])
     predictions = as_frame(odd_results[f"{model}_predictions"])
     assert set(candidates.groupby("city").size()) == {CANDIDATE_COUNTS[model]}

@@ -10,7 +10,8 @@ from tests.market import run_sql
 NAMES = sorted(sql.names() & set(all_queries()))
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.odd_results(name)) for name in NAMES]
+)
 def test_query_matches_its_statement(odd_results, odd_dir, name):
-    upcoming = NAMES[NAMES.index(name) :][:6]
-    assert_same_rows(odd_results.start(*upcoming)[name], run_sql(odd_dir, name), tolerance=1e-8)
+    assert_same_rows(odd_results[name], run_sql(odd_dir, name), tolerance=1e-8)

@@ -5,6 +5,7 @@ import gzip
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from rentlens.schemas import CALENDAR, CSV_RECORDS
 from rentlens.sources.csv_files import stream_download_lines
@@ -32,8 +33,10 @@ def test_rollup_counts_every_night_once(spark, odd_dir, tmp_path):
     assert len(list(tmp_path.glob("job/rollup/batch=*"))) == 4
 
 
+@pytest.mark.odd_results(
+    "ingest_calendar_csv", "stream_ingest_calendar_files", "rejected_csv_records"
+)
 def test_each_file_is_ingested_once(spark, odd_dir, odd_results, tmp_path):
-    odd_results.start("ingest_calendar_csv", "stream_ingest_calendar_files", "rejected_csv_records")
     records = pq.read_table(odd_dir / "csv_records.parquet")
     first = max(link for link in records["link"].to_pylist() if "calendar" in link)
     stream = CalendarFileStream(spark, str(tmp_path / "job"))

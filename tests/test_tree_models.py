@@ -1,5 +1,7 @@
 """The tree models against exhaustive trees, across shards, and on held-out listings."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from rentlens.models import decision_tree, ensembles
 from rentlens.models.adaboost import tune_adaboost
 from rentlens.models.boosting import LEAF_PENALTY, tune_boosted_trees
 from rentlens.models.forest import tune_random_forest
+from rentlens.session import side_by_side
 from tests import plain_models
 from tests.compare import as_frame, as_tuples, assert_same_rows
 from tests.market import as_examples, frame, learnable_rows
@@ -24,6 +27,12 @@ SMALL_SEARCHES = {
     ),
     "adaboost": (tune_adaboost, {"n_trees": (1, 2), "learning_rate": (0.3, 1.0)}),
 }
+PREDICTION_QUERIES = (
+    "boosted_trees_predictions",
+    "random_forest_predictions",
+    "decision_tree_predictions",
+    "adaboost_predictions",
+)
 COMBINERS = {
     "boosting": ensembles.weighted_sum,
     "forest": ensembles.weighted_mean,
@@ -31,22 +40,30 @@ COMBINERS = {
 }
 
 
+def tune_all(examples, narrow=lambda name, values: values) -> dict:
+    """Run the three small searches, with each parameter's values passed through ``narrow``."""
+    searches = {
+        model: partial(tune, examples, {name: narrow(name, grid[name]) for name in grid})
+        for model, (tune, grid) in SMALL_SEARCHES.items()
+    }
+    return side_by_side(examples.rows.sparkSession, searches)
+
+
 def r2_by_city(predictions: pd.DataFrame) -> pd.Series:
     squared = ((predictions.actual - predictions.predicted) ** 2).groupby(predictions.city).mean()
     return 1 - squared / predictions.groupby("city").actual.var(ddof=0)
 
 
-def test_tuned_models_beat_the_mean_in_most_cities(sample_results):
-    models = ("boosted_trees", "random_forest", "decision_tree", "adaboost")
-    names = [f"{model}_predictions" for model in models]
-    sample_results.start(*names, "select_features_by_importance")
-    for name in names:
-        predictions = as_frame(sample_results[name])
-        assert predictions.city.nunique() > 10 and not predictions.duplicated(["city", "id"]).any()
-        assert (r2_by_city(predictions) > 0.3).mean() > 0.5, name
-        assert (predictions.groupby("city").cv_r2.first() > 0).mean() > 0.5, name
+@pytest.mark.sample_results(*PREDICTION_QUERIES)
+@pytest.mark.parametrize("name", PREDICTION_QUERIES)
+def test_tuned_models_beat_the_mean_in_most_cities(sample_results, name):
+    predictions = as_frame(sample_results[name])
+    assert predictions.city.nunique() > 10 and not predictions.duplicated(["city", "id"]).any()
+    assert (r2_by_city(predictions) > 0.3).mean() > 0.5
+    assert (predictions.groupby("city").cv_r2.first() > 0).mean() > 0.5
 
 
+@pytest.mark.sample_results("select_features_by_importance")
 def test_importances_favour_price_and_availability(sample_results):
     ranking, found = as_frame(sample_results["select_features_by_importance"]), []
     assert not ranking.feature.isin(["revenue", "booking_rate"]).any()
@@ -95,41 +112,36 @@ def test_adaboost_weighs_its_trees_by_their_linear_loss(spark):
     assert as_frame(trees).sort_values("tree").weight.tolist() == pytest.approx(says)
 
 
-@pytest.mark.parametrize("model", SMALL_SEARCHES)
-def test_cv_score_is_that_of_final_fits_on_the_other_folds(spark, model):
-    tune, grid = SMALL_SEARCHES[model]
-    grid = {name: values[-1:] for name, values in grid.items()}
+def test_cv_score_is_that_of_final_fits_on_the_other_folds(spark):
     rows = learnable_rows({"all": 240}).query("fold >= 0")
     rows["x"] = list(np.sign(np.stack(rows.x)))
     as_tests = [rows.assign(city=f"{k}", fold=rows.fold.replace(k, -1)) for k in range(5)]
     examples = as_examples(spark, pd.concat([rows, *as_tests], ignore_index=True))
-    tuned = tune(examples, grid)
-    on_folds = as_frame(ensembles.score_on_test(examples, tuned, COMBINERS[model])).test_r2
-    assert len(on_folds) == 5
-    assert tuned.chosen.where("city = 'all'").first().cv_r2 == pytest.approx(on_folds.mean())
+    for model, tuned in tune_all(examples, lambda name, values: values[-1:]).items():
+        on_folds = as_frame(ensembles.score_on_test(examples, tuned, COMBINERS[model])).test_r2
+        cv_r2 = tuned.chosen.where("city = 'all'").first().cv_r2
+        assert len(on_folds) == 5 and cv_r2 == pytest.approx(on_folds.mean()), model
+
 
+def test_a_sharded_city_gets_the_very_same_trees(spark, cramped):
+    rows = learnable_rows({"large": 140, "larger": 160, "small": 30})
+    whole = tune_all(as_examples(spark, rows))
+    sharded = tune_all(as_examples(cramped, rows[::-1].reset_index(drop=True)))
+    for model in SMALL_SEARCHES:
+        assert_same_rows(sharded[model].candidates, whole[model].candidates)
+        assert as_tuples(sharded[model].trees) == as_tuples(whole[model].trees), model
 
-@pytest.mark.parametrize("model", SMALL_SEARCHES)
-def test_a_sharded_city_gets_the_very_same_trees(spark, cramped, model):
-    tune, grid = SMALL_SEARCHES[model]
-    rows = learnable_rows({"large": 110, "small": 30})
-    whole = tune(as_examples(spark, rows), grid)
-    sharded = tune(as_examples(cramped, rows[::-1].reset_index(drop=True)), grid)
-    assert_same_rows(sharded.candidates, whole.candidates)
-    assert as_tuples(sharded.trees) == as_tuples(whole.trees)
 
+def test_a_candidate_scores_the_same_alone_and_whatever_the_test_labels(spark):
+    def strictest(name, values):
+        return [max(values) if name == "min_split" else min(values)]
 
-@pytest.mark.parametrize("model", SMALL_SEARCHES)
-def test_a_candidate_scores_the_same_alone_and_whatever_the_test_labels(spark, model):
-    tune, grid = SMALL_SEARCHES[model]
     rows = learnable_rows({"city": 150})
-    together = as_tuples(tune(as_examples(spark, rows), grid).candidates)
+    together = tune_all(as_examples(spark, rows))
     rows.loc[rows.fold < 0, "y"] = 1e9
-    one = {
-        name: [max(values) if name == "min_split" else min(values)] for name, values in grid.items()
-    }
-    (alone,) = as_tuples(tune(as_examples(spark, rows), one).candidates)
-    assert pytest.approx(alone) in together
+    for model, tuned in tune_all(as_examples(spark, rows), strictest).items():
+        (alone,) = as_tuples(tuned.candidates)
+        assert pytest.approx(alone) in as_tuples(together[model].candidates), model
 
 
 def test_decision_tree_matches_the_exhaustive_tree(spark):
