@@ -20,12 +20,12 @@ from rentlens.models.ensembles import Grid, bin_edges
 from rentlens.models.evaluation import best_candidates, residuals, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
 from rentlens.models.fitting import task_rows
-from rentlens.models.growing import Binned, LabelScale, Trees, pack
+from rentlens.models.growing import LabelScale
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ranking import top_k
 from rentlens.scratch import materialize
 from rentlens.session import task_count
-from rentlens.shipping import as_matrix, ship_package
+from rentlens.shipping import as_matrix, keep_freed_memory, ship_package
 
 # The candidates that tuning tries. A max_depth of None means no limit but DEPTH_CAP.
 TREE_GRID: Grid = {"max_depth": (3, 5, 7, None), "min_split": (2, 5, 10), "min_leaf": (1, 3, 10)}
@@ -145,30 +145,62 @@ def _best_splits(training: DataFrame) -> DataFrame:
 
 def _finish_branch(rows: pa.Table) -> pa.Table:
     """Grow the tree below one node, and add the rest of their paths to the wanted rows."""
+    keep_freed_memory()
     rows = rows.sort_by("id")
     x = as_matrix(rows["x"], len(rows["x"][0])).astype(np.float32).astype(float)
     y, training = rows["y"].to_numpy(), rows["fold"].to_numpy() != rows["held_out"][0].as_py()
-    distinct = [np.unique(values) for values in x[training].T]
-    tree = Trees(
-        Binned(x, [(values[:-1] + values[1:]) / 2 for values in distinct]),
-        max_depth=[DEPTH_CAP - len(rows["means"][0])],
-        min_leaf=rows["min_leaf"][0].as_py(),
-    )
-    packed = pack(training[None], LabelScale(y.min(), y.max(), len(y)).encode(y))
-    nodes = tree.place()
-    levels = [nodes[0].copy()]
-    while len(tree.open):
-        tree.descend(nodes, tree.split(tree.histogram(nodes, packed)))
-        levels.append(nodes[0].copy())
-
-    paths = np.column_stack(levels)
+    labels = LabelScale(y.min(), y.max(), len(y)).encode(y)
+    depth, min_leaf = DEPTH_CAP - len(rows["means"][0]), rows["min_leaf"][0].as_py()
+    paths = _exact_paths(x, labels, np.flatnonzero(training), depth, min_leaf)
+
     moved = np.diff(paths, prepend=-1) > 0
     lengths, wanted = moved.sum(axis=1), rows["wanted"].to_numpy()
-    means = np.bincount(paths[moved], (y * training).repeat(lengths)) / np.maximum(tree.count, 1)
+    sums, sizes = (np.bincount(paths[moved], it.repeat(lengths)) for it in (y * training, training))
+    means, sizes = sums / np.maximum(sizes, 1), sizes.astype(np.int64)
     visited, offsets = paths[wanted][moved[wanted]], np.append(0, np.cumsum(lengths[wanted]))
     return (
         rows.drop_columns("x")
         .filter(wanted)
         .append_column("lower_means", pa.ListArray.from_arrays(offsets, means[visited]))
-        .append_column("lower_sizes", pa.ListArray.from_arrays(offsets, tree.count[visited]))
+        .append_column("lower_sizes", pa.ListArray.from_arrays(offsets, sizes[visited]))
     )
+
+
+def _exact_paths(x, labels, training, max_depth: int, min_leaf: int) -> np.ndarray:
+    """Each row's node at every depth. Nodes are numbered as they arise, from 0 for the root.
+
+    ``order`` lists the training rows of the open nodes once per feature, by node and value.
+    """
+    levels, node_count = [np.zeros(len(x), np.int64)], 1
+    order = training[np.argsort(x[training].T, kind="stable")]
+    while order.size and len(levels) <= max_depth:
+        nodes = levels[-1].copy()
+        values = np.take_along_axis(x.T, order, axis=1)
+        parents, features, cuts = _exact_splits(nodes[order[0]], values, labels[order], min_leaf)
+        rows = np.flatnonzero(np.isin(nodes, parents))
+        which = np.searchsorted(parents, nodes[rows])
+        nodes[rows] = node_count + 2 * which + (x[rows, features[which]] > cuts[which])
+        order = order[nodes[order] >= node_count].reshape(len(order), -1)
+        order = np.take_along_axis(order, np.argsort(nodes[order], kind="stable"), axis=1)
+        levels.append(nodes)
+        node_count += 2 * len(parents)
+    return np.column_stack(levels)
+
+
+def _exact_splits(nodes: np.ndarray, values: np.ndarray, labels: np.ndarray, min_leaf: int):
+    """The nodes that a split improves, with the best feature and threshold of each."""
+    names, starts, sizes = np.unique(nodes, return_index=True, return_counts=True)
+    totals = np.add.reduceat(labels[0], starts)
+    n_left = np.arange(1, len(nodes) + 1) - starts.repeat(sizes)
+    n_right = sizes.repeat(sizes) - n_left
+    left = labels.cumsum(axis=1) - (totals.cumsum() - totals).repeat(sizes)
+    contrast = left * n_right - (totals.repeat(sizes) - left) * n_left
+    allowed = (np.minimum(n_left, n_right) >= min_leaf) & (values < np.roll(values, -1, axis=1))
+    gains = allowed * contrast**2 / np.maximum(n_left * n_right, 1)
+
+    by_feature = np.maximum.reduceat(gains, starts, axis=1)
+    features, best = by_feature.argmax(axis=0), by_feature.max(axis=0)
+    is_best = gains[features.repeat(sizes), np.arange(len(nodes))] == best.repeat(sizes)
+    ties, features = np.flatnonzero(is_best), features[best > 0]
+    at = ties[np.searchsorted(ties, starts[best > 0])]
+    return names[best > 0], features, (values[features, at] + values[features, at + 1]) / 2

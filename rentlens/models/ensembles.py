@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from rentlens.models.evaluation import ERROR_SUMS, best_candidates, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
 from rentlens.models.fitting import Learner, Shard, Sizing, describe_groups, fit_groups, task_rows
-from rentlens.models.growing import Binned, Histogram, LabelScale, Trees, pack
+from rentlens.models.growing import Binned, LabelScale, Trees, pack
 from rentlens.operators.joins import cogroup_in_batches, lookup_join
 from rentlens.operators.summary import with_positions
 from rentlens.schemas import Columns, ddl
 from rentlens.scratch import materialize
-from rentlens.shipping import as_matrix, ship_package
+from rentlens.shipping import as_matrix
 
 Grid = Mapping[str, Sequence]
 
@@ -52,20 +52,23 @@ class EnsembleLearner(Learner):
     """Grows one batch of trees after another, for fits that each hold out a fold.
 
     A fit is a dict of its fold and parameters. For ``nested`` parameters it has all their
-    values, because the smaller models can be read off the largest one.
+    values, because the smaller models can be read off the largest one. ``each`` holds the same
+    as one array per name.
     """
 
     nested: tuple[str, ...] = ()
+    # The cut points of each feature are dealt into this many sets, and a tree chooses from one.
+    # That makes a split cheaper to find, while the ensemble as a whole still has all of them.
+    cut_sets = 1
     sizing: Sizing
     trees: Trees
 
     def __init__(self, shard: Shard, fits: list[dict]):
         facts = shard.facts
-        if "binned" not in shard.shared:
-            edges = dict(facts["edges"] or [])
-            cuts = [np.array(edges.get(i, []), float) for i in range(facts["width"])]
-            shard.shared["binned"], shard.x = Binned(shard.x, cuts), None
-        self.shard, self.fits, self.binned = shard, fits, shard.shared["binned"]
+        if "binnings" not in shard.shared:
+            shard.shared["binnings"], shard.x = _binnings(shard, self.cut_sets), None
+        self.shard, self.fits = shard, fits
+        self.each = {name: np.array([fit[name] for fit in fits]) for name in fits[0]}
         self.scale = LabelScale(facts["y_min"], facts["y_max"], facts["rows"])
         self.is_final = fits[0]["fold"] == TEST
         self.output: list[dict] = []
@@ -78,21 +81,18 @@ class EnsembleLearner(Learner):
     def finish_trees(self) -> None:
         """Take in the grown trees, then plant the next ones or set ``done``."""
 
-    def each(self, name: str) -> np.ndarray:
-        return np.array([fit[name] for fit in self.fits])
-
     @cached_property
     def labels(self) -> np.ndarray:
         return self.scale.encode(self.shard.y)
 
     @cached_property
     def training(self) -> np.ndarray:
-        return self.shard.training(self.each("fold"))
+        return self.shard.training(self.each["fold"])
 
     @cached_property
     def held_out(self) -> tuple[np.ndarray, np.ndarray]:
         """The fit and the row of each pair in which the fit is scored on the row."""
-        return np.nonzero(self.shard.held_out(self.each("fold")))
+        return np.nonzero(self.shard.held_out(self.each["fold"]))
 
     @cached_property
     def nodes(self) -> np.ndarray:
@@ -102,17 +102,19 @@ class EnsembleLearner(Learner):
     def packed(self) -> np.ndarray:
         return pack(*self.sample())
 
-    def plant(self, **limits) -> None:
-        self.trees = Trees(self.binned, **limits)
+    def plant(self, cut_set: int = 0, **limits) -> None:
+        self.trees = Trees(self.shard.shared["binnings"][cut_set % self.cut_sets], **limits)
         for stale in ("nodes", "packed"):
             vars(self).pop(stale, None)
 
-    def measure(self) -> Histogram:
+    def measure(self) -> np.ndarray:
         return self.trees.histogram(self.nodes, self.packed)
 
-    def update(self, total: Histogram) -> None:
-        self.trees.descend(self.nodes, self.trees.split(total))
-        if not len(self.trees.open):
+    def update(self, total: np.ndarray) -> None:
+        nodes = self.nodes
+        self.trees.split(total)
+        self.nodes = self.trees.descend(nodes)
+        if not len(self.trees.measured):
             self.finish_trees()
 
     def within_range(self, means: np.ndarray) -> np.ndarray:
@@ -216,7 +218,6 @@ def apply_trees(
 
     ``outputs`` maps each target to the name of its new column. Every city must have its trees.
     """
-    ship_package(rows.sparkSession)
 
     def predict(batch: pa.Table, models: pa.Table) -> pa.Table:
         x = as_matrix(batch["x"], len(batch["x"][0]))
@@ -254,6 +255,16 @@ def score_on_test(
     return tuned.chosen.join(scores.drop("cv_r2", "cv_mae"), list(MODEL_KEY))
 
 
+def _binnings(shard: Shard, count: int) -> list[Binned]:
+    edges = dict(shard.facts["edges"])
+    cuts = [np.array(edges.get(i, []), float) for i in range(shard.facts["width"])]
+    strides = [min(count, len(points) * count // MAX_BINS + 1) for points in cuts]
+    return [
+        Binned(shard.x, [points[turn % stride :: stride] for points, stride in zip(cuts, strides)])
+        for turn in range(count)
+    ]
+
+
 def _fits(grid: Grid, nested: Sequence[str], folds: Sequence[int]) -> list[dict]:
     choices = {name: [tuple(values)] if name in nested else values for name, values in grid.items()}
     return [dict(zip([*choices, "fold"], picked)) for picked in product(*choices.values(), folds)]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rentlens.models.examples import MODEL_KEY, MODEL_KEY_SCHEMA, TEST
 from rentlens.operators.joins import cogroup, fits_broadcast, lookup_join
 from rentlens.scratch import materialize, new_folder
-from rentlens.shipping import arrow_schema, as_matrix, ship_package
+from rentlens.shipping import arrow_schema, as_matrix, keep_freed_memory, ship_package
 
 TASK_ROWS_SETTING = "spark.rentlens.taskRows"
 MAX_TASK_ROWS = 250_000
@@ -169,6 +169,7 @@ def _fit_in_tasks(
     output = arrow_schema(schema)
 
     def fit(examples: pa.Table, group: pa.Table) -> pa.Table:
+        keep_freed_memory()
         shard = _as_shard(examples, group)
         learner = start(shard, shard.facts["batch"])
         while not learner.done:
@@ -257,6 +258,7 @@ def _unpack(batches: Batches) -> Iterator[tuple[dict, list[Learner], list[dict]]
 
 def _advance(learners: list[Learner], history: list[dict]) -> bytes | None:
     """Apply the totals of some passes, and measure anew for the learners that go on, if any."""
+    keep_freed_memory()
     measured = {}
     for i, learner in enumerate(learners):
         for totals in history:

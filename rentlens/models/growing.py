@@ -1,29 +1,17 @@
-"""Growing a batch of regression trees level by level from histograms that shards can merge.
+"""Growing a batch of regression trees level by level, from histograms that add up over shards.
 
-Labels are scaled to integers, so histograms add up exactly. The trees therefore do not depend
-on the order of rows, or on how rows and fits are spread over tasks.
+Labels are scaled to integers, so the sums are exact. The trees therefore do not depend on the
+order of rows, or on how rows and fits are spread over tasks.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 
-# One int64 per histogram cell holds the row count in these low bits and the label sum above.
+# While rows are added up, one int64 holds their count in these low bits and the label sum above.
 _COUNT_BITS = 19
-_NO_CUT = np.iinfo(np.int32).max
-
-
-class Histogram(NamedTuple):
-    """Row counts and label sums of the non-empty (open node, cell) pairs, ordered by ``keys``."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    sums: np.ndarray
-
-    def __add__(self, other: "Histogram") -> "Histogram":
-        return Histogram(*_sum_by_key(*map(np.concatenate, zip(self, other))))
+_CHUNK_CELLS = 2**16
 
 
 class Binned:
@@ -32,13 +20,15 @@ class Binned:
     def __init__(self, x: np.ndarray, edges: Sequence[np.ndarray]):
         self.features = np.array([i for i, cuts in enumerate(edges) if len(cuts)] or [0])
         self.upper_edges = np.concatenate([np.append(edges[i], np.inf) for i in self.features])
-        self.offsets = np.cumsum([0] + [len(edges[i]) + 1 for i in self.features[:-1]])
+        self.sizes = np.array([len(edges[i]) + 1 for i in self.features])
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+        self.owners = np.arange(len(self.features)).repeat(self.sizes)
         bins = np.stack([np.searchsorted(edges[i], x[:, i]) for i in self.features])
-        self.cells = (bins + self.offsets[:, None]).astype(np.int32)
+        self.cells = (bins + self.offsets[:, None]).astype(np.min_scalar_type(len(self.owners)))
 
 
 class LabelScale:
-    """Maps labels onto as wide a range of integers as a histogram cell can add up."""
+    """Maps labels onto as wide a range of integers as the rows of one shard can add up."""
 
     def __init__(self, low: float, high: float, rows: int):
         bits = min(30, 61 - _COUNT_BITS - min(rows.bit_length(), _COUNT_BITS - 1))
@@ -51,10 +41,9 @@ class LabelScale:
         return self.origin + scaled * self.unit
 
 
-def pack(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def pack(draws: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """What each row adds to a histogram cell, given how often it is drawn."""
-    drawn = np.rint(np.where(weights, labels, 0)).astype(np.int64)
-    return ((drawn << _COUNT_BITS) + 1) * weights
+    return ((np.rint(labels).astype(np.int64) << _COUNT_BITS) + 1) * draws
 
 
 def mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
@@ -74,6 +63,9 @@ class Trees:
 
     The limits are given per tree or once for all. ``penalty`` is an L2 penalty on leaf values.
     With ``seeds``, each split considers a random ``max_features`` of the varying features.
+
+    Of two siblings only the smaller is ``measured``; the other's histogram is ``derived`` by
+    taking that from their parent's. The trees are finished when no node is left to measure.
     """
 
     def __init__(
@@ -84,9 +76,10 @@ class Trees:
         self.min_leaf = np.full(self.size, min_leaf)
         self.min_split = np.maximum(min_split, 2 * self.min_leaf)
         self.max_features, self.seeds = max_features, seeds
-        self.tree, self.left, self.open = (np.arange(self.size) for _ in range(3))
-        self.feature, self.count, self.sum = np.zeros((3, self.size), np.int64)
-        self.cut, self.gain = np.full(self.size, _NO_CUT, np.int32), np.zeros(self.size)
+        self.tree, self.left, self.measured = (np.arange(self.size) for _ in range(3))
+        self.derived, self.parent_histograms = np.arange(0), None
+        self.count, self.sum, self.gain = np.zeros((3, self.size))
+        self.cut = np.full(self.size, len(binned.owners) - 1, binned.cells.dtype)
         self.parents_by_depth: list[np.ndarray] = []
 
     @property
@@ -96,104 +89,91 @@ class Trees:
     def place(self) -> np.ndarray:
         """For each tree, the deepest node that each row reaches."""
         nodes = np.repeat(np.arange(self.size)[:, None], self.binned.cells.shape[1], axis=1)
-        for parents in self.parents_by_depth:
-            self.descend(nodes, parents)
+        for _ in self.parents_by_depth:
+            nodes = self.descend(nodes)
         return nodes
 
-    def descend(self, nodes: np.ndarray, parents: np.ndarray) -> None:
-        """Move the rows in ``parents`` down one level, in place."""
-        cells, nodes = self.binned.cells, nodes[: self._trees_up_to(parents)]
-        at = _lookup(self.feature * cells.shape[1], nodes) + np.arange(cells.shape[1])
-        np.add(_lookup(self.left, nodes), _lookup(cells, at) > _lookup(self.cut, nodes), out=nodes)
-
-    def histogram(self, nodes: np.ndarray, packed: np.ndarray) -> Histogram:
-        """Add up the rows of the open nodes: in a table, or by sorting if it would be sparse."""
-        width, live = len(self.binned.upper_edges), self._trees_up_to(self.open)
-        end = len(self.open) * width
-        starts = np.full(len(self.left), end)
-        starts[self.open] = np.arange(0, end, width)
-        starts, packed = _lookup(starts, nodes[:live]), packed[:live]
-        if end <= 32 * starts.size * len(self.binned.cells):
-            dense, at = np.zeros(end + width, np.int64), np.empty_like(starts)
-            for cells in self.binned.cells:
-                np.add.at(dense, np.add(starts, cells.astype(np.int64), at).ravel(), packed.ravel())
-            keys = (dense[:end] != 0).nonzero()[0]
-            totals = _lookup(dense, keys)
-        else:
-            trees, rows = np.nonzero((starts < end) & (packed != 0))
-            at = starts[trees, rows] + self.binned.cells[:, rows]
-            keys, totals = _sum_by_key(at.ravel(), np.tile(packed[trees, rows], len(at)))
-        return Histogram(keys, totals & ((1 << _COUNT_BITS) - 1), totals >> _COUNT_BITS)
-
-    def split(self, histogram: Histogram) -> np.ndarray:
-        """Split each open node where that reduces the squared error most; return those split."""
-        keys, width, offsets = histogram.keys, len(self.binned.upper_edges), self.binned.offsets
-        # A run is the cells of one node and feature; a cut after any of them is a candidate.
-        run_keys = np.arange(0, (len(self.open) + 1) * width, width)[:, None] + offsets
-        bounds = keys.searchsorted(run_keys)
-        slots = (bounds[1:, 0] > bounds[:-1, 0]).nonzero()[0]
-        nodes, self.open = self.open[slots], slots[:0]
-        if not len(nodes):
-            return nodes
-        firsts, lengths = bounds[slots, 0], bounds[slots + 1, 0] - bounds[slots, 0]
-        bounds = np.concatenate([bounds[slots].ravel(), [len(keys)]])
-        run_starts, runs = bounds[:-1], bounds[1:] - bounds[:-1]
-        n_left, n_right = _either_side(histogram.counts, run_starts, runs)
-        sum_left, sum_right = _either_side(histogram.sums, run_starts, runs)
-        self.count[nodes] = n_left[firsts] + n_right[firsts]
-        self.sum[nodes] = sum_left[firsts] + sum_right[firsts]
-
-        allowed = n_right > 0
+    def descend(self, nodes: np.ndarray) -> np.ndarray:
+        """Move every row that is not in a leaf down one level."""
+        cells = self.binned.cells
+        at = _lookup(self.binned.owners[self.cut] * cells.shape[1], nodes)
+        at += np.arange(cells.shape[1])
+        return _lookup(self.left, nodes) + (_lookup(cells, at) > _lookup(self.cut, nodes))
+
+    def histogram(self, nodes: np.ndarray, packed: np.ndarray) -> np.ndarray:
+        """Per measured node and cell, the count and label sum of its feature's cells up to it."""
+        cells, offsets, width = self.binned.cells, self.binned.offsets, len(self.binned.owners)
+        starts = np.full(len(self.left), -1)
+        starts[self.measured] = np.arange(len(self.measured)) * width
+        entries = (_lookup(starts >= 0, nodes) & (packed != 0)).ravel().nonzero()[0]
+        table, step = np.zeros((len(self.measured), width), np.int64), _CHUNK_CELLS // len(cells)
+        for first in range(0, len(entries), step + 1):
+            chunk = entries[first : first + step + 1]
+            rows = chunk - chunk // nodes.shape[1] * nodes.shape[1]
+            at = _lookup(cells, rows, axis=1) + _lookup(starts, _lookup(nodes, chunk))
+            added = _lookup(packed, chunk)[None].repeat(len(cells), axis=0)
+            np.add.at(table.ravel(), at.ravel(), added.ravel())
+        # Every feature has the same total, so taking it off restarts the running sum.
+        table[:, offsets[1:]] -= table[:, : self.binned.sizes[0]].sum(axis=1, keepdims=True)
+        table.cumsum(axis=1, out=table)
+        return np.array([table & ((1 << _COUNT_BITS) - 1), table >> _COUNT_BITS], float)
+
+    def split(self, histograms: np.ndarray) -> None:
+        """Split each open node where that reduces the squared error most."""
+        nodes, left = self._open_nodes(histograms)
+        whole = left[:, :, -1:]
+        right = whole - left
+        scores = self._score(*left) + self._score(*right)
+        unsplit = scores[:, -1].copy()
         if self.min_leaf.max() > 1:
-            allowed = np.minimum(n_left, n_right) >= self.min_leaf[self.tree[nodes]].repeat(lengths)
-        if self.seeds is not None:
-            allowed &= self._draw_features(slots, nodes, runs > 1).repeat(runs)
-        scores = self._score(sum_left, n_left) + self._score(sum_right, n_right)
-        scores *= allowed
-        best = np.maximum.reduceat(scores, firsts)
-        ties = (scores == best.repeat(lengths)).nonzero()[0]
-        unsplit = self._score(self.sum[nodes], self.count[nodes])
-        worthwhile = (best > unsplit * (1 + 1e-14)) & self._may_split(nodes)
-        parents, at = nodes[worthwhile], ties[ties.searchsorted(firsts[worthwhile])]
-
-        # The cut goes midway through the empty cells between the two sides.
-        self.cut[parents] = (keys[at] + keys[at + 1] - 1) // 2 % width
-        self.feature[parents] = offsets.searchsorted(self.cut[parents], "right") - 1
-        self.gain[parents] = (best - unsplit)[worthwhile]
-        counts, sums = (n_left[at], n_right[at]), (sum_left[at], sum_right[at])
-        children = self._add_children(parents, counts, sums)
-        is_open = self._may_split(children)
-        self.open = children[is_open]
+            scores *= np.minimum(left[0], right[0]) >= self.min_leaf[self.tree[nodes], None]
         if self.seeds is not None:
-            self.seeds = mix(self.seeds[slots[worthwhile], None], [1, 2]).ravel()[is_open]
-        return parents
+            scores *= self._draw_features(nodes, scores > unsplit[:, None])
+
+        self.count[nodes], self.sum[nodes] = whole[:, :, 0]
+        best = scores.argmax(axis=1)
+        gains = scores[np.arange(len(nodes)), best] - unsplit
+        slots = ((gains > unsplit * 1e-14) & self._may_split(nodes)).nonzero()[0]
+        parents, best = nodes[slots], best[slots]
+        self.gain[parents], self.cut[parents] = gains[slots], self._centre_cuts(scores, slots, best)
+        self._add_children(parents, np.array([left[:, slots, best], right[:, slots, best]]))
+
+        firsts = self.left[parents]
+        smaller = firsts + (self.count[firsts] > self.count[firsts + 1])
+        larger = 2 * firsts + 1 - smaller
+        goes_on = self._may_split(larger)
+        self.measured, self.derived = smaller[goes_on], larger[goes_on]
+        self.parent_histograms = _lookup(left, slots[goes_on], axis=1)
 
     def pruned(self, max_depth: int, min_split: int) -> np.ndarray:
         """For each node, the node in which its rows would have ended under stricter limits."""
         stops = np.arange(len(self.left))
         for depth, parents in enumerate(self.parents_by_depth):
-            cut_off = parents[(depth >= max_depth) | (self.count[parents] < min_split)]
-            stops[self.left[cut_off]] = stops[self.left[cut_off] + 1] = stops[cut_off]
+            cut_off = parents if depth >= max_depth else parents[self.count[parents] < min_split]
+            firsts = self.left[cut_off]
+            stops[firsts] = stops[firsts + 1] = stops[cut_off]
         return stops
 
     def export(self, tree: int, values: np.ndarray) -> dict:
         """One tree's nodes, with thresholds in the units of the unbinned features."""
-        nodes = np.flatnonzero(self.tree == tree)
+        nodes, binned = np.flatnonzero(self.tree == tree), self.binned
         return {
-            "feature": self.binned.features[self.feature[nodes]].astype(np.int32),
-            "threshold": self.binned.upper_edges.take(self.cut[nodes], mode="clip"),
+            "feature": binned.features[binned.owners[self.cut[nodes]]].astype(np.int32),
+            "threshold": binned.upper_edges[self.cut[nodes]],
             "left": np.searchsorted(nodes, self.left[nodes]).astype(np.int32),
             "value": values[nodes],
             "gain": self.gain[nodes],
         }
 
-    def _trees_up_to(self, nodes: np.ndarray) -> int:
-        """Trees after the last one that has any of these nodes are finished and can be skipped."""
-        return self.tree[nodes[-1]] + 1 if len(nodes) else 0
+    def _open_nodes(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.derived):
+            return self.measured, histograms
+        large_enough = self._may_split(self.measured).nonzero()[0]
+        parts = [_lookup(histograms, large_enough, axis=1), self.parent_histograms - histograms]
+        return np.concatenate([self.measured[large_enough], self.derived]), np.hstack(parts)
 
-    def _score(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        score = sums.astype(float)
-        score *= score
+    def _score(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        score = np.square(sums)
         score /= counts + (self.penalty or 1e-300)
         return score
 
@@ -201,44 +181,35 @@ class Trees:
         tree, depth = self.tree[nodes], len(self.parents_by_depth)
         return (depth < self.max_depth[tree]) & (self.count[nodes] >= self.min_split[tree])
 
-    def _draw_features(self, slots: np.ndarray, nodes: np.ndarray, varies: np.ndarray):
-        """For each run, whether its node considers its feature. Constant features come last."""
-        lots = uniform(self.seeds[slots, None], self.binned.features + 3)
-        lots -= varies.reshape(lots.shape)
+    def _draw_features(self, nodes: np.ndarray, useful: np.ndarray) -> np.ndarray:
+        """Which cells each node considers. Features without a useful cut are drawn last."""
+        lots = uniform(self.seeds[nodes, None], self.binned.features + 3)
+        lots -= np.logical_or.reduceat(useful, self.binned.offsets, axis=1)
         wanted = np.minimum(self.max_features[self.tree[nodes]], lots.shape[1])
-        return (lots <= np.sort(lots)[np.arange(len(nodes)), wanted - 1, None]).ravel()
+        drawn = lots <= np.sort(lots)[np.arange(len(nodes)), wanted - 1, None]
+        return drawn.repeat(self.binned.sizes, axis=1)
 
-    def _add_children(self, parents: np.ndarray, counts: tuple, sums: tuple) -> np.ndarray:
+    def _centre_cuts(self, scores: np.ndarray, slots: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Empty cells after a cut score the same as it; move it midway through them."""
+        at = slots * scores.shape[1] + best
+        ahead = _lookup(scores, at + np.arange(self.binned.sizes.max())[:, None])
+        return best + ((ahead != ahead[0]).argmax(axis=0) - 1) // 2
+
+    def _add_children(self, parents: np.ndarray, sides: np.ndarray) -> None:
         children = len(self.left) + np.arange(2 * len(parents))
+        no_cut = np.full(len(children), len(self.binned.owners) - 1, self.cut.dtype)
         self.left[parents] = children[::2]
         self.parents_by_depth.append(parents)
         self.left = np.concatenate([self.left, children])
         self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
-        self.count = np.concatenate([self.count, np.ravel(counts, "F")])
-        self.sum = np.concatenate([self.sum, np.ravel(sums, "F")])
-        self.feature = np.concatenate([self.feature, np.zeros(len(children), np.int64)])
-        self.cut = np.concatenate([self.cut, np.full(len(children), _NO_CUT, np.int32)])
+        self.count = np.concatenate([self.count, sides[:, 0].ravel("F")])
+        self.sum = np.concatenate([self.sum, sides[:, 1].ravel("F")])
+        self.cut = np.concatenate([self.cut, no_cut])
         self.gain = np.concatenate([self.gain, np.zeros(len(children))])
-        return children
-
-
-def _lookup(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The positions are known to be valid, and this mode is the fastest."""
-    return table.take(positions, mode="wrap")
-
-
-def _either_side(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-    """Within each run, the sums up to and including each cell, and after it."""
-    totals = np.add.reduceat(values, starts)
-    left = values.copy()
-    left[starts[1:]] -= totals[:-1]
-    np.cumsum(left, out=left)
-    right = totals.repeat(lengths)
-    right -= left
-    return left, right
+        if self.seeds is not None:
+            self.seeds = np.append(self.seeds, mix(self.seeds[parents, None], [1, 2]))
 
 
-def _sum_by_key(keys: np.ndarray, *columns: np.ndarray):
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in columns)
+def _lookup(table: np.ndarray, positions: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Indexing without the bounds check, which takes a third of its time."""
+    return table.take(positions, axis, mode="wrap")

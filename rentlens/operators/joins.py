@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.session import task_count
-from rentlens.shipping import arrow_schema
+from rentlens.shipping import arrow_schema, keep_freed_memory, ship_package
 
 SALTS = 64
 
@@ -62,6 +62,7 @@ def cogroup_in_batches(
     to each. Rows are dealt out by their position, which also spreads exact copies. So ``rows``
     must come straight from a stored table, where a retried task finds the same positions.
     """
+    ship_package(rows.sparkSession)
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / batch_rows).alias("_batches"))
     placed = rows.withColumn("_position", F.monotonically_increasing_id())
     dealt = lookup_join(placed, sizes, on, spread_by=["_position"]).select(
@@ -73,6 +74,7 @@ def cogroup_in_batches(
     nothing = arrow_schema(schema).empty_table()
 
     def call(batch: pa.Table, shared: pa.Table) -> pa.Table:
+        keep_freed_memory()
         return function(batch.drop_columns("_batch"), shared) if batch.num_rows else nothing
 
     tasks = task_count(rows.sparkSession)

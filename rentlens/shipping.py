@@ -35,6 +35,15 @@ def ship_package(spark: SparkSession) -> None:
         _served_contexts.add(spark.sparkContext)
 
 
+def keep_freed_memory() -> None:
+    """Stop glibc from handing NumPy's temporary arrays back to the system after every step.
+
+    It keeps blocks up to the size of the largest one freed so far. Without this, page faults
+    take up to half the time of an iterative fit.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def as_matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of arrays of equal length as a two-dimensional array."""
     values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)

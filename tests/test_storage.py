@@ -4,6 +4,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from rentlens.features.encoding import FeatureMatrix
 from rentlens.schemas import ddl
@@ -43,6 +45,15 @@ def test_city_table_round_trip_and_replacement(spark, tmp_path, file_format, mon
     assert as_tuples(table.read(one_city)) == as_tuples(one_city)
 
 
+def test_a_failed_replacement_keeps_the_stored_rows(spark, tmp_path):
+    table = CityTable(spark, str(tmp_path), COLUMNS)
+    rows = frame(spark, ddl(COLUMNS), [("a", 1, 1.0, "old"), ("b", 2, 2.0, "old")])
+    table.replace(rows)
+    with pytest.raises(SparkRuntimeException):
+        table.replace(rows.withColumn("label", F.expr("if(id = 1, 'new', raise_error('stop'))")))
+    assert as_tuples(table.read()) == as_tuples(rows)
+
+
 def test_a_table_that_becomes_empty_leaves_no_old_rows(spark, tmp_path):
     def rows(*values):
         return frame(spark, "city string, n int", list(values))

@@ -78,6 +78,7 @@ def test_importances_favour_price_and_availability(sample_results):
 
 
 def test_boosting_matches_exhaustive_trees(spark):
+    """Features with 30 values have their cuts dealt into two sets, which trees use in turn."""
     rows = learnable_rows({"city": 36})
     examples = as_examples(spark, rows)
     tuned = tune_boosted_trees(examples, {"max_depth": [2], "n_trees": [8], "learning_rate": [0.5]})
@@ -85,8 +86,10 @@ def test_boosting_matches_exhaustive_trees(spark):
     train = rows[rows.fold >= 0].sort_values("id")
     x, y = np.stack(train.x), train.y.to_numpy()
     expected = np.full(len(y), y.mean())
-    for _ in range(8):
-        expected += 0.5 * plain_models.tree(x, y - expected, 2, penalty=LEAF_PENALTY)
+    ranks = pd.DataFrame(x).rank(method="dense").to_numpy()
+    for number in range(1, 9):
+        bins = np.where(ranks.max(axis=0) > 16, (ranks - number % 2) // 2, ranks)
+        expected += 0.5 * plain_models.tree(bins, y - expected, 2, penalty=LEAF_PENALTY)
     assert as_frame(predicted).sort_values("id").predicted.tolist() == pytest.approx(expected)
 
 
