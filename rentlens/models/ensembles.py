@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlens.models.evaluation import ERROR_SUMS, best_candidates, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
-from rentlens.models.fitting import Learner, Shard, Sizing, describe_groups, fit_groups, task_rows
+from rentlens.models.fitting import Learner, Shard, Sizing, describe_groups, fit_groups
 from rentlens.models.growing import Binned, LabelScale, Trees, pack
 from rentlens.operators.joins import cogroup_in_batches, lookup_join
 from rentlens.operators.summary import with_positions
@@ -25,6 +25,7 @@ from rentlens.shipping import as_matrix
 Grid = Mapping[str, Sequence]
 
 MAX_BINS = 64
+_PREDICTION_ROWS = 20_000
 
 # A stored tree is a row of node arrays. A listing goes from a node to node ``left`` if its
 # ``feature`` is at most ``threshold``, and to ``left + 1`` otherwise. A leaf points to itself.
@@ -229,8 +230,7 @@ def apply_trees(
 
     added = ddl(dict.fromkeys(outputs.values(), "double"))
     schema = f"{rows.drop('x').schema.toNullable().toDDL()}, {added}"
-    limit = task_rows(rows.sparkSession)
-    return cogroup_in_batches(rows, trees.drop("gain"), ["city"], limit, predict, schema)
+    return cogroup_in_batches(rows, trees.drop("gain"), ["city"], _PREDICTION_ROWS, predict, schema)
 
 
 def predict_examples(
@@ -256,6 +256,7 @@ def score_on_test(
 
 
 def _binnings(shard: Shard, count: int) -> list[Binned]:
+    """The rows binned by each set of cuts. A feature with few cuts has them all in every set."""
     edges = dict(shard.facts["edges"])
     cuts = [np.array(edges.get(i, []), float) for i in range(shard.facts["width"])]
     strides = [min(count, len(points) * count // MAX_BINS + 1) for points in cuts]

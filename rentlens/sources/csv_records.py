@@ -8,7 +8,7 @@ never gathered in one place, however long it is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.csv_fields import null_if_missing, split_fields
+from rentlens.functions.csv_fields import field_sql, null_if_missing, split_fields
 from rentlens.functions.links import link_file_type, link_place
 from rentlens.functions.parsing import parse_integer, parse_number
 from rentlens.operators.columns import text_array, with_costly_columns
@@ -34,7 +34,7 @@ def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Par
     require_columns(records, CSV_RECORDS, "csv records")
     columns = FILE_FIELDS[file_type]
     key = next(iter(columns))
-    link, fields, width = F.col("link"), F.col("fields"), F.col("width")
+    link, fields, width = F.col("link"), F.col("bare"), F.col("width")
     likely = records.where(link.contains(f"{file_type}.csv"))
     is_wanted = (link_file_type(link) == file_type) & link_place(link, "city").isNotNull()
 
@@ -42,10 +42,10 @@ def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Par
     bodies = lookup_join(likely.where("record_no != 0"), layouts, ["link"], ["record_no"], "left")
     split = with_costly_columns(
         bodies.where(F.when(width.isNotNull(), True).otherwise(is_wanted)),
-        fields=split_fields(F.col("record")),
+        **split_fields(F.col("record")),
     )
     typed = {
-        name: _PARSERS[kind](F.expr(f"get(fields, positions[{index}])"))
+        name: _PARSERS[kind](F.expr(field_sql(f"positions[{index}]")))
         for index, (name, kind) in enumerate(columns.items())
     }
     problem = (
@@ -73,8 +73,9 @@ def _layouts(headers: DataFrame, columns: Columns) -> DataFrame:
     names = F.col("names")
     positions = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
     layouts = (
-        headers.withColumn("names", split_fields(F.ltrim("record", F.lit(_BYTE_ORDER_MARK))))
-        .where(names.isNotNull())
+        headers.withColumns(split_fields(F.ltrim("record", F.lit(_BYTE_ORDER_MARK))))
+        .where("bare IS NOT NULL")
+        .withColumn("names", F.expr(f"transform(bare, (part, i) -> {field_sql('i')})"))
         .select(
             "link",
             link_place(F.col("link"), "city").alias("city"),

@@ -9,11 +9,7 @@ from rentlens.queries.index import all_queries
 from rentlens.session import open_session
 from tests.market import write_odd_market
 
-# On tiny data, the optimising compiler and early collections cost more than the jobs themselves.
-SHORT_JOB_JVM = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-    " -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g"
-)
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("local[*]", settings)
