@@ -1,5 +1,7 @@
 """Queries that tune, fit and compare revenue models in every city that can be modelled."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.features.inputs import standardize
@@ -19,6 +21,7 @@ from rentlens.models.examples import Examples, to_examples
 from rentlens.queries import raw
 from rentlens.queries.features import model_inputs
 from rentlens.schemas import MODEL_FEATURES, TARGETS
+from rentlens.session import side_by_side
 
 _TWO_METRIC_SEARCH = ("cv_r2", "cv_mae", "test_r2", "test_mae", "best_by_r2", "best_by_mae")
 
@@ -72,10 +75,13 @@ def poly_ridge_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def poly_lasso_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polynomial lasso regression, tuned in two searches: by R2 and by mean absolute error."""
     inputs = standardize(model_inputs(spark, data_dir))
-    by_r2, by_mae = (
-        polynomial.poly_lasso_search(to_examples(inputs, fold_count=folds), metric)
-        for metric, folds in polynomial.POLY_LASSO_FOLDS.items()
-    )
+
+    def search(metric: str) -> DataFrame:
+        examples = to_examples(inputs, fold_count=polynomial.POLY_LASSO_FOLDS[metric])
+        return polynomial.poly_lasso_search(examples, metric)
+
+    searches = {metric: partial(search, metric) for metric in ("r2", "mae")}
+    by_r2, by_mae = side_by_side(spark, searches).values()
     scores = ("n_train", "objective", "cv_score", "test_score", "is_best")
     return by_r2.unionByName(by_mae).select("city", "metric", "degree", "alpha", *scores)
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -29,11 +29,16 @@ DEFAULT_SETTINGS = {
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The jobs give the same results in any other session."""
-    conf = SparkConf().setAppName("rentlens")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
+    """Start or join a session. The jobs give the same results in any other session.
+
+    The defaults yield to ``settings``, and to whatever was passed to spark-submit.
+    """
+    chosen = list({**(settings or {}), **({"spark.master": master} if master else {})}.items())
+    # Only once the JVM runs does a new SparkConf show what spark-submit has set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName("rentlens").setAll(chosen)
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
@@ -50,6 +55,6 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     in_same_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = {name: pool.submit(in_same_job_group(step)) for name, step in steps.items()}
         return {name: step.result() for name, step in running.items()}

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rentlens.models import penalties, svr
+from rentlens.models import linear, penalties, svr
 from rentlens.models.polynomial import score_polynomials
 from rentlens.schemas import MODEL_FEATURES, TARGETS
 from tests import plain_models
@@ -62,6 +62,16 @@ def test_least_squares_fit_and_residuals(result, cities):
         assert residuals.loc[city].residual[test.id].tolist() == close(errors)
 
 
+def test_collinear_features_get_the_smallest_coefficients_in_a_large_city(spark):
+    rows = learnable_rows({"large": 60_000})
+    x = np.stack(rows.x)
+    x[:, 2], x[:, 3] = 0.1 * x[:, 0] - 0.7 * x[:, 1], 0.3
+    rows["x"] = list(x)
+    weights = linear.fit_linear(as_examples(spark, rows)).where("fold = -1").first().weights
+    predict = plain_models.ridge(x[rows.fold >= 0], rows.y[rows.fold >= 0].to_numpy())
+    assert weights[1:] == close(predict(np.eye(4)) - predict(np.zeros(4))) and weights[4] == 0
+
+
 @pytest.mark.parametrize("target", TARGETS)
 def test_regression_metrics(result, odd_dir, target):
     metrics = result("regression_metrics").set_index(["target", "city"]).loc[target]
