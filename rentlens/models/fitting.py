@@ -56,6 +56,8 @@ class Sizing:
 
     # The fits of a shard are dealt into one batch for every so many of its rows.
     rows_per_batch: int
+    # A limit on that, if every batch repeats some costly preparation.
+    max_batches: int | None = None
     # The share of the task limit that applies, if the learner needs much memory per row.
     task_share: float = 1.0
     # More than 1 pays if updates are cheap, and requires that measuring changes nothing.
@@ -147,7 +149,8 @@ def fit_groups(
     limit, size = task_rows(spark), F.col("rows")
     fits_a_task = size <= limit * sizing.task_share
     shards = F.when(fits_a_task, 1).otherwise(F.ceil(size * _SHARDS_PER_TASK / limit))
-    batches = F.least(F.ceil(size / shards / sizing.rows_per_batch), F.lit(len(fits)))
+    max_batches = F.lit(min(len(fits), sizing.max_batches or len(fits)))
+    batches = F.least(F.ceil(size / shards / sizing.rows_per_batch), max_batches)
     facts = facts.withColumns({"shards": shards, "batches": batches})
     most_shards, batch_count = facts.agg(F.max("shards"), F.sum("batches")).first()
 

@@ -59,14 +59,18 @@ class QueryResults:
         self.spark, self.folder, self.pool = spark, str(folder), pool
         self.started: dict[str, Future] = {}
 
-    def start(self, *names: str) -> "QueryResults":
+    def start(self, *names: str) -> None:
         for name in names:
             if name not in self.started:
                 self.started[name] = self.pool.submit(self._run, name)
-        return self
 
     def __getitem__(self, name: str) -> pa.Table:
-        return self.start(name).started[name].result()
+        """A query whose turn has not come yet is run at once."""
+        if name not in self.started or self.started[name].cancel():
+            finished = Future()
+            finished.set_result(self._run(name))
+            self.started[name] = finished
+        return self.started[name].result()
 
     def _run(self, name: str) -> pa.Table:
         return all_queries()[name](self.spark, self.folder).toArrow()
