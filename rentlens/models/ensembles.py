@@ -1,4 +1,4 @@
-"""What the tree ensembles share: binning, tuning by cross-validation, and prediction."""
+"""What the tree ensembles share: binning, tuning by cross-validation, and testing."""
 
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -7,8 +7,6 @@ from functools import cached_property
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,28 +14,15 @@ from rentlens.models.evaluation import ERROR_SUMS, best_candidates, score_candid
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
 from rentlens.models.fitting import Learner, Shard, Sizing, describe_groups, fit_groups
 from rentlens.models.growing import Binned, LabelScale, Trees, pack
-from rentlens.operators.joins import cogroup_in_batches, lookup_join
+from rentlens.models.stored_trees import TREE, apply_trees
+from rentlens.operators.joins import lookup_join
 from rentlens.operators.summary import with_positions
-from rentlens.schemas import Columns, ddl
+from rentlens.schemas import ddl
 from rentlens.scratch import materialize
-from rentlens.shipping import as_matrix
 
 Grid = Mapping[str, Sequence]
 
 MAX_BINS = 64
-_PREDICTION_ROWS = 20_000
-
-# A stored tree is a row of node arrays. A listing goes from a node to node ``left`` if its
-# ``feature`` is at most ``threshold``, and to ``left + 1`` otherwise. A leaf points to itself.
-TREE: Columns = {
-    "tree": "int",
-    "weight": "double",
-    "feature": "array<int>",
-    "threshold": "array<double>",
-    "left": "array<int>",
-    "value": "array<double>",
-    "gain": "array<double>",
-}
 
 
 @dataclass(frozen=True)
@@ -195,44 +180,6 @@ def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid
     return TunedEnsemble(candidates, chosen, materialize(trees, "trees"))
 
 
-def weighted_sum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Adds strictly in tree order, so a prediction does not depend on the rows around it."""
-    return np.cumsum(values * weights[:, None], axis=0)[-1]
-
-
-def weighted_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    mean = weighted_sum(values, weights) / weights.sum()
-    return np.clip(mean, values.min(axis=0), values.max(axis=0))
-
-
-def weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    order = np.argsort(values, axis=0)
-    middle = (np.cumsum(weights[order], axis=0) >= weights.sum() / 2).argmax(axis=0)
-    columns = np.arange(values.shape[1])
-    return values[order[middle, columns], columns]
-
-
-def apply_trees(
-    rows: DataFrame, trees: DataFrame, outputs: Mapping[str, str], combine: Callable = weighted_sum
-) -> DataFrame:
-    """Replace the features ``x`` of each row by the predictions of its city's trees.
-
-    ``outputs`` maps each target to the name of its new column. Every city must have its trees.
-    """
-
-    def predict(batch: pa.Table, models: pa.Table) -> pa.Table:
-        x = as_matrix(batch["x"], len(batch["x"][0]))
-        batch = batch.drop_columns("x")
-        for target, name in outputs.items():
-            model = models.filter(pc.field("target") == target).sort_by("tree")
-            batch = batch.append_column(name, [_predict(model, x, combine)])
-        return batch
-
-    added = ddl(dict.fromkeys(outputs.values(), "double"))
-    schema = f"{rows.drop('x').schema.toNullable().toDDL()}, {added}"
-    return cogroup_in_batches(rows, trees.drop("gain"), ["city"], _PREDICTION_ROWS, predict, schema)
-
-
 def predict_examples(
     rows: DataFrame, tuned: TunedEnsemble, target: str, combine: Callable
 ) -> DataFrame:
@@ -269,21 +216,3 @@ def _binnings(shard: Shard, count: int) -> list[Binned]:
 def _fits(grid: Grid, nested: Sequence[str], folds: Sequence[int]) -> list[dict]:
     choices = {name: [tuple(values)] if name in nested else values for name, values in grid.items()}
     return [dict(zip([*choices, "fold"], picked)) for picked in product(*choices.values(), folds)]
-
-
-def _predict(model: pa.Table, x: np.ndarray, combine: Callable, chunk: int = 1024) -> np.ndarray:
-    sizes = pc.list_value_length(model["left"]).to_numpy()
-    roots = np.cumsum(sizes) - sizes
-    feature, threshold, left, value = (
-        pc.list_flatten(model[name]).to_numpy()
-        for name in ("feature", "threshold", "left", "value")
-    )
-    left = left + roots.repeat(sizes)
-    predictions = []
-    for part in np.split(x, range(chunk, len(x), chunk)):
-        above, nodes = None, np.repeat(roots[:, None], len(part), axis=1)
-        while not np.array_equal(above, nodes):
-            goes_right = part[np.arange(len(part)), feature[nodes]] > threshold[nodes]
-            above, nodes = nodes, left[nodes] + goes_right
-        predictions.append(combine(value[nodes], model["weight"].to_numpy()))
-    return np.concatenate(predictions)

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.models.ensembles import TREE
+from rentlens.models.stored_trees import TREE
 from rentlens.plans.layout import BUNDLE_SUMMARY, EXPLORATION_REPORT, INSIGHT_REPORT
 from rentlens.schemas import CURATED, Columns, ddl
 from rentlens.scratch import exists

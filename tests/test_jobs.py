@@ -110,6 +110,7 @@ def test_loading_matches_plain_readers_and_replaces_only_loaded_cities(
 
 def test_a_strict_load_writes_nothing(spark, odd_dir, tmp_path):
     records = raw.records(spark, odd_dir)
+    # The cut-off record is made up for this test.
     spoiled = records.withColumn("record", F.expr("if(record_no = 1, '\"cut', record)"))
     with pytest.raises(InputError, match="unclosed quote"):
         load_cities(

@@ -11,6 +11,7 @@ from rentlens.models import decision_tree, ensembles
 from rentlens.models.adaboost import tune_adaboost
 from rentlens.models.boosting import LEAF_PENALTY, tune_boosted_trees
 from rentlens.models.forest import tune_random_forest
+from rentlens.models.stored_trees import apply_trees, weighted_mean, weighted_median, weighted_sum
 from rentlens.session import side_by_side
 from tests import plain_models
 from tests.compare import as_frame, as_tuples, assert_same_rows
@@ -34,9 +35,9 @@ PREDICTION_QUERIES = (
     "adaboost_predictions",
 )
 COMBINERS = {
-    "boosting": ensembles.weighted_sum,
-    "forest": ensembles.weighted_mean,
-    "adaboost": ensembles.weighted_median,
+    "boosting": weighted_sum,
+    "forest": weighted_mean,
+    "adaboost": weighted_median,
 }
 
 
@@ -82,7 +83,7 @@ def test_boosting_matches_exhaustive_trees(spark):
     rows = learnable_rows({"city": 36})
     examples = as_examples(spark, rows)
     tuned = tune_boosted_trees(examples, {"max_depth": [2], "n_trees": [8], "learning_rate": [0.5]})
-    predicted = ensembles.predict_examples(examples.train, tuned, "revenue", ensembles.weighted_sum)
+    predicted = ensembles.predict_examples(examples.train, tuned, "revenue", weighted_sum)
     train = rows[rows.fold >= 0].sort_values("id")
     x, y = np.stack(train.x), train.y.to_numpy()
     expected = np.full(len(y), y.mean())
@@ -100,7 +101,7 @@ def test_adaboost_weighs_its_trees_by_their_linear_loss(spark):
     single_trees = trees.withColumns({"target": trees.tree.cast("string"), "weight": F.lit(1.0)})
     outputs = {str(i): f"tree_{i}" for i in range(4)}
     fitted = as_frame(
-        ensembles.apply_trees(examples.train, single_trees, outputs)
+        apply_trees(examples.train, single_trees, outputs)
     ).sort_values("id")
     train = rows[rows.fold >= 0].sort_values("id")
     first = plain_models.tree(np.stack(train.x), train.y.to_numpy(), max_depth=3)
@@ -177,5 +178,5 @@ def test_large_nodes_are_split_by_spark_even_among_many_copies(spark, cramped):
 
 def test_weighted_median():
     values = np.array([[1.0, 9.0], [2.0, 8.0], [3.0, 7.0]])
-    assert ensembles.weighted_median(values, np.array([1, 1, 3])).tolist() == [3, 7]
-    assert ensembles.weighted_median(values, np.array([2, 1, 2])).tolist() == [2, 8]
+    assert weighted_median(values, np.array([1, 1, 3])).tolist() == [3, 7]
+    assert weighted_median(values, np.array([2, 1, 2])).tolist() == [2, 8]
