@@ -9,6 +9,7 @@ under any limit on depth or on the size of a split node can be read off these, s
 fold and leaf size serves all candidates.
 """
 
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
@@ -31,20 +32,26 @@ from rentlens.shipping import as_matrix, keep_freed_memory, ship_package
 TREE_GRID: Grid = {"max_depth": (3, 5, 7, None), "min_split": (2, 5, 10), "min_leaf": (1, 3, 10)}
 DEPTH_CAP = 30
 
+_LARGE_NODE_BINS = 128
 _NODE = (*MODEL_KEY, "held_out", "min_leaf", "node")
 
 
 def score_decision_trees(examples: Examples, grid: Grid = TREE_GRID) -> DataFrame:
     """Every candidate's cv_r2."""
-    fits = examples.train.withColumn("held_out", F.explode(F.lit(examples.train_folds))).withColumn(
-        "min_leaf", F.explode(F.lit(list(grid["min_leaf"])))
-    )
+
+    def every_fit(train: DataFrame) -> DataFrame:
+        return (
+            train.withColumn("held_out", F.explode(F.lit(examples.train_folds)))
+            .withColumn("min_leaf", F.explode(F.lit(list(grid["min_leaf"]))))
+            .withColumn("wanted", F.col("fold") == F.col("held_out"))
+        )
+
     prunings = [
         F.struct(F.lit(depth).cast("int").alias("max_depth"), F.lit(size).alias("min_split"))
         for depth, size in product(grid["max_depth"], grid["min_split"])
     ]
     predictions = (
-        _grow(examples, fits.withColumn("wanted", F.col("fold") == F.col("held_out")))
+        _grow(examples.train, every_fit)
         .select("*", F.inline(F.array(*prunings)))
         .withColumn("predicted", _pruned_prediction())
     )
@@ -55,9 +62,12 @@ def score_decision_trees(examples: Examples, grid: Grid = TREE_GRID) -> DataFram
 def decision_tree_predictions(examples: Examples, candidates: DataFrame) -> DataFrame:
     """Refit each city's best candidate, and give every train example the mean of its leaf."""
     chosen = materialize(best_candidates(candidates, list(TREE_GRID)), "chosen")
-    fits = lookup_join(examples.train, chosen, MODEL_KEY, spread_by=["id"])
-    paths = _grow(examples, fits.withColumns({"held_out": F.lit(TEST), "wanted": F.lit(True)}))
-    predicted = paths.withColumn("predicted", _pruned_prediction())
+
+    def chosen_fit(train: DataFrame) -> DataFrame:
+        fits = lookup_join(train, chosen, MODEL_KEY, spread_by=["id"])
+        return fits.withColumns({"held_out": F.lit(TEST), "wanted": F.lit(True)})
+
+    predicted = _grow(examples.train, chosen_fit).withColumn("predicted", _pruned_prediction())
     return residuals(predicted, *TREE_GRID, "cv_r2").drop("residual")
 
 
@@ -66,20 +76,22 @@ def _pruned_prediction() -> Column:
     return F.col("means")[F.least("max_depth", large_enough, F.size("means") - 1)]
 
 
-def _grow(examples: Examples, fits: DataFrame) -> DataFrame:
-    """The ``wanted`` rows with their paths in the tree of their held-out fold and leaf size."""
-    spark, limit = fits.sparkSession, task_rows(fits.sparkSession)
+def _grow(train: DataFrame, with_fits: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``wanted`` rows with their paths.
+
+    ``with_fits`` copies each row for every tree to grow, adding held_out, min_leaf and wanted.
+    """
+    spark, limit = train.sparkSession, task_rows(train.sparkSession)
     ship_package(spark)
-    rows = fits.withColumns(
-        {
-            "node": F.lit(1).cast("bigint"),
-            "means": F.array().cast("array<double>"),
-            "sizes": F.array().cast("array<bigint>"),
-        }
-    )
-    leaves = []
-    if not examples.train.groupBy(*MODEL_KEY).count().where(F.col("count") > limit).isEmpty():
-        rows, leaves = _split_large_nodes(rows, bin_edges(examples.train, bins=256), limit)
+    at_root = {
+        "node": F.lit(1).cast("bigint"),
+        "means": F.array().cast("array<double>"),
+        "sizes": F.array().cast("array<bigint>"),
+    }
+    if train.groupBy(*MODEL_KEY).count().where(F.col("count") > limit).isEmpty():
+        rows, leaves = with_fits(train).withColumns(at_root), []
+    else:
+        rows, leaves = _split_large_nodes(with_fits(_with_bins(train)).withColumns(at_root), limit)
     grown = rows.drop("x")
     schema = f"{grown.schema.toDDL()}, lower_means array<double>, lower_sizes array<bigint>"
     paths = (
@@ -94,14 +106,19 @@ def _grow(examples: Examples, fits: DataFrame) -> DataFrame:
     return paths
 
 
-def _split_large_nodes(rows: DataFrame, edges: DataFrame, limit: int):
-    """Split level by level, into rows of nodes that fit a task and rows of large leaves."""
-    columns, small, leaves = rows.columns, rows.limit(0), []
+def _with_bins(train: DataFrame) -> DataFrame:
+    edges = materialize(bin_edges(train, _LARGE_NODE_BINS), "edges")
     bins = F.transform(
         "x", lambda value, i: F.size(F.filter(F.col("edges")[i], lambda edge: edge < value))
     )
-    rows = lookup_join(rows, materialize(edges, "edges"), ["city"], ["id"])
-    rows = rows.select(*columns, bins.alias("bins"))
+    binned = lookup_join(train, edges, ["city"], ["id"]).select(*train.columns, bins.alias("bins"))
+    return materialize(binned, "binned")
+
+
+def _split_large_nodes(rows: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Split level by level, into rows of nodes that fit a task and rows of large leaves."""
+    small, leaves = rows.drop("bins").limit(0), []
+    columns = small.columns
     label = F.when(F.col("fold") != F.col("held_out"), F.col("y"))
     may_split = (F.min(label) < F.max(label)) & (F.max(F.size("means")) < DEPTH_CAP)
     child = 2 * F.col("node") + (F.col("bins")[F.col("feature")] > F.col("bin")).cast("int")
