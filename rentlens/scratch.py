@@ -6,7 +6,7 @@ survives the loss of any executor, and tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -29,13 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a fresh folder in the shared one. It is removed when the application ends."""
+def new_folder(spark: SparkSession, label: str, outlasts_blocks: bool = False) -> str:
+    """Make a fresh folder in the shared one.
+
+    It is removed when the enclosing ``working_tables`` block ends, or else with the application.
+    """
     folder = f"{shared_folder(spark).rstrip('/')}/rentlens-{label}-{uuid.uuid4().hex}"
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    if (made := _made_in_block.get()) is not None:
+    if (made := _made_in_block.get()) is not None and not outlasts_blocks:
         made.append((file_system, path))
     return file_system.makeQualified(path).toString()
 
@@ -59,9 +62,16 @@ def working_tables() -> Iterator[None]:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now, once, and return it as read back from the shared folder."""
-    folder = new_folder(df.sparkSession, label)
-    df.write.mode("append").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return materialize_steps(df.sparkSession, lambda: df, label)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the working tables that led to it."""
+    folder = new_folder(spark, label)
+    with working_tables():
+        result = steps()
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 def locate(spark: SparkSession, location: str):

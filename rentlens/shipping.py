@@ -26,7 +26,8 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        location = f"{new_folder(spark, 'package')}/{__package__}-sources.zip"
+        folder = new_folder(spark, "package", outlasts_blocks=True)
+        location = f"{folder}/{__package__}-sources.zip"
         file_system, path = locate(spark, location)
         stream = file_system.create(path)
         stream.write(content.getvalue())
