@@ -42,7 +42,12 @@ def nearest_neighbours(
     share = F.col("width") / block_values
     sides = into_tiles(_usable(queries), _usable(candidates), "width", "vec_id", share)
     tiles = cogroup(*sides, ["width", *TILE], task_count(spark))
-    found = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), _SCHEMA)
+    output = arrow_schema(_SCHEMA)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_search_tile(left, right, k), output)
+
+    found = tiles.applyInArrow(search, _SCHEMA)
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -88,7 +93,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[dict]:
     found = []
     if len(queries) and len(candidates):
         panels = _panels(_without_spare_copies(candidates, k + 1))
@@ -107,7 +112,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
                 for query_id, heap in zip(query_ids, heaps)
                 for score, vec_id in heap
             ]
-    return pa.Table.from_pylist(found, arrow_schema(_SCHEMA))
+    return found
 
 
 def _without_spare_copies(candidates: pa.Table, needed: int) -> pa.Table:

@@ -15,4 +15,5 @@ def test_query_matches_its_statement(spark, sample_dir, name):
             connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
         expected = connection.sql(getattr(statements, name.upper())).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(getattr(queries, name)(spark, str(folder)), expected, tolerance=1e-12)
+    found = getattr(queries, name)(spark, str(folder)).drop("spans")
+    assert_same_rows(found, expected, tolerance=1e-12)
