@@ -72,10 +72,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``token_ids`` by the ``decoded`` bytes: none for null, and null for an unknown id."""
+    """Replace ``token_ids`` by the ``decoded`` bytes: none for null, and null if an id is unknown or
+    cut off."""
 
     def decode_chunk(chunk: pa.RecordBatch) -> dict:
         packed, tokens = chunk["token_ids"].fill_null(b"").to_pylist(), _tokens(vocabulary)
+        # An id that is cut off is filled up to one that no vocabulary has.
+        packed = [of_text + b"\xff" * (-len(of_text) % ID_BYTES) for of_text in packed]
         ids = np.frombuffer(b"".join(packed), "<u4")
         parts = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
         counts = np.array([len(of_text) // ID_BYTES for of_text in packed])

@@ -51,7 +51,9 @@ def map_chunks(
     return _map_in_chunks(df, apply, schema, sized_by, chunk_bytes)
 
 
-def add_columns(df: DataFrame, kernel: Kernel, schema: str, sized_by: str, *dropped: str):
+def add_columns(
+    df: DataFrame, kernel: Kernel, schema: str, sized_by: str, *dropped: str
+) -> DataFrame:
     """``df`` followed by the columns of a row-by-row ``kernel``, which replace their namesakes."""
     added = StructType.fromDDL(schema)
     kept, output = df.drop(*added.names, *dropped).schema, to_arrow_schema(added)
@@ -106,20 +108,21 @@ def whole_row() -> Column:
 def _map_in_chunks(
     df: DataFrame, apply: Callable, schema: StructType | str, sized_by: str, chunk_bytes: int
 ) -> DataFrame:
-    spark = df.sparkSession
+    spark, names = df.sparkSession, df.columns
     ship_package(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_freed_memory()
-        for batch in filter(len, batches):
+        for batch in (it.rename_columns(names) for it in batches if len(it)):
             sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes)) + 1
             for first, end in pairwise([0, *cuts, len(batch)]):
                 yield apply(batch.slice(first, end - first))
 
-    return df.mapInArrow(run, schema)
+    # mapInArrow would take a dot in a column's name for the access to a field.
+    return df.toDF(*[f"_{at}" for at in range(len(names))]).mapInArrow(run, schema)
 
 
 @contextmanager
