@@ -8,8 +8,6 @@ from rentlens.llm.work import stored, text_column, uniform, whole_row
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.running import sort_into_slices, sum_before
 
-_SOURCE_KEY = ["source_name", "source_is_null"]
-
 
 def word_count() -> Column:
     return F.zeroifnull(F.regexp_count(text_column(), F.lit(WORD_PATTERN))).cast("long")
@@ -62,10 +60,18 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     null, empty and very long ones are repeated like the rest. Rows with the same or a null id
     share their draw, and each is repeated on its own.
     """
-    source = F.col("source").cast("string")
-    key = [F.coalesce(source, F.lit("")).alias(_SOURCE_KEY[0]), source.isNull().alias(_SOURCE_KEY[1])]
-    rows = docs.select(*key, uniform(F.lit(seed), "doc_id").alias("draw"), whole_row())
-    rated = lookup_join(rows, rates.select(*key, "rate"), _SOURCE_KEY, spread_by=["draw"])
+    draw = uniform(F.lit(seed), "doc_id").alias("draw")
+    rows = docs.select("source", draw, whole_row())
+    rated = join_sources(rows, rates.select("source", "rate"), spread_by="draw")
     copies = F.floor("rate").cast("int") + (F.col("draw") < F.col("rate") % 1).cast("int")
     numbered = rated.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-    return numbered.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    row = F.col("row").withField("copy", F.col("copy"))
+    return numbered.select(row.alias("row")).select("row.*")
+
+
+def join_sources(rows: DataFrame, sources: DataFrame, spread_by: str) -> DataFrame:
+    """Add the columns of each row's ``source``, which may be null or hold most of the rows."""
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    lookup = sources.withColumn("source_key", key).drop("source")
+    joined = lookup_join(rows.withColumn("source_key", key), lookup, ["source_key"], [spread_by])
+    return joined.drop("source_key")

@@ -38,13 +38,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", text_column("source"), mixing.word_count().alias("size")
     )
     sized = stored(sized.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
-    sources = mixing.with_targets(mixing.with_cycling_weights(mixing.source_sizes(sized, sized["size"])))
-    emitted = mixing.mix_sources(sized, sources).unionByName(sized.withColumn("copy", F.lit(0)))
-    counted = emitted.groupBy(*sized.columns).agg(F.count_if(F.col("copy") > 0).alias("copies"))
-    sources = sources.withColumnRenamed("source", "name")
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return counted.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", taken, "copies", "source"
+    weights = mixing.with_cycling_weights(mixing.source_sizes(sized, F.col("size")))
+    sources = mixing.with_targets(weights)
+    emitted = mixing.mix_sources(sized, sources).groupBy("row_id")
+    takings = emitted.agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    counted = sized.join(takings, "row_id", "left").fillna(0, ["taken", "copies"])
+    return mixing.join_sources(counted, sources, spread_by="row_id").select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "source"
     )
 
 
