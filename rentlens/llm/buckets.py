@@ -1,8 +1,8 @@
 """From hash buckets of candidates to groups of near copies, without pairing up whole buckets.
 
 Each member of a bucket is first checked against one central member, its pivot. That joins a
-family of copies with one check per copy. Only members that are still apart are then paired, so
-the groups are the same as if all pairs of every bucket had been checked.
+family of copies with one check per copy. Only members that are still apart are then compared, so
+the groups are the same as if all pairs of every bucket had been checked, whichever the pivots.
 """
 
 from collections.abc import Callable
@@ -16,24 +16,49 @@ from rentlens.llm.work import stored, summary_by, uniform
 
 BLOCK_ROWS = 1024
 
+_SAMPLE_EVERY, _MIN_SAMPLED, _MAX_HOT_BUCKETS = 256, 4, 50_000
+
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
-    """The postings (``bucket``, ``id``) that share their bucket, with its ``size`` and ``pivot``.
+    """The postings (``bucket``, ``id``, ``copies``) that share their bucket, with its ``size`` and
+    its ``pivot``, the member with the most copies.
 
-    The pivot is the member whose buckets are fullest overall. In a family of edited copies that
-    is the original.
+    The fullest buckets, of which there is a bounded number, are told from a sample. That gives
+    them a pivot and an estimated size, so all their members stay where they are. Only the other
+    buckets are shuffled together.
+    """
+    size, pivot = F.count("*"), F.max_by("id", "copies")
+    chance = F.least(F.col("copies") / _SAMPLE_EVERY, F.lit(1.0))
+    hot = (
+        postings.where(uniform("id") < chance)
+        .groupBy("bucket")
+        .agg(size.alias("sampled"), F.ceil(F.sum(1 / chance)).alias("size"), pivot.alias("pivot"))
+        .where((F.col("sampled") >= _MIN_SAMPLED) & (F.col("size") >= BLOCK_ROWS))
+        .orderBy(F.desc("size"))
+        .limit(_MAX_HOT_BUCKETS)
+    )
+    hot, bucket = F.broadcast(stored(hot.drop("sampled"), "hot")), Window.partitionBy("bucket")
+    others = postings.join(hot, "bucket", "left_anti").withColumns(
+        {"size": size.over(bucket), "pivot": pivot.over(bucket)}
+    )
+    members = others.where("size > 1").unionByName(postings.join(hot, "bucket"))
+    return stored(members.drop("copies"), "members")
+
+
+def with_central_pivots(members: DataFrame) -> DataFrame:
+    """Make the member whose buckets are fullest overall the ``pivot``.
+
+    In a family of edited copies that is the original, even if it occurs only once.
     """
-    sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     centrality = F.sum("size").over(Window.partitionBy("id")) + uniform("id")
-    members = postings.join(stored(sizes, "sizes"), "bucket").withColumn("centrality", centrality)
-    members = stored(members, "members")
+    members = stored(members.drop("pivot").withColumn("centrality", centrality), "members")
     pivots = summary_by(members, ["bucket"], F.max_by("id", "centrality").alias("pivot"))
     return stored(members.drop("centrality").join(pivots, "bucket"), "members")
 
 
 def group_members(
     members: DataFrame,
-    sketches: DataFrame,
+    sketch: Callable[[DataFrame], DataFrame],
     pair_up: Callable[[DataFrame, DataFrame], DataFrame],
     confirm: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
@@ -41,7 +66,7 @@ def group_members(
 
     ``confirm`` keeps the true links among pairs (``a``, ``b``). ``pair_up`` proposes such pairs
     from two tiled sides: the members outside their bucket's largest component, and all members.
-    Both carry ``component`` and the columns of ``sketches``, which has a row for each ``id``.
+    Both carry ``component`` and the columns that ``sketch`` adds to a table of distinct ids.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -54,6 +79,7 @@ def group_members(
     apart = _still_apart(followers.where("size > 2").select("bucket", "id"), components)
     if apart.isEmpty():
         return components
+    sketches = stored(sketch(apart.select("id").distinct()), "sketches")
     apart = stored(apart.join(sketches, "id"), "apart")
     outsiders = apart.where(F.col("component") != F.col("largest"))
     sides = into_tiles(outsiders, apart, "bucket", "id", F.lit(1 / BLOCK_ROWS))

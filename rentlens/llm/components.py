@@ -18,11 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def merge() -> DataFrame:
-        proper = links.where(F.col("a") != F.col("b"))
-        edges = stored(_downward(proper, "a", "b"), "edges")
-        while not _is_flat(edges):
+        edges = stored(_downward(links.select("a", "b", F.lit(True).alias("moved"))), "edges")
+        while not edges.where("moved").isEmpty():
             edges = stored(_hook_and_jump(edges), "edges")
-        return edges.toDF("id", "component")
+        return edges.select("high", "low").toDF("id", "component")
 
     return stored_steps(links.sparkSession, merge, "components")
 
@@ -37,19 +36,15 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _hook_and_jump(edges: DataFrame) -> DataFrame:
     parents = summary_by(edges, ["high"], F.min("low").alias("parent"))
     ends = edges.join(parents, "high").join(parents.toDF("low", "beyond"), "low", "left")
-    moved = ends.select(
-        F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent")),
-        F.coalesce("beyond", "low"),
-    ).toDF("a", "b")
-    return _downward(moved.where(F.col("a") != F.col("b")), "a", "b").distinct()
-
-
-def _downward(links: DataFrame, *ends: str) -> DataFrame:
-    return links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    is_hooked = F.col("low") == F.col("parent")
+    handed = ends.select(
+        F.when(is_hooked, F.col("high")).otherwise(F.col("parent")).alias("a"),
+        F.coalesce("beyond", "low").alias("b"),
+        (~is_hooked | F.col("beyond").isNotNull()).alias("moved"),
+    )
+    return _downward(handed).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
-def _is_flat(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other link."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_child", "id"))
-    nodes = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return nodes.where("is_child = 1 AND links > 1").count() == 0
+def _downward(links: DataFrame) -> DataFrame:
+    proper = links.where(F.col("a") != F.col("b"))
+    return proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"), "moved")

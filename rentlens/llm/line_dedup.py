@@ -20,11 +20,12 @@ from rentlens.llm.work import (
     text_column,
     whole_row,
 )
-from rentlens.session import task_count
+from rentlens.operators.columns import array_of, with_costly_columns
 
 _BLANKS = " \t\x0b\x0c\r"
 _CHAR_BYTES = 4
-_EMPTY = -1
+_BITMAP_WORDS = 16
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,17 @@ class LineMatching:
     def slots(self) -> int:
         return self.bands * self.rows
 
+    def shingle_starts(self, chars: str) -> Column:
+        last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+
+    def shingle(self, chars: str, start: Column) -> Column:
+        """A shingle is known by its 64-bit hash."""
+        return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))
+
+    def shingles(self, chars: str) -> Column:
+        return F.transform(self.shingle_starts(chars), lambda start: self.shingle(chars, start))
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Keep one line of each component of matching lines: the first by ``doc_id`` and position.
@@ -71,110 +83,120 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         .withField("n_lines", n_lines.cast("long"))
         .withField("n_removed", F.zeroifnull(F.array_size(removed)).cast("long"))
     )
-    return marked.withColumn("lines", F.split(text, "\n")).select(result.alias("row")).select("row.*")
+    split = marked.withColumn("lines", F.split(text, "\n"))
+    return split.select(result.alias("row")).select("row.*")
 
 
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that loses lines, their positions as ``removed``."""
     lines = (
         docs.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .where(F.ltrim("line", F.lit(_BLANKS)) != "")
+        .where((F.col("line") >= "!") | (F.ltrim("line", F.lit(_BLANKS)) != ""))
         .withColumn("id", F.xxhash64("line"))
     )
-    sketches = stored(_sketch(lines, matching), "sketches")
-    members = shared_buckets(_bands(sketches, matching))
+    banded = stored(_bands(_signatures(lines, matching), matching), "bands")
+    members = shared_buckets(banded.select(F.explode("buckets").alias("bucket"), "id", "copies"))
 
     # Most lines neither recur nor share a bucket, and need no further look.
-    suspects = members.select("id").union(sketches.where("copies > 1").select("id"))
-    suspects = stored(lines.join(summary_by(suspects, ["id"]), "id", "left_semi"), "suspects")
-    texts = stored(suspects.select("id", "line").distinct(), "texts")
+    reasons = members.select("id", F.lit(True).alias("is_member")).union(
+        banded.where("copies > 1").select("id", F.lit(False))
+    )
+    suspects = summary_by(reasons, ["id"], F.bool_or("is_member").alias("is_member"))
+    needed = {"own": F.hash("line"), "line": F.when(F.col("is_member"), F.col("line"))}
+    suspects = stored(lines.join(suspects, "id").withColumns(needed), "suspects")
+    texts = stored(suspects.where("is_member").select("id", "line").distinct(), "texts")
     components = group_members(
         members,
-        sketches.drop("copies"),
+        lambda ids: _bitmaps(texts.join(ids, "id"), matching),
         lambda outsiders, everyone: _plausible_pairs(outsiders, everyone, matching),
         lambda pairs: _similar_pairs(pairs, texts, matching),
     )
-    return _all_but_first(suspects, components)
+    return _all_but_first(suspects.select(*ROW_KEY, "position", "id", "own"), components)
 
 
-def _sketch(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per distinct line, its number of ``copies`` and its MinHash ``sketch``.
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per distinct line, its number of ``copies`` and its MinHash values ``slot_0`` and so on.
 
     One hash both picks a shingle's slot and competes for that slot's minimum (Li, Owen and Zhang,
-    2012). The shingles go from a generator straight into the partial aggregate, in generated
-    code. They are cut from UTF-32, where finding the nth character takes constant time.
+    2012). The shingles go from a generator straight into the partial aggregate, in generated code.
     """
-    width = matching.shingle_chars * _CHAR_BYTES
-    last = F.greatest(F.length("chars") - width + 1, F.lit(1))
-    shingle = F.xxhash64(F.substring("chars", F.col("at"), width))
     hashed = (
-        lines.select("id", F.encode("line", "UTF-32").alias("chars"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))))
-        .withColumn("hash", F.shiftrightunsigned(shingle, 33).cast("int"))
+        lines.select("id", _fixed_width("line").alias("chars"))
+        .withColumn("at", F.explode(matching.shingle_starts("chars")))
+        .withColumn("hash", F.shiftrightunsigned(matching.shingle("chars", F.col("at")), 33))
+        .withColumn("hash", F.col("hash").cast("int"))
         .withColumn("slot", F.col("hash") % matching.slots)
     )
-    minima = [F.expr(f"min(hash) FILTER (WHERE slot = {slot})") for slot in range(matching.slots)]
-    return hashed.groupBy("id").agg(
-        F.expr("count(*) FILTER (WHERE at = 1)").alias("copies"),
-        F.array(*[F.coalesce(least, F.lit(_EMPTY)) for least in minima]).alias("sketch"),
-    )
+    minima = [f"min(hash) FILTER (WHERE slot = {it}) AS slot_{it}" for it in range(matching.slots)]
+    copies = "count(*) FILTER (WHERE at = 1) AS copies"
+    return hashed.groupBy("id").agg(*map(F.expr, [copies, *minima]))
 
 
-def _bands(sketches: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's bucket in every band.
+def _bands(signatures: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's ``buckets``, one in every band.
 
     Short lines leave slots empty. A band then borrows the first filled slots in an order of its
     own, which is the same for all lines.
     """
-    rows, orders = matching.rows, []
-    for first in range(0, matching.slots, rows):
-        others = [*range(first), *range(first + rows, matching.slots)]
-        orders.append([*range(first, first + rows), *random.Random(first).sample(others, len(others))])
-
-    def slots(count: int) -> Column:
-        return F.array(*[F.col("sketch")[F.col("order")[place]] for place in range(count)])
-
-    borrowed = F.slice(F.array_remove(slots(matching.slots), _EMPTY), 1, rows)
-    band = F.when(F.array_contains(slots(rows), _EMPTY), borrowed).otherwise(slots(rows))
-    bands = sketches.select("id", "sketch", F.posexplode(F.lit(orders)).alias("band", "order"))
-    return bands.select(F.xxhash64("band", band).alias("bucket"), "id")
+    rows, slots, buckets = matching.rows, [f"slot_{it}" for it in range(matching.slots)], []
+    for band, first in enumerate(range(0, len(slots), rows)):
+        own, others = slots[first : first + rows], slots[:first] + slots[first + rows :]
+        order = own + random.Random(first).sample(others, len(others))
+        has_gap = " OR ".join(f"{slot} IS NULL" for slot in own)
+        borrowed = f"slice(array_compact(array({', '.join(order)})), 1, {rows})"
+        buckets.append(f"xxhash64({band}, if({has_gap}, {borrowed}, array({', '.join(own)})))")
+    return signatures.select("id", "copies", array_of(buckets).alias("buckets"))
+
+
+def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's number of distinct ``shingles``, and a ``bitmap`` in which each flips one bit."""
+    shingles = texts.select("id", _fixed_width("line").alias("chars")).select(
+        "id", F.explode_outer(F.array_distinct(matching.shingles("chars"))).alias("hash")
+    )
+    placed = shingles.withColumn("word", F.shiftrightunsigned("hash", 6) % _BITMAP_WORDS)
+    words = array_of(
+        f"coalesce(bit_xor(shiftleft(1L, int(hash & 63))) FILTER (WHERE word = {word}), 0)"
+        for word in range(_BITMAP_WORDS)
+    )
+    return placed.groupBy("id").agg(F.count("*").alias("shingles"), words.alias("bitmap"))
 
 
 def _plausible_pairs(outsiders: DataFrame, everyone: DataFrame, matching: LineMatching):
-    """Pairs from different components, unless their sketches show that they met by chance.
+    """Pairs from different components, unless their bitmaps prove that they do not match.
 
-    That is taken to be so if they differ by five standard deviations more than a match would.
+    Every bit that differs takes a shingle that only one of the two has (Sandes et al., 2020).
     """
-    slots, miss = matching.slots, 1 - matching.threshold
-    tolerated = slots * miss + 5 * (slots * miss * (1 - miss)) ** 0.5
-    differs = [F.col("a.sketch")[slot] != F.col("b.sketch")[slot] for slot in range(slots)]
+    share = (1 - matching.threshold) / (1 + matching.threshold)
+    tolerated = (F.col("a.shingles") + F.col("b.shingles")) * share + _ROUNDING
+    words = [F.col("a.bitmap")[it].bitwiseXOR(F.col("b.bitmap")[it]) for it in range(_BITMAP_WORDS)]
     pairs = outsiders.alias("a").join(everyone.alias("b"), ["bucket", *TILE])
     return (
         pairs.where("b.component = b.largest OR a.component < b.component")
-        .where(reduce(add, [slot.cast("int") for slot in differs]) <= tolerated)
+        .where(reduce(add, map(F.bit_count, words)) <= tolerated)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs whose full sets of shingles reach the threshold."""
-    pattern = F.lit(f"(?s)(?=(.{{{matching.shingle_chars}}}))")
+    sides = ("left", "right")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    sets = F.struct(*[F.regexp_extract_all(side, pattern).alias(side) for side in ("left", "right")])
-    # Behind a generator the shingles are cut once, and not again for each use in the filter.
-    shingled = both.repartition(task_count(pairs.sparkSession), "a", "b").select(
-        "a", "b", F.inline(F.array(sets))
-    )
-    shared, total = F.array_intersect("left", "right"), F.array_union("left", "right")
-    return shingled.where(F.try_divide(F.size(shared), F.size(total)) >= matching.threshold)
+    both = both.withColumns({side: _fixed_width(side) for side in sides})
+    shingled = with_costly_columns(both, **{side: matching.shingles(side) for side in sides})
+    shared, total = F.array_intersect(*sides), F.array_union(*sides)
+    return shingled.where(F.size(shared) / F.size(total) >= matching.threshold)
+
+
+def _fixed_width(line: str) -> Column:
+    """In UTF-32, finding the nth character takes constant time."""
+    return F.encode(line, "UTF-32")
 
 
 def _all_but_first(lines: DataFrame, components: DataFrame) -> DataFrame:
     # Among billions of lines some ids coincide, so unlinked lines must also agree in a checksum.
     roots = components.select(F.col("component").alias("id"), "component").distinct()
     linked = components.union(roots).withColumn("checksum", F.lit(0))
-    placed = lines.select(*ROW_KEY, "position", "id", F.hash("line").alias("own"))
-    placed = with_component(placed, linked).withColumn("checksum", F.coalesce("checksum", "own"))
+    placed = with_component(lines, linked).withColumn("checksum", F.coalesce("checksum", "own"))
     group = ["component", "checksum"]
     owners = summary_by(placed, group, F.min("doc").alias("owner"))
     first = F.min("position").over(Window.partitionBy(*ROW_KEY, *group))

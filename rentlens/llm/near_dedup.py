@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.buckets import group_members, shared_buckets
+from rentlens.llm.buckets import group_members, shared_buckets, with_central_pivots
 from rentlens.llm.components import with_component
 from rentlens.llm.tiles import TILE
 from rentlens.llm.words import Words, as_lists, ranges, scramble
@@ -110,14 +110,14 @@ def _groups(docs: DataFrame, matching: NearMatching) -> DataFrame:
         sketches = map_chunks(keyed, partial(_sketch, matching), _SKETCH_SCHEMA, "text")
         sketches = _with_representatives(stored(sketches, "sketches"))
         nodes = sketches.where("doc = id AND n_shingles > 0")
-        signatures = nodes.select("id", "signature")
-        members = shared_buckets(_index(signatures.repartition(task_count(spark), "id"), matching))
+        signatures = nodes.select("id", "signature").repartition(task_count(spark), "id")
+        members = with_central_pivots(shared_buckets(_index(signatures, matching)))
 
         involved = nodes.join(summary_by(members, ["id"]), "id", "left_semi")
         texts = stored(keyed.join(involved, ROW_KEY).select("id", "signature", "text"), "texts")
         components = group_members(
             members,
-            texts.drop("text"),
+            lambda ids: texts.drop("text").join(ids, "id"),
             partial(_pairs_within_radius, matching),
             partial(_confirm, matching, texts),
         )
@@ -170,7 +170,7 @@ def _index(signatures: DataFrame, matching: NearMatching) -> DataFrame:
     key = [F.col("signature")[F.col("places")[at]] for at in range(len(matching.probes[0]))]
     bucket = F.shiftleft(F.xxhash64(*key), 16) + F.col("probe")
     probed = signatures.select("*", probes.alias("probe", "places"))
-    return probed.select(bucket.alias("bucket"), "id")
+    return probed.select(bucket.alias("bucket"), "id", F.lit(1).alias("copies"))
 
 
 def _pairs_within_radius(matching: NearMatching, outsiders: DataFrame, everyone: DataFrame):
