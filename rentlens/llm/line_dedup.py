@@ -45,16 +45,21 @@ class LineMatching:
     def slots(self) -> int:
         return self.bands * self.rows
 
-    def shingle_starts(self, chars: str) -> Column:
+    def shingle_starts(self, chars: Column | str) -> Column:
         last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
         return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
-    def shingle(self, chars: str, start: Column) -> Column:
+    def shingle(self, chars: Column | str, start: Column) -> Column:
         """A shingle is known by its 64-bit hash."""
         return F.xxhash64(F.substring(chars, start, self.shingle_chars * _CHAR_BYTES))
 
     def shingles(self, chars: str) -> Column:
-        return F.transform(self.shingle_starts(chars), lambda start: self.shingle(chars, start))
+        """The line is bound to a variable, as a lambda would copy a column for every shingle."""
+
+        def of_line(line: Column) -> Column:
+            return F.transform(self.shingle_starts(line), lambda start: self.shingle(line, start))
+
+        return F.transform(F.array(chars), of_line)[0]
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
