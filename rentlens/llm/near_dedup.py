@@ -17,6 +17,7 @@ from rentlens.llm.tiles import TILE
 from rentlens.llm.words import Words, as_lists, ranges, scramble
 from rentlens.llm.work import (
     ROW_KEY,
+    add_columns,
     map_chunks,
     row_key,
     stored,
@@ -33,7 +34,9 @@ _SKETCH_SCHEMA = (
     " signature array<short>"
 )
 _PAIR_SCHEMA = "a long, b long"
+_MEMBER = ("id", "component", "is_left", "is_major", "n_shingles", "bitmap")
 _COMPARED_AT_ONCE = 2**22
+_BITMAP_BITS = (2**10, 2**16)
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,7 @@ def _groups(docs: DataFrame, matching: NearMatching) -> DataFrame:
         texts = stored(keyed.join(involved, ROW_KEY).select("id", "signature", "text"), "texts")
         components = group_members(
             members,
-            lambda ids: texts.drop("text").join(ids, "id"),
+            lambda ids: _with_bitmaps(texts.join(ids, "id"), matching),
             partial(_pairs_within_radius, matching),
             partial(_confirm, matching, texts),
         )
@@ -129,22 +132,29 @@ def _groups(docs: DataFrame, matching: NearMatching) -> DataFrame:
     return stored_steps(spark, group, "groups")
 
 
-def _sketch(matching: NearMatching, chunk: pa.RecordBatch) -> dict:
-    """The size, 128-bit digest and signature of each text's set of shingles."""
-    words = Words(pc.ascii_lower(chunk["text"]))
+def _shingle_sets(matching: NearMatching, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed shingles of one text after the other, and how many each has."""
+    words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, matching.shingle_words)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     shingles = words.phrase_hashes(ranges(words.firsts, counts), widths.repeat(counts))
-    filled = counts > 0
-    firsts = (np.cumsum(counts) - counts)[filled]
+    firsts = (np.cumsum(counts) - counts)[counts > 0]
     for of_one_text in np.split(shingles, firsts[1:]):
         of_one_text.sort()
     distinct = shingles != np.roll(shingles, 1)
     distinct[firsts] = True
+    counts[counts > 0] = np.add.reduceat(distinct, firsts, dtype=int)
+    return shingles[distinct], counts
+
 
+def _sketch(matching: NearMatching, chunk: pa.RecordBatch) -> dict:
+    """The size, 128-bit digest and signature of each text's set of shingles."""
+    shingles, counts = _shingle_sets(matching, chunk["text"])
+    filled = counts > 0
+    firsts = (np.cumsum(counts) - counts)[filled]
     sums = np.zeros((3, len(chunk)), np.uint64)
-    for total, values in zip(sums, (np.uint64(1), shingles, scramble(shingles))):
-        total[filled] = np.add.reduceat(values * distinct, firsts)
+    for total, values in zip(sums, (np.ones_like(shingles), shingles, scramble(shingles))):
+        total[filled] = np.add.reduceat(values, firsts)
     minima = np.zeros((len(chunk), matching.length), np.uint32)
     factors = scramble(np.arange(1, matching.length + 1, dtype=np.uint64)).astype(np.uint32) | 1
     short_hashes = shingles.astype(np.uint32)
@@ -173,36 +183,73 @@ def _index(signatures: DataFrame, matching: NearMatching) -> DataFrame:
     return probed.select(bucket.alias("bucket"), "id", F.lit(1).alias("copies"))
 
 
+def _with_bitmaps(texts: DataFrame, matching: NearMatching) -> DataFrame:
+    """Replace each text by its ``n_shingles`` and a ``bitmap`` in which each of them flips a bit."""
+
+    def describe(chunk: pa.RecordBatch) -> dict:
+        shingles, counts = _shingle_sets(matching, chunk["text"])
+        bitmaps = []
+        for of_one_text in np.split(shingles.view(np.int64), np.cumsum(counts)[:-1]):
+            width = np.clip(2 << len(of_one_text).bit_length(), *_BITMAP_BITS)
+            bitmaps.append(np.packbits(np.bincount(of_one_text % width, None, width) % 2).tobytes())
+        return {"n_shingles": counts, "bitmap": bitmaps}
+
+    return add_columns(texts, describe, "n_shingles long, bitmap binary", "text", "text")
+
+
+def _fewest_unshared(left: bytes, right: bytes) -> int:
+    """Each bit in which two bitmaps differ takes a shingle that only one text has.
+
+    A wider bitmap is folded onto the width of the other (Sandes et al., 2020).
+    """
+    differences = int.from_bytes(left) ^ int.from_bytes(right)
+    narrow, wide = sorted((8 * len(left), 8 * len(right)))
+    while wide > narrow:
+        wide //= 2
+        differences = (differences >> wide) ^ (differences & ((1 << wide) - 1))
+    return differences.bit_count()
+
+
 def _pairs_within_radius(matching: NearMatching, outsiders: DataFrame, everyone: DataFrame):
-    """Compare signatures tile by tile. Only the first index in which a pair meets reports it."""
-    probes = np.array(matching.probes)
+    """Compare signatures tile by tile. Only the first index in which a pair meets reports it.
+
+    Most such pairs in a family of edited copies are a little short of the threshold. Their
+    bitmaps prove that, so their texts need not be brought together.
+    """
+    probes, share = np.array(matching.probes), (1 - matching.threshold) / (1 + matching.threshold)
+
+    def compare_tile(probe: int, members: pa.StructArray) -> Iterator[pa.RecordBatch]:
+        ids, components, left, major, sizes, bitmaps = (
+            members.field(name).to_numpy(zero_copy_only=False) for name in _MEMBER
+        )
+        signatures = members.field("signature").flatten().to_numpy().reshape(len(ids), -1)
+        rows, columns = np.flatnonzero(left), np.flatnonzero(~left)
+        step = _COMPARED_AT_ONCE // (matching.length * len(columns) + 1) + 1
+        for some in np.split(rows, range(step, len(rows), step)):
+            equal = signatures[some, None] == signatures[columns]
+            near = equal.sum(axis=2, dtype=np.int16) >= matching.length - matching.radius
+            near &= major[columns] | (components[some, None] < components[columns])
+            if near.any():
+                first_met = equal[near][:, probes].all(axis=2).argmax(axis=1)
+                a, b = np.argwhere(near)[first_met == probe].T
+                a, b = some[a], columns[b]
+                unshared = np.fromiter(map(_fewest_unshared, bitmaps[a], bitmaps[b]), int)
+                possible = unshared <= (sizes[a] + sizes[b]) * share + 1e-6
+                yield pa.record_batch({"a": ids[a[possible]], "b": ids[b[possible]]})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = batch["members"].flatten()
-            ids, components, left, major = (
-                members.field(name).to_numpy(zero_copy_only=False)
-                for name in ("id", "component", "is_left", "is_major")
-            )
-            signatures = members.field("signature").flatten().to_numpy().reshape(len(ids), -1)
-            tiles = np.split(np.arange(len(ids)), np.cumsum(batch["members"].value_lengths())[:-1])
-            for bucket, tile in zip(batch["bucket"].to_pylist(), tiles):
-                rows, columns = tile[left[tile]], tile[~left[tile]]
-                step = _COMPARED_AT_ONCE // (matching.length * len(columns) + 1) + 1
-                for some in np.split(rows, range(step, len(rows), step)):
-                    equal = signatures[some, None] == signatures[columns]
-                    near = equal.sum(axis=2, dtype=np.int16) >= matching.length - matching.radius
-                    near &= major[columns] | (components[some, None] < components[columns])
-                    if near.any():
-                        first_met = equal[near][:, probes].all(axis=2).argmax(axis=1)
-                        a, b = np.argwhere(near)[first_met == bucket % 2**16].T
-                        yield pa.record_batch({"a": ids[some[a]], "b": ids[columns[b]]})
+            for bucket, members in zip(batch["bucket"].to_pylist(), batch["members"]):
+                yield from filter(len, compare_tile(bucket % 2**16, members.values))
 
     sides = [side.withColumn("is_left", F.lit(side is outsiders)) for side in (outsiders, everyone)]
-    is_major = (F.col("component") == F.col("largest")).alias("is_major")
-    member = F.struct("id", "component", "is_left", is_major, "signature")
-    dealt = DataFrame.union(*sides).repartition(task_count(everyone.sparkSession), "bucket", *TILE)
-    tiles = dealt.groupBy("bucket", *TILE).agg(F.collect_list(member).alias("members"))
+    tiles = (
+        DataFrame.union(*sides)
+        .withColumn("is_major", F.col("component") == F.col("largest"))
+        .repartition(task_count(everyone.sparkSession), "bucket", *TILE)
+        .groupBy("bucket", *TILE)
+        .agg(F.collect_list(F.struct(*_MEMBER, "signature")).alias("members"))
+    )
     return tiles.mapInArrow(compare, _PAIR_SCHEMA)
 
 
