@@ -4,7 +4,7 @@ A plain window sorts a whole group in one task. Here a group is cut into ordered
 slice is scanned on its own, and only one subtotal per slice meets in a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rentlens.scratch import materialize
 
 Order = Sequence[str | Column]
+Named = Mapping[str, Column]
 
 
 def sort_into_slices(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
@@ -23,44 +24,47 @@ def sort_into_slices(df: DataFrame, by: Sequence[str], order: Order) -> DataFram
     return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
-def sum_before(
-    sliced: DataFrame, by: Sequence[str], order: Order, value: Column, name: str, **totals: Column
+def scan_before(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    sums: Named | None = None,
+    maxima: Named | None = None,
+    totals: Named | None = None,
 ) -> DataFrame:
-    """Add as ``name`` the sum of ``value`` over the group's earlier rows, 0 for the first.
+    """Add the ``sums`` and ``maxima`` over a group's earlier rows, and ``totals`` over all of them.
 
-    Each further keyword adds the sum of its expression over the whole group.
+    Where no earlier row has a value, a sum is 0 and a maximum is null.
     """
+    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
+    running = {name: (F.sum if name in sums else F.max) for name in [*sums, *maxima]}
+    partials = {name: running[name](value) for name, value in {**sums, **maxima}.items()}
     subtotals = sliced.groupBy(*by, "slice").agg(
-        *[F.sum(summand).alias(alias) for alias, summand in {name: value, **totals}.items()]
+        *[partial.alias(name) for name, partial in partials.items()],
+        *[F.sum(value).alias(name) for name, value in totals.items()],
     )
     offsets = subtotals.select(
         *by,
         "slice",
-        F.zeroifnull(F.sum(name).over(_earlier(by, ["slice"]))).alias("_carried"),
-        *[F.sum(alias).over(Window.partitionBy(*by)).alias(alias) for alias in totals],
+        *[of(name).over(_earlier(by, ["slice"])).alias(f"_{name}") for name, of in running.items()],
+        *[F.sum(name).over(Window.partitionBy(*by)).alias(name) for name in totals],
     )
-    within = F.zeroifnull(F.sum(value).over(_earlier([*by, "slice"], order)))
-    joined = _join_slices(sliced.withColumn(name, within), offsets, by)
-    return joined.withColumn(name, F.col(name) + F.col("_carried")).drop("_carried")
+    within = {name: it.over(_earlier([*by, "slice"], order)) for name, it in partials.items()}
+    # The window has partitioned the rows by slice; the hint makes the offsets come to them.
+    joined = sliced.withColumns(within).join(offsets.hint("shuffle_hash"), [*by, "slice"])
+    combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in sums}
+    combined |= {name: F.greatest(name, f"_{name}") for name in maxima}
+    return joined.withColumns(combined).drop(*[f"_{name}" for name in running])
 
 
-def max_before(
-    sliced: DataFrame, by: Sequence[str], order: Order, value: Column, name: str
+def sum_before(
+    sliced: DataFrame, by: Sequence[str], order: Order, value: Column, name: str, **totals: Column
 ) -> DataFrame:
-    """Add as ``name`` the largest non-null ``value`` of the group's earlier rows, if any."""
-    offsets = (
-        sliced.groupBy(*by, "slice")
-        .agg(F.max(value).alias(name))
-        .select(*by, "slice", F.max(name).over(_earlier(by, ["slice"])).alias("_carried"))
-    )
-    within = F.max(value).over(_earlier([*by, "slice"], order))
-    joined = _join_slices(sliced.withColumn(name, within), offsets, by)
-    return joined.withColumn(name, F.greatest(name, "_carried")).drop("_carried")
-
+    """Add as ``name`` the sum of ``value`` over the group's earlier rows, 0 for the first.
 
-def _join_slices(rows: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The window has partitioned the rows by slice; the hint makes the offsets come to them."""
-    return rows.join(offsets.hint("shuffle_hash"), [*by, "slice"])
+    Each further keyword adds the sum of its expression over the whole group.
+    """
+    return scan_before(sliced, by, order, {name: value}, totals=totals)
 
 
 def _earlier(by: Sequence[str], order: Order) -> WindowSpec:

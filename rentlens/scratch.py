@@ -6,9 +6,11 @@ survives the loss of any executor, and tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +47,7 @@ def new_folder(spark: SparkSession, label: str, outlasts_blocks: bool = False) -
 
 @contextmanager
 def working_tables() -> Iterator[None]:
-    """Remove the folders that this thread makes within the block as soon as it ends.
+    """Remove the folders that are made within the block as soon as it ends.
 
     Without this, a stream would pile up working tables for as long as it runs.
     """
@@ -56,22 +58,37 @@ def working_tables() -> Iterator[None]:
     finally:
         _made_in_block.reset(token)
         for file_system, path in made:
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            _remove(file_system, path)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``df`` now, once, and return it as read back from the shared folder."""
-    return materialize_steps(df.sparkSession, lambda: df, label)
+    return _store(new_folder(df.sparkSession, label), lambda: df, options)
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``steps`` returns, and remove the working tables that led to it."""
-    folder = new_folder(spark, label)
-    with working_tables():
-        result = steps()
-        result.write.mode("append").parquet(folder)
-    return spark.read.schema(result.schema).parquet(folder)
+    return _store(new_folder(spark, label), steps)
+
+
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame, int], DataFrame],
+    label: str,
+    options: Mapping[str, str] | None = None,
+) -> Iterator[DataFrame]:
+    """Yield the materialized result of step 0, 1 and so on, each applied to the one before.
+
+    A result is removed as soon as the next is stored, so a loop needs room for only two.
+    """
+    spark, spent = state.sparkSession, None
+    for number in count():
+        folder = new_folder(spark, label)
+        state = _store(folder, partial(step, state, number), options)
+        if spent:
+            _remove(*locate(spark, spent))
+        spent = folder
+        yield state
 
 
 def locate(spark: SparkSession, location: str):
@@ -83,3 +100,17 @@ def locate(spark: SparkSession, location: str):
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = locate(spark, location)
     return file_system.exists(path)
+
+
+def _store(
+    folder: str, steps: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    with working_tables():
+        result = steps()
+        result.write.options(**(options or {})).parquet(folder, mode="append")
+    return result.sparkSession.read.schema(result.schema).parquet(folder)
+
+
+def _remove(file_system, path) -> None:
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,7 +55,9 @@ def task_count(spark: SparkSession) -> int:
 
 def side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
-    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = {name: pool.submit(in_same_job_group(step)) for name, step in steps.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
         return {name: step.result() for name, step in running.items()}

@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cramped(spark):
-    """A session that treats small data as large: nothing is broadcast and cities are sharded."""
+    """A session that treats small data as large: nothing is broadcast and cities are split."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -41,6 +41,8 @@ def cramped(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,7 +80,7 @@ class QueryResults:
 
 @pytest.fixture(scope="session")
 def pool(spark):
-    executor = ThreadPoolExecutor(max_workers=3)
+    executor = ThreadPoolExecutor(max_workers=4)
     yield executor
     executor.shutdown(cancel_futures=True)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rentlens.features.encoding import FeatureMatrix
 from rentlens.schemas import ddl
-from rentlens.scratch import exists, materialize, new_folder, shared_folder, working_tables
+from rentlens.scratch import exists, iterate, materialize, new_folder, shared_folder, working_tables
+from rentlens.session import side_by_side
 from rentlens.sources import city_table
 from rentlens.sources.city_table import CityTable, CityTableSet, city_folder_name
 from rentlens.sources.ledger import LEDGER, Ledger
@@ -104,6 +105,15 @@ def test_working_tables_lie_in_the_configured_folder_and_only_they_are_removed(s
     assert exists(spark, earlier) and not exists(spark, file)
 
 
+def test_working_tables_of_parallel_steps_and_of_loops_are_removed_too(spark):
+    with working_tables():
+        made = side_by_side(spark, {"step": lambda: materialize(spark.range(1), "step")})
+    assert not exists(spark, made["step"].inputFiles()[0])
+    states = iterate(spark.range(1), lambda df, number: df.selectExpr(f"id + {number} id"), "loop")
+    first, _, third = (next(states) for _ in range(3))
+    assert as_tuples(third) == [(3,)] and not exists(spark, first.inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
