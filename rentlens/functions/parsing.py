@@ -34,8 +34,16 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A whole number that fits 64 bits, with every digit kept."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    """A whole number that fits 64 bits, with every digit kept. It may be written 3.0 or 1e3."""
+    digits = F.regexp_replace(F.replace(text, F.lit(".")), r"^[ +0-]+|0* *(?:[eE].*)?\z", "")
+    # At most 19 significant digits, in a number of this size, fit the decimal without rounding.
+    fits = F.abs(parse_number(text)).between(1, 2.0**63) & (F.length(digits) <= 19)
+    exact = text.try_cast("decimal(38,19)")
+    return (
+        F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+        .when(text.rlike(_NUMBER) & (digits == ""), 0)
+        .when(fits, F.when(exact % 1 == 0, exact.try_cast("bigint")))
+    )
 
 
 def parse_money(text: Column) -> Column:

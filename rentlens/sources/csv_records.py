@@ -24,12 +24,15 @@ _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": null_if_m
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Parsed:
+def parse_files(
+    records: DataFrame, file_type: str, strict: bool = False, headers: DataFrame | None = None
+) -> Parsed:
     """Read all 'listings' or all 'calendar' files by header name into the declared columns.
 
     Extra columns are ignored; absent ones, and those past the end of a short record, are null.
     A record is rejected if a quote is left open, if it has more fields than its header, or if
-    its id is not a 64-bit integer. With ``strict`` that raises InputError.
+    its id is not a 64-bit integer. With ``strict`` that raises InputError. If the ``headers`` are
+    already at hand, the records are not searched for them.
     """
     require_columns(records, CSV_RECORDS, "csv records")
     columns = FILE_FIELDS[file_type]
@@ -38,7 +41,8 @@ def parse_files(records: DataFrame, file_type: str, strict: bool = False) -> Par
     likely = records.where(link.contains(f"{file_type}.csv"))
     is_wanted = (link_file_type(link) == file_type) & link_place(link, "city").isNotNull()
 
-    layouts = _layouts(likely.where((F.col("record_no") == 0) & is_wanted), columns)
+    headers = likely.where("record_no = 0") if headers is None else headers
+    layouts = _layouts(headers.where(is_wanted), columns)
     bodies = lookup_join(likely.where("record_no != 0"), layouts, ["link"], ["record_no"], "left")
     split = with_costly_columns(
         bodies.where(F.when(width.isNotNull(), True).otherwise(is_wanted)),

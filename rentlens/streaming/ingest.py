@@ -5,33 +5,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators.joins import lookup_join
-from rentlens.schemas import CALENDAR
+from rentlens.schemas import CALENDAR, CSV_RECORDS, Columns
 from rentlens.scratch import working_tables
 from rentlens.sources.csv_files import lines_to_records
 from rentlens.sources.csv_records import REJECTED_RECORDS, parse_files
 from rentlens.streaming.sinks import BatchTable, start_stream
 
+_SEEN: Columns = {"link": "string", "word": "bigint", "bits": "bigint"}
+
 
 class CalendarFileStream:
-    """Files must arrive whole. One that is delivered again in a later batch is passed over."""
+    """Stores each record once, even if its file is delivered again or in several parts.
+
+    A record that arrives before its file's header is rejected, and can be delivered again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.nights = BatchTable(spark, f"{folder}/nights", {"link": "string", **CALENDAR})
         self.rejected = BatchTable(spark, f"{folder}/rejected", REJECTED_RECORDS)
-        self.files = BatchTable(spark, f"{folder}/files", {"link": "string"})
+        # The header of each file, and a bit for each of its records that has been read.
+        self.files = BatchTable(spark, f"{folder}/files", CSV_RECORDS)
+        self._seen = BatchTable(spark, f"{folder}/seen", _SEEN)
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """``arrivals`` is a stream of CSV records, or of lines from ``stream_download_lines``."""
         calendars = arrivals.where(F.col("link").contains("calendar.csv"))
         return start_stream(calendars, self.folder, self._write_batch, interval)
 
+    @working_tables()
     def _write_batch(self, arrivals: DataFrame, batch: int) -> None:
-        with working_tables():
-            records = lines_to_records(arrivals) if "line" in arrivals.columns else arrivals
-            seen = self.files.read_with_batch().where(F.col("batch") < batch).select("link")
-            new = lookup_join(records, seen, ["link"], spread_by=["record_no"], how="left_anti")
-            parsed = parse_files(new, "calendar").materialized()
-            self.nights.write(parsed.accepted, batch)
-            self.rejected.write(parsed.rejected, batch)
-            self.files.write(parsed.rows.select("link").distinct(), batch)
+        records = lines_to_records(arrivals) if "line" in arrivals.columns else arrivals
+        known, seen = (
+            table.read_with_batch().where(F.col("batch") < batch).drop("batch")
+            for table in (self.files, self._seen)
+        )
+        placed = records.withColumn("word", F.shiftright("record_no", 6))
+        bit = F.expr("shiftleft(1L, int(record_no & 63))")
+        first, again = (
+            lookup_join(placed, known.select("link"), ["link"], ["record_no"], how)
+            for how in ("left_anti", "left_semi")
+        )
+        seen = seen.groupBy("link", "word").agg(F.bit_or("bits").alias("bits"))
+        again = again.join(seen, ["link", "word"], "left")
+        unseen = again.where(F.zeroifnull("bits").bitwiseAND(bit) == 0)
+        new = first.union(unseen.select(first.columns))
+
+        self.files.write(first.where("record_no = 0").dropDuplicates(["link"]), batch)
+        headers = self.files.read()
+        parsed = parse_files(new, "calendar", headers=headers).materialized()
+        self.nights.write(parsed.accepted, batch)
+        self.rejected.write(parsed.rejected, batch)
+        bits = new.groupBy("link", "word").agg(F.bit_or(bit).alias("bits"))
+        self._seen.write(lookup_join(bits, headers, ["link"], ["word"], "left_semi"), batch)

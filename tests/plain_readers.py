@@ -4,11 +4,19 @@ import csv
 import io
 import math
 import re
+from decimal import Decimal, InvalidOperation
 from html.parser import HTMLParser
 from itertools import groupby
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from rentlens.functions.csv_fields import NULL_TOKENS
+from rentlens.schemas import ddl
+from rentlens.shipping import arrow_schema
 from rentlens.sources.csv_records import FILE_FIELDS
+from tests.market import RAW_TABLES, run_sql
 
 
 class _Anchors(HTMLParser):
@@ -64,6 +72,32 @@ def accepted_records(records: list[dict], file_type: str) -> list[dict]:
     return accepted
 
 
+def curated(data_dir: Path, records: list[dict], folder: Path) -> pa.Table:
+    """The curated rows that loading these records should give, by way of DuckDB in ``folder``."""
+    tables = {name: pq.read_table(data_dir / f"{name}.parquet") for name in RAW_TABLES}
+    present, offered = {it["link"] for it in records}, sources(tables["link_pages"].to_pylist())
+    links = {link for _, *pair in offered if present.issuperset(pair) for link in pair}
+    for file_type, columns in FILE_FIELDS.items():
+        rows = accepted_records([it for it in records if it["link"] in links], file_type)
+        schema = arrow_schema(f"city string, {ddl(columns)}")
+        tables[f"{file_type}_raw"] = pa.Table.from_pylist(rows, schema)
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return run_sql(folder, "curate_listings")
+
+
+def file_records(content: str) -> list[str]:
+    """The records of a file that ends in a line feed, reading on past fields that are cut off."""
+    field = r'"(?:[^"\n]|"")*+"[^,\n]*|"(?:[^"]|"")*+"(?=[,\n])|"[^\n]*|[^,\n]*'
+    return re.findall(rf"((?>{field})(?:,(?>{field}))*)\n", content)
+
+
+def _whole(text: str) -> int:
+    if not Decimal(text).is_finite() or Decimal(text) != Decimal(text).to_integral_value():
+        raise ValueError(text)
+    return int(Decimal(text))
+
+
 def _fields(record: str) -> list[str] | None:
     """None if a quote is left open, which swallows the line that follows."""
     parsed = list(csv.reader(io.StringIO(record + "\nnext", newline="")))
@@ -74,8 +108,8 @@ def _typed(text: str | None, kind: str):
     if text is None or text in NULL_TOKENS:
         return None
     try:
-        value = {"string": str, "double": float, "bigint": int}[kind](text)
-    except ValueError:
+        value = {"string": str, "double": float, "bigint": _whole}[kind](text)
+    except (ValueError, InvalidOperation):
         return None
     fits = kind == "string" or (
         math.isfinite(value) if kind == "double" else -(2**63) <= value < 2**63

@@ -1,8 +1,6 @@
 """Reading downloaded CSV, against the standard library. The broken records are made up."""
 
-import csv
 import gzip
-import io
 import random
 
 import pyarrow as pa
@@ -15,6 +13,7 @@ from rentlens.sources.csv_records import parse_files
 from tests import plain_readers
 from tests.compare import as_tuples, assert_same_rows
 from tests.market import frame
+from tests.plans import all_plans
 
 LINK = "http://host/land/state/town/2024-01-01/data/{}.csv.gz"
 
@@ -75,9 +74,31 @@ def test_plain_and_gzip_files_give_back_their_records(spark, sample_dir, tmp_pat
 
 
 def test_quoted_line_breaks_are_joined_across_slices(spark):
-    lines = scrambled(['"', '"', ",", ",", "a"], 600, 7) + ['a"b']
+    lines = ["id", *scrambled(['"', '"', ",", ",", "a"], 3000, 7), 'a,"b', "c"]
     rows = [(LINK.format("listings"), 0, line) for line in lines]
     table = frame(spark, "link string, split_start bigint, line string", rows).coalesce(1)
     records = [record for *_, record in as_tuples(lines_to_records(table, slice_lines=7))]
-    expected = [fields for fields in csv.reader(io.StringIO("\n".join(lines))) if fields]
-    assert [next(csv.reader(io.StringIO(record))) for record in records] == expected
+    assert records == list(filter(None, plain_readers.file_records("\n".join([*lines, ""]))))
+    assert sum("\n" in record for record in records) > 100
+
+
+def test_calendars_keep_their_line_breaks_and_a_cut_record_costs_only_itself(spark, tmp_path):
+    path = tmp_path / LINK.format("calendar").removeprefix("http://").removesuffix(".gz")
+    path.parent.mkdir(parents=True)
+    sound = [f"{number},$5" for number in range(100, 1100)]
+    lines = ["listing_id,price", '1,"moved from', '77,$9"', '2,"cut']
+    lines += [*sound, '3,"$1,000"', '4,"end']
+    path.write_text("\n".join(lines))
+    parsed = parse_files(read_downloads(spark, str(tmp_path)), "calendar")
+    nights = as_tuples(parsed.accepted.select("listing_id", "price"))
+    assert nights[:2] == [(1, "moved from\n77,$9"), (3, "$1,000")] and len(nights) == 1002
+    assert as_tuples(parsed.rejected.select("record_no", "record", "problem")) == [
+        (3, '2,"cut', "unclosed quote"),
+        (1005, '4,"end', "unclosed quote"),
+    ]
+
+
+def test_the_lines_of_ordinary_files_are_never_shuffled(spark, tmp_path):
+    (tmp_path / "calendar.csv").write_text('listing_id,price\n1,"$1,000"\n')
+    lines, splits, records = all_plans(lambda: read_downloads(spark, str(tmp_path)))
+    assert "hashpartitioning" not in lines + records and "line#" not in splits

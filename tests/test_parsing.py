@@ -26,7 +26,10 @@ CASES = {
     parsing.parse_integer: {
         "9223372036854775807": 2**63 - 1,
         " -7 ": -7,
-        **dict.fromkeys(["9223372036854775808", "1.5", "removed", ""]),
+        **{"3.0": 3, "1e3": 1000, "+003": 3, "-2.50E1 ": -25, "-0.0e99": 0, "30e-1": 3},
+        "9223372036854775807.0": 2**63 - 1,
+        **dict.fromkeys(["9223372036854775808", "1.5", "removed", "", "1e19", "1e-999999999"]),
+        **dict.fromkeys(["9223372036854775808.0", f"3.{'0' * 30}1"]),
     },
     parsing.parse_flag: {"t": 1, "f": 0, "T": None, " t": None, None: None},
     parsing.parse_date: {

@@ -3,6 +3,7 @@
 import gzip
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +55,20 @@ def test_each_file_is_ingested_once(spark, odd_dir, odd_results, tmp_path):
     )
 
 
+def test_a_file_that_arrives_in_parts_loses_no_record(spark, tmp_path):
+    # The file is made up for this test.
+    link = "http://host/land/state/town/2024-01-01/data/calendar.csv"
+    texts = ["listing_id", *map(str, range(1, 200))]
+    records = pa.table({"link": [link] * 200, "record_no": range(200), "record": texts})
+    stream = CalendarFileStream(spark, str(tmp_path / "job"))
+    for numbers in ([199], range(0, 200, 2), range(1, 200)):
+        deliver(records.take(list(numbers)), tmp_path, "csv_records")
+        stream.start(stream_table(spark, tmp_path, "csv_records", CSV_RECORDS)).awaitTermination()
+    assert as_tuples(stream.nights.read().select("listing_id")) == [(it,) for it in range(1, 200)]
+    early = stream.rejected.read().select("record_no", "problem")
+    assert as_tuples(early) == [(199, "no readable header")]
+
+
 def test_downloads_are_picked_up_from_a_folder(spark, tmp_path):
     # Both files, and the cut-off record, are made up for this test.
     files = {
