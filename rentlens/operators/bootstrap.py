@@ -1,89 +1,86 @@
 """Bootstrap confidence bands for group means, computed from value counts (value, n)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import lookup_join
-from rentlens.operators.ranking import top_k
 from rentlens.scratch import materialize
 from rentlens.session import task_count
 
-# This many of a group's lowest and of its highest distinct values are resampled one by one.
-TAIL_VALUES = 32
+SLICE_VALUES = 2048
 
 
 def bootstrap_band(
-    counts: DataFrame, by: Sequence[str], resamples: int = 1000, seed: int = 2022
+    counts: DataFrame,
+    by: Sequence[str],
+    resamples: int = 1000,
+    seed: int = 2022,
+    slice_values: int = SLICE_VALUES,
 ) -> DataFrame:
     """Each group's ``n`` and ``mean``, with the central 95% of its resampled means.
 
-    A resample only has to say how often each value is drawn, which is one multinomial draw. The
-    skew of a mean comes from the outermost values, so each of these is drawn exactly. The values
-    between them form one more category, whose sum is taken from its normal limit. So a group of
-    any size shrinks to one short row before it reaches Python. Seeds come from the group's key,
-    so reruns agree. The band is null below two values.
+    A resample only has to say how often each value is drawn, which is one multinomial draw. It is
+    made in two steps: among slices of about ``slice_values`` distinct values, and then within
+    each slice. So every value is resampled, and no task holds a whole group. Seeds come from the
+    group's key, so reruns agree. The band is null below two values.
     """
     value, n = F.col("value"), F.col("n")
-    tails = materialize(_tails(counts.where(value.isNotNull()), by), "tails")
-    inner_n = F.when((value > F.col("inner_low")) & (value < F.col("inner_high")), n).otherwise(0)
-    offset = value - F.col("inner_low")
-    groups = (
-        lookup_join(counts, tails.drop("tails"), by, spread_by=["value"], how="left")
-        .groupBy(*by)
-        .agg(
-            F.sum(F.when(value.isNotNull(), n).otherwise(0)).alias("n"),
-            F.sum(value * n).alias("value_sum"),
-            F.sum(inner_n).alias("inner_n"),
-            F.sum(inner_n * offset).alias("inner_offsets"),
-            F.sum(inner_n * offset * offset).alias("inner_squares"),
-        )
-        .join(tails, list(by), "left")
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(*by, F.lit(seed)), 1))
+    groups = counts.groupBy(*by).agg(
+        F.sum(F.when(value.isNotNull(), n).otherwise(0)).alias("n"),
+        F.sum(value * n).alias("value_sum"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.ceil(F.count(value) / slice_values).alias("slices"),
     )
+    groups = materialize(groups, "groups")
+    resampled = groups.where(n > 1).select(*by, "slices")
+    cells = lookup_join(counts.where(value.isNotNull()), resampled, by, spread_by=["value"])
+    cells = cells.withColumn("slice", F.pmod(F.xxhash64(value), "slices"))
 
-    def band(group) -> np.ndarray | None:
-        if group.n < 2:
-            return None
-        values, weights = np.array([(cell["value"], cell["n"]) for cell in group.tails]).T
-        shift = group.inner_offsets / max(group.inner_n, 1)
-        variance = max(group.inner_squares / max(group.inner_n, 1) - shift**2, 0)
-        random = np.random.default_rng(group.seed)
-        drawn = random.multinomial(group.n, np.append(weights, group.inner_n) / group.n, resamples)
-        outer, inner = drawn[:, :-1], drawn[:, -1]
-        spread = np.sqrt(inner * variance)
-        sums = outer @ values + random.normal(inner * (group.inner_low + shift), spread)
-        return np.quantile(sums / group.n, [0.025, 0.975]).clip(values[0], values[-1])
+    def listed(rows: DataFrame, keys: list[str], label: str) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct(label, "n"))).alias("parts")
+        own_seed = F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 1)
+        spread = rows.repartition(task_count(counts.sparkSession), *keys)
+        return spread.groupBy(*keys).agg(parts).withColumn("seed", own_seed)
 
-    @F.pandas_udf("array<double>")
-    def bands(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(map(band, rows.itertuples()), dtype=object)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in (batch.slice(at, 1) for at in range(len(batch))):
+                labels, sizes = map(np.asarray, row["parts"].flatten().flatten())
+                total = row["draws"].flatten() if "draws" in row.column_names else sizes.sum()
+                random = np.random.default_rng(row["seed"][0].as_py())
+                drawn = random.multinomial(np.asarray(total), sizes / sizes.sum(), resamples)
+                yield row.select(by), labels, drawn
 
-    edges = bands(F.struct(*groups.columns[len(by) :]))
-    return groups.repartition(task_count(counts.sparkSession), "seed").select(
-        *by,
-        n,
-        F.try_divide("value_sum", n).alias("mean"),
-        edges[0].alias("band_low"),
-        edges[1].alias("band_high"),
-    )
+    def among_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, slices, drawn in draw(batches):
+            rows = key.take([0] * len(slices)).append_column("slice", pa.array(slices))
+            yield rows.append_column("draws", pa.array(drawn.T.tolist()))
 
+    def within_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, values, drawn in draw(batches):
+            yield key.append_column("sums", pa.array([drawn @ values]))
 
-def _tails(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's outermost (value, n) in order, and the bounds of the values between them."""
-    lowest, highest = (
-        top_k(counts, by, [way("value")], TAIL_VALUES).withColumn(bound, F.col("value"))
-        for way, bound in [(F.asc, "inner_low"), (F.desc, "inner_high")]
-    )
-    return (
-        lowest.unionByName(highest, allowMissingColumns=True)
+    key, of_slice = counts.select(*by).schema.toDDL(), [*by, "slice"]
+    sizes = listed(cells.groupBy(*of_slice).agg(F.sum(n).alias("n")), list(by), "slice")
+    shares = sizes.mapInArrow(among_slices, f"{key}, slice bigint, draws array<bigint>")
+    edges = (
+        listed(cells, of_slice, "value")
+        .join(shares.hint("merge"), of_slice)
+        .mapInArrow(within_slice, f"{key}, sums array<double>")
+        .select(*by, F.posexplode("sums").alias("resample", "sum"))
+        .groupBy(*by, "resample")
+        .agg(F.sum("sum").alias("sum"))
         .groupBy(*by)
-        .agg(
-            F.sort_array(F.collect_set(F.struct("value", "n"))).alias("tails"),
-            F.max("inner_low").alias("inner_low"),
-            F.min("inner_high").alias("inner_high"),
-        )
+        .agg(F.percentile("sum", [0.025, 0.975]).alias("edges"))
     )
+    band = [
+        F.when(n > 1, F.least(F.greatest(F.col("edges")[at] / n, "lowest"), "highest")).alias(name)
+        for at, name in enumerate(("band_low", "band_high"))
+    ]
+    mean = F.try_divide("value_sum", n).alias("mean")
+    return groups.join(edges, list(by), "left").select(*by, n, mean, *band)
