@@ -22,6 +22,7 @@ from rentlens.functions.parsing import (
 )
 from rentlens.operators.impute import FillRules, describe_fills, fill_gaps
 from rentlens.schemas import CURATED_FIELDS, CURATED_NUMBERS, require_columns
+from rentlens.scratch import materialize
 
 BOOKED_FLAG = "t"
 
@@ -73,22 +74,26 @@ def clean_calendar(calendar: DataFrame, booked_flag: str = BOOKED_FLAG) -> DataF
     )
 
 
-def roll_up_calendar(calendar: DataFrame, booked_flag: str = BOOKED_FLAG) -> DataFrame:
+def roll_up_calendar(
+    calendar: DataFrame, booked_flag: str = BOOKED_FLAG, also_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per listing, in a single aggregation. The calendar may be a stream.
 
     ``price`` and ``revenue`` average over all nights, with 0 for a night without a price.
-    ``price_avg`` and ``price_std`` describe the priced nights only.
+    ``price_avg`` and ``price_std`` describe the priced nights only. Nights that differ in the
+    columns ``also_by`` are rolled up apart.
     """
     require_columns(calendar, ["city", "listing_id", "available", "price"], "calendar")
     nights = calendar.select(
         "city",
         "listing_id",
+        *also_by,
         _booked(booked_flag).alias("booked"),
         _price_or_zero("price").alias("price"),
     )
     priced = F.when(F.col("price") != 0, F.col("price"))
     flat = (F.count(priced) > 1) & (F.min(priced) == F.max(priced))
-    return nights.groupBy("city", "listing_id").agg(
+    return nights.groupBy("city", "listing_id", *also_by).agg(
         F.count("*").alias("nights"),
         (F.sum("price") / F.count("*")).alias("price"),
         (F.sum(_revenue()) / F.count("*")).alias("revenue"),
@@ -109,6 +114,14 @@ def combine_listings(
     Listings without nights stay and nights of unknown listings go. ``price`` is the calendar's
     mean, not the listed price. The calendar is not read unless a column depends on it.
     """
+    rollup = None if calendar is None else roll_up_calendar(calendar, booked_flag)
+    return attach_rollup(listings, rollup, columns)
+
+
+def attach_rollup(
+    listings: DataFrame, rollup: DataFrame | None, columns: Sequence[str] = tuple(CURATED_FIELDS)
+) -> DataFrame:
+    """``combine_listings`` for a calendar that is already rolled up."""
     formulas = {name: _RATIOS.get(name, name) for name in columns}
     mentioned = set(re.findall(r"\w+", " ".join(formulas.values())))
     own = [name for name in CURATED_FIELDS if name in mentioned and name not in _ROLLUP_COLUMNS]
@@ -116,7 +129,6 @@ def combine_listings(
     percents = {name: parse_percent(F.col(name)) for name in own if name in _PERCENT_COLUMNS}
     combined = listings.withColumns(percents).selectExpr("city", "id", *map(_typed, own))
     if rolled := [name for name in _ROLLUP_COLUMNS if name in mentioned]:
-        rollup = roll_up_calendar(calendar, booked_flag)
         rollup = rollup.selectExpr("city", "listing_id AS id", *map(_typed, rolled))
         combined = combined.join(rollup, ["city", "id"], "left")
     derived = [
@@ -136,8 +148,13 @@ def curate(
 
     Ratios are derived before filling and are then filled like any other number.
     """
-    combined = combine_listings(listings, calendar, columns, booked_flag)
-    return fill_gaps(combined, ["city"], FILL_RULES.limited_to(columns), spread_by=["id"])
+    return fill_listings(combine_listings(listings, calendar, columns, booked_flag))
+
+
+def fill_listings(combined: DataFrame) -> DataFrame:
+    """Fill the gaps of combined listings, which are stored first as the fills also read them."""
+    rules = FILL_RULES.limited_to(combined.columns)
+    return fill_gaps(materialize(combined, "combined"), ["city"], rules, spread_by=["id"])
 
 
 def fill_values(listings: DataFrame, calendar: DataFrame) -> DataFrame:

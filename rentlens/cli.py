@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.plans.build import build_cities
-from rentlens.plans.bundles import publish_bundles
-from rentlens.plans.load import load_cities, load_tables
+from rentlens.plans.build import build_cities, rebuild_cities
+from rentlens.plans.bundles import bundle_measures, open_bundle, publish_bundles
+from rentlens.plans.load import Downloads, load_cities, load_tables
 from rentlens.plans.reports import write_exploration_report, write_insight_report
 from rentlens.plans.score import load_scorer, score_requests
 from rentlens.plans.store import MarketStore
@@ -17,7 +17,7 @@ from rentlens.queries.index import all_queries
 from rentlens.schemas import CALENDAR, CSV_RECORDS, SCORING_REQUESTS
 from rentlens.session import open_session
 from rentlens.sources.city_table import only_cities
-from rentlens.sources.csv_files import read_downloads, stream_download_lines
+from rentlens.sources.csv_files import stream_download_lines
 from rentlens.sources.tables import read_table, stream_table
 from rentlens.streaming.ingest import CalendarFileStream
 from rentlens.streaming.rollup import RollupStream
@@ -25,6 +25,7 @@ from rentlens.streaming.scoring import ScoringStream
 
 _OPTIONS = {
     "name": {"help": "name of the query or table"},
+    "city": {"help": "name of the city"},
     "--data": {"required": True, "help": "folder of the raw Parquet tables"},
     "--store": {"required": True, "help": "folder of the market store"},
     "--folder": {"required": True, "help": "folder for the stream's tables and checkpoint"},
@@ -57,13 +58,19 @@ class Commands:
     @command("--data", "--store", "--cities", "--downloads")
     def build(self) -> DataFrame:
         """Run all four stages for the pending or named cities, resuming after a stop."""
-        return build_cities(self.store, raw.pages(*self.data), self._records(), self.args.cities)
+        return build_cities(self.store, raw.pages(*self.data), self._downloads(), self.args.cities)
+
+    @command("--data", "--store", "--cities", "--downloads")
+    def rebuild(self) -> DataFrame:
+        """Build stored cities anew from their downloaded files, resuming after a stop."""
+        pages = raw.pages(*self.data)
+        return rebuild_cities(self.store, pages, self._downloads(), self.args.cities)
 
     @command("--data", "--store", "--cities", "--downloads", "--strict")
     def load(self) -> DataFrame:
         """Load or refresh cities from their downloaded files."""
         pages, args = raw.pages(*self.data), self.args
-        return load_cities(self.store, pages, self._records(), args.cities, args.strict)
+        return load_cities(self.store, pages, self._downloads(), args.cities, args.strict)
 
     @command("--data", "--store", "--cities")
     def curate(self) -> DataFrame:
@@ -103,6 +110,16 @@ class Commands:
         requests = read_table(*self.data, "scoring_requests", SCORING_REQUESTS)
         return score_requests(self.store, requests)
 
+    @command("--store")
+    def cities(self) -> DataFrame:
+        """List the cities that the store holds."""
+        return self.store.built_cities().orderBy("city")
+
+    @command("city", "--store")
+    def open(self) -> DataFrame:
+        """Read all insights and statistics from one city's bundle."""
+        return bundle_measures(open_bundle(self.store, self.args.city))
+
     @command("name", "--store", "--cities")
     def show(self) -> DataFrame:
         """Read a table of the store, such as progress, ledger, summary or an insight."""
@@ -156,9 +173,8 @@ class Commands:
         stream.start(requests, load_scorer(self.store), self.args.interval).awaitTermination()
         return stream.answers.read()
 
-    def _records(self) -> DataFrame:
-        folder = self.args.downloads
-        return read_downloads(self.spark, folder) if folder else raw.records(*self.data)
+    def _downloads(self) -> Downloads:
+        return self.args.downloads or raw.records(*self.data)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:

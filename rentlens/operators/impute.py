@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.columns import array_of
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ranking import value_counts
+from rentlens.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,13 @@ class FillRules:
 def fill_gaps(
     df: DataFrame, by: Sequence[str], rules: FillRules, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Replace nulls by the rules. A column that is null throughout a group stays null."""
-    learned = _learned_values(rules)
-    joined = lookup_join(df, _learn(df, by, rules), by, spread_by, "left") if learned else df
+    """Replace nulls by the rules. A column that is null throughout a group stays null.
+
+    The fills are stored, so that their true size decides whether they are broadcast.
+    """
+    joined, learned = df, _learned_values(rules)
+    if learned:
+        joined = lookup_join(df, materialize(_learn(df, by, rules), "fills"), by, spread_by, "left")
     filled = joined.selectExpr(
         *[
             f"coalesce(`{name}`, {learned[name]}) AS `{name}`" if name in learned else f"`{name}`"

@@ -5,18 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.analysis.curation import curate
+from rentlens.analysis.curation import attach_rollup, curate, fill_listings, roll_up_calendar
 from rentlens.analysis.quality import unreadable_values
 from rentlens.operators.joins import lookup_join
 from rentlens.plans.store import MarketStore
-from rentlens.scratch import materialize
+from rentlens.scratch import materialize, materialize_steps, working_tables
 from rentlens.session import side_by_side
 from rentlens.sources.catalog import offered_cities, source_catalog
 from rentlens.sources.city_table import Cities, city_frame, only_cities
+from rentlens.sources.csv_files import read_downloads
 from rentlens.sources.csv_records import FILE_FIELDS, parse_files
 from rentlens.sources.parsed import Parsed
 
+# A folder of plain and gzip CSV files, or a table of their records.
+Downloads = str | DataFrame
 
+
+@working_tables()
 def load_tables(
     store: MarketStore, listings: DataFrame, calendar: DataFrame, cities: Cities = None
 ) -> None:
@@ -29,7 +34,7 @@ def load_tables(
 def load_cities(
     store: MarketStore,
     pages: DataFrame,
-    records: DataFrame,
+    downloads: Downloads,
     cities: Cities = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -40,19 +45,38 @@ def load_cities(
     Skipped cities and rejected records are also logged in the store. With ``strict``, a rejected
     record or an unreadable value raises InputError before anything is written.
     """
-    sources = _find_sources(pages, records, cities)
+    offered = offered_cities(source_catalog(pages))
+    if cities is not None:
+        offered = city_frame(store.spark, cities).join(offered, "city", "left")
+    load = partial(_load, store, offered, downloads, strict)
+    return materialize_steps(store.spark, load, "load-report")
+
+
+def _load(store: MarketStore, offered: DataFrame, records: Downloads, strict: bool) -> DataFrame:
+    if not isinstance(records, DataFrame):
+        offered = materialize(offered, "offered")
+        links = F.explode(F.array(*[f"{file_type}_link" for file_type in FILE_FIELDS]))
+        records = read_downloads(store.spark, records, links=offered.select(links.alias("link")))
+    lookups = {
+        "sources": partial(_find_sources, offered, records),
+        "headers": partial(materialize, records.where("record_no = 0"), "headers"),
+    }
+    sources, headers = side_by_side(store.spark, lookups).values()
 
-    def read(file_type: str) -> Parsed:
+    def parse(file_type: str) -> Parsed:
         links = sources.where("lack IS NULL").selectExpr(f"{file_type}_link AS link")
         wanted = lookup_join(records, links, ["link"], spread_by=["record_no"], how="left_semi")
-        return parse_files(wanted, file_type).materialized()
+        return parse_files(wanted, file_type, headers=headers)
 
-    files = side_by_side(store.spark, {name: partial(read, name) for name in FILE_FIELDS})
-    listings, calendar = files["listings"].accepted, files["calendar"].accepted
+    reads = {
+        "listings": lambda: parse("listings").materialized(),
+        "rollup": lambda: _rolled_up(parse("calendar")).materialized(),
+    }
+    listings, rollup = side_by_side(store.spark, reads).values()
     if strict:
-        for parsed in files.values():
-            parsed.raise_if_rejected()
-        unreadable_values(listings, calendar, strict=True)
+        listings.raise_if_rejected()
+        rollup.raise_if_rejected()
+        unreadable_values(listings.accepted, parse("calendar").accepted, strict=True)
 
     outcome = F.coalesce(
         "lack",
@@ -61,15 +85,15 @@ def load_cities(
         .otherwise("added"),
     )
     report = (
-        sources.join(listings.groupBy("city").count(), "city", "left")
+        sources.join(listings.accepted.groupBy("city").count(), "city", "left")
         .join(store.progress(), "city", "left")
         .select("city", F.zeroifnull("count").alias("listings"), outcome.alias("outcome"))
     )
     report = materialize(report, "load-report")
-    rejected = files["listings"].rejected.union(files["calendar"].rejected)
+    combined = attach_rollup(listings.accepted, rollup.accepted)
     writes = {
-        "curated": lambda: store.curated.replace(curate(listings, calendar)),
-        "rejected": lambda: store.rejected_records.append(rejected),
+        "curated": lambda: store.curated.replace(fill_listings(combined)),
+        "rejected": lambda: store.rejected_records.append(listings.rejected.union(rollup.rejected)),
         "skipped": lambda: store.skipped_cities.append(report.where("listings = 0")),
     }
     side_by_side(store.spark, writes)
@@ -77,11 +101,16 @@ def load_cities(
     return report
 
 
-def _find_sources(pages: DataFrame, records: DataFrame, cities: Cities) -> DataFrame:
+def _rolled_up(calendar: Parsed) -> Parsed:
+    """Each rejected record is a group of its own, so one scan gives the rollup and the rejects."""
+    rows = calendar.rows.withColumn("link", F.when(F.isnotnull("problem"), F.col("link")))
+    apart = [name for name in calendar.rejected_columns if name != "city"]
+    rollup = roll_up_calendar(rows, also_by=apart)
+    return Parsed(rollup, tuple(rollup.drop(*apart).columns), calendar.rejected_columns)
+
+
+def _find_sources(sources: DataFrame, records: DataFrame) -> DataFrame:
     """Each city's two links, and the ``lack`` that keeps it from being loaded, if any."""
-    sources = offered_cities(source_catalog(pages))
-    if cities is not None:
-        sources = city_frame(pages.sparkSession, cities).join(sources, "city", "left")
     downloaded = records.select("link").distinct()
     no_link, no_file = [], []
     for file_type in FILE_FIELDS:

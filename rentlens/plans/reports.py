@@ -10,11 +10,12 @@ from rentlens.analysis import insights, listing_profile, nightly_prices, quality
 from rentlens.operators.columns import array_of, text_array
 from rentlens.plans.layout import INSIGHT_SECTIONS
 from rentlens.plans.store import MarketStore
-from rentlens.scratch import materialize
+from rentlens.scratch import materialize, working_tables
 from rentlens.session import side_by_side
 from rentlens.sources.city_table import Cities, only_cities
 
 
+@working_tables()
 def write_insight_report(store: MarketStore, cities: Cities = None) -> None:
     """Replace the insights, statistics and index of the given stored cities."""
     curated = store.curated.read(cities)
@@ -33,6 +34,7 @@ def write_insight_report(store: MarketStore, cities: Cities = None) -> None:
     store.mark_finished("insights", tables["listing_statistics"].select("city").distinct())
 
 
+@working_tables()
 def write_exploration_report(
     store: MarketStore,
     listings: DataFrame,

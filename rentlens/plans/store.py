@@ -1,6 +1,5 @@
 """The market store: one folder that holds everything the jobs build."""
 
-import time
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,8 @@ STAGES = {
     "models": ("load",),
     "insights": ("load",),
     "bundle": ("models", "insights"),
+    # Has no output. It notes that the latest load was that of a rebuild.
+    "reload": ("load",),
 }
 
 _SKIPPED_CITIES: Columns = {"city": "string", "outcome": "string"}
@@ -32,19 +33,23 @@ _MODEL_TABLES = {
 
 
 class Log:
-    """An append-only Parquet table whose rows are stamped with ``logged_at``, in microseconds."""
+    """An append-only Parquet table whose rows have the ``entry`` number of their append.
+
+    That is above the numbers of all appends that had finished before, whatever the clocks say.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark, self.path, self.columns = spark, path, columns
 
     def append(self, rows: DataFrame) -> None:
         """Each call gets a subfolder, because two jobs cannot append to one folder at once."""
-        stamped = rows.select(*self.columns, F.lit(now()).alias("logged_at"))
-        stamped.write.parquet(f"{self.path}/{uuid4().hex}")
+        latest = exists(self.spark, self.path) and self.read().agg(F.max("entry")).first()[0]
+        entry = F.lit((latest or 0) + 1).cast("bigint").alias("entry")
+        rows.select(*self.columns, entry).write.parquet(f"{self.path}/{uuid4().hex}")
 
     def read(self) -> DataFrame:
         paths = [self.path] if exists(self.spark, self.path) else []
-        reader = self.spark.read.schema(f"{ddl(self.columns)}, logged_at bigint")
+        reader = self.spark.read.schema(f"{ddl(self.columns)}, entry bigint")
         return reader.parquet(*paths, recursiveFileLookup=True)
 
 
@@ -73,13 +78,13 @@ class MarketStore:
         self._stages.append(cities.withColumn("stage", F.lit(stage)))
 
     def progress(self) -> DataFrame:
-        """Per stored city, when it was ``loaded_at`` and a flag for each stage that is current.
+        """Per stored city, a flag for each stage that is current, and its last entry <stage>_at.
 
         A stage is current if it finished after the stages that it reads, and those are current.
         """
 
         def finished_at(stage: str) -> Column:
-            return F.zeroifnull(F.max(F.when(F.col("stage") == stage, F.col("logged_at"))))
+            return F.zeroifnull(F.max(F.when(F.col("stage") == stage, F.col("entry"))))
 
         current = {}
         for stage, sources in STAGES.items():
@@ -87,13 +92,14 @@ class MarketStore:
             for source in sources:
                 current[stage] &= current[source] & (finished_at(stage) > finished_at(source))
         flags = [flag.alias(stage) for stage, flag in current.items()]
-        loaded_at = finished_at("load").alias("loaded_at")
-        return self._stages.read().groupBy("city").agg(loaded_at, *flags)
+        entries = [finished_at(stage).alias(f"{stage}_at") for stage in STAGES]
+        return self._stages.read().groupBy("city").agg(*flags, *entries)
 
     def built_cities(self) -> DataFrame:
+        """The cities that a load has finished storing, each with its number of ``listings``."""
+        stored = self.curated.read().groupBy("city").agg(F.count("*").alias("listings"))
+        return stored.join(self.progress().where("load"), "city", "left_semi")
+
+    def published_cities(self) -> DataFrame:
         """The cities whose bundle is current."""
         return self.progress().where("bundle").select("city")
-
-
-def now() -> int:
-    return time.time_ns() // 1000

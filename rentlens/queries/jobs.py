@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import lookup_join
-from rentlens.plans import score
-from rentlens.plans.build import build_cities
-from rentlens.plans.bundles import publish_bundles
+from rentlens.plans import build, score
+from rentlens.plans.bundles import bundle_measures, open_bundle, publish_bundles
 from rentlens.plans.load import load_cities
 from rentlens.plans.reports import write_exploration_report, write_insight_report
 from rentlens.plans.store import MarketStore
@@ -44,6 +43,13 @@ def refresh_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("city", "id", action, "price", "revenue", "booking_rate")
 
 
+def built_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that a store holds after a load of the raw tables and one of the downloads."""
+    store = raw.loaded_store(spark, data_dir)
+    _load_downloads(store, data_dir)
+    return store.built_cities()
+
+
 def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, test and store both models of every city, and log their scores."""
     return train_models(raw.loaded_store(spark, data_dir))
@@ -71,11 +77,27 @@ def publish_city_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.bundles.read()["summary"]
 
 
+def open_city_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number behind the largest city's explore and statistics pages, from its bundle."""
+    store = raw.loaded_store(spark, data_dir)
+    write_insight_report(store)
+    publish_bundles(store)
+    largest = store.built_cities().orderBy(F.desc("listings"), "city").first()
+    return bundle_measures(open_bundle(store, largest.city if largest else ""))
+
+
+def rebuild_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all cities, then rebuild those that have newer downloads; returns their summaries."""
+    store = _served_store(spark, data_dir)
+    publish_bundles(store)
+    return build.rebuild_cities(store, raw.pages(spark, data_dir), raw.records(spark, data_dir))
+
+
 def build_pending_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four stages for the cities that are on offer but have no listings yet."""
     pages, records = raw.pages(spark, data_dir), raw.records(spark, data_dir)
     pending = downloads.pending_cities(spark, data_dir)
-    return build_cities(raw.empty_store(spark), pages, records, pending)
+    return build.build_cities(raw.empty_store(spark), pages, records, pending)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rentlens.operators.joins import lookup_join
 from rentlens.schemas import Columns, ddl
-from rentlens.scratch import exists
+from rentlens.scratch import exists, materialize
 
 # Some cities, as names or as a DataFrame with a city column; None means all.
 Cities = Sequence[str] | DataFrame | None
@@ -25,6 +25,9 @@ _READABLE_LENGTH, _DIGEST_LENGTH = 48, 20
 # Up to this many cities are opened by folder name, which spares listing the whole table.
 _MAX_OPENED_BY_NAME = 200
 
+# The narrow columns that tell apart the rows of a city, in the tables where it has many.
+_SPREADING_COLUMNS = ("city", "id", "listing_id", "record_no", "tree")
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -66,7 +69,8 @@ def only_cities(df: DataFrame, cities: Cities) -> DataFrame:
     if cities is None:
         return df
     if isinstance(cities, DataFrame):
-        kept = lookup_join(df, cities.select("city"), ["city"], df.columns, "left_semi")
+        spread_by = [name for name in _SPREADING_COLUMNS if name in df.columns]
+        kept = lookup_join(df, cities.select("city"), ["city"], spread_by, "left_semi")
         return kept.select(df.columns)
     return df.where(F.col("city").isin(list(cities)))
 
@@ -98,16 +102,28 @@ class CityTable:
         if isinstance(cities, DataFrame):
             names = [row.city for row in cities.select("city").take(_MAX_OPENED_BY_NAME + 1)]
             if len(names) > _MAX_OPENED_BY_NAME:
-                return only_cities(self.read(), cities)
+                return self._read_many(cities)
             cities = names
         if cities is None:
             folders = [self.path]
         else:
             folders = sorted({f"{self.path}/{FOLDER}={city_folder_name(city)}" for city in cities})
+        return self._load(folders, self.columns, recursiveFileLookup="true")
+
+    def _read_many(self, cities: DataFrame) -> DataFrame:
+        """A join on the partition column, which lets Spark skip the other cities' folders."""
+        wanted = materialize(cities.select(city_folder(F.col("city")).alias(FOLDER)), "folders")
+        # Dynamic partition pruning applies only if the joined side has a filter.
+        wanted = wanted.where(F.col(FOLDER) > "")
+        rows = self._load([self.path], {**self.columns, FOLDER: "string"})
+        split = ["_metadata.file_name", "_metadata.file_block_start"]
+        return lookup_join(rows, wanted, [FOLDER], split, "left_semi").drop(FOLDER)
+
+    def _load(self, folders: Sequence[str], columns: Columns, **options: str) -> DataFrame:
         return (
             self.spark.read.format(self.file_format)
-            .schema(ddl(self.columns))
-            .options(recursiveFileLookup="true", **_READ_OPTIONS[self.file_format])
+            .schema(ddl(columns))
+            .options(**options, **_READ_OPTIONS[self.file_format])
             .load([folder for folder in folders if exists(self.spark, folder)])
         )
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rentlens import cli
 from rentlens.models.scoring import predict_targets
-from rentlens.plans.build import build_cities
-from rentlens.plans.bundles import open_bundle, publish_bundles
+from rentlens.plans.build import build_cities, describe_builds, rebuild_cities
+from rentlens.plans.bundles import bundle_measures, open_bundle, publish_bundles
 from rentlens.plans.layout import EXPLORATION_REPORT, INSIGHT_SECTIONS
 from rentlens.plans.load import load_cities, load_tables
 from rentlens.plans.reports import write_exploration_report, write_insight_report
@@ -20,15 +20,14 @@ from rentlens.plans.score import load_scorer, score_requests
 from rentlens.plans.store import MarketStore
 from rentlens.plans.train import train_models
 from rentlens.queries import raw
-from rentlens.schemas import MODEL_FEATURES, SCORING_REQUESTS, TARGETS, InputError, ddl
+from rentlens.schemas import MODEL_FEATURES, SCORING_REQUESTS, TARGETS, InputError
 from rentlens.session import side_by_side
-from rentlens.shipping import arrow_schema
-from rentlens.sources.csv_records import FILE_FIELDS
+from rentlens.sources.city_table import city_folder_name, city_frame
 from rentlens.sources.tables import read_table, stream_table
 from rentlens.streaming.scoring import ScoringStream
 from tests import plain_readers
 from tests.compare import as_frame, as_tuples, assert_same_rows
-from tests.market import RAW_TABLES, run_sql
+from tests.market import run_sql
 from tests.streams import deliver, forget_last_commit
 
 QUICK_GRID = {"max_depth": (2, 3), "n_trees": (10,), "learning_rate": (0.3,)}
@@ -55,23 +54,8 @@ def trained(spark, odd_dir, store_dir):
 
 @pytest.fixture(scope="module")
 def downloaded(odd_dir, tmp_path_factory):
-    """The curated rows that the downloads should give, by way of plain readers and DuckDB."""
-    folder = tmp_path_factory.mktemp("downloaded")
-    tables = {name: pq.read_table(odd_dir / f"{name}.parquet") for name in RAW_TABLES}
-    records = tables["csv_records"].to_pylist()
-    present = {record["link"] for record in records}
-    sources = plain_readers.sources(tables["link_pages"].to_pylist())
-    links = {link for _, *pair in sources if present.issuperset(pair) for link in pair}
-    for file_type, columns in FILE_FIELDS.items():
-        rows = plain_readers.accepted_records(
-            [it for it in records if it["link"] in links], file_type
-        )
-        tables[f"{file_type}_raw"] = pa.Table.from_pylist(
-            rows, arrow_schema(f"city string, {ddl(columns)}")
-        )
-    for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
-    return run_sql(folder, "curate_listings")
+    records = pq.read_table(odd_dir / "csv_records.parquet").to_pylist()
+    return plain_readers.curated(odd_dir, records, tmp_path_factory.mktemp("downloaded"))
 
 
 def files_under(folder):
@@ -108,6 +92,20 @@ def test_loading_matches_plain_readers_and_replaces_only_loaded_cities(
     assert {"no calendar link", "listings file not downloaded"} <= set(outcomes.outcome)
 
 
+@pytest.mark.odd_results("built_cities")
+def test_built_cities_are_those_whose_load_has_finished(
+    spark, odd_results, odd_dir, downloaded, tmp_path
+):
+    old, new = (as_frame(it).city for it in (run_sql(odd_dir, "curate_listings"), downloaded))
+    expected = old.value_counts().to_dict() | new.value_counts().to_dict()
+    assert as_tuples(odd_results["built_cities"]) == sorted(expected.items())
+
+    store = MarketStore(spark, str(tmp_path))
+    assert store.built_cities().isEmpty()
+    store.curated.replace(spark.createDataFrame(downloaded))
+    assert store.built_cities().isEmpty()
+
+
 def test_a_strict_load_writes_nothing(spark, odd_dir, tmp_path):
     records = raw.records(spark, odd_dir)
     # The cut-off record is made up for this test.
@@ -190,6 +188,25 @@ def test_bundles_are_ready_exactly_for_modelled_cities(spark, trained, odd_dir):
     assert prediction.first().revenue == summary.default_revenue[city]
 
 
+@pytest.mark.odd_results("open_city_bundle")
+def test_an_opened_bundle_lists_every_number_of_its_city(odd_results, odd_dir, trained):
+    opened = as_frame(odd_results["open_city_bundle"])
+    (city,) = opened.city.unique()
+    assert city == as_frame(run_sql(odd_dir, "curate_listings")).city.mode()[0]
+    for pos, name in enumerate(INSIGHT_SECTIONS, start=1):
+        table = as_frame(run_sql(odd_dir, name)).query("city == @city").drop(columns="city")
+        items = table.iloc[:, 0].rank().astype(int) if "accommodates" in table else table.iloc[:, 0]
+        items = items.astype(str) + (":" + table.pos.astype(str) if "pos" in table else "")
+        numbers = table.select_dtypes("number").drop(columns=["rank", "id", "pos"], errors="ignore")
+        expected = numbers.set_index(items).unstack().to_dict()
+        own = opened[(opened.pos == pos) & (opened.name == name)]
+        assert len(own) == len(expected) > 0
+        found = own.set_index(["measure", "item"]).value.to_dict()
+        assert found == pytest.approx(expected, nan_ok=True)
+        assert set(own.label.dropna()) == set(table.iloc[:, 1] if "rank" in table else [])
+    assert bundle_measures(open_bundle(trained[0], "nowhere")).isEmpty()
+
+
 def test_requests_are_scored_and_banded(spark, trained, odd_dir):
     store, scores = trained
     requests = read_table(spark, odd_dir, "scoring_requests", SCORING_REQUESTS)
@@ -246,7 +263,7 @@ def test_retraining_a_city_adds_ledger_lines_and_leaves_the_others(trained, stor
     assert as_tuples(store.progress().where("NOT bundle").select("city")) == [(city,)]
 
 
-def test_a_stopped_build_resumes_without_redoing_or_doubling(
+def test_a_stopped_build_or_rebuild_resumes_without_redoing_or_doubling(
     spark, sample_dir, tmp_path, monkeypatch
 ):
     folder = sample_dir / "sf0.01"
@@ -264,7 +281,7 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling(
         patch.setattr(store, "mark_finished", stop_after_the_ledger)
         build()
     finished = files_under(tmp_path / "curated") | files_under(tmp_path / "insights")
-    assert finished and store.built_cities().isEmpty()
+    assert finished and store.published_cities().isEmpty()
 
     outcome = as_frame(build())
     assert finished.items() <= files_under(tmp_path).items()
@@ -282,8 +299,26 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling(
         ("no_models", True, 12, 0, 0),
         ("no_data", False, 0, 0, 0),
     }
-    assert set(as_frame(store.built_cities()).city) == set(outcome.city[outcome.listings > 0])
+    assert set(as_frame(store.published_cities()).city) == set(outcome.city[outcome.listings > 0])
 
     bundles = files_under(tmp_path / "bundles")
     assert set(as_frame(build()).status) == {"no_data"}
     assert files_under(tmp_path / "bundles") == bundles
+
+    kept, *renewed = sorted(outcome.city[outcome.status == "built"])
+    shrunk = F.col("link").contains(f"/{renewed[-1]}/") & (F.col("record_no") > 3)
+    newer = raw.records(spark, folder).where(~shrunk & ~F.col("link").contains(f"/{kept}/"))
+    rebuild = partial(rebuild_cities, store, raw.pages(spark, folder), newer, grid=QUICK_GRID)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "mark_finished", stop_after_the_ledger)
+        rebuild()
+    rebuilt = rebuild().select("city", "action", "ready", "new_ledger_rows", "ledger_rows")
+    rebuilt = {row[0]: row[1:] for row in as_tuples(rebuilt)}
+    assert rebuilt[kept] == ("kept", True, 0, 2)
+    assert rebuilt[renewed[0]] == ("rebuilt", True, 2, 4)
+    assert rebuilt[renewed[-1]] == ("rebuilt", False, 0, 2)
+    untouched = {path: at for path, at in bundles.items() if city_folder_name(kept) in str(path)}
+    assert untouched and untouched.items() <= files_under(tmp_path / "bundles").items()
+    assert store.models.read(renewed[-1:])["trees"].isEmpty()
+    described = describe_builds(store, city_frame(spark, [renewed[0], renewed[-1]]))
+    assert [row[-1] for row in as_tuples(described)] == [2, 0]

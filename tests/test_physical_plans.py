@@ -4,12 +4,10 @@ import re
 
 import pytest
 
+from rentlens.plans.load import load_cities
 from rentlens.queries import calendars, curation, downloads, markets, raw
-
-
-def final_plan(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from rentlens.sources.city_table import CityTable
+from tests.plans import all_plans, final_plan
 
 
 def calendar_scans(plan: str) -> list[set[str]]:
@@ -37,16 +35,44 @@ def calendar_scans(plan: str) -> list[set[str]]:
 )
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_calendar_is_scanned_once_and_stays_in_the_jvm(request, session, odd_dir, query):
-    plan = final_plan(query(request.getfixturevalue(session), odd_dir))
+    plan = "".join(all_plans(lambda: query(request.getfixturevalue(session), odd_dir)))
     assert len(calendar_scans(plan)) == 1
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
 def test_an_insight_reads_only_the_columns_it_needs(cramped, odd_dir):
-    plan = final_plan(markets.top_neighbourhoods_by_booking_rate(cramped, odd_dir))
+    plan = "".join(all_plans(lambda: markets.top_neighbourhoods_by_booking_rate(cramped, odd_dir)))
     assert calendar_scans(plan) == [{"city", "listing_id", "available"}]
     assert "Broadcast" not in plan and re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_records_are_parsed_without_a_shuffle(spark, odd_dir):
     assert "hashpartitioning" not in final_plan(downloads.ingest_calendar_csv(spark, odd_dir))
+
+
+def test_a_load_scans_the_headers_once_and_stores_no_nights(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "9999")
+    pages, records = raw.pages(session, odd_dir), raw.records(session, odd_dir)
+    plans = all_plans(lambda: load_cities(raw.empty_store(session), pages, records))
+    scans = re.findall(r"FileScan parquet \[[^]]*record#.*csv_records.*", "".join(plans))
+    assert sorted("NOT (record_no" in scan for scan in scans) == [False, True, True]
+    (calendar,) = [plan for plan in plans if re.search(r"calendar\.csv.*csv_records", plan)]
+    assert "stddev_samp" in calendar
+
+
+def test_fills_are_broadcast_to_listings_above_the_threshold(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    plan = final_plan(raw.curated(session, sample_dir / "sf0.01"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_reading_many_cities_skips_the_folders_of_the_others(spark, tmp_path):
+    rows = spark.range(230).selectExpr("concat('city-', id) AS city", "id")
+    table = CityTable(spark, str(tmp_path), {"city": "string", "id": "bigint"})
+    table.replace(rows.where("id % 10 = 0"))
+    # The other cities' files are spoilt for this test, so that opening one would fail.
+    for file in tmp_path.glob("*=city-22?-*/*.parquet"):
+        file.write_text("spoilt")
+    assert table.read(rows.where("id < 220")).count() == 22
