@@ -2,29 +2,30 @@
 
 A tree of unlimited depth is as large as its city, so it is never assembled. Nodes with more
 rows than a task may hold are split by Spark aggregations. Below them, each node's rows are
-shuffled to one task, which finishes that branch with exact splits (Panda et al., 2009).
+shuffled to one task, which finishes that branch (Panda et al., 2009). Both try every split.
 
 Every row only collects the ``means`` and ``sizes`` of the nodes on its path. Its prediction
 under any limit on depth or on the size of a split node can be read off these, so one tree per
 fold and leaf size serves all candidates.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.models.ensembles import Grid, bin_edges
+from rentlens.functions.parsing import NEGLIGIBLE
+from rentlens.models.blocks import task_rows
+from rentlens.models.ensembles import Grid
 from rentlens.models.evaluation import best_candidates, residuals, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
-from rentlens.models.fitting import task_rows
-from rentlens.models.growing import LabelScale
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.ranking import top_k
-from rentlens.scratch import materialize
+from rentlens.operators.running import scan_before, sort_into_slices
+from rentlens.scratch import materialize, materialize_steps
 from rentlens.session import task_count
 from rentlens.shipping import as_matrix, keep_freed_memory, ship_package
 
@@ -32,27 +33,17 @@ from rentlens.shipping import as_matrix, keep_freed_memory, ship_package
 TREE_GRID: Grid = {"max_depth": (3, 5, 7, None), "min_split": (2, 5, 10), "min_leaf": (1, 3, 10)}
 DEPTH_CAP = 30
 
-_LARGE_NODE_BINS = 128
+_BRANCH_ROWS = 100_000
 _NODE = (*MODEL_KEY, "held_out", "min_leaf", "node")
 
 
 def score_decision_trees(examples: Examples, grid: Grid = TREE_GRID) -> DataFrame:
     """Every candidate's cv_r2."""
-
-    def every_fit(train: DataFrame) -> DataFrame:
-        return (
-            train.withColumn("held_out", F.explode(F.lit(examples.train_folds)))
-            .withColumn("min_leaf", F.explode(F.lit(list(grid["min_leaf"]))))
-            .withColumn("wanted", F.col("fold") == F.col("held_out"))
-        )
-
-    prunings = [
-        F.struct(F.lit(depth).cast("int").alias("max_depth"), F.lit(size).alias("min_split"))
-        for depth, size in product(grid["max_depth"], grid["min_split"])
-    ]
+    fits = _all_pairs(held_out=examples.train_folds, min_leaf=grid["min_leaf"])
+    prunings = _all_pairs(max_depth=grid["max_depth"], min_split=grid["min_split"])
     predictions = (
-        _grow(examples.train, every_fit)
-        .select("*", F.inline(F.array(*prunings)))
+        _grow(examples.train.withColumn("fits", fits))
+        .select("*", F.inline(prunings))
         .withColumn("predicted", _pruned_prediction())
     )
     scores = score_candidates(with_errors(predictions), examples, list(grid))
@@ -62,13 +53,15 @@ def score_decision_trees(examples: Examples, grid: Grid = TREE_GRID) -> DataFram
 def decision_tree_predictions(examples: Examples, candidates: DataFrame) -> DataFrame:
     """Refit each city's best candidate, and give every train example the mean of its leaf."""
     chosen = materialize(best_candidates(candidates, list(TREE_GRID)), "chosen")
+    fits = F.array(F.struct(F.lit(TEST).alias("held_out"), "min_leaf"))
+    rows = lookup_join(examples.train, chosen, MODEL_KEY, spread_by=["id"]).withColumn("fits", fits)
+    predicted = _grow(rows.drop("min_leaf")).withColumn("predicted", _pruned_prediction())
+    return residuals(predicted, *TREE_GRID, "cv_r2").drop("residual")
 
-    def chosen_fit(train: DataFrame) -> DataFrame:
-        fits = lookup_join(train, chosen, MODEL_KEY, spread_by=["id"])
-        return fits.withColumns({"held_out": F.lit(TEST), "wanted": F.lit(True)})
 
-    predicted = _grow(examples.train, chosen_fit).withColumn("predicted", _pruned_prediction())
-    return residuals(predicted, *TREE_GRID, "cv_r2").drop("residual")
+def _all_pairs(**values) -> Column:
+    fields = [[F.lit(it).cast("int").alias(name) for it in values[name]] for name in values]
+    return F.array(*[F.struct(*pair) for pair in product(*fields)])
 
 
 def _pruned_prediction() -> Column:
@@ -76,52 +69,48 @@ def _pruned_prediction() -> Column:
     return F.col("means")[F.least("max_depth", large_enough, F.size("means") - 1)]
 
 
-def _grow(train: DataFrame, with_fits: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``wanted`` rows with their paths.
+def _grow(train: DataFrame) -> DataFrame:
+    """Grow a tree for each of the ``fits`` (held_out, min_leaf) that a key's rows list.
 
-    ``with_fits`` copies each row for every tree to grow, adding held_out, min_leaf and wanted.
+    Returns the paths of the rows that each tree holds out, or of all if it holds out none.
     """
-    spark, limit = train.sparkSession, task_rows(train.sparkSession)
+    spark, limit = train.sparkSession, task_rows(train.sparkSession, _BRANCH_ROWS)
     ship_package(spark)
     at_root = {
+        "x": F.col("x").cast("array<float>"),
         "node": F.lit(1).cast("bigint"),
         "means": F.array().cast("array<double>"),
         "sizes": F.array().cast("array<bigint>"),
     }
-    if train.groupBy(*MODEL_KEY).count().where(F.col("count") > limit).isEmpty():
-        rows, leaves = with_fits(train).withColumns(at_root), []
-    else:
-        rows, leaves = _split_large_nodes(with_fits(_with_bins(train)).withColumns(at_root), limit)
-    grown = rows.drop("x")
-    schema = f"{grown.schema.toDDL()}, lower_means array<double>, lower_sizes array<bigint>"
+    rows, leaves = train.withColumns(at_root), []
+    large = materialize(train.groupBy(*MODEL_KEY).count().where(F.col("count") > limit), "large")
+    if not large.isEmpty():
+        crowded = lookup_join(rows, large, MODEL_KEY, ["id"], "left_semi")
+        each_fit = crowded.select("*", F.inline("fits")).drop("fits")
+        small, leaves = _split_large_nodes(each_fit, limit)
+        small = small.withColumn("fits", F.array(F.struct("held_out", "min_leaf")))
+        rows = lookup_join(rows, large, MODEL_KEY, ["id"], "left_anti")
+        rows = rows.union(small.select(rows.columns))
+    added = "held_out int, min_leaf int, lower_means array<double>, lower_sizes array<bigint>"
+    branch = [*MODEL_KEY, "fits", "node"]
     paths = (
-        rows.repartition(task_count(spark), *_NODE)
-        .groupBy(*_NODE)
-        .applyInArrow(_finish_branch, schema)
+        rows.repartition(task_count(spark), *branch)
+        .groupBy(*branch)
+        .applyInArrow(_finish_branch, f"{rows.drop('x', 'fits').schema.toDDL()}, {added}")
         .withColumns({name: F.concat(name, f"lower_{name}") for name in ("means", "sizes")})
-        .select(grown.columns)
+        .drop("lower_means", "lower_sizes")
     )
     for leaf_rows in leaves:
-        paths = paths.union(leaf_rows.where("wanted").select(grown.columns))
+        paths = paths.union(leaf_rows.where(f"held_out IN (fold, {TEST})").select(paths.columns))
     return paths
 
 
-def _with_bins(train: DataFrame) -> DataFrame:
-    edges = materialize(bin_edges(train, _LARGE_NODE_BINS), "edges")
-    bins = F.transform(
-        "x", lambda value, i: F.size(F.filter(F.col("edges")[i], lambda edge: edge < value))
-    )
-    binned = lookup_join(train, edges, ["city"], ["id"]).select(*train.columns, bins.alias("bins"))
-    return materialize(binned, "binned")
-
-
 def _split_large_nodes(rows: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
     """Split level by level, into rows of nodes that fit a task and rows of large leaves."""
-    small, leaves = rows.drop("bins").limit(0), []
-    columns = small.columns
+    small, leaves, columns = rows.limit(0), [], rows.columns
     label = F.when(F.col("fold") != F.col("held_out"), F.col("y"))
     may_split = (F.min(label) < F.max(label)) & (F.max(F.size("means")) < DEPTH_CAP)
-    child = 2 * F.col("node") + (F.col("bins")[F.col("feature")] > F.col("bin")).cast("int")
+    child = 2 * F.col("node") + (F.col("x")[F.col("feature")] > F.col("threshold")).cast("int")
     while True:
         rows = materialize(rows, "tree-rows")
         nodes = rows.groupBy(*_NODE).agg(
@@ -138,52 +127,69 @@ def _split_large_nodes(rows: DataFrame, limit: int) -> tuple[DataFrame, list[Dat
             {f"{name}s": F.array_append(f"{name}s", F.col(name)) for name in ("mean", "size")}
         )
         splits = _best_splits(crowded.where(label.isNotNull() & F.col("may_split")))
-        routed = lookup_join(crowded, materialize(splits, "splits"), _NODE, ["id"], "left")
+        routed = lookup_join(crowded, splits, _NODE, ["id"], "left")
         leaves.append(routed.where("feature IS NULL"))
-        rows = routed.where("feature IS NOT NULL").withColumn("node", child).select(rows.columns)
+        rows = routed.where("feature IS NOT NULL").withColumn("node", child).select(columns)
 
 
 def _best_splits(training: DataFrame) -> DataFrame:
-    """Per node, the ``feature`` and last left ``bin`` that reduce the squared error most."""
-    up_to_bin = Window.partitionBy(*_NODE, "feature").orderBy("bin")
+    """Per node, the ``feature`` and ``threshold`` that reduce the squared error most."""
+    of_feature, value, excess = [*_NODE, "feature"], F.col("value"), F.col("excess")
     n_left, n_right = F.col("n_left"), F.col("size") - F.col("n_left")
-    cuts = (
-        training.select(*_NODE, "size", "mean", "y", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy(*_NODE, "size", "feature", "bin")
-        .agg(F.count("*").alias("n"), F.sum(F.col("y") - F.col("mean")).alias("excess"))
-        .withColumn("n_left", F.sum("n").over(up_to_bin))
-        .withColumn("excess", F.sum("excess").over(up_to_bin))
-        .where(F.least(n_left, n_right) >= F.col("min_leaf"))
+    counts = (
+        training.select(*_NODE, "size", "mean", "y", F.posexplode("x").alias("feature", "value"))
+        .groupBy(*of_feature, "size", value.cast("double").alias("value"))
+        .agg(F.count("*").alias("n"), F.sum(F.col("y") - F.col("mean")).alias("own"))
     )
-    # Single precision lets equal gains tie, whatever the order in which they were summed.
-    gain = (F.col("excess") * F.col("excess") / n_left / n_right).cast("float")
-    return top_k(cuts, _NODE, [gain.desc(), "feature", "bin"], 1).select(*_NODE, "feature", "bin")
 
+    def choose() -> DataFrame:
+        sliced = sort_into_slices(counts, of_feature, ["value"])
+        sums = {"n_left": F.col("n"), "excess": F.col("own")}
+        cuts = scan_before(sliced, of_feature, ["value"], sums, {"previous": value})
+        cuts = cuts.where(_is_allowed(excess, n_left, n_right, F.col("min_leaf")))
+        gain = _gain(excess, n_left, n_right).cast("float")
+        best = top_k(cuts, _NODE, [gain.desc(), "feature", "value"], 1)
+        return best.select(*of_feature, ((F.col("previous") + value) / 2).alias("threshold"))
+
+    return materialize_steps(training.sparkSession, choose, "splits")
+
+
+def _gain(excess, n_left, n_right):
+    """Of a cut, from the ``excess`` of the labels on its left over the node's mean.
+
+    Gains are compared in single precision, so that equal ones tie in any order of adding.
+    """
+    return excess * excess / n_left / n_right
 
-def _finish_branch(rows: pa.Table) -> pa.Table:
-    """Grow the tree below one node, and add the rest of their paths to the wanted rows."""
-    keep_freed_memory()
-    rows = rows.sort_by("id")
-    x = as_matrix(rows["x"], len(rows["x"][0])).astype(np.float32).astype(float)
-    y, training = rows["y"].to_numpy(), rows["fold"].to_numpy() != rows["held_out"][0].as_py()
-    labels = LabelScale(y.min(), y.max(), len(y)).encode(y)
-    depth, min_leaf = DEPTH_CAP - len(rows["means"][0]), rows["min_leaf"][0].as_py()
-    paths = _exact_paths(x, labels, np.flatnonzero(training), depth, min_leaf)
-
-    moved = np.diff(paths, prepend=-1) > 0
-    lengths, wanted = moved.sum(axis=1), rows["wanted"].to_numpy()
-    sums, sizes = (np.bincount(paths[moved], it.repeat(lengths)) for it in (y * training, training))
-    means, sizes = sums / np.maximum(sizes, 1), sizes.astype(np.int64)
-    visited, offsets = paths[wanted][moved[wanted]], np.append(0, np.cumsum(lengths[wanted]))
-    return (
-        rows.drop_columns("x")
-        .filter(wanted)
-        .append_column("lower_means", pa.ListArray.from_arrays(offsets, means[visited]))
-        .append_column("lower_sizes", pa.ListArray.from_arrays(offsets, sizes[visited]))
-    )
 
+def _is_allowed(excess, n_left, n_right, min_leaf):
+    is_real = excess * excess > (n_left * NEGLIGIBLE) ** 2
+    return is_real & (n_left >= min_leaf) & (n_right >= min_leaf)
 
-def _exact_paths(x, labels, training, max_depth: int, min_leaf: int) -> np.ndarray:
+
+def _finish_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grow each fit's tree below one node, and add the rest of their paths to the wanted rows."""
+    keep_freed_memory()
+    rows = pa.Table.from_batches(batches).sort_by("id")
+    x, y = as_matrix(rows["x"], len(rows["x"][0])).astype(float), rows["y"].to_numpy()
+    for fit in rows["fits"][0].as_py():
+        training, depth = rows["fold"].to_numpy() != fit["held_out"], len(rows["means"][0])
+        paths = _exact_paths(x, y, np.flatnonzero(training), DEPTH_CAP - depth, fit["min_leaf"])
+        moved, wanted = np.diff(paths, prepend=-1) > 0, ~training | (fit["held_out"] == TEST)
+        lengths = moved.sum(axis=1)
+        sums = np.bincount(paths[moved], (y * training).repeat(lengths))
+        sizes = np.bincount(paths[moved], training.repeat(lengths))
+        visited, offsets = paths[wanted][moved[wanted]], np.append(0, np.cumsum(lengths[wanted]))
+        found = rows.drop_columns(["x", "fits"]).filter(wanted)
+        for name, setting in fit.items():
+            found = found.append_column(name, [np.full(len(found), setting, np.int32)])
+        for name, of_node in (("means", sums / np.maximum(sizes, 1)), ("sizes", sizes.astype(int))):
+            lists = pa.ListArray.from_arrays(offsets, of_node[visited])
+            found = found.append_column(f"lower_{name}", lists)
+        yield from found.to_batches()
+
+
+def _exact_paths(x, y, training, max_depth: int, min_leaf: int) -> np.ndarray:
     """Each row's node at every depth. Nodes are numbered as they arise, from 0 for the root.
 
     ``order`` lists the training rows of the open nodes once per feature, by node and value.
@@ -193,7 +199,7 @@ def _exact_paths(x, labels, training, max_depth: int, min_leaf: int) -> np.ndarr
     while order.size and len(levels) <= max_depth:
         nodes = levels[-1].copy()
         values = np.take_along_axis(x.T, order, axis=1)
-        parents, features, cuts = _exact_splits(nodes[order[0]], values, labels[order], min_leaf)
+        parents, features, cuts = _exact_splits(nodes[order[0]], values, y[order], min_leaf)
         rows = np.flatnonzero(np.isin(nodes, parents))
         which = np.searchsorted(parents, nodes[rows])
         nodes[rows] = node_count + 2 * which + (x[rows, features[which]] > cuts[which])
@@ -204,16 +210,17 @@ def _exact_paths(x, labels, training, max_depth: int, min_leaf: int) -> np.ndarr
     return np.column_stack(levels)
 
 
-def _exact_splits(nodes: np.ndarray, values: np.ndarray, labels: np.ndarray, min_leaf: int):
+def _exact_splits(nodes: np.ndarray, values: np.ndarray, y: np.ndarray, min_leaf: int):
     """The nodes that a split improves, with the best feature and threshold of each."""
     names, starts, sizes = np.unique(nodes, return_index=True, return_counts=True)
-    totals = np.add.reduceat(labels[0], starts)
     n_left = np.arange(1, len(nodes) + 1) - starts.repeat(sizes)
     n_right = sizes.repeat(sizes) - n_left
-    left = labels.cumsum(axis=1) - (totals.cumsum() - totals).repeat(sizes)
-    contrast = left * n_right - (totals.repeat(sizes) - left) * n_left
-    allowed = (np.minimum(n_left, n_right) >= min_leaf) & (values < np.roll(values, -1, axis=1))
-    gains = allowed * contrast**2 / np.maximum(n_left * n_right, 1)
+    centred = y - (np.add.reduceat(y[0], starts) / sizes).repeat(sizes)
+    running = np.cumulative_sum(centred, axis=1, include_initial=True)
+    excess = running[:, 1:] - running[:, starts].repeat(sizes, axis=1)
+    allowed = _is_allowed(excess, n_left, n_right, min_leaf)
+    allowed &= values < np.roll(values, -1, axis=1)
+    gains = (allowed * _gain(excess, n_left, np.maximum(n_right, 1))).astype(np.float32)
 
     by_feature = np.maximum.reduceat(gains, starts, axis=1)
     features, best = by_feature.argmax(axis=0), by_feature.max(axis=0)

@@ -1,29 +1,41 @@
-"""What the tree ensembles share: binning, tuning by cross-validation, and testing."""
+"""What the tree ensembles share: binning, training in passes, cross-validation, and testing.
 
-from abc import abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+A step adds the next trees of every city, candidate and fold. Whatever later trees need to know of
+earlier ones, such as residuals, lies in columns of the blocks, which are stored between passes.
+"""
+
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import product
+from functools import partial, reduce
+from itertools import pairwise, product
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.models.evaluation import ERROR_SUMS, best_candidates, score_candidates, with_errors
+from rentlens.models.blocks import LARGE_ROWS, Block, any_shared, into_blocks, map_blocks
+from rentlens.models.evaluation import best_candidates, score_candidates, with_errors
 from rentlens.models.examples import MODEL_KEY, TEST, Examples
-from rentlens.models.fitting import Learner, Shard, Sizing, describe_groups, fit_groups
-from rentlens.models.growing import Binned, LabelScale, Trees, pack
-from rentlens.models.stored_trees import TREE, apply_trees
+from rentlens.models.growing import Sample, Trees, with_shared_splits
+from rentlens.models.stored_trees import apply_trees, assemble_trees
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.summary import with_positions
-from rentlens.schemas import ddl
-from rentlens.scratch import materialize
+from rentlens.scratch import iterate, materialize, materialize_steps
 
 Grid = Mapping[str, Sequence]
 
+# Each feature is cut into at most so many bins, and every tree may split between any two of them.
 MAX_BINS = 64
 
+_GROWN = (
+    "grown array<struct<fit: int, tree: int, node: int, feature: int, cut: int, n: double,"
+    " value: double, gain: double>>"
+)
+# The nodes of finished trees ride along in their block, and are set aside after so many trees.
+_TREES_PER_TABLE = 10
+
 
 @dataclass(frozen=True)
 class TunedEnsemble:
@@ -34,98 +46,90 @@ class TunedEnsemble:
     trees: DataFrame
 
 
-class EnsembleLearner(Learner):
-    """Grows one batch of trees after another, for fits that each hold out a fold.
+class Ensemble(ABC):
+    """The rules of one kind of ensemble for a grid. It holds no data, and never changes.
 
-    A fit is a dict of its fold and parameters. For ``nested`` parameters it has all their
-    values, because the smaller models can be read off the largest one. ``each`` holds the same
-    as one array per name.
+    Models with smaller ``nested`` parameters can be read off the largest. So there is one fit per
+    held-out fold and ``setting`` of the other parameters. ``each`` has their values by name.
     """
 
-    nested: tuple[str, ...] = ()
-    # The cut points of each feature are dealt into this many sets, and a tree chooses from one.
-    # That makes a split cheaper to find, while the ensemble as a whole still has all of them.
-    cut_sets = 1
-    sizing: Sizing
-    trees: Trees
-
-    def __init__(self, shard: Shard, fits: list[dict]):
-        facts = shard.facts
-        if "binnings" not in shard.shared:
-            shard.shared["binnings"], shard.x = _binnings(shard, self.cut_sets), None
-        self.shard, self.fits = shard, fits
-        self.each = {name: np.array([fit[name] for fit in fits]) for name in fits[0]}
-        self.scale = LabelScale(facts["y_min"], facts["y_max"], facts["rows"])
-        self.is_final = fits[0]["fold"] == TEST
-        self.output: list[dict] = []
+    nested: tuple[str, ...]
+    # The columns that ``advance`` returns.
+    state: str
+    trees_per_step = 1
+    steps: int
+    depth: int
+    # Whether ``settle`` has anything to do.
+    settles = False
+
+    def __init__(self, grid: Grid, folds: Sequence[int]):
+        self.grid, self.folds = grid, folds
+        self.settings = combinations({it: grid[it] for it in grid if it not in self.nested})
+        self.fits = [{**setting, "fold": fold} for setting in self.settings for fold in folds]
+        self.each = {name: np.array([fit[name] for fit in self.fits]) for name in self.fits[0]}
+
+    @abstractmethod
+    def sample(self, number: int, block: Block) -> Sample:
+        """What the trees of this step learn from: ``trees_per_step`` times, one for each fit."""
+
+    @abstractmethod
+    def advance(self, number: int, block: Block, trees: Trees) -> Block:
+        """The block's state once those trees are grown."""
+
+    @abstractmethod
+    def candidates(self, number: int) -> list[dict]:
+        """The candidates that this step completes."""
+
+    @abstractmethod
+    def predict(self, block: Block) -> np.ndarray:
+        """For each of those, every listing's prediction by the fit that held it out."""
 
     @abstractmethod
-    def sample(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each growing tree, how often it draws each row, and the scaled labels."""
+    def nodes_of_choice(self, nodes: DataFrame) -> DataFrame:
+        """Of nodes with their key's chosen parameters, those that belong to that model."""
 
     @abstractmethod
-    def finish_trees(self) -> None:
-        """Take in the grown trees, then plant the next ones or set ``done``."""
-
-    @cached_property
-    def labels(self) -> np.ndarray:
-        return self.scale.encode(self.shard.y)
-
-    @cached_property
-    def training(self) -> np.ndarray:
-        return self.shard.training(self.each["fold"])
-
-    @cached_property
-    def held_out(self) -> tuple[np.ndarray, np.ndarray]:
-        """The fit and the row of each pair in which the fit is scored on the row."""
-        return np.nonzero(self.shard.held_out(self.each["fold"]))
-
-    @cached_property
-    def nodes(self) -> np.ndarray:
-        return self.trees.place()
-
-    @cached_property
-    def packed(self) -> np.ndarray:
-        return pack(*self.sample())
-
-    def plant(self, cut_set: int = 0, **limits) -> None:
-        self.trees = Trees(self.shard.shared["binnings"][cut_set % self.cut_sets], **limits)
-        for stale in ("nodes", "packed"):
-            vars(self).pop(stale, None)
-
-    def measure(self) -> np.ndarray:
-        return self.trees.histogram(self.nodes, self.packed)
-
-    def update(self, total: np.ndarray) -> None:
-        nodes = self.nodes
-        self.trees.split(total)
-        self.nodes = self.trees.descend(nodes)
-        if not len(self.trees.measured):
-            self.finish_trees()
-
-    def within_range(self, means: np.ndarray) -> np.ndarray:
-        """Scaled means as labels, which rounding must not push past the train labels."""
-        facts = self.shard.facts
-        return np.clip(self.scale.decode(means), facts["y_min"], facts["y_max"])
-
-    def keep_tree(self, tree: int, values: np.ndarray, weight: float) -> None:
-        """Output a tree of the final fit."""
-        if self.is_final and self.shard.is_first:
-            nodes = self.trees.export(tree, values)
-            self.output.append({"tree": len(self.output), "weight": weight, **nodes})
-
-    def keep_errors(self, candidate: dict, scaled_predictions: np.ndarray) -> None:
-        """Output a candidate's errors on the rows of its held-out fold."""
-        held_out = self.shard.fold == candidate["fold"]
-        errors = self.shard.y[held_out] - self.scale.decode(scaled_predictions)
-        self.output.append({**candidate, "squared": errors @ errors, "absolute": abs(errors).sum()})
-
-    def results(self) -> list[dict]:
-        return self.output
+    def tree_weight(self) -> Column:
+        """The weight of a node's ``tree``, from its ``setting`` and the state of its block."""
+
+    def start(self, blocks: DataFrame) -> DataFrame:
+        """Add any columns that all passes read."""
+        return blocks
+
+    def settle(self, blocks: DataFrame, is_shared: bool) -> DataFrame:
+        """Complete the stored state with whatever depends on all blocks of a model key."""
+        return blocks
+
+    def fills_table(self, number: int) -> bool:
+        done = number + 1
+        return done * self.trees_per_step % _TREES_PER_TABLE == 0 or done == self.steps
+
+    def passes(self, is_shared: bool) -> list[range]:
+        """The steps of each pass. Several share one if nothing has to be merged between them."""
+        lasts = [
+            number
+            for number in range(self.steps)
+            if is_shared or self.settles or self.fills_table(number) or self.candidates(number)
+        ]
+        return [range(before + 1, last + 1) for before, last in pairwise([-1, *lasts])]
+
+    def training(self, block: Block) -> np.ndarray:
+        """For each fit, which listings it learns from."""
+        return block["fold"] != self.each["fold"][:, None]
+
+    def held_out(self, block: Block, per_fit: np.ndarray) -> np.ndarray:
+        """For each setting and listing, the entry of the fit that does not learn from it."""
+        listings = np.arange(len(block["fold"]))
+        by_fold = np.broadcast_to(per_fit, (len(per_fit), len(listings)))
+        return by_fold.reshape(-1, len(self.folds), len(listings))[:, block["fold"], listings]
+
+
+def combinations(grid: Grid) -> list[dict]:
+    return [dict(zip(grid, values)) for values in product(*grid.values())]
 
 
 def bin_edges(train: DataFrame, bins: int = MAX_BINS) -> DataFrame:
-    """Per city, ``edges``: a map from each varying feature's position to its sorted cut points.
+    """Per city, ``edges``: the position of each varying ``feature`` with its sorted ``cuts``.
 
     The cuts come from exact ranks, so they are the same in every run. They lie closer together
     in the tails, where a few expensive listings account for much of the variance. Values are
@@ -140,6 +144,8 @@ def bin_edges(train: DataFrame, bins: int = MAX_BINS) -> DataFrame:
     )
     share = (F.col("below") + F.col("n") / 2) / F.col("total")
     next_low = F.lead("low").over(Window.partitionBy(*group).orderBy("bin"))
+    features = F.sort_array(F.collect_list(F.struct("feature", "cuts")))
+    varying = F.filter(features, lambda it: F.size(it.cuts) > 0)
     return (
         with_positions(counts, group)
         .groupBy(*group, F.floor(F.acos(1 - 2 * share) / F.pi() * bins).alias("bin"))
@@ -149,35 +155,46 @@ def bin_edges(train: DataFrame, bins: int = MAX_BINS) -> DataFrame:
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list("edge")).alias("cuts"))
         .groupBy("city")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "cuts"))).alias("edges"))
+        .agg(F.when(F.size(varying) > 0, varying).otherwise(features).alias("edges"))
     )
 
 
-def tune_ensemble(examples: Examples, learner: type[EnsembleLearner], grid: Grid) -> TunedEnsemble:
-    """Score every candidate of the grid by cross-validation, and refit each key's best one."""
-    rows = examples.train
-    facts = describe_groups(rows, bin_edges(rows))
-    types = {name: "double" if isinstance(grid[name][0], float) else "int" for name in grid}
-    errors = fit_groups(
-        rows,
-        facts,
-        learner,
-        _fits(grid, learner.nested, examples.train_folds),
-        f"{ddl(types)}, {ERROR_SUMS}",
-        learner.sizing,
-    )
-    candidates = materialize(
-        score_candidates(errors, examples, list(grid)).select(*MODEL_KEY, *grid, "cv_r2"), "scores"
+def score_ensemble(
+    examples: Examples, kind: type[Ensemble], grid: Grid, bins: int = MAX_BINS
+) -> DataFrame:
+    """The cv_r2 of every candidate of the grid. Nothing is refitted."""
+    edges = materialize(bin_edges(examples.train, bins), "edges")
+    return _train(examples, kind(grid, examples.train_folds), edges)[0]
+
+
+def tune_ensemble(
+    examples: Examples, kind: type[Ensemble], grid: Grid, bins: int = MAX_BINS
+) -> TunedEnsemble:
+    """Score every candidate by cross-validation, and keep each key's best as fitted on all folds.
+
+    Those final fits are grown in the same passes as the others, which halves their number.
+    """
+    ensemble, train = kind(grid, [*examples.train_folds, TEST]), examples.train
+    edges = materialize(bin_edges(train, bins), "edges")
+    candidates, nodes = _train(examples, ensemble, edges)
+    ranges = train.groupBy(*MODEL_KEY).agg(F.min("y").alias("y_min"), F.max("y").alias("y_max"))
+    chosen = best_candidates(candidates, list(grid)).join(ranges, list(MODEL_KEY))
+    chosen = materialize(chosen, "chosen")
+
+    nodes = lookup_join(reduce(DataFrame.union, nodes), chosen, MODEL_KEY, spread_by=["tree"])
+    is_chosen = F.col("setting") == F.struct(*ensemble.settings[0])
+    nodes = ensemble.nodes_of_choice(nodes.where(is_chosen))
+    used = F.col("edges")[F.col("feature")]
+    nodes = lookup_join(nodes, edges, ["city"], spread_by=["tree"]).withColumns(
+        {"feature": used["feature"], "threshold": F.get(used["cuts"], "cut")}
     )
-    chosen = best_candidates(candidates, list(grid))
+    trees = materialize(assemble_trees(nodes), "trees")
+    return TunedEnsemble(candidates, chosen.select(candidates.columns), trees)
 
-    def refit(shard: Shard, folds: list[int]) -> EnsembleLearner:
-        choice = {name: [shard.facts[name]] for name in grid}
-        return learner(shard, _fits(choice, learner.nested, folds))
 
-    facts = facts.join(chosen, list(MODEL_KEY))
-    trees = fit_groups(rows, facts, refit, [TEST], ddl(TREE), learner.sizing)
-    return TunedEnsemble(candidates, chosen, materialize(trees, "trees"))
+def within_label_range(nodes: DataFrame) -> DataFrame:
+    """Rounding must not push a mean of train labels past the lowest or the highest of them."""
+    return nodes.withColumn("value", F.least(F.greatest("value", "y_min"), "y_max"))
 
 
 def predict_examples(
@@ -202,17 +219,93 @@ def score_on_test(
     return tuned.chosen.join(scores.drop("cv_r2", "cv_mae"), list(MODEL_KEY))
 
 
-def _binnings(shard: Shard, count: int) -> list[Binned]:
-    """The rows binned by each set of cuts. A feature with few cuts has them all in every set."""
-    edges = dict(shard.facts["edges"])
-    cuts = [np.array(edges.get(i, []), float) for i in range(shard.facts["width"])]
-    strides = [min(count, len(points) * count // MAX_BINS + 1) for points in cuts]
-    return [
-        Binned(shard.x, [points[turn % stride :: stride] for points, stride in zip(cuts, strides)])
-        for turn in range(count)
-    ]
+def _train(
+    examples: Examples, ensemble: Ensemble, edges: DataFrame
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The scores of all candidates, and tables with the nodes of any final fits."""
+    start = ensemble.start(_binned_blocks(examples.train, edges)).drop("id")
+    start = materialize(start, "blocks", LARGE_ROWS)
+    spark, is_shared, errors, nodes = edges.sparkSession, any_shared(start), [], []
+    passes = ensemble.passes(is_shared)
+
+    def add_trees(blocks: DataFrame, at: int) -> DataFrame:
+        blocks, first = ensemble.settle(blocks, is_shared) if at else blocks, passes[at][0]
+        columns = blocks.columns
+        if is_shared:
+            blocks = with_shared_splits(blocks, partial(ensemble.sample, first), ensemble.depth)
+        kernel = partial(_add_trees, ensemble, passes[at])
+        blocks = map_blocks(blocks, kernel, f"{ensemble.state}, {_GROWN}", columns)
+        if ensemble.fills_table(first - 1):
+            return blocks.drop("nodes").withColumnRenamed("grown", "nodes")
+        return blocks.withColumn("nodes", F.concat("nodes", "grown")).drop("grown")
+
+    def set_aside(read: Callable, blocks: DataFrame, label: str) -> DataFrame:
+        return materialize_steps(spark, lambda: read(ensemble.settle(blocks, is_shared)), label)
+
+    states = iterate(start, add_trees, "blocks", LARGE_ROWS)
+    for (*_, number), blocks in zip(passes, states):
+        if complete := ensemble.candidates(number):
+            errors.append(set_aside(partial(_error_sums, ensemble, complete), blocks, "errors"))
+        if TEST in ensemble.folds and ensemble.fills_table(number):
+            nodes.append(set_aside(partial(_nodes, ensemble), blocks, "nodes"))
+    scores = score_candidates(reduce(DataFrame.union, errors), examples, list(ensemble.grid))
+    return materialize(scores.select(*MODEL_KEY, *ensemble.grid, "cv_r2"), "scores"), nodes
+
+
+def _binned_blocks(train: DataFrame, edges: DataFrame) -> DataFrame:
+    """Blocks in which ``bins`` replaces ``x``: the number of cuts below each value."""
+
+    def bins(x: Column) -> Column:
+        return F.transform(
+            "edges", lambda it: F.size(F.filter(it.cuts, lambda cut: cut < x[it.feature]))
+        )
+
+    blocks = lookup_join(into_blocks(train), edges, ["city"], spread_by=["block"])
+    return blocks.withColumn("bins", F.transform("x", bins)).drop("x", "edges", "y_min")
+
+
+def _add_trees(ensemble: Ensemble, steps: range, block: Block) -> Iterator[Block]:
+    """The block's state after the steps. A key's first block also reports the final fits' nodes."""
+    is_final, grown = np.tile(ensemble.each["fold"] == TEST, ensemble.trees_per_step), []
+    for number in steps:
+        trees = Trees(block, ensemble.sample(number, block))
+        block = {**block, **ensemble.advance(number, block, trees)}
+        at = np.nonzero((trees.sums[0] > 0) & is_final[:, None] & (block["block"] == 0))
+        tree, fit = np.divmod(at[0], len(ensemble.fits))
+        nodes = {"fit": fit, "tree": tree + number * ensemble.trees_per_step, "node": at[1]}
+        nodes |= {"feature": trees.feature[at], "cut": trees.cut[at], "gain": trees.gain[at]}
+        grown.append(nodes | {"n": trees.sums[0][at], "value": trees.values[at]})
+    yield {**block, "grown": {name: np.hstack([it[name] for it in grown]) for name in grown[0]}}
+
+
+def _nodes(ensemble: Ensemble, blocks: DataFrame) -> DataFrame:
+    setting = _structs(ensemble.settings)[F.expr(f"int(fit div {len(ensemble.folds)})")]
+    nodes = blocks.select("*", F.inline("nodes")).withColumn("setting", setting)
+    of_block = [name for name in blocks.columns if name not in MODEL_KEY]
+    return nodes.withColumn("weight", ensemble.tree_weight()).drop("fit", *of_block)
+
+
+def _error_sums(ensemble: Ensemble, candidates: list[dict], blocks: DataFrame) -> DataFrame:
+    predictions = map_blocks(
+        blocks,
+        lambda block: [{"predicted": ensemble.predict(block)}],
+        "predicted array<array<double>>",
+        keep=[*MODEL_KEY, "fold", "y"],
+    )
+    listings = predictions.select(
+        *MODEL_KEY, "fold", "y", F.posexplode("predicted").alias("candidate", "predicted")
+    ).select(*MODEL_KEY, "candidate", F.inline(F.arrays_zip("fold", "y", "predicted")))
+    return (
+        with_errors(listings)
+        .groupBy(*MODEL_KEY, "candidate", "fold")
+        .agg(F.sum("squared").alias("squared"), F.sum("absolute").alias("absolute"))
+        .withColumn("candidate", _structs(candidates)[F.col("candidate")])
+        .select(*MODEL_KEY, "candidate.*", "fold", "squared", "absolute")
+    )
 
 
-def _fits(grid: Grid, nested: Sequence[str], folds: Sequence[int]) -> list[dict]:
-    choices = {name: [tuple(values)] if name in nested else values for name, values in grid.items()}
-    return [dict(zip([*choices, "fold"], picked)) for picked in product(*choices.values(), folds)]
+def _structs(rows: list[dict]) -> Column:
+    """A constant array of structs of numbers."""
+    is_whole = {name: all(isinstance(row[name], int) for row in rows) for name in rows[0]}
+    fields = ", ".join(f"{name}: {'int' if is_whole[name] else 'double'}" for name in is_whole)
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")

@@ -1,215 +1,225 @@
-"""Growing a batch of regression trees level by level, from histograms that add up over shards.
+"""Growing many regression trees at once, level by level, from histograms of binned features.
 
-Labels are scaled to integers, so the sums are exact. The trees therefore do not depend on the
-order of rows, or on how rows and fits are spread over tasks.
+Each block reports the histograms of the open nodes as rows. Spark adds them up over a city's
+blocks, picks every node's split, and joins the splits back for the next level. A city's only
+block already has the totals, so it applies the same rule without a shuffle (Panda et al., 2009).
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-# While rows are added up, one int64 holds their count in these low bits and the label sum above.
-_COUNT_BITS = 19
-_CHUNK_CELLS = 2**16
+from rentlens.models.blocks import LARGE_ROWS, Block, map_blocks, with_key_columns
+from rentlens.models.examples import MODEL_KEY
+from rentlens.operators.ranking import top_k
+from rentlens.scratch import materialize
 
+# Over some listings: how many they are, their weights, and their weighted labels.
+SUMS = ("n", "weight", "total")
 
-class Binned:
-    """Features as cell numbers. Each feature's cells are consecutive and end at its ``edges``."""
+# Scores within this ratio are tied, so that the order of adding never decides on a split.
+_TIED = 1 + 1e-12
+_SPLIT = ("tree", "node", "feature", "cut", "gain", *SUMS, *[f"left_{name}" for name in SUMS])
+_HISTOGRAMS = (
+    "penalty double, cells array<struct<tree: int, node: int, min_leaf: double, place: int,"
+    " feature: int, bin: int, n: double, weight: double, total: double>>"
+)
+_CELLS_AT_ONCE = 2**17
 
-    def __init__(self, x: np.ndarray, edges: Sequence[np.ndarray]):
-        self.features = np.array([i for i, cuts in enumerate(edges) if len(cuts)] or [0])
-        self.upper_edges = np.concatenate([np.append(edges[i], np.inf) for i in self.features])
-        self.sizes = np.array([len(edges[i]) + 1 for i in self.features])
-        self.offsets = np.cumsum(self.sizes) - self.sizes
-        self.owners = np.arange(len(self.features)).repeat(self.sizes)
-        bins = np.stack([np.searchsorted(edges[i], x[:, i]) for i in self.features])
-        self.cells = (bins + self.offsets[:, None]).astype(np.min_scalar_type(len(self.owners)))
 
+@dataclass(frozen=True)
+class Sample:
+    """What trees learn from in one block. Arrays have a row per tree and a column per listing.
 
-class LabelScale:
-    """Maps labels onto as wide a range of integers as the rows of one shard can add up."""
-
-    def __init__(self, low: float, high: float, rows: int):
-        bits = min(30, 61 - _COUNT_BITS - min(rows.bit_length(), _COUNT_BITS - 1))
-        self.origin, self.unit = low, 2.0 ** (math.frexp(high - low + 1e-6)[1] - bits)
-
-    def encode(self, y: np.ndarray) -> np.ndarray:
-        return np.rint((y - self.origin) / self.unit)
-
-    def decode(self, scaled: np.ndarray) -> np.ndarray:
-        return self.origin + scaled * self.unit
-
-
-def pack(draws: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """What each row adds to a histogram cell, given how often it is drawn."""
-    return ((np.rint(labels).astype(np.int64) << _COUNT_BITS) + 1) * draws
-
-
-def mix(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """Random 64-bit numbers that depend on key and salt alone (the SplitMix64 finaliser)."""
-    bits = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(salt, np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
-    return bits
-
+    A listing of weight 0 takes no part; any other counts once towards ``min_leaf``. ``penalty`` is
+    an L2 penalty on leaf values. ``features`` lists those that each tree's nodes may split on.
+    """
 
-def uniform(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    return (mix(keys, salt) >> np.uint64(11)).astype(np.int64) / 2.0**53
+    weights: np.ndarray
+    labels: np.ndarray
+    max_depth: np.ndarray | int
+    min_leaf: np.ndarray | float = 1
+    penalty: float = 0.0
+    features: np.ndarray | None = None
 
 
 class Trees:
-    """Trees in flat node arrays. Node i is the root of tree i, and a leaf points to itself.
-
-    The limits are given per tree or once for all. ``penalty`` is an L2 penalty on leaf values.
-    With ``seeds``, each split considers a random ``max_features`` of the varying features.
+    """One tree per row of each array. Node 1 is the root, and node i has the children 2i, 2i + 1.
 
-    Of two siblings only the smaller is ``measured``; the other's histogram is ``derived`` by
-    taking that from their parent's. The trees are finished when no node is left to measure.
+    ``leaves`` says which node each of the block's listings has reached.
     """
 
-    def __init__(
-        self, binned, max_depth, min_split=2, min_leaf=1, penalty=0, max_features=None, seeds=None
-    ):
-        self.size = len(max_depth)
-        self.binned, self.max_depth, self.penalty = binned, np.asarray(max_depth), penalty
-        self.min_leaf = np.full(self.size, min_leaf)
-        self.min_split = np.maximum(min_split, 2 * self.min_leaf)
-        self.max_features, self.seeds = max_features, seeds
-        self.tree, self.left, self.measured = (np.arange(self.size) for _ in range(3))
-        self.derived, self.parent_histograms = np.arange(0), None
-        self.count, self.sum, self.gain = np.zeros((3, self.size))
-        self.cut = np.full(self.size, len(binned.owners) - 1, binned.cells.dtype)
-        self.parents_by_depth: list[np.ndarray] = []
+    def __init__(self, block: Block, sample: Sample):
+        self.bins, self.sample, depth = block["bins"], sample, np.max(sample.max_depth)
+        shape = (len(sample.weights), 2 ** (depth + 1))
+        self.feature, self.cut = np.zeros((2, *shape), int)
+        self.gain, self.sums = np.zeros(shape), np.zeros((len(SUMS), *shape))
+        self.leaves = np.ones(sample.weights.shape, int)
+        for level in range(depth):
+            if block["blocks"] == 1:
+                self._split([it.best_splits(sample.penalty) for it in self.histograms(level)])
+            elif splits := block.get("splits"):
+                self._split([{name: splits[name][splits["node"] >> level == 1] for name in splits}])
 
     @property
     def values(self) -> np.ndarray:
-        return self.sum / np.maximum(self.count + self.penalty, 1)
-
-    def place(self) -> np.ndarray:
-        """For each tree, the deepest node that each row reaches."""
-        nodes = np.repeat(np.arange(self.size)[:, None], self.binned.cells.shape[1], axis=1)
-        for _ in self.parents_by_depth:
-            nodes = self.descend(nodes)
-        return nodes
-
-    def descend(self, nodes: np.ndarray) -> np.ndarray:
-        """Move every row that is not in a leaf down one level."""
-        cells = self.binned.cells
-        at = _lookup(self.binned.owners[self.cut] * cells.shape[1], nodes)
-        at += np.arange(cells.shape[1])
-        return _lookup(self.left, nodes) + (_lookup(cells, at) > _lookup(self.cut, nodes))
-
-    def histogram(self, nodes: np.ndarray, packed: np.ndarray) -> np.ndarray:
-        """Per measured node and cell, the count and label sum of its feature's cells up to it."""
-        cells, offsets, width = self.binned.cells, self.binned.offsets, len(self.binned.owners)
-        starts = np.full(len(self.left), -1)
-        starts[self.measured] = np.arange(len(self.measured)) * width
-        entries = (_lookup(starts >= 0, nodes) & (packed != 0)).ravel().nonzero()[0]
-        table, step = np.zeros((len(self.measured), width), np.int64), _CHUNK_CELLS // len(cells)
-        for first in range(0, len(entries), step + 1):
-            chunk = entries[first : first + step + 1]
-            rows = chunk - chunk // nodes.shape[1] * nodes.shape[1]
-            at = _lookup(cells, rows, axis=1) + _lookup(starts, _lookup(nodes, chunk))
-            added = _lookup(packed, chunk)[None].repeat(len(cells), axis=0)
-            np.add.at(table.ravel(), at.ravel(), added.ravel())
-        # Every feature has the same total, so taking it off restarts the running sum.
-        table[:, offsets[1:]] -= table[:, : self.binned.sizes[0]].sum(axis=1, keepdims=True)
-        table.cumsum(axis=1, out=table)
-        return np.array([table & ((1 << _COUNT_BITS) - 1), table >> _COUNT_BITS], float)
-
-    def split(self, histograms: np.ndarray) -> None:
-        """Split each open node where that reduces the squared error most."""
-        nodes, left = self._open_nodes(histograms)
-        whole = left[:, :, -1:]
-        right = whole - left
-        scores = self._score(*left) + self._score(*right)
-        unsplit = scores[:, -1].copy()
-        if self.min_leaf.max() > 1:
-            scores *= np.minimum(left[0], right[0]) >= self.min_leaf[self.tree[nodes], None]
-        if self.seeds is not None:
-            scores *= self._draw_features(nodes, scores > unsplit[:, None])
-
-        self.count[nodes], self.sum[nodes] = whole[:, :, 0]
-        best = scores.argmax(axis=1)
-        gains = scores[np.arange(len(nodes)), best] - unsplit
-        slots = ((gains > unsplit * 1e-14) & self._may_split(nodes)).nonzero()[0]
-        parents, best = nodes[slots], best[slots]
-        self.gain[parents], self.cut[parents] = gains[slots], self._centre_cuts(scores, slots, best)
-        self._add_children(parents, np.array([left[:, slots, best], right[:, slots, best]]))
-
-        firsts = self.left[parents]
-        smaller = firsts + (self.count[firsts] > self.count[firsts + 1])
-        larger = 2 * firsts + 1 - smaller
-        goes_on = self._may_split(larger)
-        self.measured, self.derived = smaller[goes_on], larger[goes_on]
-        self.parent_histograms = _lookup(left, slots[goes_on], axis=1)
-
-    def pruned(self, max_depth: int, min_split: int) -> np.ndarray:
-        """For each node, the node in which its rows would have ended under stricter limits."""
-        stops = np.arange(len(self.left))
-        for depth, parents in enumerate(self.parents_by_depth):
-            cut_off = parents if depth >= max_depth else parents[self.count[parents] < min_split]
-            firsts = self.left[cut_off]
-            stops[firsts] = stops[firsts + 1] = stops[cut_off]
-        return stops
-
-    def export(self, tree: int, values: np.ndarray) -> dict:
-        """One tree's nodes, with thresholds in the units of the unbinned features."""
-        nodes, binned = np.flatnonzero(self.tree == tree), self.binned
-        return {
-            "feature": binned.features[binned.owners[self.cut[nodes]]].astype(np.int32),
-            "threshold": binned.upper_edges[self.cut[nodes]],
-            "left": np.searchsorted(nodes, self.left[nodes]).astype(np.int32),
-            "value": values[nodes],
-            "gain": self.gain[nodes],
-        }
-
-    def _open_nodes(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.derived):
-            return self.measured, histograms
-        large_enough = self._may_split(self.measured).nonzero()[0]
-        parts = [_lookup(histograms, large_enough, axis=1), self.parent_histograms - histograms]
-        return np.concatenate([self.measured[large_enough], self.derived]), np.hstack(parts)
-
-    def _score(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        score = np.square(sums)
-        score /= counts + (self.penalty or 1e-300)
-        return score
-
-    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
-        tree, depth = self.tree[nodes], len(self.parents_by_depth)
-        return (depth < self.max_depth[tree]) & (self.count[nodes] >= self.min_split[tree])
-
-    def _draw_features(self, nodes: np.ndarray, useful: np.ndarray) -> np.ndarray:
-        """Which cells each node considers. Features without a useful cut are drawn last."""
-        lots = uniform(self.seeds[nodes, None], self.binned.features + 3)
-        lots -= np.logical_or.reduceat(useful, self.binned.offsets, axis=1)
-        wanted = np.minimum(self.max_features[self.tree[nodes]], lots.shape[1])
-        drawn = lots <= np.sort(lots)[np.arange(len(nodes)), wanted - 1, None]
-        return drawn.repeat(self.binned.sizes, axis=1)
-
-    def _centre_cuts(self, scores: np.ndarray, slots: np.ndarray, best: np.ndarray) -> np.ndarray:
-        """Empty cells after a cut score the same as it; move it midway through them."""
-        at = slots * scores.shape[1] + best
-        ahead = _lookup(scores, at + np.arange(self.binned.sizes.max())[:, None])
-        return best + ((ahead != ahead[0]).argmax(axis=0) - 1) // 2
-
-    def _add_children(self, parents: np.ndarray, sides: np.ndarray) -> None:
-        children = len(self.left) + np.arange(2 * len(parents))
-        no_cut = np.full(len(children), len(self.binned.owners) - 1, self.cut.dtype)
-        self.left[parents] = children[::2]
-        self.parents_by_depth.append(parents)
-        self.left = np.concatenate([self.left, children])
-        self.tree = np.concatenate([self.tree, self.tree[parents].repeat(2)])
-        self.count = np.concatenate([self.count, sides[:, 0].ravel("F")])
-        self.sum = np.concatenate([self.sum, sides[:, 1].ravel("F")])
-        self.cut = np.concatenate([self.cut, no_cut])
-        self.gain = np.concatenate([self.gain, np.zeros(len(children))])
-        if self.seeds is not None:
-            self.seeds = np.append(self.seeds, mix(self.seeds[parents, None], [1, 2]))
-
-
-def _lookup(table: np.ndarray, positions: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Indexing without the bounds check, which takes a third of its time."""
-    return table.take(positions, axis, mode="wrap")
+        return self.sums[2] / np.maximum(self.sums[1] + self.sample.penalty, 1e-300)
+
+    def at_leaves(self, per_node: np.ndarray, trees: np.ndarray | slice = slice(None)):
+        """For each of the trees and each listing, the entry of the node that it has reached."""
+        roots = np.arange(0, per_node.size, per_node.shape[1])
+        return per_node.take(self.leaves[trees] + roots[trees, None])
+
+    def histograms(self, level: int) -> Iterator["Histograms"]:
+        """Those of a level's open nodes, for a few trees at a time."""
+        sample, (rows, width), span = self.sample, self.bins.shape, int(self.bins.max()) + 2
+        min_leaf = np.broadcast_to(sample.min_leaf, len(self.gain))
+        is_open = (self.sums[0] >= 2 * min_leaf[:, None]) | (level == 0)
+        is_open &= np.outer(level < sample.max_depth, np.arange(is_open.shape[1]) >> level == 1)
+        slots = np.cumsum(is_open).reshape(is_open.shape) * is_open
+        step = _CELLS_AT_ONCE // (width * (rows + span)) + 1
+        for trees in map(np.array, batched(np.flatnonzero(is_open.any(axis=1)), step)):
+            tree, node = np.nonzero(is_open[trees])
+            tree, slot, weights = trees[tree], self.at_leaves(slots, trees), sample.weights[trees]
+            counted = np.flatnonzero((slot > 0) & (weights > 0))
+            slot, weights = slot.take(counted) - slots[tree[0], node[0]], weights.take(counted)
+            labels = np.broadcast_to(sample.labels, self.leaves.shape)[trees]
+            totals = weights * labels.take(counted)
+            if sample.features is None:
+                features = np.tile(np.arange(width), (len(node), 1))
+                bins = self.bins.take(counted % rows, axis=0)
+            else:
+                features = sample.features[tree, node]
+                bins = self.bins.take(features.take(slot, axis=0) + counted[:, None] % rows * width)
+            openers = np.arange(features.size).reshape(features.shape) * span
+            cells, places = _compact((openers + 1).take(slot, axis=0) + bins, openers, span)
+            added = [None, *[it.astype(float).repeat(bins.shape[1]) for it in (weights, totals)]]
+            sums = np.array([np.bincount(places, it, len(cells)) for it in added], float)
+            yield Histograms(tree, node, min_leaf[tree], features, span, cells, sums)
+
+    def _split(self, level: list[Block]) -> None:
+        """Take in the splits of one level, and move the listings down."""
+        for splits in level:
+            tree, node, feature, cut, gain, *sums = (splits[name] for name in _SPLIT)
+            whole, left = np.split(np.array(sums), 2)
+            self.feature[tree, node], self.cut[tree, node] = feature, cut
+            self.gain[tree, node], self.sums[:, tree, node] = gain, whole
+            self.sums[:, tree, 2 * node] = left * (gain > 0)
+            self.sums[:, tree, 2 * node + 1] = (whole - left) * (gain > 0)
+            trees, rows = np.unique(tree), np.arange(0, self.bins.size, self.bins.shape[1])
+            bins = self.bins.take(self.at_leaves(self.feature, trees) + rows)
+            steps = self.leaves[trees] + (bins > self.at_leaves(self.cut, trees))
+            self.leaves[trees] += steps * (self.at_leaves(self.gain, trees) > 0)
+
+
+@dataclass(frozen=True)
+class Histograms:
+    """The ``sums`` of some nodes in their filled ``cells``.
+
+    Each of a node's ``features`` has ``span`` cells: an empty one that opens it, and then its bins.
+    """
+
+    tree: np.ndarray
+    node: np.ndarray
+    min_leaf: np.ndarray
+    features: np.ndarray
+    span: int
+    cells: np.ndarray
+    sums: np.ndarray
+
+    def rows(self, chosen: np.ndarray) -> Block:
+        at, place, bins = np.unravel_index(self.cells[chosen], (*self.features.shape, self.span))
+        nodes = {"tree": self.tree[at], "node": self.node[at], "min_leaf": self.min_leaf[at]}
+        cells = {"place": place, "feature": self.features[at, place], "bin": bins - 1}
+        return nodes | cells | dict(zip(SUMS, self.sums[:, chosen]))
+
+    def best_splits(self, penalty: float) -> Block:
+        """What ``choose_splits`` would make of all the rows."""
+        openers, left = np.flatnonzero(self.sums[0] == 0), self.sums.copy()
+        starts, sizes = openers[:: self.features.shape[1]], np.diff(openers, append=left.shape[1])
+        # Each opener takes off the feature before it, so that the running sums stay precise.
+        left[:, openers[1:]] = -np.add.reduceat(left, openers, axis=1)[:, :-1]
+        left.cumsum(axis=1, out=left)
+        left -= left[:, openers].repeat(sizes, axis=1)
+        whole = left[:, openers + sizes - 1].repeat(sizes, axis=1)
+        scores, unsplit = _scores(left, whole, penalty)
+        sizes = np.diff(starts, append=len(scores))
+        scores *= np.minimum(left[0], whole[0] - left[0]) >= self.min_leaf.repeat(sizes)
+        ties = np.flatnonzero(scores >= (np.maximum.reduceat(scores, starts) / _TIED).repeat(sizes))
+        best = ties[np.searchsorted(ties, starts)]
+        splits, score, unsplit = self.rows(best), scores[best], unsplit[best]
+        empty_bins = self.cells.take(best + 1, mode="clip") - self.cells[best] - 1
+        splits["cut"] = splits["bin"] + empty_bins // 2
+        splits["gain"] = (score - unsplit) * (score > unsplit * _TIED)
+        return splits | dict(zip(_SPLIT[-6:], [*whole[:, best], *left[:, best]]))
+
+
+def with_shared_splits(blocks: DataFrame, sample: Callable[[Block], Sample], depth: int):
+    """Give the blocks that share a model key the ``splits`` of its trees, in a pass per level."""
+    known, grown = None, blocks
+    for level in range(depth):
+        measure = partial(_histogram_rows, sample, level)
+        partials = map_blocks(grown.where("blocks > 1"), measure, _HISTOGRAMS)
+        splits = choose_splits(partials.select(*MODEL_KEY, "penalty", F.inline("cells")))
+        if known is not None:
+            splits = splits.union(known.select(*MODEL_KEY, F.inline("splits")))
+        known = splits.groupBy(*MODEL_KEY).agg(F.collect_list(F.struct(*_SPLIT)).alias("splits"))
+        known = materialize(known, "splits", LARGE_ROWS)
+        grown = with_key_columns(blocks, known)
+    return grown
+
+
+def choose_splits(histograms: DataFrame) -> DataFrame:
+    """Per node, the ``feature`` and ``cut`` that reduce the squared error most, by ``gain``.
+
+    Ties go to the first feature and bin. The cut lies midway through any empty bins after that.
+    """
+    node = [*MODEL_KEY, "tree", "node"]
+    up_to_bin = Window.partitionBy(*node, "place").orderBy("bin")
+    all_bins = up_to_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left, whole = ([F.col(side + name) for name in SUMS] for side in ("left_", ""))
+    score, unsplit = _scores(left, whole, F.col("penalty"))
+    is_allowed = F.least(left[0], whole[0] - left[0]) >= F.col("min_leaf")
+    midway = (F.col("bin") + F.lead("bin", default=0).over(up_to_bin) - 1) / 2
+    cuts = (
+        histograms.groupBy(*node, "penalty", "min_leaf", "place", "feature", "bin")
+        .agg(*[F.sum(name).alias(name) for name in SUMS])
+        .repartition(*node)
+        .withColumns({f"left_{name}": F.sum(name).over(up_to_bin) for name in SUMS})
+        .withColumns({"cut": midway.cast("int"), **{it: F.sum(it).over(all_bins) for it in SUMS}})
+        .withColumn("score", F.when(is_allowed, score).otherwise(0.0))
+        .withColumn("best", F.max("score").over(Window.partitionBy(*node)))
+    )
+    best = top_k(cuts.where(F.col("score") >= F.col("best") / _TIED), node, ["place", "bin"], 1)
+    gain = F.when(F.col("score") > unsplit * _TIED, F.col("score") - unsplit).otherwise(0.0)
+    return best.withColumn("gain", gain).select(*MODEL_KEY, *_SPLIT)
+
+
+def _scores(left, whole, penalty):
+    """The squares that a node explains with and without a cut, from SUMS as arrays or columns."""
+    (_, left_weight, left_total), (_, weight, total) = left, whole
+    # A side may be empty, or weigh less than the rounding error of the other.
+    floor, right_total = penalty + weight * 1e-15 + 1e-300, total - left_total
+    on_left = left_total * left_total / (left_weight + floor)
+    on_right = right_total * right_total / (weight - left_weight + floor)
+    return on_left + on_right, total * total / (weight + floor)
+
+
+def _compact(cells: np.ndarray, openers: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells and the openers in order, and where each of ``cells`` is among them."""
+    is_used, places = np.zeros(openers.size * span, bool), np.empty(openers.size * span, int)
+    is_used[cells.ravel()] = is_used[openers] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    return used, places.take(cells.ravel())
+
+
+def _histogram_rows(sample: Callable[[Block], Sample], level: int, block: Block):
+    trees = Trees(block, sample(block))
+    for histograms in trees.histograms(level):
+        yield {"penalty": trees.sample.penalty, "cells": histograms.rows(histograms.sums[0] > 0)}

@@ -5,8 +5,10 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rentlens.models.examples import MODEL_KEY
 from rentlens.operators.joins import cogroup_in_batches
 from rentlens.schemas import Columns, ddl
 from rentlens.shipping import as_matrix
@@ -23,9 +25,33 @@ TREE: Columns = {
     "gain": "array<double>",
 }
 
+_LEAF = {"feature": 0, "threshold": np.inf, "gain": 0.0}
 _PREDICTION_ROWS = 20_000
 
 
+def assemble_trees(nodes: DataFrame) -> DataFrame:
+    """Stored trees from one row per ``node``, where node i has the children 2i and 2i + 1.
+
+    A node whose children are absent becomes a leaf.
+    """
+    fields = F.struct("node", "feature", "threshold", "value", "gain")
+    trees = nodes.groupBy(*MODEL_KEY, "tree", "weight").agg(
+        F.sort_array(F.collect_list(fields)).alias("nodes")
+    )
+    children = F.transform("numbers", lambda it: F.array_position("numbers", 2 * it) - 1)
+    trees = trees.withColumn("numbers", F.col("nodes.node")).withColumn("children", children)
+
+    def if_split(name: str, in_leaf: float) -> Column:
+        return F.zip_with(
+            "children", "nodes", lambda child, it: F.when(child > 0, it[name]).otherwise(in_leaf)
+        )
+
+    left = F.transform("children", lambda child, at: F.greatest(child, at).cast("int"))
+    columns = {name: if_split(name, in_leaf) for name, in_leaf in _LEAF.items()}
+    columns |= {"left": left, "value": F.col("nodes.value")}
+    return trees.withColumns(columns).select(*MODEL_KEY, *TREE)
+
+
 def weighted_sum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Adds strictly in tree order, so a prediction does not depend on the rows around it."""
     return np.cumsum(values * weights[:, None], axis=0)[-1]

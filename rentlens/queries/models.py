@@ -16,6 +16,7 @@ from rentlens.models import (
     polynomial,
     svr,
 )
+from rentlens.models.ensembles import score_ensemble
 from rentlens.models.evaluation import residuals
 from rentlens.models.examples import Examples, to_examples
 from rentlens.queries import raw
@@ -153,13 +154,13 @@ def adaboost_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation score of each of the 50 gradient boosting candidates."""
     examples = to_examples(model_inputs(spark, data_dir))
-    return boosting.tune_boosted_trees(examples).candidates.drop("target")
+    return score_ensemble(examples, boosting.Boosting, boosting.BOOSTING_GRID).drop("target")
 
 
 def random_forest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation score of each of the 81 random forest candidates."""
     examples = to_examples(model_inputs(spark, data_dir))
-    return forest.tune_random_forest(examples).candidates.drop("target")
+    return score_ensemble(examples, forest.Forest, forest.FOREST_GRID).drop("target")
 
 
 def decision_tree_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def decision_tree_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaboost_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation score of each of the six adaptive boosting candidates."""
     examples = comparison.selection_examples(comparison.encode_inputs(raw.curated(spark, data_dir)))
-    return adaboost.tune_adaboost(examples).candidates.drop("target")
+    return score_ensemble(examples, adaboost.AdaBoost, adaboost.ADABOOST_GRID).drop("target")
 
 
 def select_features_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,5 +200,10 @@ def model_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.model_selection_study(selection)
 
 
+def study_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted test revenue under four of the study's twenty-feature models."""
+    return comparison.study_residuals(comparison.select_features(raw.curated(spark, data_dir)))
+
+
 def _scaled(spark: SparkSession, data_dir: str) -> Examples:
     return to_examples(standardize(model_inputs(spark, data_dir)))

@@ -70,9 +70,16 @@ def lasso(x: np.ndarray, y: np.ndarray, alpha: float) -> Callable:
     return predict
 
 
-def svr_lower_bound(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float) -> float:
-    """The dual optimum, by sequential minimal optimisation. No fit can have a lower objective."""
-    duals, gradient = np.zeros(len(y)), y.astype(float)
+def svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, gamma: float | None) -> Callable:
+    """Sequential minimal optimisation, with a linear kernel if there is no ``gamma``.
+
+    The function also has the dual optimum as ``objective``. No fit can have a lower one.
+    """
+
+    def similarities(new):
+        return np.exp(-gamma * ((new[:, None] - x) ** 2).sum(axis=2)) if gamma else new @ x.T
+
+    kernel, duals, gradient = similarities(x), np.zeros(len(y)), y.astype(float)
     for _ in range(200_000):
         up = np.where(
             duals < c - 1e-15, gradient - np.where(duals >= 0, epsilon, -epsilon), -np.inf
@@ -88,21 +95,28 @@ def svr_lower_bound(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float)
         step = min((up[i] - down[j]) / curvature, *room)
         duals[[i, j]] += step, -step
         gradient -= step * (kernel[i] - kernel[j])
-    return duals @ y - epsilon * abs(duals).sum() - duals @ kernel @ duals / 2
+
+    def predict(new):
+        return similarities(new) @ duals + (up[i] + down[j]) / 2
+
+    predict.objective = duals @ y - epsilon * abs(duals).sum() - duals @ kernel @ duals / 2
+    return predict
 
 
-def tree(x, y, max_depth, min_split=2, min_leaf=1, penalty=0) -> np.ndarray:
-    """The fitted values of a regression tree that tries every split."""
+def tree(x, y, max_depth, min_split=2, min_leaf=1, penalty=0, weights=None) -> np.ndarray:
+    """The fitted values of a regression tree that tries every split. The limits count rows."""
+    weights = np.ones(len(y)) if weights is None else weights
 
-    def score(part):
-        return part.sum() ** 2 / (len(part) + penalty)
+    def score(side):
+        return (weights * y)[side].sum() ** 2 / (weights[side].sum() + penalty)
 
-    fitted = np.full(len(y), y.sum() / (len(y) + penalty))
+    fitted = np.full(len(y), weights @ y / (weights.sum() + penalty))
     sides = [column <= value for column in x.T for value in np.unique(column)]
     sides = [left for left in sides if min_leaf <= left.sum() <= len(y) - min_leaf]
     if max_depth > 0 and len(y) >= min_split and sides:
-        left = max(sides, key=lambda side: score(y[side]) + score(y[~side]))
-        if score(y[left]) + score(y[~left]) > score(y):
+        left = max(sides, key=lambda side: score(side) + score(~side))
+        if score(left) + score(~left) > score(...):
+            limits = (max_depth - 1, min_split, min_leaf, penalty)
             for side in (left, ~left):
-                fitted[side] = tree(x[side], y[side], max_depth - 1, min_split, min_leaf, penalty)
+                fitted[side] = tree(x[side], y[side], *limits, weights[side])
     return fitted

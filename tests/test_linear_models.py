@@ -131,7 +131,7 @@ def test_lasso_path_closes_the_duality_gap_on_degenerate_designs(seed, size, lab
         assert primal - dual <= 1e-6 * y.var() + 1e-6 * label_scale
 
 
-def test_polynomial_lasso_in_one_task_and_in_shards(spark, cramped):
+def test_polynomial_lasso_in_one_block_and_in_several(spark, cramped):
     rows = learnable_rows({"large": 240, "small": 60}, width=3)
     whole, sharded = (
         score_polynomials(as_examples(session, rows), "lasso", [2], [0.3]).toArrow()
@@ -148,9 +148,8 @@ def test_polynomial_lasso_in_one_task_and_in_shards(spark, cramped):
 def svr_minimum(rows, is_linear, c, epsilon):
     train = rows[rows.fold >= 0]
     x = np.stack(train.x)
-    distances = ((x[:, None] - x) ** 2).sum(axis=2)
-    kernel = x @ x.T if is_linear else np.exp(-distances / max((np.ptp(x, axis=0) > 0).sum(), 1))
-    return plain_models.svr_lower_bound(kernel, train.y.to_numpy(), c, epsilon)
+    gamma = None if is_linear else 1 / max((np.ptp(x, axis=0) > 0).sum(), 1)
+    return plain_models.svr(x, train.y.to_numpy(), c, epsilon, gamma).objective
 
 
 @pytest.mark.parametrize("name", ["linear_svr_search", "rbf_svr_search"])
@@ -169,7 +168,27 @@ def test_gaussian_kernel_is_approximated_well_beyond_its_landmarks(spark):
     assert 1 <= row.objective / svr_minimum(rows, False, 3.0, 3.0) <= 1.05
 
 
-def test_svr_in_one_task_and_in_shards(spark, cramped):
+@pytest.mark.parametrize(
+    ("search", "gamma"), [(svr.linear_svr_search, None), (svr.rbf_svr_search, 1 / 4)]
+)
+def test_svr_scores_are_those_of_exact_fits(spark, search, gamma):
+    rows = learnable_rows({"city": 300})
+    for row in search(as_examples(spark, rows), values=[0.75, 3.0]).collect():
+        fit = partial(plain_models.svr, c=row.c, epsilon=row.epsilon, gamma=gamma)
+        expected = plain_models.scores(rows, fit)
+        assert [row.cv_r2, row.test_r2] == close([expected["cv_r2"], expected["test_r2"]], 0.01)
+        assert row.gap <= svr.TOLERANCE
+
+
+def test_an_svr_fit_that_runs_out_of_steps_says_so(spark):
+    rows = learnable_rows({"city": 90})
+    with pytest.warns(svr.ConvergenceWarning):
+        (row,) = svr.linear_svr_search(as_examples(spark, rows), [3.0], max_steps=3).collect()
+    assert row.gap > svr.TOLERANCE
+    assert row.objective * (1 - row.gap) <= svr_minimum(rows, True, 3.0, 3.0) < row.objective
+
+
+def test_svr_in_one_block_and_in_several(spark, cramped):
     rows = learnable_rows({"large": 110})
     whole, sharded = (
         svr.rbf_svr_search(as_examples(session, rows), values=[1.5]) for session in (spark, cramped)

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -15,17 +16,31 @@ CHOSEN_ROWS = {
     "linear_svr": "is_best",
     "poly_ridge": "best_by_r2",
     "knn": "k == 3",
+    "poly_lasso": "is_best and metric == 'r2'",
+}
+PREDICTIONS = {
+    "linear": "linear_regression_residuals",
+    "boosted_trees": "boosted_trees_predictions",
+    "random_forest": "random_forest_predictions",
 }
 
 pytestmark = pytest.mark.odd_results(
     "model_leaderboard",
     "model_selection_study",
+    "study_residuals",
     "selected_feature_correlations",
+    "linear_regression_residuals",
     *[f"{model}_search" for model in CHOSEN_ROWS],
     *[f"{model}_{table}" for model in CANDIDATE_COUNTS for table in ("candidates", "predictions")],
 )
 
 
+def r2(predictions: pd.DataFrame) -> dict:
+    variance = predictions.groupby("city").actual.var(ddof=0)
+    squared = (predictions.residual**2).groupby(predictions.city).mean()
+    return pytest.approx((1 - squared / variance.where(variance >= 1e-18)).to_dict(), nan_ok=True)
+
+
 def test_leaderboard_agrees_with_the_single_searches(odd_results):
     board = as_frame(odd_results["model_leaderboard"])
     for _, rows in board.groupby("city"):
@@ -34,7 +49,11 @@ def test_leaderboard_agrees_with_the_single_searches(odd_results):
     scores = board.set_index(["model", "city"]).test_r2.sort_index()
     for model, condition in CHOSEN_ROWS.items():
         chosen = as_frame(odd_results[f"{model}_search"]).query(condition)
+        chosen = chosen.rename(columns={"test_score": "test_r2"})
         pd.testing.assert_series_equal(scores[model], chosen.set_index("city").test_r2.sort_index())
+    for model, name in PREDICTIONS.items():
+        assert scores[model].to_dict() == r2(as_frame(odd_results[name]))
+    assert set(board.model) == {*CHOSEN_ROWS, *PREDICTIONS}
 
 
 def test_study_compares_nine_models_on_twenty_features(odd_results, odd_dir):
@@ -47,6 +66,33 @@ def test_study_compares_nine_models_on_twenty_features(odd_results, odd_dir):
         assert len(set(features) - {"revenue", "booking_rate"}) == 20
 
 
+def test_study_residuals_reproduce_its_scores(odd_results):
+    study = as_frame(odd_results["model_selection_study"]).set_index(["model", "city"])
+    for model, rows in as_frame(odd_results["study_residuals"]).groupby("model"):
+        assert rows.notna().all(axis=None) and not rows.duplicated(["city", "id"]).any()
+        own, cities = study.loc[model.removesuffix("_tuned")], rows.groupby("city")
+        assert cities.size().to_dict() == own.n_test.to_dict()
+        assert cities.features.first().map(list).to_dict() == own.features.map(json.loads).to_dict()
+        if model != "knn_tuned":
+            assert own.test_r2.to_dict() == r2(rows)
+            assert own.parameters.to_dict() == cities.parameters.first().to_dict()
+
+
+def test_study_neighbours_are_nearest_in_the_selected_features(odd_results, odd_dir):
+    residuals = as_frame(odd_results["study_residuals"]).query("model == 'knn_tuned'")
+    city = residuals.query("city > 'a' and city != 'uniform'").city.mode()[0]
+    inputs = as_frame(run_sql(odd_dir, "model_inputs"))
+    train = inputs[(inputs.city == city) & (inputs.split == "train")].sort_values("id")
+    cells = as_frame(run_sql(odd_dir, "export_feature_matrix"))
+    matrix = cells[cells.city == city].pivot(index="id", columns="feature", values="value")
+    scaled = matrix / matrix.loc[train.id].std(ddof=0).where(lambda it: it >= 1e-9, 1)
+    for row in residuals[residuals.city == city].itertuples():
+        x = scaled[row.features]
+        order = np.argsort(((x.loc[train.id] - x.loc[row.id]) ** 2).sum(axis=1).to_numpy())
+        nearest = train.revenue.to_numpy()[order[: json.loads(row.parameters)["k"]]]
+        assert row.predicted == pytest.approx(nearest.mean())
+
+
 def test_selected_features_are_correlated_under_their_own_names(odd_results, odd_dir):
     cells = as_frame(run_sql(odd_dir, "export_feature_matrix"))
     study = as_frame(odd_results["model_selection_study"]).groupby("city").features.first()

@@ -1,4 +1,4 @@
-"""The tree models against exhaustive trees, across shards, and on held-out listings."""
+"""The tree models against exhaustive trees, across blocks, and on held-out listings."""
 
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentlens.models import decision_tree, ensembles
 from rentlens.models.adaboost import tune_adaboost
 from rentlens.models.boosting import LEAF_PENALTY, tune_boosted_trees
-from rentlens.models.forest import tune_random_forest
+from rentlens.models.forest import Forest, bootstrap_draws, tune_random_forest
 from rentlens.models.stored_trees import apply_trees, weighted_mean, weighted_median, weighted_sum
 from rentlens.session import side_by_side
 from tests import plain_models
@@ -18,6 +18,7 @@ from tests.compare import as_frame, as_tuples, assert_same_rows
 from tests.market import as_examples, frame, learnable_rows
 
 CANDIDATE = "city string, target string, max_depth int, min_split int, min_leaf int, cv_r2 double"
+EVERY_VALUE = 1024
 SMALL_SEARCHES = {
     "boosting": (
         tune_boosted_trees, {"max_depth": (1, 3), "n_trees": (1, 2), "learning_rate": (0.3, 0.7)}
@@ -50,6 +51,11 @@ def tune_all(examples, narrow=lambda name, values: values) -> dict:
     return side_by_side(examples.rows.sparkSession, searches)
 
 
+def nodes_of(trees):
+    nodes = F.posexplode(F.arrays_zip("feature", "threshold", "left", "value", "gain"))
+    return trees.select("city", "tree", "weight", nodes).select("*", "col.*").drop("col")
+
+
 def r2_by_city(predictions: pd.DataFrame) -> pd.Series:
     squared = ((predictions.actual - predictions.predicted) ** 2).groupby(predictions.city).mean()
     return 1 - squared / predictions.groupby("city").actual.var(ddof=0)
@@ -79,21 +85,53 @@ def test_importances_favour_price_and_availability(sample_results):
 
 
 def test_boosting_matches_exhaustive_trees(spark):
-    """Features with 30 values have their cuts dealt into two sets, which trees use in turn."""
-    rows = learnable_rows({"city": 36})
+    rows = learnable_rows({"city": 150})
     examples = as_examples(spark, rows)
-    tuned = tune_boosted_trees(examples, {"max_depth": [2], "n_trees": [8], "learning_rate": [0.5]})
+    grid = {"max_depth": [3], "n_trees": [8], "learning_rate": [0.5]}
+    tuned = tune_boosted_trees(examples, grid, bins=EVERY_VALUE)
     predicted = ensembles.predict_examples(examples.train, tuned, "revenue", weighted_sum)
     train = rows[rows.fold >= 0].sort_values("id")
     x, y = np.stack(train.x), train.y.to_numpy()
     expected = np.full(len(y), y.mean())
-    ranks = pd.DataFrame(x).rank(method="dense").to_numpy()
-    for number in range(1, 9):
-        bins = np.where(ranks.max(axis=0) > 16, (ranks - number % 2) // 2, ranks)
-        expected += 0.5 * plain_models.tree(bins, y - expected, 2, penalty=LEAF_PENALTY)
+    for _ in range(8):
+        expected += 0.5 * plain_models.tree(x, y - expected, 3, penalty=LEAF_PENALTY)
     assert as_frame(predicted).sort_values("id").predicted.tolist() == pytest.approx(expected)
 
 
+def test_forest_trees_match_exhaustive_ones_and_their_limits_count_listings(spark):
+    examples = as_examples(spark, learnable_rows({"city": 360}))
+    grid = {"max_features": [4], "max_depth": [7], "min_split": [10], "min_leaf": [3]}
+    trees = as_frame(tune_random_forest(examples, grid, bins=EVERY_VALUE).trees)
+    each_tree = examples.train.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(99))))
+    draws = as_frame(each_tree.withColumn("draws", bootstrap_draws(F.col("id"), F.col("tree"))))
+    assert len(trees) == 100 and draws.draws.agg(["mean", "var"]).between(0.95, 1.05).all()
+    for tree in trees.itertuples():
+        drawn = draws[(draws.tree == tree.tree) & (draws.draws > 0)]
+        x, nodes = np.stack(drawn.x), np.zeros(len(drawn), int)
+        for _ in range(8):
+            reached, listings = np.unique(nodes, return_counts=True)
+            assert (listings >= np.where(tree.left[reached] == reached, 3, 10)).all()
+            values = x[np.arange(len(x)), tree.feature[nodes]]
+            nodes = tree.left[nodes] + (values > tree.threshold[nodes])
+        if tree.tree % 33 == 0:
+            y, weights = drawn.y.to_numpy(), drawn.draws.to_numpy()
+            assert tree.value[nodes] == pytest.approx(plain_models.tree(x, y, 7, 10, 3, 0, weights))
+
+
+def test_a_pruned_forest_is_the_one_grown_to_its_limits(spark):
+    examples = as_examples(spark, learnable_rows({"city": 120}))
+    strict = {"max_features": [2], "max_depth": [3], "min_split": [30], "min_leaf": [1]}
+
+    class Pruned(Forest):
+        def nodes_of_choice(self, nodes):
+            limits = {name: F.lit(strict[name][0]) for name in self.nested}
+            return super().nodes_of_choice(nodes.withColumns(limits))
+
+    loose = strict | {"max_depth": [6], "min_split": [2]}
+    pruned = ensembles.tune_ensemble(examples, Pruned, loose)
+    assert_same_rows(nodes_of(pruned.trees), nodes_of(tune_random_forest(examples, strict).trees))
+
+
 def test_adaboost_weighs_its_trees_by_their_linear_loss(spark):
     rows = learnable_rows({"city": 36})
     examples = as_examples(spark, rows)
@@ -104,11 +142,11 @@ def test_adaboost_weighs_its_trees_by_their_linear_loss(spark):
         apply_trees(examples.train, single_trees, outputs)
     ).sort_values("id")
     train = rows[rows.fold >= 0].sort_values("id")
-    first = plain_models.tree(np.stack(train.x), train.y.to_numpy(), max_depth=3)
-    assert fitted.tree_0.tolist() == pytest.approx(first)
 
     weights, says = np.ones(len(fitted)), []
     for name in outputs.values():
+        exhaustive = plain_models.tree(np.stack(train.x), train.y.to_numpy(), 3, weights=weights)
+        assert fitted[name].tolist() == pytest.approx(exhaustive)
         errors = (fitted[name] - fitted.y).abs()
         loss = np.average(errors / errors.max(), weights=weights)
         says.append(0.6 * np.log((1 - loss) / loss))
@@ -127,13 +165,16 @@ def test_cv_score_is_that_of_final_fits_on_the_other_folds(spark):
         assert len(on_folds) == 5 and cv_r2 == pytest.approx(on_folds.mean()), model
 
 
-def test_a_sharded_city_gets_the_very_same_trees(spark, cramped):
-    rows = learnable_rows({"large": 140, "larger": 160, "small": 30})
-    whole = tune_all(as_examples(spark, rows))
-    sharded = tune_all(as_examples(cramped, rows[::-1].reset_index(drop=True)))
+def test_a_city_gets_the_same_trees_however_it_is_split_into_blocks(spark, cramped):
+    rows = learnable_rows({"large": 140, "larger": 1300, "small": 30})
+    searches = {
+        "whole": partial(tune_all, as_examples(spark, rows)),
+        "split": partial(tune_all, as_examples(cramped, rows[::-1].reset_index(drop=True))),
+    }
+    whole, split = side_by_side(spark, searches).values()
     for model in SMALL_SEARCHES:
-        assert_same_rows(sharded[model].candidates, whole[model].candidates)
-        assert as_tuples(sharded[model].trees) == as_tuples(whole[model].trees), model
+        assert_same_rows(split[model].candidates, whole[model].candidates)
+        assert_same_rows(nodes_of(split[model].trees), nodes_of(whole[model].trees))
 
 
 def test_a_candidate_scores_the_same_alone_and_whatever_the_test_labels(spark):
@@ -164,9 +205,11 @@ def test_decision_tree_matches_the_exhaustive_tree(spark):
         assert actual.tolist() == pytest.approx(expected)
 
 
-def test_large_nodes_are_split_by_spark_even_among_many_copies(spark, cramped):
-    rows = learnable_rows({"large": 260})
-    rows["x"] = [np.sign(x[:2]) if i % 2 else np.full(2, 9.0) for i, x in enumerate(rows.x)]
+def test_large_nodes_get_the_same_exact_splits_even_among_many_copies(spark):
+    rows = learnable_rows({"varied": 1300, "copies": 1300})
+    rows["x"] = [np.full(4, 9.0) if i > 1700 else x for i, x in enumerate(rows.x)]
+    cramped = spark.newSession()
+    cramped.conf.set("spark.rentlens.taskRows", "500")
     whole, split = (as_examples(session, rows) for session in (spark, cramped))
     candidates = decision_tree.score_decision_trees(whole).toArrow()
     assert_same_rows(decision_tree.score_decision_trees(split), candidates)
