@@ -21,10 +21,15 @@ FEATURE_BITS = 20
 MAX_EXAMPLES = 6000
 SCORES = ["expected_grade", "tail_probability", "selected"]
 
-_STEM_BYTES, _ENDING_BYTES = 5, 2
+_STEM_BYTES, _ENDING_BYTES = (4, 5), 2
+# Added to the length of every text, so that a chance word cannot decide on a very short one.
+_PADDING_WORDS = 40
 _MIN_EXAMPLES_PER_FEATURE = 3
-_SMOOTHING = 10
-_MAX_STEPS, _TOLERANCE = 200, 1e-4
+# A contrast of so many standard errors counts half, and a feature with a faint one gets no weight.
+_CHANCE_ERRORS, _MIN_CONTRAST = 4, 1
+# The odds that a rating is arbitrary. Without them, a few wrong ones would distort the whole fit.
+_MISRATED = 0.01
+_MAX_STEPS, _TOLERANCE = 300, 1e-5
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 0.02
+    docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 0.01
 ) -> QualityModel:
     """Learn from ``ratings`` (``doc_id`` and a whole-numbered ``grade``, higher being better).
 
@@ -52,7 +57,8 @@ def fit_quality_model(
     once, with its lowest grade and smallest text. If only one grade occurs, every text gets it.
     """
     known = ratings.select("doc_id", "grade").dropna().join(docs, "doc_id", "left_semi")
-    known = stored(known.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade")), "ratings")
+    lowest = F.min("grade").cast("int").alias("grade")
+    known = stored(known.groupBy("doc_id").agg(lowest), "ratings")
     # The sample has at most ``max_examples`` rows, so the documents need no shuffle to meet it.
     rated = docs.select("doc_id", text_column()).join(
         F.broadcast(hash_sample(known, max_examples, ["doc_id"])), "doc_id"
@@ -99,7 +105,7 @@ def with_quality(
 def _hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as rows, features and values: the root of each feature's share of words.
 
-    Every word counts as itself, as its stem, as its ending, and by whether it repeats the last.
+    Every word counts as itself, as two stems, as its ending, and by whether it repeats the last.
     """
     words = Words(texts)
     starts, ends = words.starts, words.ends
@@ -107,14 +113,17 @@ def _hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     stutters = (words.hashes == np.roll(words.hashes, 1)) & (np.diff(rows, prepend=-1) == 0)
     views = (
         words.hashes,
-        words.span_hashes(starts, np.minimum(starts + _STEM_BYTES, ends)) >> FEATURE_BITS,
-        words.span_hashes(np.maximum(ends - _ENDING_BYTES, starts), ends) >> 2 * FEATURE_BITS,
+        *[words.span_hashes(starts, np.minimum(starts + size, ends)) for size in _STEM_BYTES],
+        words.span_hashes(np.maximum(ends - _ENDING_BYTES, starts), ends),
         scramble(stutters + np.uint64(1)),
     )
-    cells = [rows << FEATURE_BITS | (view % 2**FEATURE_BITS).view(np.int64) for view in views]
+    # Each view takes other bits of its hash, which keeps a short word apart from its own stem.
+    features = [(view >> 8 * at) % 2**FEATURE_BITS for at, view in enumerate(views)]
+    cells = [rows << FEATURE_BITS | of_view.view(np.int64) for of_view in features]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, features = cells >> FEATURE_BITS, cells % 2**FEATURE_BITS
-    return rows, features.astype(np.int32), np.sqrt(counts / words.counts[rows], dtype=np.float32)
+    shares = counts / (words.counts[rows] + _PADDING_WORDS)
+    return rows, features.astype(np.int32), np.sqrt(shares, dtype=np.float32)
 
 
 def _fit(examples: pa.Table, penalty: float) -> QualityModel:
@@ -123,46 +132,57 @@ def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), weights)
 
-    features = pc.list_flatten(examples["features"]).to_numpy()
-    is_used = np.bincount(features, minlength=len(weights)) >= _MIN_EXAMPLES_PER_FEATURE
-    cells, width = is_used[features], is_used.sum()
-    rows = pc.list_parent_indices(examples["features"]).to_numpy()[cells]
-    columns = (np.cumsum(is_used) - 1)[features[cells]]
-    scales = _contrasts(ranks, ranks[rows], columns, width)
-    values = pc.list_flatten(examples["values"]).to_numpy()[cells] * scales[columns]
+    features, values = (pc.list_flatten(examples[it]).to_numpy() for it in ("features", "values"))
+    rows = pc.list_parent_indices(examples["features"]).to_numpy()
+    contrasts = _contrasts(ranks, rows, features, values**2)
+    is_used = contrasts >= _MIN_CONTRAST
+    cells, width, scales = is_used[features], is_used.sum(), contrasts[is_used] ** 2
+    rows, columns = rows[cells], (np.cumsum(is_used) - 1)[features[cells]]
+    values = values[cells] * scales[columns]
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         """The gaps are stored as logarithms, which keeps the thresholds in order."""
         return np.cumsum([point[width], *np.exp(point[width + 1 :])])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        slopes = point[:width]
+        """A grade's likelihood is a product of three factors, none of which can underflow."""
+        slopes, cuts = point[:width], np.array([-np.inf, *thresholds(point), np.inf])
         scores = np.bincount(rows, slopes[columns] * values, len(ranks))
-        cuts = np.array([-np.inf, *thresholds(point), np.inf])
-        reached, passed = _sigmoid(scores - cuts[ranks]), _sigmoid(scores - cuts[ranks + 1])
-        likelihoods = reached - passed + 1e-12
-        lower, upper = (tail * (1 - tail) / likelihoods for tail in (reached, passed))
+        short, over = cuts[ranks] - scores, scores - cuts[ranks + 1]
+        gaps = np.diff(cuts)[ranks] + 1e-9
+        surprise = np.logaddexp(0, short) + np.logaddexp(0, over) - np.log(-np.expm1(-gaps))
+        trust, narrow = _sigmoid(-surprise - np.log(_MISRATED)), np.exp(-gaps) / -np.expm1(-gaps)
+        lower, upper = (trust * (_sigmoid(it) + narrow) for it in (short, over))
         by_cut = np.bincount(ranks, lower)[1:] - np.bincount(ranks, upper)[:-1]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.exp(point[width + 1 :]))
         by_slope = np.bincount(columns, (upper - lower)[rows] * values, width) + penalty * slopes
-        total = penalty / 2 * np.square(slopes).sum() - np.log(likelihoods).sum()
-        return total, np.append(by_slope, by_gap)
+        losses = np.log1p(_MISRATED) - np.logaddexp(-surprise, np.log(_MISRATED))
+        return penalty / 2 * np.square(slopes).sum() + losses.sum(), np.append(by_slope, by_gap)
 
     best = _minimise(loss, np.zeros(width + len(grades) - 1))
     weights[is_used] = best[:width] * scales
     return QualityModel(grades, thresholds(best), weights)
 
 
-def _contrasts(ranks: np.ndarray, cell_ranks: np.ndarray, columns: np.ndarray, width: int):
-    """How unevenly each feature occurs across some threshold (Wang and Manning, 2012).
+def _contrasts(ranks: np.ndarray, rows: np.ndarray, features: np.ndarray, shares: np.ndarray):
+    """Each feature's largest log ratio between a grade and those above, shrunk if uncertain.
 
-    Scaled by this, a few telling words outweigh chance differences among the common ones.
+    Scaled by this, a few telling words outweigh the many common ones (Wang and Manning, 2012).
     """
-    totals, ratios = np.bincount(columns, minlength=width), []
-    for rank in range(1, ranks.max() + 1):
-        share, above = np.mean(ranks >= rank), np.bincount(columns, cell_ranks >= rank, width)
-        ratios.append((above / share + _SMOOTHING) / ((totals - above) / (1 - share) + _SMOOTHING))
-    return np.square(np.log(ratios)).max(axis=0).astype(np.float32)
+    examples = np.bincount(features, minlength=2**FEATURE_BITS)
+    common, sizes = np.flatnonzero(examples >= _MIN_EXAMPLES_PER_FEATURE), np.bincount(ranks)
+    masses = np.zeros((len(sizes), len(common)))
+    for rank, mass in enumerate(masses):
+        own = (ranks == rank)[rows]
+        mass += np.bincount(features[own], shares[own], len(examples))[common]
+    counts, contrasts = masses * examples[common] / masses.sum(axis=0), np.zeros(len(examples))
+    for rank, below in enumerate(counts[:-1]):
+        above, share = counts[rank + 1 :].sum(axis=0), 1 - sizes[rank] / sizes[rank:].sum()
+        ratio = abs(np.log((above / share + 1) / (below / (1 - share) + 1)))
+        surplus = (above - (below + above) * share) ** 2
+        chance = _CHANCE_ERRORS**2 * (below + above + 1) * share * (1 - share)
+        contrasts[common] = np.maximum(contrasts[common], ratio * surplus / (surplus + chance))
+    return contrasts
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray):
@@ -181,7 +201,7 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
         for moved, change in history:
             step = step + moved * (factors.pop() - change @ step / (moved @ change))
 
-        while (trial := loss(point + step))[0] > value + 1e-4 * (gradient @ step):
+        while not (trial := loss(point + step))[0] <= value + 1e-4 * (gradient @ step):
             step = step / 2
         if step @ (trial[1] - gradient) > 0:
             history.append((step, trial[1] - gradient))

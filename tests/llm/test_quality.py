@@ -34,6 +34,18 @@ def test_expected_grades_follow_held_out_ratings(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_few_wrong_ratings_do_not_distort_the_fit(spark):
+    chance = random.Random(7)
+    plain, grades = random_words(chance, 2000), [0, 1, 2, 2] * 250
+    markers = {0: ["###"] * 30, 1: ["rude"] * 3, 2: []}
+    texts = [" ".join(chance.sample(plain, 80) + markers[grade]) for grade in grades]
+    rated = [(at, 0 if at % 100 == 3 else grade) for at, grade in enumerate(grades[:800])]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, frame(spark, RATINGS, rated))
+    scored = as_frame(with_quality(docs.where("doc_id >= 800"), model, 2)).sort_values("doc_id")
+    assert scored.expected_grade.tolist() == pytest.approx(grades[800:], abs=0.05)
+
+
 def test_clean_sample_documents_stay_and_junk_and_toxic_ones_go(spark, sample_dir):
     folder = str(sample_dir / "sf0.1")
     docs, ratings = tables.documents(spark, folder), tables.ratings(spark, folder)
@@ -41,7 +53,7 @@ def test_clean_sample_documents_stay_and_junk_and_toxic_ones_go(spark, sample_di
     model = fit_quality_model(docs, ratings.where(~held_out))
     scored = with_quality(docs.join(ratings.where(held_out), "doc_id"), model, tables.CLEAN)
     kept = as_frame(scored.drop("text")).groupby("grade").selected.mean()
-    assert kept[tables.CLEAN] > 0.98 and kept[tables.JUNK] < 0.05 and kept[tables.TOXIC] < 0.15
+    assert kept[tables.CLEAN] > 0.99 and kept[tables.JUNK] < 0.02 and kept[tables.TOXIC] < 0.15
 
 
 def test_every_sample_document_is_graded(spark, sample_dir):
