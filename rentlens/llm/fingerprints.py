@@ -42,7 +42,8 @@ def with_fingerprint(df: DataFrame, column: str = "text", name: str = "fingerpri
     every length get a digest, but below some fifty bytes it says little about similarity.
     """
     texts = df.withColumn(column, text_column(column))
-    return add_columns(texts, lambda chunk: {name: digests(chunk[column])}, f"{name} string", column)
+    schema = f"{name} string"
+    return add_columns(texts, lambda chunk: {name: digests(chunk[column])}, schema, column)
 
 
 def difference(left: Column | str, right: Column | str) -> Column:
@@ -53,7 +54,8 @@ def difference(left: Column | str, right: Column | str) -> Column:
     """
 
     def fields(first: int, digits: int) -> list[Column]:
-        return [F.conv(F.substring(it, first + 1, digits), 16, 10).cast("long") for it in (left, right)]
+        parts = [F.substring(digest, first + 1, digits) for digest in (left, right)]
+        return [F.conv(part, 16, 10).cast("long") for part in parts]
 
     def steps(a: Column, b: Column) -> Column:
         return F.greatest(F.abs(a - b), 12 * F.abs(a - b) - 11)

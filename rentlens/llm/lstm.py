@@ -35,7 +35,8 @@ class BiLstm:
         """Take one Adam step for each batch of features, lengths and 0/1 labels."""
         means, squares = ({name: 0.0 for name in self.weights} for _ in range(2))
         for step, batch in zip(range(1, steps + 1), batches):
-            size = rate * min(1, 2.02 - 2 * step / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            decay = min(1, 2.02 - 2 * step / steps)
+            size = rate * decay * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in self.gradients(*batch).items():
                 means[name] = 0.9 * means[name] + 0.1 * gradient
                 squares[name] = 0.99 * squares[name] + 0.01 * gradient**2

@@ -88,7 +88,8 @@ def near_duplicate_groups(docs: DataFrame, matching: NearMatching = NearMatching
     groups = _groups(docs, matching)
     kept = F.col("doc") == F.col("component")
     component = F.when(kept, F.col("doc_id")).otherwise(F.col("component"))
-    return groups.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    verdicts = (component.alias("component_id"), kept.alias("kept"))
+    return groups.select("doc_id", "n_shingles", *verdicts)
 
 
 def drop_near_duplicates(docs: DataFrame, matching: NearMatching = NearMatching()) -> DataFrame:
@@ -184,7 +185,7 @@ def _index(signatures: DataFrame, matching: NearMatching) -> DataFrame:
 
 
 def _with_bitmaps(texts: DataFrame, matching: NearMatching) -> DataFrame:
-    """Replace each text by its ``n_shingles`` and a ``bitmap`` in which each of them flips a bit."""
+    """Replace each text by its ``n_shingles`` and a ``bitmap`` in which each flips a bit."""
 
     def describe(chunk: pa.RecordBatch) -> dict:
         shingles, counts = _shingle_sets(matching, chunk["text"])

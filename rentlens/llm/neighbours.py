@@ -106,7 +106,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[dict]:
                 survives = ~(is_self | (low > _limits(high, heaps, k)[:, None]))
                 for row in np.flatnonzero(survives.any(axis=1)):
                     squares = np.square(vectors[survives[row]] - query_vectors[row])
-                    _offer(heaps[row], np.sqrt(squares.cumsum(axis=1)[:, -1]), ids[survives[row]], k)
+                    scores = np.sqrt(squares.cumsum(axis=1)[:, -1])
+                    _offer(heaps[row], scores, ids[survives[row]], k)
             found += [
                 {"query_id": query_id, "vec_id": -vec_id, "score": -score}
                 for query_id, heap in zip(query_ids, heaps)
@@ -118,7 +119,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[dict]:
 def _without_spare_copies(candidates: pa.Table, needed: int) -> pa.Table:
     """Sorted by id. Among equal vectors, only the first few ids can ever be an answer."""
     candidates, holders, rows = candidates.sort_by("vec_id"), {}, []
-    for row, (vec_id, vector) in enumerate(zip(candidates["vec_id"].to_pylist(), _matrix(candidates))):
+    vectors = zip(candidates["vec_id"].to_pylist(), _matrix(candidates))
+    for row, (vec_id, vector) in enumerate(vectors):
         ids = holders.setdefault(vector.tobytes(), set())
         if len(ids) < needed and vec_id not in ids:
             ids.add(vec_id)

@@ -151,7 +151,11 @@ class _Layout:
         return f'<{tag} class="{name}">{inner}</{tag}>' if self.chance(0.35) else inner
 
     def links(self, count: int) -> str:
-        styles = [("<ul>{}</ul>", "<li><a>{}</a>"), ("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a></p>")]
+        styles = [
+            ("<ul>{}</ul>", "<li><a>{}</a>"),
+            ("{}", "<a>{}</a> | "),
+            ("{}", "<p><a>{}</a></p>"),
+        ]
         whole, each = self.rng.choice(styles)
         return whole.format("".join(each.format(self.label()) for _ in range(count)))
 

@@ -67,14 +67,16 @@ WITH words AS (
     ) AS passage
     FROM placed
 ), judged AS (
-    SELECT doc_id, place, word, place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS recurs
+    SELECT doc_id, place, word,
+           place + 34 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS recurs
     FROM windows
 ), covered AS (
     SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """

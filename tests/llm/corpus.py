@@ -33,7 +33,8 @@ def without_clashes(df: DataFrame) -> DataFrame:
 
 
 def random_words(chance: random.Random, count: int) -> list[str]:
-    return ["".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 9))) for _ in range(count)]
+    letters = "abcdefghijklmnoé"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(count)]
 
 
 def prose(chance: random.Random, count: int) -> str:

@@ -24,7 +24,8 @@ def test_words_are_split_like_the_pattern_and_hashed_by_content(texts):
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     assert words.strings().to_pylist() == expected
     assert len({*zip(expected, words.hashes)}) == len({*expected}) == len({*words.hashes})
-    pairs, hashes = [*zip(expected, expected[1:])], words.phrase_hashes(np.arange(len(expected) - 1), 2)
+    pairs = [*zip(expected, expected[1:])]
+    hashes = words.phrase_hashes(np.arange(len(expected) - 1), 2)
     assert len({*zip(pairs, hashes)}) == len({*pairs}) == len({*hashes})
 
 

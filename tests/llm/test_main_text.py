@@ -16,7 +16,7 @@ from tests.market import frame
 
 TITLE = "The harbour reopens after the storm"
 STORY = [
-    "Boats returned to the harbour on Monday, three weeks after the storm closed it to all traffic.",
+    "Boats returned to the harbour on Monday, three weeks after the storm closed it to traffic.",
     "Repairs to the outer wall took longer than planned, because divers found a second breach.",
     "It held.",
     "The council will publish the full cost in spring, along with its plan for a higher wall.",
@@ -33,7 +33,8 @@ LAYOUTS = {
     ),
     "names": (
         f'<div class="cookie-banner">We use cookies. <a>Accept</a></div><ul id="menu">{LINKS}</ul>'
-        f'<div class="post-content"><h1>{TITLE}</h1>{PARAGRAPHS}<div class="ad">Buy boots</div></div>'
+        f'<div class="post-content"><h1>{TITLE}</h1>{PARAGRAPHS}'
+        '<div class="ad">Buy boots</div></div>'
         f'<div class="comments"><div class="comment"><p>{REMARK}</p></div></div>'
         f'<div class="sidebar"><h3>Popular</h3><ul>{LINKS}</ul></div><div id="footer">Imprint</div>'
     ),

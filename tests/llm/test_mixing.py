@@ -21,7 +21,7 @@ def plain_targets(rows: list[tuple]) -> dict:
     weights, targets = {source: 1 + at % 3 for at, source in enumerate(order)}, {}
     while True:
         left = sizes.total() - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         above = [source for source in shares if shares[source] > 3 * sizes[source]]
         if not above:
             return targets | shares
@@ -39,7 +39,8 @@ def test_excess_is_reshared_until_no_target_is_above_its_limit(cramped):
     rows = [(at, "word " * size, source) for at, (source, size) in enumerate(sizes.items())]
     rows += [(None, text, "odd") for text in ODD_TEXTS] + [(20, None, "wordless"), rows[2]]
     found = {row.source: row for row in rates_of(frame(cramped, SCHEMA, rows)).collect()}
-    assert {source: row.target for source, row in found.items()} == pytest.approx(plain_targets(rows))
+    targets = {source: row.target for source, row in found.items()}
+    assert targets == pytest.approx(plain_targets(rows))
     assert found["wordless"].rate == 0 and max(row.rate for row in found.values()) == 3
 
 
@@ -56,7 +57,8 @@ def test_copies_are_the_whole_rate_and_one_seeded_draw(request, session):
         counts = [copies[key] for key, _, own in rows if own == source]
         assert set(counts) == {rate // 1, -(-rate // 1)}
         assert sum(counts) / len(counts) == pytest.approx(rate, abs=0.03)
-    assert all(1 <= copy <= copies[key] for key, _, _, copy in mixed) and len({*mixed}) == len(mixed)
+    assert all(1 <= copy <= copies[key] for key, _, _, copy in mixed)
+    assert len({*mixed}) == len(mixed)
     assert as_tuples(without_clashes(mixing.mix_sources(docs.repartition(5), table))) == mixed
     assert as_tuples(without_clashes(mixing.mix_sources(docs, table, seed=1))) != mixed
 
@@ -70,7 +72,8 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 
 def test_the_sample_sources_come_near_their_targets(spark, sample_dir):
     folder = sample_dir / "sf0.1"
-    rows = as_tuples(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text", "source"]))
+    columns = ["doc_id", "text", "source"]
+    rows = as_tuples(pq.read_table(folder / "documents.parquet", columns=columns))
     mixture = as_frame(queries.source_mixture(spark, str(folder))).sort_values("doc_id")
     assert mixture["size"].tolist() == [len(words_of(text)) for _, text, _ in rows]
     assert (mixture.taken <= 3 * mixture["size"]).all()

@@ -18,9 +18,10 @@ PLANTED = 10**6
 def corpus_dir(sample_dir, tmp_path_factory):
     """The sample, with odd rows, clashing columns, and copies of its longest clean document."""
     folder = tmp_path_factory.mktemp("corpus")
-    docs, labels = (pq.read_table(sample_dir / f"sf0.01/{it}.parquet") for it in ("documents", "labels"))
+    docs = pq.read_table(sample_dir / "sf0.01" / "documents.parquet")
+    labels = pq.read_table(sample_dir / "sf0.01" / "labels.parquet")
     clean = {it["doc_id"] for it in labels.to_pylist() if (it["quality"], it["toxic"]) == (1, 0)}
-    rows = sorted((it for it in docs.to_pylist() if it["doc_id"] in clean), key=lambda it: it["n_chars"])
+    rows = [it for it in docs.sort_by("n_chars").to_pylist() if it["doc_id"] in clean]
     original, repeated = rows[-1], rows[-2]
     # On one line, the copy gets past line dedup and is left to the next stage.
     texts = [original["text"], original["text"].replace("\n", " "), *ODD_TEXTS]
@@ -39,7 +40,11 @@ def results(spark, corpus_dir) -> list[pa.Table]:
     given = []
 
     def watched(stage):
-        return lambda session, docs, folder: given.append(docs.toArrow()) or stage(session, docs, folder)
+        def run(session, docs, folder):
+            given.append(docs.toArrow())
+            return stage(session, docs, folder)
+
+        return run
 
     with pytest.MonkeyPatch.context() as patch:
         stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
@@ -54,7 +59,8 @@ def ids(table: pa.Table) -> Counter:
 
 def test_each_stage_works_on_what_the_one_before_kept(results):
     assert [table.column_names for table in results[1:-1]] == [DOCUMENT_COLUMNS] * 4
-    assert all(ids(after).keys() < ids(before).keys() for before, after in zip(results, results[1:5]))
+    for before, after in zip(results, results[1:5]):
+        assert ids(after).keys() < ids(before).keys()
 
 
 def test_junk_toxic_and_blank_documents_go(results, corpus_dir):
