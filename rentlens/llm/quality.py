@@ -72,7 +72,10 @@ def fit_quality_model(
         return {"doc_id": chunk["doc_id"], "grade": chunk["grade"], **lists}
 
     schema = "doc_id long, grade int, features array<int>, values array<float>"
-    return _fit(map_chunks(rated, describe, schema, "text").toArrow().sort_by("doc_id"), penalty)
+    model = _fit(map_chunks(rated, describe, schema, "text").toArrow().sort_by("doc_id"), penalty)
+    # Arrow would otherwise hold on to the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_quality(
