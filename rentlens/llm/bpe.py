@@ -10,7 +10,7 @@ import base64
 import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -30,6 +30,7 @@ from rentlens.llm.work import add_columns, text_column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
 
+_ENCODED = "n_tokens long, token_ids binary"
 _REMEMBERED_PIECES, _REMEMBERED_CHARS, _REMEMBERED_PAIRS = 400_000, 32, 200_000
 
 
@@ -62,37 +63,37 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     text has no tokens. Repeated rows stay. Other columns pass through, nulls included, unless
     they have one of the two names.
     """
-
-    def encode_chunk(chunk: pa.RecordBatch) -> dict:
-        packed = [_encoder(vocabulary).encode(text or "") for text in chunk["text"].to_pylist()]
-        return {"n_tokens": [len(ids) // ID_BYTES for ids in packed], "token_ids": packed}
-
     texts = docs.withColumn("text", text_column())
-    return add_columns(texts, encode_chunk, "n_tokens long, token_ids binary", "text", "text")
+    return add_columns(texts, partial(_encode_chunk, vocabulary), _ENCODED, "text", "text")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``token_ids`` by the ``decoded`` bytes: none for null, and null if an id is unknown or
-    cut off."""
+    """Replace ``token_ids`` by the ``decoded`` bytes: none for null, and null if an id is unknown
+    or cut off."""
 
     def decode_chunk(chunk: pa.RecordBatch) -> dict:
-        packed, tokens = chunk["token_ids"].fill_null(b"").to_pylist(), _tokens(vocabulary)
-        # An id that is cut off is filled up to one that no vocabulary has.
-        packed = [of_text + b"\xff" * (-len(of_text) % ID_BYTES) for of_text in packed]
-        ids = np.frombuffer(b"".join(packed), "<u4")
-        parts = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
-        counts = np.array([len(of_text) // ID_BYTES for of_text in packed])
-        return {"decoded": pc.binary_join(as_lists(parts, counts), b"")}
+        return {"decoded": _decoded(vocabulary, chunk["token_ids"].fill_null(b"").to_pylist())}
 
     return add_columns(encoded, decode_chunk, "decoded binary", "token_ids", "token_ids")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode``, followed by the bytes that the ids are ``decoded`` to, in one Python worker."""
+
+    def round_trip(chunk: pa.RecordBatch) -> dict:
+        encoded = _encode_chunk(vocabulary, chunk)
+        return {**encoded, "decoded": _decoded(vocabulary, encoded["token_ids"])}
+
+    texts = docs.withColumn("text", text_column())
+    return add_columns(texts, round_trip, f"{_ENCODED}, decoded binary", "text", "text")
+
+
 class Encoder(dict):
     """Packed ids by piece of text. Pieces are worked out on demand, and short ones remembered."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._ids = {token: rank.to_bytes(ID_BYTES, "little") for token, rank in self._ranks.items()}
+        self._ids = {it: rank.to_bytes(ID_BYTES, "little") for it, rank in self._ranks.items()}
         self._split = regex.compile(pattern).findall
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._automaton = ahocorasick.Automaton()
@@ -145,6 +146,20 @@ class Encoder(dict):
         return parts == ([left, right] if left else [right])
 
 
+def _encode_chunk(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> dict:
+    packed = list(map(_encoder(vocabulary).encode, chunk["text"].fill_null("").to_pylist()))
+    return {"n_tokens": [len(ids) // ID_BYTES for ids in packed], "token_ids": packed}
+
+
+def _decoded(vocabulary: Vocabulary, packed: list[bytes]) -> pa.Array:
+    # An id that is cut off is filled up to one that no vocabulary has.
+    packed = [of_text + b"\xff" * (-len(of_text) % ID_BYTES) for of_text in packed]
+    ids, tokens = np.frombuffer(b"".join(packed), "<u4"), _tokens(vocabulary)
+    parts = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
+    counts = np.array([len(of_text) // ID_BYTES for of_text in packed])
+    return pc.binary_join(as_lists(parts, counts), b"")
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary.ranks.value, vocabulary.pattern)

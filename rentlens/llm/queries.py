@@ -55,10 +55,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = tables.vocabulary(spark)
-    encoded = bpe.encode(tables.documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2("token_ids", 256)), vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return bpe.encode_and_decode(docs, tables.vocabulary(spark)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +72,10 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to recurring 35-word windows, and where."""
+    """How many words each document loses to recurring 35-word windows."""
     cut = remove_repeated_passages(tables.documents(spark, data_dir), window=35)
     kept = F.sha2("text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", kept, "spans")
+    return cut.select("doc_id", "n_words", "n_removed", kept)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
