@@ -58,12 +58,11 @@ def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or empty text has no tokens. Repeated rows stay.
     """
-    vocabulary = tables.vocabulary(spark)
     digest = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
-    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS, digest.alias("digest")), vocabulary)
-    decoded = bpe.decode(encoded.withColumn("ids", F.col("token_ids")), vocabulary)
-    checked = decoded.withColumn("decodes_back", F.xxhash64("decoded") == F.col("digest"))
-    return checked.drop("digest", "decoded").withColumnRenamed("ids", "token_ids")
+    digested = docs.select(*DOCUMENT_COLUMNS, digest.alias("digest"))
+    encoded = bpe.encode_and_decode(digested, tables.vocabulary(spark))
+    checked = encoded.withColumn("decodes_back", F.xxhash64("decoded") == F.col("digest"))
+    return checked.drop("digest", "decoded")
 
 
 STAGES = [
