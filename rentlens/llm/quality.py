@@ -5,7 +5,7 @@ P(grade >= g) = sigmoid(score - threshold of g).
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,7 @@ _MIN_EXAMPLES_PER_FEATURE = 3
 _CHANCE_ERRORS, _MIN_CONTRAST = 4, 1
 # The odds that a rating is arbitrary. Without them, a few wrong ones would distort the whole fit.
 _MISRATED = 0.01
+_EXAMPLES_AT_ONCE = 256
 _MAX_STEPS, _TOLERANCE = 300, 1e-5
 
 
@@ -135,13 +136,14 @@ def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), weights)
 
-    features, values = (pc.list_flatten(examples[it]).to_numpy() for it in ("features", "values"))
-    rows = pc.list_parent_indices(examples["features"]).to_numpy()
-    contrasts = _contrasts(ranks, rows, features, values**2)
+    contrasts = _contrasts(examples, ranks)
     is_used = contrasts >= _MIN_CONTRAST
-    cells, width, scales = is_used[features], is_used.sum(), contrasts[is_used] ** 2
-    rows, columns = rows[cells], (np.cumsum(is_used) - 1)[features[cells]]
-    values = values[cells] * scales[columns]
+    width, scales = is_used.sum(), contrasts[is_used] ** 2
+    used = [[part[is_used[cells[1]]] for part in cells] for cells in _cells(examples)]
+    rows, features, values = map(np.concatenate, zip(*used))
+    columns = (np.cumsum(is_used) - 1)[features]
+    values = values * scales[columns]
+    del used, features
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         """The gaps are stored as logarithms, which keeps the thresholds in order."""
@@ -167,18 +169,26 @@ def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     return QualityModel(grades, thresholds(best), weights)
 
 
-def _contrasts(ranks: np.ndarray, rows: np.ndarray, features: np.ndarray, shares: np.ndarray):
+def _cells(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The rows, features and values of a few examples at a time."""
+    for first in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        some = examples.slice(first, _EXAMPLES_AT_ONCE)
+        rows = np.arange(first, first + len(some)).repeat(pc.list_value_length(some["features"]))
+        yield rows, *[pc.list_flatten(some[name]).to_numpy() for name in ("features", "values")]
+
+
+def _contrasts(examples: pa.Table, ranks: np.ndarray) -> np.ndarray:
     """Each feature's largest log ratio between a grade and those above, shrunk if uncertain.
 
     Scaled by this, a few telling words outweigh the many common ones (Wang and Manning, 2012).
     """
-    examples = np.bincount(features, minlength=2**FEATURE_BITS)
-    common, sizes = np.flatnonzero(examples >= _MIN_EXAMPLES_PER_FEATURE), np.bincount(ranks)
-    masses = np.zeros((len(sizes), len(common)))
-    for rank, mass in enumerate(masses):
-        own = (ranks == rank)[rows]
-        mass += np.bincount(features[own], shares[own], len(examples))[common]
-    counts, contrasts = masses * examples[common] / masses.sum(axis=0), np.zeros(len(examples))
+    sizes, seen = np.bincount(ranks), np.zeros(2**FEATURE_BITS, int)
+    masses = np.zeros((len(sizes), len(seen)), np.float32)
+    for rows, features, values in _cells(examples):
+        np.add.at(seen, features, 1)
+        np.add.at(masses.ravel(), ranks[rows] * len(seen) + features, values**2)
+    common, contrasts = np.flatnonzero(seen >= _MIN_EXAMPLES_PER_FEATURE), np.zeros(len(seen))
+    counts = masses[:, common] * seen[common] / masses[:, common].sum(axis=0)
     for rank, below in enumerate(counts[:-1]):
         above, share = counts[rank + 1 :].sum(axis=0), 1 - sizes[rank] / sizes[rank:].sum()
         ratio = abs(np.log((above / share + 1) / (below / (1 - share) + 1)))
