@@ -81,15 +81,17 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     n_lines = F.when(F.octet_length(text) > 0, F.size("lines")).otherwise(0)
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     rest = F.array_join(F.transform(staying, lambda at: F.col("lines")[at]), "\n")
-    result = (
-        F.col("row")
-        .dropFields("n_lines", "n_removed")
-        .withField("text", F.when(removed.isNull(), text).otherwise(rest))
-        .withField("n_lines", n_lines.cast("long"))
-        .withField("n_removed", F.zeroifnull(F.array_size(removed)).cast("long"))
+    # Computed exactly here, or a caller's filter would split the text anew for every line.
+    cut = with_costly_columns(
+        marked.withColumn("lines", F.split(text, "\n")),
+        text=F.when(removed.isNull(), text).otherwise(rest),
+        n_lines=n_lines.cast("long"),
+        n_removed=F.zeroifnull(F.array_size(removed)).cast("long"),
     )
-    split = marked.withColumn("lines", F.split(text, "\n"))
-    return split.select(result.alias("row")).select("row.*")
+    row = F.col("row").dropFields("n_lines", "n_removed")
+    for name in ("text", "n_lines", "n_removed"):
+        row = row.withField(name, F.col(name))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
