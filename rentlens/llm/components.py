@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.work import stored, stored_steps, summary_by
 
+# Links are far fewer and smaller than the texts for which a session's partitions are sized.
+_LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it can reach over the links (``a``, ``b``).
@@ -19,8 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def merge() -> DataFrame:
         edges = stored(_downward(links.select("a", "b", F.lit(True).alias("moved"))), "edges")
+        tasks = edges.count() // _LINKS_PER_TASK + 1
         while not edges.where("moved").isEmpty():
-            edges = stored(_hook_and_jump(edges), "edges")
+            edges = stored(_hook_and_jump(edges, tasks), "edges")
         return edges.select("high", "low").toDF("id", "component")
 
     return stored_steps(links.sparkSession, merge, "components")
@@ -33,8 +37,8 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _hook_and_jump(edges: DataFrame) -> DataFrame:
-    parents = summary_by(edges, ["high"], F.min("low").alias("parent"))
+def _hook_and_jump(edges: DataFrame, tasks: int) -> DataFrame:
+    parents = summary_by(edges, ["high"], F.min("low").alias("parent")).coalesce(tasks)
     ends = edges.join(parents, "high").join(parents.toDF("low", "beyond"), "low", "left")
     is_hooked = F.col("low") == F.col("parent")
     handed = ends.select(
@@ -42,9 +46,10 @@ def _hook_and_jump(edges: DataFrame) -> DataFrame:
         F.coalesce("beyond", "low").alias("b"),
         (~is_hooked | F.col("beyond").isNotNull()).alias("moved"),
     )
-    return _downward(handed).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    merged = _downward(handed).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return merged.coalesce(tasks)
 
 
 def _downward(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"), "moved")
+    return proper.selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "moved")

@@ -132,7 +132,7 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("at", F.explode(matching.shingle_starts("chars")))
         .withColumn("hash", F.shiftrightunsigned(matching.shingle("chars", F.col("at")), 33))
         .withColumn("hash", F.col("hash").cast("int"))
-        .withColumn("slot", F.col("hash") % matching.slots)
+        .withColumn("slot", F.coalesce(F.col("hash") % matching.slots, F.lit(0)))
     )
     minima = [f"min(hash) FILTER (WHERE slot = {it}) AS slot_{it}" for it in range(matching.slots)]
     copies = "count(*) FILTER (WHERE at = 1) AS copies"
@@ -195,8 +195,11 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -
 
 
 def _fixed_width(line: str) -> Column:
-    """In UTF-32, finding the nth character takes constant time."""
-    return F.encode(line, "UTF-32")
+    """In UTF-32, finding the nth character takes constant time.
+
+    The column is declared never null, which spares the generated code a test for every shingle.
+    """
+    return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
 
 
 def _all_but_first(lines: DataFrame, components: DataFrame) -> DataFrame:
