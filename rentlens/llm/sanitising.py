@@ -1,19 +1,18 @@
 """Hiding personal data, and the terms that would give it away (Sánchez and Batet, 2016).
 
-An entity c carries the information IC(c) = -log2 p(c). A term t near it discloses
-PMI(c; t) = log2 p(c, t) / (p(c) p(t)) of that. Each p is a share of all documents. A term is risky
-if it discloses IC(c) / strictness or more. It is then generalised to its first letters, or removed
-if even those disclose too much.
+An entity c carries the information IC(c) = -log2 p(c). A term t in the same document discloses
+PMI(c; t) = log2 p(c, t) / (p(c) p(t)) of that, however far apart they stand. Each p is a share of
+all documents. A term is risky if it discloses IC(c) / strictness or more. It is then generalised to
+its first letters, or removed if even those disclose too much.
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.identifiers import Span, find_identifiers
@@ -42,8 +41,6 @@ class Policy:
     protected_terms: frozenset[str] = frozenset()
     # 1 hides only terms that never occur without the entity. Larger values hide more.
     strictness: float = 1.1
-    # A term co-occurs with an entity if it is among so many terms before or after it.
-    context_terms: int = 10
     # A term must co-occur in so many documents, since a single one is no evidence.
     min_documents: int = 2
 
@@ -55,16 +52,21 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     'protected', 'generalised' or 'removed'. A risky term is hidden throughout each document in
     which it co-occurs with its entity, so documents without any entity stay as they are.
 
-    Terms are runs of letters, digits and underscores, in any case. A term exactly at the limit is
-    risky. Whole texts are read, however long, and null counts as empty. Repeated rows count as
-    separate documents and get the same result. Ids may be null. Other columns are ignored.
+    Terms are runs of letters, digits and underscores outside the entities, in any case. A term
+    exactly at the limit is risky. Whole texts are read, however long, and null counts as empty.
+    Repeated rows count as separate documents and get the same result. Ids may be null. Other
+    columns are ignored.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), *row_key(), text_column())
 
     def assess() -> DataFrame:
-        contexts = _contexts(keyed, policy)
-        risky = stored(_disclosures(keyed, contexts, policy).where("is_risky"), "risky")
-        exposed = contexts.join(risky, ["entity", "term"], "left_semi")
+        contexts, total = _contexts(keyed, policy), keyed.count()
+        pairs = _pairs(keyed, contexts, _one_of_each_alike(_entity_counts(contexts)), policy)
+        # A pair cannot share more documents than the rarer of the two occurs in.
+        at_most = _figures(F.least("with_term", "with_entity"), total, policy)
+        pairs = stored(pairs.where(at_most["is_risky"]), "pairs")
+        risky = stored(_disclosures(pairs, total, policy).where("is_risky"), "risky")
+        exposed = pairs.join(risky, ["entity", "term"], "left_semi")
         return exposed.groupBy(*ROW_KEY).agg(F.collect_set("term").alias("risky"))
 
     marked = keyed.join(stored_steps(docs.sparkSession, assess, "exposed"), ROW_KEY, "left")
@@ -76,48 +78,77 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per ``entity`` and recurring ``term``: the counts of documents, the ``entity_bits``, the
     ``disclosed_bits`` and whether the term ``is_risky``. Generalised terms end in a star."""
     keyed = docs.select(*row_key(), text_column())
-    return _disclosures(keyed, _contexts(keyed, policy), policy)
+    contexts = _contexts(keyed, policy)
+    pairs = _pairs(keyed, contexts, _entity_counts(contexts), policy)
+    return _disclosures(pairs, keyed.count(), policy)
 
 
 def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each document's entities, once with a null ``term`` and once with every term near them."""
+    """Each document that has ``entities``, with all its ``terms`` and a number, its ``context``."""
 
     def list_contexts(chunk: pa.RecordBatch) -> dict:
         found = [
-            (row, entity, [None, *terms])
-            for row, text in enumerate(chunk["text"].to_pylist())
-            for entity, terms in _terms_by_entity(text or "", policy).items()
+            (row, list(_entity_names(text, spans)), list(_distinct_terms(text, spans)))
+            for row, text in enumerate(chunk["text"].fill_null("").to_pylist())
+            if (spans := _entities(text, policy))
         ]
         rows, entities, terms = zip(*found) if found else ((), (), ())
         keys = {name: chunk[name].take(pa.array(rows, pa.int64())) for name in ROW_KEY}
-        return {**keys, "entity": entities, "term": terms}
+        return {**keys, "entities": entities, "terms": terms}
 
-    schema = "doc long, version int, entity string, term array<string>"
+    schema = "doc long, version int, entities array<string>, terms array<string>"
     contexts = map_chunks(docs, list_contexts, schema, "text")
-    return stored(contexts.withColumn("term", F.explode("term")), "contexts")
+    return stored(contexts.withColumn("context", F.monotonically_increasing_id()), "contexts")
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    counted = map_chunks(docs, _count_terms, "term string, n long", "text", 4 * CHUNK_BYTES)
-    terms = counted.groupBy("term").agg(F.sum("n").alias("with_term"))
-    terms = stored(terms.where(F.col("with_term") >= policy.min_documents), "terms")
-    mentions = contexts.where("term IS NULL")
-    entities = summary_by(mentions, ["entity"], F.count("*").alias("with_entity"))
-    pairs = contexts.dropna().groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    pairs = pairs.where(F.col("with_both") >= policy.min_documents)
+def _mentions(contexts: DataFrame) -> DataFrame:
+    return contexts.select("context", F.explode("entities").alias("entity"))
 
-    entity_bits = F.log2(docs.count() / F.col("with_entity"))
-    disclosed = entity_bits + F.log2(F.col("with_both") / F.col("with_term"))
+
+def _entity_counts(contexts: DataFrame) -> DataFrame:
+    """Per ``entity``, the number of documents ``with_entity`` and a ``digest`` of their set."""
+    digest = F.bit_xor(F.xxhash64("context")).alias("digest")
+    return summary_by(_mentions(contexts), ["entity"], F.count("*").alias("with_entity"), digest)
+
+
+def _one_of_each_alike(entities: DataFrame) -> DataFrame:
+    """Entities in the very same documents put the same terms at risk, so one stands for all.
+
+    A list of thousands of addresses is then paired with its terms only once.
+    """
+    return entities.groupBy("with_entity", "digest").agg(F.min("entity").alias("entity"))
+
+
+def _pairs(docs: DataFrame, contexts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """Per document, each of the ``entities`` in it with each ``term``, and the counts of both."""
+    count = partial(_count_terms, policy)
+    counted = map_chunks(docs, count, "term string, n long", "text", 4 * CHUNK_BYTES)
+    terms = summary_by(counted, ["term"], F.sum("n").alias("with_term"))
+    terms = terms.where(F.col("with_term") >= policy.min_documents)
+    uses = contexts.select("context", *ROW_KEY, F.explode("terms").alias("term"))
+    # The planner takes the exploded terms for as small as their stored lists, and would broadcast.
+    uses = uses.join(terms.hint("merge"), "term")
+    return uses.join(_mentions(contexts).join(entities, "entity"), "context").drop("digest")
+
+
+def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    counted = pairs.groupBy("entity", "term", "with_term", "with_entity")
+    counted = counted.agg(F.count("*").alias("with_both"))
+    counted = counted.where(F.col("with_both") >= policy.min_documents)
+    return counted.withColumns(_figures(F.col("with_both"), total, policy))
+
+
+def _figures(with_both: Column, total: int, policy: Policy) -> dict[str, Column]:
+    entity_bits = F.log2(total / F.col("with_entity"))
+    disclosed = entity_bits + F.log2(with_both / F.col("with_term"))
     is_risky = (disclosed > 0) & (disclosed >= entity_bits / policy.strictness)
-    figures = {"entity_bits": entity_bits, "disclosed_bits": disclosed, "is_risky": is_risky}
-    return pairs.join(terms, "term").join(entities, "entity").withColumns(figures)
+    return {"entity_bits": entity_bits, "disclosed_bits": disclosed, "is_risky": is_risky}
 
 
-def _count_terms(chunk: pa.RecordBatch) -> dict:
+def _count_terms(policy: Policy, chunk: pa.RecordBatch) -> dict:
     documents = Counter()
     for text in chunk["text"].drop_null().to_pylist():
-        # Splitting at white space is much faster than the pattern, which then sees each word once.
-        documents.update(_with_generalisations(_TERM.findall(" ".join(set(text.split())))))
+        documents.update(_distinct_terms(text, _entities(text, policy)))
     return {"term": list(documents), "n": list(documents.values())}
 
 
@@ -129,22 +160,26 @@ def _entities(text: str, policy: Policy) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
-def _terms_by_entity(text: str, policy: Policy) -> dict[str, set[str]]:
-    spans, found, reach = _entities(text, policy), {}, policy.context_terms
-    terms = _terms_outside(text, spans) if spans else []
-    for kind, start, end in spans:
-        at = bisect_left(terms, start, key=re.Match.start)
-        near = _with_generalisations([it[0] for it in terms[max(at - reach, 0) : at + reach]])
-        found.setdefault(f"{kind}:{text[start:end].lower()}", set()).update(near)
-    return found
+def _entity_names(text: str, spans: list[Span]) -> set[str]:
+    return {f"{kind}:{text[start:end].lower()}" for kind, start, end in spans}
+
+
+def _distinct_terms(text: str, spans: list[Span]) -> set[str]:
+    # Splitting at white space is much faster than the pattern, which then sees each word once.
+    words = " ".join(text[start:end] for start, end in _gaps(text, spans)).split()
+    return _with_generalisations(_TERM.findall(" ".join(set(words))))
 
 
 def _terms_outside(text: str, spans: list[Span]) -> list[re.Match]:
-    terms, done = [], 0
+    return [term for gap in _gaps(text, spans) for term in _TERM.finditer(text, *gap)]
+
+
+def _gaps(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    gaps, done = [], 0
     for _, start, end in [*spans, ("", len(text), len(text))]:
-        terms += _TERM.finditer(text, done, start)
+        gaps.append((done, start))
         done = max(done, end)
-    return terms
+    return gaps
 
 
 def _with_generalisations(terms: list[str]) -> set[str]:

@@ -87,6 +87,20 @@ def test_revealing_terms_are_generalised_or_else_removed(spark, clinic, strictne
     assert list(map(tuple, min(hidden).spans)) == [("removed", 11, 18), ("email", 22, 35)]
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark):
+    body = "thank you for the letter " * 20
+    texts = [f"Quillon {body}quillon@example.org", "Quillon quillon@example.org"]
+    texts += ["for quillon@example.org", *[f"Zabrek {body}z@example.org 10.0.0.7"] * 2]
+    docs = documents(spark, enumerate([*texts, *[body] * 20]))
+    assert [text for _, text in as_tuples(sanitise(docs).drop("spans"))] == [
+        f"<removed> {body}<email>",
+        "<removed> <email>",
+        "for <email>",
+        *[f"<removed> {body}<email> <ip>"] * 2,
+        *[body] * 20,
+    ]
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     overlapping = (50, "call +4111 1111 1111 14 now")
     rows = [*enumerate(ODD_TEXTS), overlapping, (None, f"{'word ' * 50_000}10.0.0.1")]
