@@ -4,6 +4,10 @@ An entity c carries the information IC(c) = -log2 p(c). A term t in the same doc
 PMI(c; t) = log2 p(c, t) / (p(c) p(t)) of that, however far apart they stand. Each p is a share of
 all documents. A term is risky if it discloses IC(c) / strictness or more. It is then generalised to
 its first letters, or removed if even those disclose too much.
+
+A pair that is seen once is scored like any other. The term's frequency in the corpus damps chance
+meetings: each doubling of the documents that hold the term takes one bit off what it discloses.
+A term that occurs nowhere else singles out the entity's document, and is hidden.
 """
 
 import re
@@ -41,8 +45,6 @@ class Policy:
     protected_terms: frozenset[str] = frozenset()
     # 1 hides only terms that never occur without the entity. Larger values hide more.
     strictness: float = 1.1
-    # A term must co-occur in so many documents, since a single one is no evidence.
-    min_documents: int = 2
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -75,7 +77,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Per ``entity`` and recurring ``term``: the counts of documents, the ``entity_bits``, the
+    """Per ``entity`` and ``term`` with it: the counts of documents, the ``entity_bits``, the
     ``disclosed_bits`` and whether the term ``is_risky``. Generalised terms end in a star."""
     keyed = docs.select(*row_key(), text_column())
     contexts = _contexts(keyed, policy)
@@ -124,7 +126,6 @@ def _pairs(docs: DataFrame, contexts: DataFrame, entities: DataFrame, policy: Po
     count = partial(_count_terms, policy)
     counted = map_chunks(docs, count, "term string, n long", "text", 4 * CHUNK_BYTES)
     terms = summary_by(counted, ["term"], F.sum("n").alias("with_term"))
-    terms = terms.where(F.col("with_term") >= policy.min_documents)
     uses = contexts.select("context", *ROW_KEY, F.explode("terms").alias("term"))
     # The planner takes the exploded terms for as small as their stored lists, and would broadcast.
     uses = uses.join(terms.hint("merge"), "term")
@@ -134,7 +135,6 @@ def _pairs(docs: DataFrame, contexts: DataFrame, entities: DataFrame, policy: Po
 def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
     counted = pairs.groupBy("entity", "term", "with_term", "with_entity")
     counted = counted.agg(F.count("*").alias("with_both"))
-    counted = counted.where(F.col("with_both") >= policy.min_documents)
     return counted.withColumns(_figures(F.col("with_both"), total, policy))
 
 

@@ -101,13 +101,22 @@ def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark):
     ]
 
 
+def test_a_rare_name_is_hidden_beside_an_address_that_occurs_once(spark):
+    texts = ["write to Quillon at q@example.org", "write a quiz", *["come to us at noon"] * 30]
+    docs = documents(spark, enumerate(texts))
+    hidden = [text for _, text in as_tuples(sanitise(docs).drop("spans"))]
+    assert hidden == ["write to Qu* at <email>", *texts[1:]]
+    bits = {row.term: row.disclosed_bits for row in disclosures(docs).collect()}
+    assert [bits[term] for term in ("quillon", "qu*", "write")] == pytest.approx([5, 4, 4])
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     overlapping = (50, "call +4111 1111 1111 14 now")
     rows = [*enumerate(ODD_TEXTS), overlapping, (None, f"{'word ' * 50_000}10.0.0.1")]
     rows += [(60, "one a@b.example"), (60, "one a@b.example"), (60, "one call now")]
     found = sanitise(with_clashes(documents(spark, rows), "risky")).drop("spans")
     assert as_tuples(found) == [
-        (None, f"{'word ' * 50_000}<ip>"),
+        (None, f"{'<removed> ' * 50_000}<ip>"),
         *[(key, text or "") for key, text in enumerate(ODD_TEXTS)],
         (50, "call <phone> now"),
         *[(60, "one <email>")] * 2,
