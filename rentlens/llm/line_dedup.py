@@ -25,6 +25,7 @@ from rentlens.operators.columns import array_of, with_costly_columns
 _BLANKS = " \t\x0b\x0c\r"
 _CHAR_BYTES = 4
 _BITMAP_WORDS = 16
+_SHORT_SHINGLES = 58
 _ROUNDING = 1e-6
 
 
@@ -34,6 +35,10 @@ class LineMatching:
 
     A pair of similarity s is found with a probability of about 1 - (1 - s^rows)^bands. By default
     that is 99.5% at the threshold and 99.998% at 0.9. Equal lines are always found.
+
+    That takes enough shingles to fill the slots. So short lines, by default those of up to 64
+    characters, are also searched exactly, and no pair of them is missed. Longer lines join that
+    search if they repeat themselves so much that a third of their slots stay empty.
     """
 
     shingle_chars: int = 7
@@ -104,16 +109,17 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     banded = stored(_bands(_signatures(lines, matching), matching), "bands")
     members = shared_buckets(banded.select(F.explode("buckets").alias("bucket"), "id", "copies"))
 
-    # Most lines neither recur nor share a bucket, and need no further look.
+    # Most lines are long, and neither recur nor share a bucket. They need no further look.
     reasons = members.select("id", F.lit(True).alias("is_member")).union(
-        banded.where("copies > 1").select("id", F.lit(False))
+        banded.where("copies > 1 OR is_short").select("id", "is_short")
     )
     suspects = summary_by(reasons, ["id"], F.bool_or("is_member").alias("is_member"))
     needed = {"own": F.hash("line"), "line": F.when(F.col("is_member"), F.col("line"))}
     suspects = stored(lines.join(suspects, "id").withColumns(needed), "suspects")
     texts = stored(suspects.where("is_member").select("id", "line").distinct(), "texts")
+    short = texts.join(banded.where("is_short").select("id", "copies"), "id")
     components = group_members(
-        members,
+        members.unionByName(shared_buckets(stored(_prefixes(short, matching), "prefixes"))),
         lambda ids: _bitmaps(texts.join(ids, "id"), matching),
         lambda outsiders, everyone: _plausible_pairs(outsiders, everyone, matching),
         lambda pairs: _similar_pairs(pairs, texts, matching),
@@ -122,7 +128,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per distinct line, its number of ``copies`` and its MinHash values ``slot_0`` and so on.
+    """Per distinct line, its ``copies``, its ``shingles`` and its MinHash ``slot_0`` and so on.
 
     One hash both picks a shingle's slot and competes for that slot's minimum (Li, Owen and Zhang,
     2012). The shingles go from a generator straight into the partial aggregate, in generated code.
@@ -136,11 +142,12 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
     minima = [f"min(hash) FILTER (WHERE slot = {it}) AS slot_{it}" for it in range(matching.slots)]
     copies = "count(*) FILTER (WHERE at = 1) AS copies"
-    return hashed.groupBy("id").agg(*map(F.expr, [copies, *minima]))
+    signatures = hashed.groupBy("id").agg(*map(F.expr, [copies, "count(*) AS shingles", *minima]))
+    return signatures.withColumn("shingles", F.col("shingles") / F.col("copies"))
 
 
 def _bands(signatures: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's ``buckets``, one in every band.
+    """Each line's ``buckets``, one in every band, and whether it ``is_short`` of shingles.
 
     Short lines leave slots empty. A band then borrows the first filled slots in an order of its
     own, which is the same for all lines.
@@ -152,7 +159,27 @@ def _bands(signatures: DataFrame, matching: LineMatching) -> DataFrame:
         has_gap = " OR ".join(f"{slot} IS NULL" for slot in own)
         borrowed = f"slice(array_compact(array({', '.join(order)})), 1, {rows})"
         buckets.append(f"xxhash64({band}, if({has_gap}, {borrowed}, array({', '.join(own)})))")
-    return signatures.select("id", "copies", array_of(buckets).alias("buckets"))
+    empty = " + ".join(f"int({slot} IS NULL)" for slot in slots)
+    is_short = f"shingles <= {_SHORT_SHINGLES} OR 3 * ({empty}) >= {len(slots)} AS is_short"
+    return signatures.select("id", "copies", F.expr(is_short), array_of(buckets).alias("buckets"))
+
+
+def _prefixes(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's rarest shingles as its ``bucket``, so that any two matching lines share one.
+
+    A line that must share k shingles can leave out its k - 1 commonest (Chaudhuri et al., 2006),
+    and those that no other line has.
+    """
+    distinct = with_costly_columns(
+        texts.select("id", "copies", _fixed_width("line").alias("chars")),
+        hashes=F.array_distinct(matching.shingles("chars")),
+    )
+    needed = F.ceil(F.size("hashes") * matching.threshold - _ROUNDING).alias("needed")
+    shingles = distinct.select("id", "copies", needed, F.explode("hashes").alias("bucket"))
+    shared = summary_by(shingles, ["bucket"], F.count("*").alias("lines")).where("lines > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("lines"), "bucket"))
+    ranked = shingles.join(shared.hint("merge"), "bucket").withColumn("place", place)
+    return ranked.where("place >= needed").select("bucket", "id", "copies")
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:

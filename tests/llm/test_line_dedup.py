@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 from rentlens.llm import work
 from rentlens.llm.line_dedup import LineMatching, dedup_lines
@@ -67,6 +68,20 @@ def test_a_pair_exactly_at_the_threshold_matches(spark):
     assert [row[3] for row in as_tuples(dedup_lines(documents(spark, rows)))] == [0, 1, 0, 0]
 
 
+def test_no_pair_of_lines_with_few_shingles_is_missed(spark):
+    chance, lines = random.Random(3), []
+    for length, cut in [(11, 1), (16, 2), (26, 4), (61, 11)] * 40:
+        line = "".join(chance.choices(string.ascii_letters, k=length))
+        lines += [line, line[:-cut], line[cut + 1 :]]
+    for _ in range(40):
+        rule = "".join(chance.sample(string.punctuation, 4)) * 30
+        lines += [rule, f"{rule}x"]
+    rows = list(enumerate(lines))
+    expected = brute_force(rows)
+    assert as_tuples(dedup_lines(documents(spark, rows))) == expected
+    assert sum(row[3] for row in expected) == 200
+
+
 def test_an_empty_table_stays_empty(spark):
     result = dedup_lines(documents(spark, []))
     assert result.dtypes == frame(spark, RESULT, []).dtypes and result.isEmpty()
