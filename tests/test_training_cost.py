@@ -1,17 +1,20 @@
 """What training costs in Spark jobs and working tables, as the trees and the cities grow."""
 
+from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
 import pytest
 
-from rentlens.models import ensembles
+from rentlens.models import ensembles, svr
 from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING
 from rentlens.models.boosting import Boosting
 from rentlens.models.cuts import Cuts
 from rentlens.models.forest import Forest
 from rentlens.models.growing import Sample, Trees
+from rentlens.scratch import materialize
 from tests import plain_models
 from tests.compare import assert_same_rows
 from tests.market import as_examples, learnable_rows
@@ -61,3 +64,17 @@ def test_trees_on_bundled_indicators_match_exhaustive_ones():
     trees = Trees({"bins": bins, "cuts": Cuts(bins)}, Sample(weights, y, 4, min_leaf=3))
     for fitted, own in zip(trees.at_leaves(trees.values), weights):
         assert fitted == pytest.approx(plain_models.tree(bins, y, 4, min_leaf=3, weights=own))
+
+
+def test_kernel_features_are_never_stored(spark, monkeypatch):
+    sizes = []
+
+    def measured(*arguments):
+        table = materialize(*arguments)
+        sizes.extend(Path(urlparse(it).path).stat().st_size for it in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(svr, "materialize", measured)
+    examples = as_examples(spark, learnable_rows({"city": 2000}))
+    (row,) = svr.rbf_svr_search(examples, values=[3.0]).collect()
+    assert row.gap <= svr.TOLERANCE and 0 < sum(sizes) < 2000 * 100
