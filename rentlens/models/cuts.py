@@ -24,20 +24,38 @@ class Cuts:
             _Bundle(codes, columns[features], sizes[features], self.first[features.start])
             for features, codes in _runs(columns, sizes)
         ]
+        by_size = sorted(self._bundles, key=lambda it: it.size)
+        half = len(by_size) // 2
+        self._couples = [_Couple(*it) for it in zip(by_size[:half], by_size[half : 2 * half][::-1])]
+        self._single = by_size[2 * half :]
         self._counted = self._counts = None
 
     def left_sums(
-        self, node: np.ndarray, row: np.ndarray, values: Sequence, sums: Sequence[np.ndarray]
+        self, node: np.ndarray, row: np.ndarray | None, values: Sequence, sums: Sequence[np.ndarray]
     ) -> None:
-        """Fill ``sums``, per node and cut, with the ``values`` of its rows on the left."""
-        stride = max(it.size for it in self._bundles)
-        starts = node * stride
-        for bundle in self._bundles:
-            places = (starts + bundle.codes.take(row)).ravel()
+        """Fill ``sums``, per node and cut, with the ``values`` of its rows on the left.
+
+        Without ``row``, every node has all rows.
+        """
+
+        def add(part: _Bundle | _Couple, starts: np.ndarray, stride: int) -> None:
+            places = (starts + (part.codes if row is None else part.codes.take(row))).ravel()
             for into, value in zip(sums, values):
                 histograms = np.zeros((len(into), stride), into.dtype)
                 np.add.at(histograms.ravel(), places, value)
-                bundle.add_up(histograms[:, : bundle.size], into)
+                part.add_up(histograms[:, : part.size], into)
+
+        apart = list(self._single)
+        for couple in self._couples:
+            if couple.size * len(sums[0]) < len(values[0]):
+                add(couple, node * couple.size, couple.size)
+            else:
+                apart += couple.bundles
+        if apart:
+            stride = max(it.size for it in apart)
+            starts = node * stride
+            for bundle in apart:
+                add(bundle, starts, stride)
 
     def root_sums(self, values: np.ndarray) -> np.ndarray:
         """``left_sums`` over all listings, of values with a row per tree."""
@@ -48,7 +66,7 @@ class Cuts:
         sums, step = np.empty((trees, len(self.right)), values.dtype), _ENTRIES_AT_ONCE // rows + 1
         for some in (slice(start, start + step) for start in range(0, trees, step)):
             roots = np.arange(len(sums[some]))[:, None]
-            self.left_sums(roots, np.arange(rows), [values[some].ravel()], [sums[some]])
+            self.left_sums(roots, None, [values[some].ravel()], [sums[some]])
         return sums
 
     def root_counts(self, counted: np.ndarray) -> np.ndarray:
@@ -80,6 +98,19 @@ class _Bundle:
             sums.imag[:, self.cuts] = histograms.imag.astype(float) @ self.is_left
 
 
+class _Couple:
+    """Two bundles that one pass serves, for nodes with more rows than their joint histogram."""
+
+    def __init__(self, first: _Bundle, second: _Bundle):
+        self.bundles, self.size = (first, second), first.size * second.size
+        self.codes = first.codes.astype(np.min_scalar_type(self.size)) * second.size + second.codes
+
+    def add_up(self, histograms: np.ndarray, sums: np.ndarray) -> None:
+        joint = histograms.reshape(-1, *[it.size for it in self.bundles])
+        for bundle, other in zip(self.bundles, (2, 1)):
+            bundle.add_up(joint.sum(axis=other, dtype=joint.dtype), sums)
+
+
 def paired(real: np.ndarray, imaginary: np.ndarray) -> np.ndarray:
     """Two arrays as a complex one, which takes little longer to sum than either of them."""
     pairs = np.empty(real.shape, complex)

@@ -1,13 +1,14 @@
 """What training costs in Spark jobs and working tables, as the trees and the cities grow."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
 import pytest
 
-from rentlens.models import ensembles, svr
+from rentlens.models import cuts, ensembles, svr
 from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING
 from rentlens.models.boosting import Boosting
@@ -33,6 +34,20 @@ def two_blocks():
     return rows
 
 
+@pytest.fixture
+def summed(monkeypatch) -> list[int]:
+    """The number of values in each pass that fills histograms."""
+    sizes = []
+
+    def at(histograms, places, values):
+        sizes.append(len(places))
+        np.add.at(histograms, places, values)
+
+    add = SimpleNamespace(at=at, accumulate=np.add.accumulate)
+    monkeypatch.setattr(cuts, "np", SimpleNamespace(**vars(np) | {"add": add}))
+    return sizes
+
+
 @pytest.mark.parametrize("kind", HUNDRED_TREES)
 def test_tuning_takes_fewer_jobs_than_trees(spark, two_blocks, kind):
     examples, context, group = as_examples(spark, two_blocks), spark.sparkContext, uuid4().hex
@@ -78,3 +93,12 @@ def test_kernel_features_are_never_stored(spark, monkeypatch):
     examples = as_examples(spark, learnable_rows({"city": 2000}))
     (row,) = svr.rbf_svr_search(examples, values=[3.0]).collect()
     assert row.gap <= svr.TOLERANCE and 0 < sum(sizes) < 2000 * 100
+
+
+def test_a_large_node_sums_two_features_in_one_pass(summed):
+    random = np.random.default_rng(8)
+    sizes = (40, 64, 30, 50, 20)
+    bins, values = random.integers(0, sizes, (5000, 5)), random.random((2, 5000))
+    is_left = np.hstack([own[:, None] <= np.arange(size) for own, size in zip(bins.T, sizes)])
+    assert Cuts(bins).root_sums(values) == pytest.approx(values @ is_left)
+    assert summed == [5000] * 3
