@@ -13,7 +13,7 @@ from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING
 from rentlens.models.boosting import Boosting
 from rentlens.models.cuts import Cuts
-from rentlens.models.forest import Forest
+from rentlens.models.forest import FOREST_GRID, FOREST_SIZE, Forest
 from rentlens.models.growing import Sample, Trees
 from rentlens.scratch import materialize
 from tests import plain_models
@@ -102,3 +102,17 @@ def test_a_large_node_sums_two_features_in_one_pass(summed):
     is_left = np.hstack([own[:, None] <= np.arange(size) for own, size in zip(bins.T, sizes)])
     assert Cuts(bins).root_sums(values) == pytest.approx(values @ is_left)
     assert summed == [5000] * 3
+
+
+def test_forest_settings_share_their_sums_and_grow_the_same_trees(summed):
+    random, forest = np.random.default_rng(9), Forest(FOREST_GRID, [0, 1, 2])
+    bins = random.integers(0, 40, (900, 8))
+    block = {"bins": bins, "cuts": Cuts(bins), "y": bins[:, 0] * bins[:, 1] + random.random(900)}
+    block |= {"fold": np.arange(900) % 3, "draws": random.poisson(1, (900, FOREST_SIZE))}
+    sample = forest.sample(0, block)
+    shared, work = Trees(block, sample), sum(summed)
+    limits = (sample.max_depth, sample.min_leaf)
+    apart = Trees(block, Sample(sample.weights, sample.labels, *limits, features=sample.features))
+    for name in ("feature", "cut", "gain", "sums", "leaves"):
+        assert np.array_equal(getattr(shared, name), getattr(apart, name)), name
+    assert work < (sum(summed) - work) / 2
