@@ -1,5 +1,6 @@
 """What training costs in Spark jobs and working tables, as the trees and the cities grow."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,10 +16,12 @@ from rentlens.models.boosting import Boosting
 from rentlens.models.cuts import Cuts
 from rentlens.models.forest import FOREST_GRID, FOREST_SIZE, Forest
 from rentlens.models.growing import Sample, Trees
+from rentlens.models.stored_trees import assemble_trees
 from rentlens.scratch import materialize
 from tests import plain_models
 from tests.compare import assert_same_rows
 from tests.market import as_examples, learnable_rows
+from tests.plans import final_plan
 
 HUNDRED_TREES = {
     Boosting: {"max_depth": [3], "n_trees": [100], "learning_rate": [0.3]},
@@ -116,3 +119,11 @@ def test_forest_settings_share_their_sums_and_grow_the_same_trees(summed):
     for name in ("feature", "cut", "gain", "sums", "leaves"):
         assert np.array_equal(getattr(shared, name), getattr(apart, name)), name
     assert work < (sum(summed) - work) / 2
+
+
+def test_a_tree_gathers_its_node_numbers_once(spark):
+    key = ["'city' AS city", "'revenue' AS target", "0 AS tree", "1d AS weight"]
+    fields = ["int(id) AS node", "0 AS feature", "0d AS threshold", "0d AS value", "1d AS gain"]
+    trees = assemble_trees(spark.range(1, 8).where("id NOT IN (4, 5)").selectExpr(*key, *fields))
+    assert trees.first().left == [1, 1, 3, 3, 4]
+    assert len(re.findall(r"\.node\b", final_plan(trees))) == 1
