@@ -11,7 +11,7 @@ import pytest
 
 from rentlens.models import cuts, ensembles, svr
 from rentlens.models.adaboost import AdaBoost
-from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING
+from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING, into_blocks
 from rentlens.models.boosting import Boosting
 from rentlens.models.cuts import Cuts
 from rentlens.models.forest import FOREST_GRID, FOREST_SIZE, Forest
@@ -127,3 +127,10 @@ def test_a_tree_gathers_its_node_numbers_once(spark):
     trees = assemble_trees(spark.range(1, 8).where("id NOT IN (4, 5)").selectExpr(*key, *fields))
     assert trees.first().left == [1, 1, 3, 3, 4]
     assert len(re.findall(r"\.node\b", final_plan(trees))) == 1
+
+
+def test_a_block_is_sorted_once(spark):
+    rows = learnable_rows({"city": 30})
+    blocks = into_blocks(as_examples(spark, rows).rows)
+    assert blocks.first().y == rows.sort_values("id").y.tolist()
+    assert blocks._jdf.queryExecution().optimizedPlan().toString().count("sort_array") == 1
