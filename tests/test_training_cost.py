@@ -134,3 +134,16 @@ def test_a_block_is_sorted_once(spark):
     blocks = into_blocks(as_examples(spark, rows).rows)
     assert blocks.first().y == rows.sort_values("id").y.tolist()
     assert blocks._jdf.queryExecution().optimizedPlan().toString().count("sort_array") == 1
+
+
+def test_a_refit_stops_at_the_chosen_number_of_trees(spark):
+    grown = []
+
+    class Watched(Boosting):
+        def nodes_of_choice(self, nodes):
+            grown.append(nodes.select("tree").distinct().count())
+            return super().nodes_of_choice(nodes)
+
+    flat = as_examples(spark, learnable_rows({"city": 30}).assign(y=1.0))
+    grid = {"max_depth": [2], "n_trees": [2, 9], "learning_rate": [0.3]}
+    assert [ensembles.tune_ensemble(flat, Watched, grid).trees.count()] == grown == [3]
