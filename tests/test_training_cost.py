@@ -147,3 +147,10 @@ def test_a_refit_stops_at_the_chosen_number_of_trees(spark):
     flat = as_examples(spark, learnable_rows({"city": 30}).assign(y=1.0))
     grid = {"max_depth": [2], "n_trees": [2, 9], "learning_rate": [0.3]}
     assert [ensembles.tune_ensemble(flat, Watched, grid).trees.count()] == grown == [3]
+
+
+def test_a_linear_search_on_a_few_blocks_takes_no_pass_per_step(spark, two_blocks, monkeypatch):
+    monkeypatch.delattr(svr, "_fit_shared")
+    scores = svr.linear_svr_search(as_examples(spark, two_blocks), values=[3.0])
+    row = scores.where("city = 'large'").first()
+    assert row.n_train == 22_500 and row.gap <= svr.TOLERANCE and 0.7 < row.test_r2 < 0.85
