@@ -1,6 +1,7 @@
 """What training costs in Spark jobs and working tables, as the trees and the cities grow."""
 
 import re
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,7 +10,8 @@ from uuid import uuid4
 import numpy as np
 import pytest
 
-from rentlens.models import cuts, ensembles, svr
+from rentlens.features.inputs import polynomial_terms
+from rentlens.models import cuts, ensembles, polynomial, svr
 from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING, into_blocks
 from rentlens.models.boosting import Boosting
@@ -154,3 +156,14 @@ def test_a_linear_search_on_a_few_blocks_takes_no_pass_per_step(spark, two_block
     scores = svr.linear_svr_search(as_examples(spark, two_blocks), values=[3.0])
     row = scores.where("city = 'large'").first()
     assert row.n_train == 22_500 and row.gap <= svr.TOLERANCE and 0.7 < row.test_r2 < 0.85
+
+
+def test_products_of_features_take_little_more_room_than_their_result():
+    rows, terms = learnable_rows({"city": 500}, width=20), [(), *polynomial_terms(20, 3)]
+    block = {"x": np.stack(rows.x), "y": rows.y.to_numpy(), "fold": np.zeros(500), "y_min": 0}
+    tracemalloc.start()
+    ((_, expanded),) = polynomial._expanded(block, terms, [0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(expanded[:, 1:-1], plain_models.matrix(rows, 3))
+    assert peak < 2.5 * expanded.nbytes
