@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from rentlens.features.inputs import polynomial_terms
-from rentlens.models import cuts, ensembles, polynomial, svr
+from rentlens.models import cuts, ensembles, knn, polynomial, svr
 from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING, into_blocks
 from rentlens.models.boosting import Boosting
@@ -23,7 +23,7 @@ from rentlens.scratch import materialize
 from tests import plain_models
 from tests.compare import assert_same_rows
 from tests.market import as_examples, learnable_rows
-from tests.plans import final_plan
+from tests.plans import all_plans, final_plan
 
 HUNDRED_TREES = {
     Boosting: {"max_depth": [3], "n_trees": [100], "learning_rate": [0.3]},
@@ -167,3 +167,9 @@ def test_products_of_features_take_little_more_room_than_their_result():
     tracemalloc.stop()
     assert np.array_equal(expanded[:, 1:-1], plain_models.matrix(rows, 3))
     assert peak < 2.5 * expanded.nbytes
+
+
+def test_one_neighbour_search_serves_tuning_and_prediction(spark):
+    examples = as_examples(spark, learnable_rows({"city": 60}))
+    plans = all_plans(lambda: knn.tuned_knn_predictions(examples))
+    assert "".join(plans).count("FlatMapCoGroupsInArrow") == 1
