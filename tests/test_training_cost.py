@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from rentlens.features.inputs import polynomial_terms
@@ -173,3 +174,17 @@ def test_one_neighbour_search_serves_tuning_and_prediction(spark):
     examples = as_examples(spark, learnable_rows({"city": 60}))
     plans = all_plans(lambda: knn.tuned_knn_predictions(examples))
     assert "".join(plans).count("FlatMapCoGroupsInArrow") == 1
+
+
+def test_a_test_listing_meets_only_the_trees_of_its_target(spark):
+    rows, targets = learnable_rows({"city": 60}), ("revenue", "booking_rate")
+    examples = as_examples(spark, pd.concat([rows.assign(target=it) for it in targets]))
+    grid = {"max_depth": [2], "n_trees": [2], "learning_rate": [0.3]}
+    tuned = ensembles.tune_ensemble(examples, Boosting, grid)
+
+    def listings_at_once(values, _):
+        return np.full(values.shape[1], float(values.shape[1]))
+
+    test = rows.y[rows.fold < 0]
+    scores = ensembles.score_on_test(examples, tuned, listings_at_once, targets).collect()
+    assert [it.test_mae for it in scores] == pytest.approx([abs(test - len(test)).mean()] * 2)
