@@ -9,10 +9,11 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from rentlens.features.inputs import polynomial_terms
-from rentlens.models import cuts, ensembles, knn, polynomial, svr
+from rentlens.models import cuts, ensembles, knn, polynomial, stored_trees, svr
 from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING, into_blocks
 from rentlens.models.boosting import Boosting
@@ -188,3 +189,17 @@ def test_a_test_listing_meets_only_the_trees_of_its_target(spark):
     test = rows.y[rows.fold < 0]
     scores = ensembles.score_on_test(examples, tuned, listings_at_once, targets).collect()
     assert [it.test_mae for it in scores] == pytest.approx([abs(test - len(test)).mean()] * 2)
+
+
+def test_prediction_reads_one_feature_per_level():
+    compared = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, thresholds):
+            compared.append(self.size)
+            return np.asarray(self) > thresholds
+
+    stump = {"feature": [1, 0, 0], "threshold": [0.5, np.inf, np.inf], "left": [1, 1, 2]}
+    model = pa.Table.from_pylist([{**stump, "value": [0.0, 3.0, 5.0], "weight": 2.0}])
+    predicted = stored_trees._predict(model, np.eye(2).view(Watched), stored_trees.weighted_sum)
+    assert predicted.tolist() == [6, 10] and compared == [2]
