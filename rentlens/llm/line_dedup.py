@@ -26,6 +26,8 @@ _BLANKS = " \t\x0b\x0c\r"
 _CHAR_BYTES = 4
 _BITMAP_WORDS = 16
 _SHORT_SHINGLES = 58
+_RUN_SHINGLES = 8
+_LARGEST_HASH = 2**31 - 1
 _ROUNDING = 1e-6
 
 
@@ -50,9 +52,11 @@ class LineMatching:
     def slots(self) -> int:
         return self.bands * self.rows
 
+    def last_start(self, chars: Column | str) -> Column:
+        return F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
+
     def shingle_starts(self, chars: Column | str) -> Column:
-        last = F.greatest(F.length(chars) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+        return F.sequence(F.lit(1), self.last_start(chars), F.lit(_CHAR_BYTES))
 
     def shingle(self, chars: Column | str, start: Column) -> Column:
         """A shingle is known by its 64-bit hash."""
@@ -80,7 +84,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     """
     keyed = docs.select(*row_key(), text_column())
     removals = stored_steps(docs.sparkSession, lambda: _removals(keyed, matching), "removals")
-    marked = docs.select(*row_key(), whole_row()).join(removals, ROW_KEY, "left")
+    rows = docs.select(*row_key(), whole_row())
+    marked = rows.join(removals.hint("shuffle_hash"), ROW_KEY, "left")
 
     text, removed = F.col("row.text").cast("string"), F.col("removed")
     n_lines = F.when(F.octet_length(text) > 0, F.size("lines")).otherwise(0)
@@ -115,7 +120,8 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
     suspects = summary_by(reasons, ["id"], F.bool_or("is_member").alias("is_member"))
     needed = {"own": F.hash("line"), "line": F.when(F.col("is_member"), F.col("line"))}
-    suspects = stored(lines.join(suspects, "id").withColumns(needed), "suspects")
+    suspects = lines.join(suspects.hint("shuffle_hash"), "id")
+    suspects = stored(suspects.withColumns(needed), "suspects")
     texts = stored(suspects.where("is_member").select("id", "line").distinct(), "texts")
     short = texts.join(banded.where("is_short").select("id", "copies"), "id")
     components = group_members(
@@ -132,18 +138,34 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     One hash both picks a shingle's slot and competes for that slot's minimum (Li, Owen and Zhang,
     2012). The shingles go from a generator straight into the partial aggregate, in generated code.
+    A row carries a run of them, so the line is looked up once per run, and only the minima of the
+    slots that the run fills are touched. The last run is padded with copies of the last shingle.
     """
+    run, last = range(_RUN_SHINGLES), F.col("last")
+    starts = [F.least(F.col("at") + it * _CHAR_BYTES, last) for it in run]
+    hashes = [F.shiftrightunsigned(matching.shingle("chars", it), 33).cast("int") for it in starts]
+    slots = {f"in_{it}": F.coalesce(F.col(f"hash_{it}") % matching.slots, F.lit(0)) for it in run}
+    filled = {
+        f"filled_{word}": " | ".join(f"shiftleft(bigint({it} >> 6 = {word}), {it})" for it in slots)
+        for word in range((matching.slots + 63) // 64)
+    }
     hashed = (
         lines.select("id", _fixed_width("line").alias("chars"))
-        .withColumn("at", F.explode(matching.shingle_starts("chars")))
-        .withColumn("hash", F.shiftrightunsigned(matching.shingle("chars", F.col("at")), 33))
-        .withColumn("hash", F.col("hash").cast("int"))
-        .withColumn("slot", F.coalesce(F.col("hash") % matching.slots, F.lit(0)))
+        .withColumn("last", matching.last_start("chars"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(len(run) * _CHAR_BYTES))))
+        .withColumns({f"hash_{it}": hashes[it] for it in run})
+        .withColumns(slots)
+        .withColumns({name: F.expr(bits) for name, bits in filled.items()})
     )
-    minima = [f"min(hash) FILTER (WHERE slot = {it}) AS slot_{it}" for it in range(matching.slots)]
+
+    def minimum(slot: int) -> str:
+        own = ", ".join(f"if(in_{it} = {slot}, hash_{it}, {_LARGEST_HASH})" for it in run)
+        is_filled = f"(filled_{slot // 64} & shiftleft(1L, {slot % 64})) != 0"
+        return f"min(least({own})) FILTER (WHERE {is_filled}) AS slot_{slot}"
+
     copies = "count(*) FILTER (WHERE at = 1) AS copies"
-    signatures = hashed.groupBy("id").agg(*map(F.expr, [copies, "count(*) AS shingles", *minima]))
-    return signatures.withColumn("shingles", F.col("shingles") / F.col("copies"))
+    counts = [copies, f"max(last) div {_CHAR_BYTES} + 1 AS shingles"]
+    return hashed.groupBy("id").agg(*map(F.expr, [*counts, *map(minimum, range(matching.slots))]))
 
 
 def _bands(signatures: DataFrame, matching: LineMatching) -> DataFrame:
@@ -153,11 +175,17 @@ def _bands(signatures: DataFrame, matching: LineMatching) -> DataFrame:
     own, which is the same for all lines.
     """
     rows, slots, buckets = matching.rows, [f"slot_{it}" for it in range(matching.slots)], []
+
+    def first_filled(order: list[str]) -> str:
+        return f"slice(array_compact(array({', '.join(order)})), 1, {rows})"
+
     for band, first in enumerate(range(0, len(slots), rows)):
         own, others = slots[first : first + rows], slots[:first] + slots[first + rows :]
         order = own + random.Random(first).sample(others, len(others))
         has_gap = " OR ".join(f"{slot} IS NULL" for slot in own)
-        borrowed = f"slice(array_compact(array({', '.join(order)})), 1, {rows})"
+        nearest = order[: 2 * rows]
+        filled = " + ".join(f"int({slot} IS NOT NULL)" for slot in nearest)
+        borrowed = f"if({filled} >= {rows}, {first_filled(nearest)}, {first_filled(order)})"
         buckets.append(f"xxhash64({band}, if({has_gap}, {borrowed}, array({', '.join(own)})))")
     empty = " + ".join(f"int({slot} IS NULL)" for slot in slots)
     is_short = f"shingles <= {_SHORT_SHINGLES} OR 3 * ({empty}) >= {len(slots)} AS is_short"
@@ -177,9 +205,15 @@ def _prefixes(texts: DataFrame, matching: LineMatching) -> DataFrame:
     needed = F.ceil(F.size("hashes") * matching.threshold - _ROUNDING).alias("needed")
     shingles = distinct.select("id", "copies", needed, F.explode("hashes").alias("bucket"))
     shared = summary_by(shingles, ["bucket"], F.count("*").alias("lines")).where("lines > 1")
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("lines"), "bucket"))
-    ranked = shingles.join(shared.hint("merge"), "bucket").withColumn("place", place)
-    return ranked.where("place >= needed").select("bucket", "id", "copies")
+    by_count = F.sort_array(F.collect_list(F.struct(-F.col("lines"), "bucket")))["bucket"]
+    ranked = (
+        shingles.join(shared.hint("shuffle_hash"), "bucket")
+        .repartition("id")
+        .groupBy("id", "copies", "needed")
+        .agg(by_count.alias("buckets"))
+    )
+    placed = ranked.select("*", F.posexplode("buckets").alias("place", "bucket"))
+    return placed.where("place + 1 >= needed").select("bucket", "id", "copies")
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:

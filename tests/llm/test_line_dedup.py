@@ -4,7 +4,9 @@ import random
 import re
 import string
 
-from rentlens.llm import work
+from pyspark.sql import functions as F
+
+from rentlens.llm import line_dedup, work
 from rentlens.llm.line_dedup import LineMatching, dedup_lines
 from tests.compare import as_tuples
 from tests.llm.corpus import (
@@ -98,3 +100,20 @@ def test_no_step_leaves_the_jvm_or_crosses_tables(spark, monkeypatch):
     steps.append(dedup_lines(documents(spark, enumerate(texts))))
     plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
     assert len(steps) > 3 and not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plans)
+
+
+def test_signatures_come_from_runs_of_shingles_and_hold_every_minimum(spark):
+    matching, text = LineMatching(), prose(random.Random(4), 300)
+    sizes = (1, 7, 8, 14, 15, 22, 23, 24, 38, 39, 200, 900)
+    rows = [(size, f"😀{text}"[:size]) for size in sizes]
+    lines = frame(spark, "id long, line string", rows * 2)
+    chars = lines.select("id", F.encode("line", "UTF-32").alias("chars"))
+    hashes = dict(chars.select("id", matching.shingles("chars")).collect())
+    signatures = line_dedup._signatures(lines, matching)
+    assert len(found := signatures.collect()) == len(rows)
+    for key, copies, shingles, *slots in found:
+        own = [it % 2**64 >> 33 for it in hashes[key]]
+        assert (copies, shingles) == (2, len(own))
+        assert slots == [min((it for it in own if it % 40 == at), default=None) for at in range(40)]
+    plan = signatures._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"explode\(sequence\(1, \S+, Some\(32\)", plan)
