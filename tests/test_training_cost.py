@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from rentlens.features.inputs import polynomial_terms
 from rentlens.models import cuts, ensembles, knn, polynomial, stored_trees, svr
@@ -203,3 +204,18 @@ def test_prediction_reads_one_feature_per_level():
     model = pa.Table.from_pylist([{**stump, "value": [0.0, 3.0, 5.0], "weight": 2.0}])
     predicted = stored_trees._predict(model, np.eye(2).view(Watched), stored_trees.weighted_sum)
     assert predicted.tolist() == [6, 10] and compared == [2]
+
+
+def test_tuning_starts_with_the_largest_cities(spark):
+    class Watched(Boosting):
+        def predict(self, block):
+            return block["y"][None] - TaskContext.get().partitionId()
+
+    sizes = {f"city {size}": size for size in range(600, 0, -60)}
+    examples = as_examples(spark, learnable_rows(sizes))
+    ensemble = Watched({"max_depth": [1], "n_trees": [1], "learning_rate": [0.3]}, [0])
+    blocks = ensembles._binned_blocks(examples, ensemble, ensembles.bin_edges(examples.train), 64)
+    errors = ensembles._train_by_settings(ensemble, [0], blocks).where("fold = 0")
+    counted = errors.join(examples.rows.groupBy("city", "fold").count(), ["city", "fold"])
+    tasks = dict(counted.selectExpr("city", "round(absolute / count)").collect())
+    assert [tasks[it] for it in sizes] == sorted(set(tasks.values()))
