@@ -1,10 +1,13 @@
 """Every way to cut a block's listings in two, laid out for summing over many trees at once."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
 _ENTRIES_AT_ONCE = 2**17
+# Up to so many entries and cells, starting a pass per feature costs more than the summing.
+_FEW_ENTRIES = 2**12
 
 
 class Cuts:
@@ -27,7 +30,7 @@ class Cuts:
         by_size = sorted(self._bundles, key=lambda it: it.size)
         half = len(by_size) // 2
         self._couples = [_Couple(*it) for it in zip(by_size[:half], by_size[half : 2 * half][::-1])]
-        self._single = by_size[2 * half :]
+        self._single, self._stride = by_size[2 * half :], by_size[-1].size
         self._counted = self._counts = None
 
     def left_sums(
@@ -37,6 +40,9 @@ class Cuts:
 
         Without ``row``, every node has all rows.
         """
+        if len(values[0]) + len(sums[0]) * self._stride <= _FEW_ENTRIES:
+            self._sum_at_once(node, row, values, sums)
+            return
 
         def add(part: _Bundle | _Couple, starts: np.ndarray, stride: int) -> None:
             places = (starts + (part.codes if row is None else part.codes.take(row))).ravel()
@@ -75,6 +81,29 @@ class Cuts:
             self._counted, self._counts = counted, self.root_sums(counted.astype(np.int32))
         return self._counts
 
+    def _sum_at_once(self, node, row, values, sums) -> None:
+        """``left_sums`` in one pass, with the histograms of all bundles side by side."""
+        (cells, of_cuts), width = self._side_by_side, len(self._bundles)
+        cells = cells if row is None else cells.take(row, axis=0)
+        places = (node[..., None] * (width * self._stride) + cells).ravel()
+        for into, value in zip(sums, values):
+            histograms = np.zeros((len(into), width, self._stride), into.dtype)
+            np.add.at(histograms.ravel(), places, value.repeat(width))
+            running = np.add.accumulate(histograms, axis=2, dtype=into.dtype)
+            running.reshape(len(into), -1).take(of_cuts, axis=1, out=into, mode="clip")
+            for at, bundle in enumerate(self._bundles):
+                if bundle.is_left is not None:
+                    bundle.add_up(histograms[:, at, : bundle.size], into)
+
+    @cached_property
+    def _side_by_side(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each listing's cell in every bundle, and each cut's cell if its feature is on its own."""
+        end = len(self._bundles) * self._stride
+        starts = np.arange(0, end, self._stride, dtype=np.min_scalar_type(end))
+        sizes = [it.cuts.stop - it.cuts.start for it in self._bundles]
+        of_cuts = np.hstack([start + np.arange(size) for start, size in zip(starts, sizes)])
+        return np.column_stack([it.codes for it in self._bundles]) + starts, of_cuts
+
 
 class _Bundle:
     """A run of features with one histogram. ``codes`` numbers the combinations of their bins."""

@@ -219,3 +219,11 @@ def test_tuning_starts_with_the_largest_cities(spark):
     counted = errors.join(examples.rows.groupBy("city", "fold").count(), ["city", "fold"])
     tasks = dict(counted.selectExpr("city", "round(absolute / count)").collect())
     assert [tasks[it] for it in sizes] == sorted(set(tasks.values()))
+
+
+def test_a_small_node_sums_all_features_in_one_pass(summed):
+    random, sizes = np.random.default_rng(12), (40, 2, 2, 2, 64, 30, 1, 50, 2, 2)
+    bins, values = random.integers(0, sizes, (900, len(sizes))), random.random((2, 900))
+    is_left = np.hstack([own[:, None] <= np.arange(size) for own, size in zip(bins.T, sizes)])
+    assert Cuts(bins).root_sums(values) == pytest.approx(values @ is_left)
+    assert len(summed) == 1
