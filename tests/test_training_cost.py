@@ -227,3 +227,16 @@ def test_a_small_node_sums_all_features_in_one_pass(summed):
     is_left = np.hstack([own[:, None] <= np.arange(size) for own, size in zip(bins.T, sizes)])
     assert Cuts(bins).root_sums(values) == pytest.approx(values @ is_left)
     assert len(summed) == 1
+
+
+def test_boosted_trees_rule_out_no_cuts_and_split_as_if_they_did(monkeypatch):
+    random = np.random.default_rng(10)
+    bins = random.integers(0, (40, 2, 1, 9), (400, 4)) * (1, 1, 1, 5)
+    block, y = {"bins": bins, "cuts": Cuts(bins)}, bins[:, 3] + random.integers(0, 9, (6, 400))
+    training = random.random((6, 400)) < np.linspace(0, 1, 6)[:, None]
+    screened = Trees(block, Sample(training.astype(float), y, 6, penalty=1.0))
+    monkeypatch.delattr(Trees, "_choose")
+    free = Trees(block, Sample(training, y, 6, penalty=1.0))
+    for name in ("cut", "gain", "sums", "leaves"):
+        assert np.array_equal(getattr(free, name), getattr(screened, name)), name
+    assert np.array_equal(free.feature[free.gain > 0], screened.feature[free.gain > 0])
