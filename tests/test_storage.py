@@ -66,6 +66,22 @@ def test_a_table_that_becomes_empty_leaves_no_old_rows(spark, tmp_path):
     assert stored == {"first": [("a", 5), ("b", 2)], "second": [("b", None)]}
 
 
+def test_the_tables_of_another_set_are_copied_in_one_scan(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return frame(spark, "city string, n int", list(values))
+
+    shared, written = {"first": "n int", "second": "n int"}, []
+    source = CityTableSet(spark, str(tmp_path / "source"), shared)
+    source.replace({"first": rows(("a", 1)), "second": rows(("a", 3), ("b", None))})
+    target = CityTableSet(spark, str(tmp_path / "target"), {"own": "n int", **shared})
+    write = target.storage.replace
+    monkeypatch.setattr(target.storage, "replace", lambda it: written.append(it) or write(it))
+    target.replace({"own": rows(("b", 7))}, source.storage.read())
+    stored = {name: as_tuples(table) for name, table in target.read().items()}
+    assert stored == {"own": [("b", 7)], "first": [("a", 1)], "second": [("a", 3), ("b", None)]}
+    assert written[0]._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_ledger_keeps_earlier_runs_and_never_repeats_one(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     first, second = ("a,b", "revenue", 1.5, 1e-9, None), ("c", "revenue", 2.0, 3.0, -0.5)
