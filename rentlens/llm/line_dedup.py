@@ -27,7 +27,6 @@ _CHAR_BYTES = 4
 _BITMAP_WORDS = 16
 _SHORT_SHINGLES = 58
 _RUN_SHINGLES = 8
-_LARGEST_HASH = 2**31 - 1
 _ROUNDING = 1e-6
 
 
@@ -140,11 +139,14 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     2012). The shingles go from a generator straight into the partial aggregate, in generated code.
     A row carries a run of them, so the line is looked up once per run, and only the minima of the
     slots that the run fills are touched. The last run is padded with copies of the last shingle.
+
+    A key has the slot above the hash. Flipping one slot's bits makes its own keys the smallest.
     """
     run, last = range(_RUN_SHINGLES), F.col("last")
     starts = [F.least(F.col("at") + it * _CHAR_BYTES, last) for it in run]
     hashes = [F.shiftrightunsigned(matching.shingle("chars", it), 33).cast("int") for it in starts]
     slots = {f"in_{it}": F.coalesce(F.col(f"hash_{it}") % matching.slots, F.lit(0)) for it in run}
+    keys = {f"key_{it}": F.expr(f"shiftleft(bigint(in_{it}), 32) | hash_{it}") for it in run}
     filled = {
         f"filled_{word}": " | ".join(f"shiftleft(bigint({it} >> 6 = {word}), {it})" for it in slots)
         for word in range((matching.slots + 63) // 64)
@@ -155,13 +157,14 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(len(run) * _CHAR_BYTES))))
         .withColumns({f"hash_{it}": hashes[it] for it in run})
         .withColumns(slots)
+        .withColumns(keys)
         .withColumns({name: F.expr(bits) for name, bits in filled.items()})
     )
 
     def minimum(slot: int) -> str:
-        own = ", ".join(f"if(in_{it} = {slot}, hash_{it}, {_LARGEST_HASH})" for it in run)
+        own = ", ".join(f"key_{it} ^ {slot << 32}L" for it in run)
         is_filled = f"(filled_{slot // 64} & shiftleft(1L, {slot % 64})) != 0"
-        return f"min(least({own})) FILTER (WHERE {is_filled}) AS slot_{slot}"
+        return f"int(min(least({own})) FILTER (WHERE {is_filled})) AS slot_{slot}"
 
     copies = "count(*) FILTER (WHERE at = 1) AS copies"
     counts = [copies, f"max(last) div {_CHAR_BYTES} + 1 AS shingles"]

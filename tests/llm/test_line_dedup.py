@@ -117,3 +117,14 @@ def test_signatures_come_from_runs_of_shingles_and_hold_every_minimum(spark):
         assert slots == [min((it for it in own if it % 40 == at), default=None) for at in range(40)]
     plan = signatures._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"explode\(sequence\(1, \S+, Some\(32\)", plan)
+
+
+def test_a_slot_finds_its_minimum_without_a_test_per_shingle(spark):
+    matching, text = LineMatching(bands=17), prose(random.Random(5), 20)
+    lines = frame(spark, "id long, line string", [(1, text)])
+    chars = lines.select(F.encode("line", "UTF-32").alias("chars"))
+    own = [it % 2**64 >> 33 for it in chars.select(matching.shingles("chars")).first()[0]]
+    signatures = line_dedup._signatures(lines, matching)
+    minima = [min((it for it in own if it % 68 == at), default=None) for at in range(68)]
+    assert list(signatures.first()[3:]) == minima
+    assert "least(if" not in signatures._jdf.queryExecution().sparkPlan().toString()
