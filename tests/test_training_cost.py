@@ -17,7 +17,7 @@ from rentlens.features.inputs import polynomial_terms
 from rentlens.models import cuts, ensembles, knn, polynomial, stored_trees, svr
 from rentlens.models.adaboost import AdaBoost
 from rentlens.models.blocks import BLOCK_ROWS, TASK_ROWS_SETTING, into_blocks
-from rentlens.models.boosting import Boosting
+from rentlens.models.boosting import BOOSTING_GRID, Boosting
 from rentlens.models.cuts import Cuts
 from rentlens.models.forest import FOREST_GRID, FOREST_SIZE, Forest
 from rentlens.models.growing import Sample, Trees
@@ -240,3 +240,26 @@ def test_boosted_trees_rule_out_no_cuts_and_split_as_if_they_did(monkeypatch):
     for name in ("cut", "gain", "sums", "leaves"):
         assert np.array_equal(getattr(free, name), getattr(screened, name)), name
     assert np.array_equal(free.feature[free.gain > 0], screened.feature[free.gain > 0])
+
+
+def test_a_large_city_boosts_all_learning_rates_of_a_depth_together(spark):
+    examples = as_examples(spark, learnable_rows({"large": 27_000, "small": 1500}))
+    ensemble, blocks = Boosting(BOOSTING_GRID, examples.train_folds), into_blocks(examples.train)
+    shares = ensembles._shares(ensemble, examples.train_folds, blocks)
+    shares = dict(shares.select("city", "share").collect())
+    assert shares["large"] == len(BOOSTING_GRID["learning_rate"])
+    assert shares["small"] >= len(ensemble.settings)
+
+
+@pytest.mark.parametrize("offset", [0, -20, 1000])
+def test_cuts_ranked_by_their_even_share_give_the_same_trees(offset):
+    random = np.random.default_rng(13)
+    bins = random.integers(0, (60, 3, 12), (700, 3))[:, [0, 1, 2, 2]] * (1, 1, 5, 2)
+    block, training = {"bins": bins, "cuts": Cuts(bins)}, random.random((20, 700)) < 0.8
+    y = offset + 9 * bins[:, 2] + random.integers(-50, 50, training.shape)
+    free, screened = (
+        Trees(block, Sample(it, y, 6, penalty=1.0)) for it in (training, training.astype(float))
+    )
+    assert free.gain.any()
+    for name in ("cut", "gain", "sums", "leaves"):
+        assert np.array_equal(getattr(free, name), getattr(screened, name)), name
