@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.csv_fields import field_sql, null_if_missing, split_fields
 from rentlens.functions.links import link_file_type, link_place
 from rentlens.functions.parsing import parse_integer, parse_number
-from rentlens.operators.columns import text_array, with_costly_columns
+from rentlens.operators.columns import text_array, with_columns_apart
 from rentlens.operators.joins import lookup_join
 from rentlens.schemas import CALENDAR_FIELDS, CSV_RECORDS, LISTING_FIELDS, Columns, require_columns
 from rentlens.scratch import materialize
@@ -44,27 +44,28 @@ def parse_files(
     headers = likely.where("record_no = 0") if headers is None else headers
     layouts = _layouts(headers.where(is_wanted), columns)
     bodies = lookup_join(likely.where("record_no != 0"), layouts, ["link"], ["record_no"], "left")
-    split = with_costly_columns(
+    split = with_columns_apart(
         bodies.where(F.when(width.isNotNull(), True).otherwise(is_wanted)),
         **split_fields(F.col("record")),
     )
-    typed = {
-        name: _PARSERS[kind](F.expr(field_sql(f"positions[{index}]")))
-        for index, (name, kind) in enumerate(columns.items())
-    }
+    texts = {name: F.expr(field_sql(f"positions[{index}]")) for index, name in enumerate(columns)}
+    # The parser of ids mentions its text many times, so that is cut out beforehand.
+    keyed, texts[key] = with_columns_apart(split, **{key: texts[key]}), F.col(key)
+    typed = {name: _PARSERS[kind](texts[name]) for name, kind in columns.items()}
     problem = (
         F.when(width.isNull(), "no readable header")
         .when(fields.isNull(), "unclosed quote")
         .when(F.size(fields) > width, "too many fields")
         .when(F.col(key).isNull(), f"unreadable {key}")
     )
-    rows = with_costly_columns(split, **{key: typed.pop(key)}).select(
+    keyed = with_columns_apart(keyed, **{key: typed.pop(key)})
+    rows = with_columns_apart(keyed, problem=problem).select(
         "link",
         F.coalesce("city", link_place(link, "city")).alias("city"),
         key,
         *[value.alias(name) for name, value in typed.items()],
-        problem.alias("problem"),
-        *[F.when(problem.isNotNull(), F.col(name)).alias(name) for name in ("record_no", "record")],
+        "problem",
+        *[F.when(F.isnotnull("problem"), F.col(it)).alias(it) for it in ("record_no", "record")],
     )
     parsed = Parsed(rows, ("link", "city", *columns), tuple(REJECTED_RECORDS))
     if strict:

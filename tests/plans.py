@@ -1,5 +1,6 @@
 """Looking at the physical plans behind a result."""
 
+import re
 from collections.abc import Callable
 from contextvars import ContextVar
 
@@ -30,5 +31,13 @@ def all_plans(build: Callable[[], DataFrame]) -> list[str]:
     return [*plans, final_plan(result)]
 
 
+def longest_method(df: DataFrame) -> int:
+    """The bytes of the longest method in the code that is generated for the result."""
+    df.collect()
+    explain = df.sparkSession._jvm.PythonSQLUtils.explainString
+    code = explain(df._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 def _plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

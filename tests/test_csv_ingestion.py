@@ -7,13 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rentlens.plans import load
 from rentlens.schemas import CSV_RECORDS, InputError, ddl
 from rentlens.sources.csv_files import lines_to_records, read_downloads
 from rentlens.sources.csv_records import parse_files
 from tests import plain_readers
 from tests.compare import as_tuples, assert_same_rows
 from tests.market import frame
-from tests.plans import all_plans
+from tests.plans import all_plans, longest_method
 
 LINK = "http://host/land/state/town/2024-01-01/data/{}.csv.gz"
 
@@ -102,3 +103,12 @@ def test_the_lines_of_ordinary_files_are_never_shuffled(spark, tmp_path):
     (tmp_path / "calendar.csv").write_text('listing_id,price\n1,"$1,000"\n')
     lines, splits, records = all_plans(lambda: read_downloads(spark, str(tmp_path)))
     assert "hashpartitioning" not in lines + records and "line#" not in splits
+
+
+def test_calendar_records_are_read_by_methods_that_hotspot_compiles(spark):
+    lines = ["price,listing_id,available", '"$1,000.00",7,t', "$50.00,7.0,f", "$5.00,x,t"]
+    nights = parse_files(records_of(spark, {LINK.format("calendar"): lines}), "calendar")
+    rollup = load._rolled_up(nights)
+    assert as_tuples(rollup.accepted.select("listing_id", "price", "revenue")) == [(7, 525, 500)]
+    assert as_tuples(rollup.rejected.select("record_no")) == [(3,)]
+    assert longest_method(nights.rows) < 8000 and longest_method(rollup.rows) < 8000
