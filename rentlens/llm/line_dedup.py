@@ -114,15 +114,18 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     members = shared_buckets(banded.select(F.explode("buckets").alias("bucket"), "id", "copies"))
 
     # Most lines are long, and neither recur nor share a bucket. They need no further look.
-    reasons = members.select("id", F.lit(True).alias("is_member")).union(
-        banded.where("copies > 1 OR is_short").select("id", "is_short")
+    reasons = members.selectExpr("id", "true AS is_member", "NULL AS short_copies").union(
+        banded.where("copies > 1 OR is_short").selectExpr(
+            "id", "is_short", "if(is_short, copies, NULL)"
+        )
     )
-    suspects = summary_by(reasons, ["id"], F.bool_or("is_member").alias("is_member"))
+    suspects = summary_by(reasons, ["id"], *[F.max(it).alias(it) for it in reasons.columns[1:]])
     needed = {"own": F.hash("line"), "line": F.when(F.col("is_member"), F.col("line"))}
     suspects = lines.join(suspects.hint("shuffle_hash"), "id")
     suspects = stored(suspects.withColumns(needed), "suspects")
-    texts = stored(suspects.where("is_member").select("id", "line").distinct(), "texts")
-    short = texts.join(banded.where("is_short").select("id", "copies"), "id")
+    distinct = suspects.where("is_member").selectExpr("id", "line", "short_copies AS copies")
+    distinct = stored(distinct.distinct(), "texts")
+    texts, short = distinct.drop("copies"), distinct.where("copies IS NOT NULL")
     components = group_members(
         members.unionByName(shared_buckets(stored(_prefixes(short, matching), "prefixes"))),
         lambda ids: _bitmaps(texts.join(ids, "id"), matching),
@@ -205,25 +208,21 @@ def _prefixes(texts: DataFrame, matching: LineMatching) -> DataFrame:
         texts.select("id", "copies", _fixed_width("line").alias("chars")),
         hashes=F.array_distinct(matching.shingles("chars")),
     )
+    distinct = stored(distinct.drop("chars"), "shingles")
     needed = F.ceil(F.size("hashes") * matching.threshold - _ROUNDING).alias("needed")
     shingles = distinct.select("id", "copies", needed, F.explode("hashes").alias("bucket"))
     shared = summary_by(shingles, ["bucket"], F.count("*").alias("lines")).where("lines > 1")
-    by_count = F.sort_array(F.collect_list(F.struct(-F.col("lines"), "bucket")))["bucket"]
-    ranked = (
-        shingles.join(shared.hint("shuffle_hash"), "bucket")
-        .repartition("id")
-        .groupBy("id", "copies", "needed")
-        .agg(by_count.alias("buckets"))
-    )
-    placed = ranked.select("*", F.posexplode("buckets").alias("place", "bucket"))
-    return placed.where("place + 1 >= needed").select("bucket", "id", "copies")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("lines"), "bucket"))
+    placed = shingles.join(shared.hint("shuffle_hash"), "bucket").withColumn("place", place)
+    return placed.where("place >= needed").select("bucket", "id", "copies")
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's number of distinct ``shingles``, and a ``bitmap`` in which each flips one bit."""
-    shingles = texts.select("id", _fixed_width("line").alias("chars")).select(
-        "id", F.explode_outer(F.array_distinct(matching.shingles("chars"))).alias("hash")
+    shingled = with_costly_columns(
+        texts.select("id", _fixed_width("line").alias("chars")), hashes=matching.shingles("chars")
     )
+    shingles = shingled.select("id", F.explode_outer(F.array_distinct("hashes")).alias("hash"))
     placed = shingles.withColumn("word", F.shiftrightunsigned("hash", 6) % _BITMAP_WORDS)
     words = array_of(
         f"coalesce(bit_xor(shiftleft(1L, int(hash & 63))) FILTER (WHERE word = {word}), 0)"
@@ -236,6 +235,7 @@ def _plausible_pairs(outsiders: DataFrame, everyone: DataFrame, matching: LineMa
     """Pairs from different components, unless their bitmaps prove that they do not match.
 
     Every bit that differs takes a shingle that only one of the two has (Sandes et al., 2020).
+    For unrelated lines, a quarter of the bitmap is usually proof enough.
     """
     share = (1 - matching.threshold) / (1 + matching.threshold)
     tolerated = (F.col("a.shingles") + F.col("b.shingles")) * share + _ROUNDING
@@ -243,19 +243,30 @@ def _plausible_pairs(outsiders: DataFrame, everyone: DataFrame, matching: LineMa
     pairs = outsiders.alias("a").join(everyone.alias("b"), ["bucket", *TILE])
     return (
         pairs.where("b.component = b.largest OR a.component < b.component")
+        .where(reduce(add, map(F.bit_count, words[: _BITMAP_WORDS // 4])) <= tolerated)
         .where(reduce(add, map(F.bit_count, words)) <= tolerated)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs whose full sets of shingles reach the threshold."""
+    """The pairs whose full sets of shingles reach the threshold.
+
+    The number of shingles that only the left line has gives both the intersection and the union.
+    A side's repeated shingles are looked for only if that can still change the outcome.
+    """
     sides = ("left", "right")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     both = both.withColumns({side: _fixed_width(side) for side in sides})
     shingled = with_costly_columns(both, **{side: matching.shingles(side) for side in sides})
-    shared, total = F.array_intersect(*sides), F.array_union(*sides)
-    return shingled.where(F.size(shared) / F.size(total) >= matching.threshold)
+    left, right = (F.size(side) for side in sides)
+    left_set, right_set = (F.size(F.array_distinct(side)) for side in sides)
+    extra, shared, threshold = F.col("extra"), F.col("shared"), matching.threshold
+    compared = with_costly_columns(shingled, extra=F.size(F.array_except(*sides)))
+    close = compared.where((left - extra) / left >= threshold)
+    return with_costly_columns(close, shared=left_set - extra).where(
+        (shared / (right + extra) >= threshold) | (shared / (right_set + extra) >= threshold)
+    )
 
 
 def _fixed_width(line: str) -> Column:

@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.market import frame
+from tests.plans import all_plans, final_plan
 
 RESULT = "doc_id long, text string, n_lines long, n_removed long"
 
@@ -128,3 +129,25 @@ def test_a_slot_finds_its_minimum_without_a_test_per_shingle(spark):
     minima = [min((it for it in own if it % 68 == at), default=None) for at in range(68)]
     assert list(signatures.first()[3:]) == minima
     assert "least(if" not in signatures._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_pairs_are_confirmed_exactly_without_building_their_union(spark):
+    chance = random.Random(6)
+    line = prose(chance, 12)
+    lines = [line[:size] for size in (3, 21, 22, 26, 50)] + [line * 2, line * 9, "ab" * 9, "ab" * 4]
+    lines += [edited(line, chance, edits) * times for edits in (1, 2, 3) for times in (1, 2, 5)]
+    sets = [{it[at : at + 7] for at in range(max(len(it) - 6, 1))} for it in lines]
+    pairs = [(a, b) for a in range(len(lines)) for b in range(len(lines)) if a != b]
+    texts = frame(spark, "id long, line string", list(enumerate(lines)))
+    candidates = frame(spark, "a long, b long", pairs)
+    similar = line_dedup._similar_pairs(candidates, texts, LineMatching())
+    expected = [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8]
+    assert sorted(map(tuple, similar.select("a", "b").collect())) == expected != []
+    assert not re.search("array_union|array_intersect", final_plan(similar))
+
+
+def test_short_lines_are_cut_into_shingles_once(spark):
+    rows = [(it, f"Share this page with a friend, item {it}", 1) for it in range(5)]
+    texts = frame(spark, "id long, line string, copies long", rows)
+    plans = "".join(all_plans(lambda: line_dedup._prefixes(texts, LineMatching())))
+    assert plans.count("array_distinct") == 1 and "ObjectHashAggregate" not in plans
